@@ -65,6 +65,7 @@ def approx_frequent_tokens(spark: SparkSession, data_dir: str, share: float = 0.
             F.expr(f"approx_top_k_accumulate(token, {tracked})").alias("sketch"),
             F.count("*").alias("total"),
         )
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("total").alias("total"),

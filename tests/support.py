@@ -68,7 +68,7 @@ def duck(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             if path.stem in INPUT_TABLES:
-                connection.read_parquet(str(path)).create_view(path.stem)
+                connection.read_parquet(str(path)).to_table(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
