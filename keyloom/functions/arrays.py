@@ -16,3 +16,11 @@ def as_set(entries: Column) -> Column:
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The list of the names whose condition is true, in the order given."""
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+
+
+def evaluated_once(value: Column) -> Column:
+    """A costly value for a new column that later filters will test.
+
+    The optimizer would otherwise copy the whole expression into every filter on that column.
+    """
+    return F.explode(F.array(value))

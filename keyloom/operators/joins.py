@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyloom.runtime import estimated_bytes
+
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 10_000
@@ -22,7 +24,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def skew_join(

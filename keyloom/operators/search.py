@@ -5,13 +5,14 @@ from __future__ import annotations
 import operator
 import re
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.text import word_terms
+from keyloom.runtime import across_cores
 from keyloom.sources.spec import TableSpec
 
 
@@ -71,7 +72,14 @@ class SearchSchema:
     def index(self) -> TableSpec:
         """The index table. Its order lets a search skip all row groups without its terms."""
         columns = {"field": "string", "term": "string", self.key: self.table.columns[self.key]}
-        return TableSpec(f"{self.table.name}_index", columns, key=("term", "field", self.key))
+        key = ("term", "field", self.key)
+        return TableSpec(f"{self.table.name}_index", columns, key, unsorted=(self.key,))
+
+    @property
+    def index_changes(self) -> TableSpec:
+        """The entries added (+1) or removed (-1) since the index was built."""
+        columns = {**self.index.columns, "sign": "int"}
+        return replace(self.index, name=f"{self.index.name}_changes", columns=columns)
 
     def only(self, fields: Iterable[str]) -> SearchSchema:
         """The schema narrowed to some fields, for an index that serves known searches."""
@@ -92,26 +100,23 @@ class SearchSchema:
             F.struct(F.lit(name).alias("field"), self._terms_of(name).alias("terms"))
             for name in (*self.text, *self.exact)
         )
-        return rows.select(self.key, F.inline(F.array(*per_field))).select(
-            "field", F.explode("terms").alias("term"), self.key
-        )
+        by_field = across_cores(rows).select(self.key, F.inline(F.array(*per_field)))
+        return by_field.select("field", F.explode("terms").alias("term"), self.key)
 
     def hits(self, index: DataFrame, searches: Mapping[str, Search]) -> DataFrame:
         """The ``search`` name and key of every match, from one filtered pass over the index."""
-        tests, votes = [], []
+        tests, matched = [], {}
         for name, search in searches.items():
             self._check(search)
             conditions = search.conditions()
-            vote = F.struct(F.lit(name).alias("search"), F.lit(len(conditions)).alias("needed"))
             tests += conditions
-            votes += [F.when(condition, vote) for condition in conditions]
+            matched[name] = reduce(operator.and_, map(F.bool_or, conditions))
         return (
             index.where(reduce(operator.or_, tests))
-            .select(self.key, F.inline(F.array_compact(F.array(*votes))))
-            .groupBy("search", "needed", self.key)
-            .count()
-            .where(F.col("count") == F.col("needed"))
-            .select("search", self.key)
+            .groupBy(self.key)
+            .agg(F.array(*(F.when(met, name) for name, met in matched.items())).alias("search"))
+            .select(F.explode("search").alias("search"), self.key)
+            .dropna(subset="search")
         )
 
     def _terms_of(self, name: str) -> Column:

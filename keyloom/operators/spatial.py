@@ -41,7 +41,7 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
         ``id``, ``rank``, ``neighbour_id`` and ``distance_m``.
     """
     points = _normalized(points)
-    # A point is among those nearest to its own place, so k + 1 are needed, and no more from one place.
+    # The search is per place and counts the point itself, so no place needs more than k + 1 ids.
     targets = materialize(
         top_k_per_group(points, PLACE, [F.asc("id")], k + 1).withColumn("at", _position())
     )

@@ -13,11 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from keyloom.functions.instants import MINUTE, interval_number, utc_text
 from keyloom.plans.messages.keywords import (
     MESSAGES,
-    by_day,
+    TIME_PARTITIONS,
+    day_of,
     first_deliveries,
     keyword_occurrences,
     replay_messages,
 )
+from keyloom.runtime import across_cores
 from keyloom.sources.spec import TableSpec
 from keyloom.sources.store import Store
 from keyloom.sources.versions import Load
@@ -30,7 +32,8 @@ KEYWORD_COUNTS = TableSpec(
     {"keyword": "string", "interval": "string", "count": "bigint"},
     key=("keyword", "interval"),
     descending=("interval",),
-    **by_day("interval"),
+    partition_by=(day_of("interval"),),
+    partitions=TIME_PARTITIONS,
 )
 
 FIRST_DELIVERY_COUNTS = KEYWORD_COUNTS.named("keyword_counts_without_repeats")
@@ -40,7 +43,8 @@ MINUTE_COUNTS = TableSpec(
     {"keyword": "string", "minute": "string", "count": "bigint", "loads": "int"},
     key=("keyword", "minute"),
     descending=("minute",),
-    **by_day("minute"),
+    partition_by=(day_of("minute"),),
+    partitions=TIME_PARTITIONS,
 )
 
 # The times of arrival, in UTC, at which the archive is cut into loads.
@@ -62,7 +66,8 @@ def follow_keyword_counts(
     The counters are the only state, so a file that lands late still adds to its own interval.
     """
     to_counts = partial(count_by_arrival, length=seconds)
-    return [add_into(messages.select("received_at", "text"), store, KEYWORD_COUNTS, every, to_counts)]
+    texts = messages.select("received_at", "text")
+    return [add_into(texts, store, KEYWORD_COUNTS, every, to_counts)]
 
 
 def follow_first_deliveries(
@@ -77,9 +82,9 @@ def follow_first_deliveries(
     deliveries = messages.select("message_id", "received_at", "text")
 
     def count_new(batch: DataFrame) -> DataFrame:
-        is_announcement = F.col("received_at").isNull()
-        firsts = first_deliveries(batch.where(~is_announcement))
-        return count_by_arrival(firsts.join(batch.where(is_announcement), "message_id", "left_semi"))
+        new_ids = batch.where(F.col("received_at").isNull())
+        firsts = first_deliveries(batch.dropna(subset="received_at"))
+        return count_by_arrival(firsts.join(new_ids, "message_id", "left_semi"))
 
     both = deliveries.unionByName(announced, allowMissingColumns=True)
     return [add_into(both, store, FIRST_DELIVERY_COUNTS, every, count_new)]
@@ -98,7 +103,7 @@ def backfill_keyword_counts(
     if until:
         messages = messages.where(F.col("received_at") < F.lit(until).cast("timestamp_ntz"))
     counts = (
-        keyword_occurrences(messages)
+        keyword_occurrences(across_cores(messages))
         .groupBy("keyword", interval_number(F.col("ts"), MINUTE).alias("minute"))
         .count()
         .withColumns({"minute": utc_text(F.col("minute") * MINUTE), "loads": F.lit(1)})
@@ -106,7 +111,9 @@ def backfill_keyword_counts(
     return store.table(MINUTE_COUNTS).create().add(counts, Load(f"{since} to {until}")).read()
 
 
-def upsert_counter(spark: SparkSession, data_dir: str, cuts: Sequence[str] = ARCHIVE_CUTS) -> DataFrame:
+def upsert_counter(
+    spark: SparkSession, data_dir: str, cuts: Sequence[str] = ARCHIVE_CUTS
+) -> DataFrame:
     """The counters per keyword and minute after the archive has been added in several loads."""
     store = Store.scratch(spark, data_dir)
     for since, until in pairwise([None, *cuts, None]):

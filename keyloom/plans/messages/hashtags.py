@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keyloom.functions.instants import MINUTE, interval_number, utc_text
 from keyloom.operators.joins import skew_join
 from keyloom.operators.ranking import top_k_with_others
-from keyloom.plans.messages.keywords import by_day, replay_messages, tokens
+from keyloom.plans.messages.keywords import TIME_PARTITIONS, day_of, replay_messages, tokens
 from keyloom.sources.spec import TableSpec
 from keyloom.sources.store import Store
 from keyloom.sources.versions import Load
@@ -22,14 +22,15 @@ HASHTAG_COUNTS = TableSpec(
     {"window_end": "string", "hashtag": "string", "count": "bigint"},
     key=("window_end", "hashtag"),
     partition_by=("substring_index(window_end, ':', 1)",),
-    partitions=4096,
+    partitions=TIME_PARTITIONS,
 )
 
 TOP_HASHTAGS = TableSpec(
     "top_hashtags",
     {"window_end": "string", "rank": "int", "hashtag": "string", "count": "bigint"},
     key=("window_end", "rank"),
-    **by_day("window_end"),
+    partition_by=(day_of("window_end"),),
+    partitions=TIME_PARTITIONS,
 )
 
 

@@ -31,6 +31,9 @@ JOY, SADNESS = "joy", "sadness"
 # The tracked tokens and the keyword that each counts for.
 KEYWORDS = {"love": "love", "hate": "hate", ":)": JOY, ":-)": JOY, ":(": SADNESS, ":-(": SADNESS}
 
+# So many that few days or hours share a partition. Empty partitions cost nothing.
+TIME_PARTITIONS = 4096
+
 OCCURRENCES_FOLDER = "keyword_occurrences"
 
 
@@ -49,7 +52,8 @@ def keyword_occurrences(messages: DataFrame) -> DataFrame:
     return (
         messages.select("*", F.posexplode(tokens()).alias("token_no", "token"))
         .where(F.col("token").isin(*KEYWORDS))
-        .withColumns({"token_no": F.col("token_no") + 1, "keyword": recode(F.col("token"), KEYWORDS)})
+        .withColumn("token_no", F.col("token_no") + 1)
+        .withColumn("keyword", recode(F.col("token"), KEYWORDS))
         .drop("text")
     )
 
@@ -59,9 +63,9 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     return top_k_per_group(messages, ["message_id"], [F.asc("received_at")], 1).drop("rank")
 
 
-def by_day(column: str) -> dict[str, object]:
-    """The partitioning of a table by the day in a time label, so that old days are not rewritten."""
-    return {"partition_by": (f"substring_index(`{column}`, ' ', 1)",), "partitions": 4096}
+def day_of(label: str) -> str:
+    """SQL for the day in a time label. In a table partitioned by it, old days stay untouched."""
+    return f"substring_index(`{label}`, ' ', 1)"
 
 
 def replay_messages(job: StreamJob, spark: SparkSession, data_dir: str) -> Store:

@@ -48,12 +48,13 @@ def labelled_messages(messages: DataFrame) -> DataFrame:
 
 
 def train_mood_model(store: Store, labelled: DataFrame) -> None:
-    """Fit multinomial naive Bayes on the messages with a mood that are not held out, and save it."""
+    """Fit and save multinomial naive Bayes on the messages with a mood that are not held out."""
     training = labelled.where(F.col("mood").isNotNull() & ~F.col("held_out")).select(
         "words", (F.col("mood") == JOY).cast("double").alias("label")
     )
     # No token is empty, so this word gives the prior a vocabulary without touching any real one.
-    examples = with_prior(training, [0.0, 1.0]).withColumn("words", F.coalesce("words", F.lit([""])))
+    words = F.coalesce("words", F.lit([""]))
+    examples = with_prior(training, [0.0, 1.0]).withColumn("words", words)
     counting = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY)
     fit_and_save(Pipeline(stages=[counting, NaiveBayes()]), examples, store.new_path(MODEL))
 
@@ -61,14 +62,17 @@ def train_mood_model(store: Store, labelled: DataFrame) -> None:
 def score_moods(store: Store, labelled: DataFrame) -> DataFrame:
     """Give every message ``p_joy``, the last saved model's chance that it is joyful."""
     scored = PipelineModel.load(store.latest_path(MODEL)).transform(labelled)
-    return scored.select(
-        "message_id", F.col("mood").alias("label"), "held_out", positive_probability().alias("p_joy")
-    )
+    chance = positive_probability().alias("p_joy")
+    return scored.select("message_id", F.col("mood").alias("label"), "held_out", chance)
 
 
-def message_mood_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message's chance of joy, judged from its words and not from its smileys."""
-    store = Store.scratch(spark, data_dir)
+def model_moods(store: Store) -> DataFrame:
+    """Train and save the mood model, then score every message with the saved one."""
     labelled = materialize(labelled_messages(store.read(MESSAGES)))
     train_mood_model(store, labelled)
     return score_moods(store, labelled)
+
+
+def message_mood_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message's chance of joy, judged from its words and not from its smileys."""
+    return model_moods(Store.scratch(spark, data_dir))

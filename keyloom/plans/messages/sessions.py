@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyloom.functions.instants import MINUTE, epoch_seconds, interval_number, seconds, utc_text
 from keyloom.operators.series import merge_spans
-from keyloom.plans.messages.keywords import replay_messages, tracked_tokens
+from keyloom.plans.messages.keywords import TIME_PARTITIONS, replay_messages, tracked_tokens
 from keyloom.sources.spec import TableSpec
 from keyloom.sources.store import Store
 from keyloom.sources.versions import Load
@@ -30,7 +30,7 @@ SESSIONS = TableSpec(
     },
     key=("end", "user_id"),
     partition_by=("CAST(`end` AS DATE)", "hour(`end`)"),
-    partitions=4096,
+    partitions=TIME_PARTITIONS,
 )
 
 

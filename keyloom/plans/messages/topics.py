@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.functions.arrays import as_set
+from keyloom.functions.arrays import as_set, evaluated_once
 from keyloom.functions.text import recode, word_terms
 from keyloom.operators.learning import SEED
 from keyloom.plans.messages.keywords import KEYWORDS, MESSAGES, first_deliveries, tracked_tokens
@@ -37,15 +37,13 @@ def topical_messages(messages: DataFrame) -> DataFrame:
     """
     ignored = [*StopWordsRemover.loadDefaultStopWords("english"), *KEYWORDS.values()]
     prose = F.regexp_replace(F.lower("text"), r"(?:https?://|@)\S+", " ")
-    keywords = F.transform(tracked_tokens(), lambda token: recode(token, KEYWORDS))
+    words = F.filter(F.array_distinct(word_terms(prose)), lambda word: ~word.isin(ignored))
+    keywords = as_set(F.transform(tracked_tokens(), lambda token: recode(token, KEYWORDS)))
     return (
         first_deliveries(messages)
-        .select(
-            "message_id",
-            as_set(keywords).alias("keywords"),
-            F.array_except(word_terms(prose), F.split(F.lit(" ".join(ignored)), " ")).alias("words"),
-        )
+        .withColumn("keywords", evaluated_once(keywords))
         .where(F.size("keywords") > 0)
+        .select("message_id", "keywords", words.alias("words"))
     )
 
 
@@ -83,7 +81,7 @@ def discover_topics(store: Store, topics: int = 10) -> DataFrame:
     table = store.table(TOPICS)
     if worded:
         model = fit_topics(messages.where(has_words), worded, topics)
-        table.replace(literal_rows(store.spark, TOPICS.columns, enumerate(leading_words(model))))
+        table.rebuild(literal_rows(store.spark, TOPICS.columns, enumerate(leading_words(model))))
         shares = F.when(has_words, vector_to_array(F.col("topicDistribution")))
         scored = model.transform(messages).withColumn("shares", shares)
     else:

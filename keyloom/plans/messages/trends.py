@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.instants import MINUTE, interval_number, utc_text
 from keyloom.operators.series import look_back
 from keyloom.plans.messages.keywords import MESSAGES, keyword_occurrences, tokens
+from keyloom.runtime import across_cores
 from keyloom.sources.store import Store
 
 # A sketch of frequent items that tracks n of them errs by less than this many n-ths of its input.
@@ -35,7 +36,7 @@ def keyword_bursts(
     first_minute = messages.agg(interval_number(F.min("received_at"), MINUTE)).scalar()
     minute, count = F.col("minute"), F.col("count")
     counts = (
-        keyword_occurrences(messages)
+        keyword_occurrences(across_cores(messages))
         .groupBy("keyword", interval_number(F.col("received_at"), MINUTE).alias("minute"))
         .count()
     )
@@ -56,8 +57,7 @@ def approx_frequent_tokens(spark: SparkSession, data_dir: str, share: float = 0.
     tracked = math.ceil(_SKETCH_ERROR / (share / 4))
     reported = math.ceil(1 / (share / 2))
     return (
-        Store(spark, data_dir)
-        .read(MESSAGES)
+        across_cores(Store(spark, data_dir).read(MESSAGES))
         .select((F.spark_partition_id() % _MERGE_GROUPS).alias("group"), "text")
         .select("group", F.explode(tokens()).alias("token"))
         .groupBy("group")

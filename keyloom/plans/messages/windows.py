@@ -9,7 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from keyloom.functions.instants import as_instant, seconds, window_end_text
 from keyloom.functions.sketches import distinct_sketch
 from keyloom.plans.messages.counters import INTERVAL_SECONDS, KEYWORD_COUNTS
-from keyloom.plans.messages.keywords import JOY, by_day, keyword_occurrences, replay_messages
+from keyloom.plans.messages.keywords import (
+    JOY,
+    TIME_PARTITIONS,
+    day_of,
+    keyword_occurrences,
+    replay_messages,
+)
 from keyloom.sources.spec import TableSpec
 from keyloom.sources.store import Store
 from keyloom.streaming.sinks import append_to_folder, upsert_into
@@ -27,14 +33,16 @@ MOOD = TableSpec(
     "sliding_mood",
     {"window_end": "string", "positive": "bigint", "negative": "bigint", "mood": "double"},
     key=("window_end",),
-    **by_day("window_end"),
+    partition_by=(day_of("window_end"),),
+    partitions=TIME_PARTITIONS,
 )
 
 REACH = TableSpec(
     "keyword_reach",
     {"keyword": "string", "window_end": "string", "occurrences": "bigint", "users": "bigint"},
     key=("keyword", "window_end"),
-    **by_day("window_end"),
+    partition_by=(day_of("window_end"),),
+    partitions=TIME_PARTITIONS,
 )
 
 
@@ -46,8 +54,8 @@ def follow_posting_counts(
     A row's own two times decide whether it is on time, so the split into batches does not matter.
     While rows come in order of arrival, no row that is on time can be behind the watermark.
     """
-    posted = F.col("ts")
-    on_time = F.col("received_at").between(posted, posted + seconds(allowed_seconds)).eqNullSafe(True)
+    deadline = F.col("ts") + seconds(allowed_seconds)
+    on_time = F.col("ts").isNotNull() & F.col("received_at").between(F.col("ts"), deadline)
     counts = (
         _watermarked(messages.where(on_time), "ts", f"{allowed_seconds} seconds")
         .groupBy("keyword", F.window("instant", f"{INTERVAL_SECONDS} seconds"))

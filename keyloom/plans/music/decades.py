@@ -75,7 +75,7 @@ def count_by_decade_and_country(albums: DataFrame, performers: DataFrame) -> Dat
 def rebuild_albums_by_decade(store: Store) -> DataFrame:
     """Store the number of albums per decade and country of their performer."""
     counts = count_by_decade_and_country(store.read(ALBUMS), store.read(PERFORMERS))
-    return store.table(ALBUMS_BY_DECADE).replace(counts).read()
+    return store.table(ALBUMS_BY_DECADE).rebuild(counts).read()
 
 
 def rebuild_busy_decades(store: Store, above: int = 250, function: str = "decade_of") -> DataFrame:
@@ -90,7 +90,7 @@ def rebuild_busy_decades(store: Store, above: int = 250, function: str = "decade
         BUSY_DECADES_QUERY.format(decade=function),
         {"first_year": FIRST_YEAR, "unknown": UNKNOWN, "above": above},
     )
-    return store.table(BUSY_DECADES).replace(counts).read()
+    return store.table(BUSY_DECADES).rebuild(counts).read()
 
 
 def rebuild_decade_sketches(store: Store) -> DataFrame:
@@ -106,7 +106,7 @@ def rebuild_decade_sketches(store: Store) -> DataFrame:
         .agg(F.count("*").alias("album_count"), distinct_sketch(F.col("performer")).alias("sketch"))
         .withColumn("decade", decade_label(F.col("decade")))
     )
-    stored = store.table(DECADE_SKETCHES).replace(per_decade).read()
+    stored = store.table(DECADE_SKETCHES).rebuild(per_decade).read()
     return (
         stored.withColumn("decade", F.explode(F.array("decade", F.lit("all"))))
         .groupBy("country", "decade")

@@ -1,12 +1,14 @@
-"""Applying editors' writes to the performers, in the order of their ids and not of their arrival."""
+"""Applying editors' writes to the performers, in the order of their ids."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.operators.merge import has_key, latest_per_key
 from keyloom.plans.music.tables import PERFORMER_WRITES, PERFORMERS
-from keyloom.sources.loading import set_aside_unkeyed
+from keyloom.sources.loading import write_keyed
 from keyloom.sources.store import Store
 
 
@@ -19,15 +21,15 @@ def winning_writes(writes: DataFrame) -> DataFrame:
 def apply_row_writes(store: Store) -> DataFrame:
     """Let the latest pending write per name replace or add the whole performer."""
     table = store.table(PERFORMERS)
-    writes = set_aside_unkeyed(table, store.read(PERFORMER_WRITES), PERFORMER_WRITES)
-    return table.upsert(writes, latest_by="write_id").read()
+    write = partial(table.upsert, latest_by="write_id")
+    return write_keyed(table, store.read(PERFORMER_WRITES), PERFORMER_WRITES, write).read()
 
 
 def apply_column_writes(store: Store) -> DataFrame:
     """Let each cell take the latest pending write that names its column as changed."""
     table = store.table(PERFORMERS)
-    writes = set_aside_unkeyed(table, store.read(PERFORMER_WRITES), PERFORMER_WRITES)
-    return table.upsert_columns(writes, latest_by="write_id", changed="changed").read()
+    write = partial(table.upsert_columns, latest_by="write_id", changed="changed")
+    return write_keyed(table, store.read(PERFORMER_WRITES), PERFORMER_WRITES, write).read()
 
 
 def upsert_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keyloom.operators.ranking import number_rows, rank_within
 from keyloom.plans.music.tables import ALBUMS, ALBUMS_BY_COUNTRY, PERFORMERS
 from keyloom.sources.buckets import BucketedTable
-from keyloom.sources.loading import set_aside_unkeyed
+from keyloom.sources.loading import write_keyed
 from keyloom.sources.store import Store
 
 
@@ -20,7 +20,7 @@ def rekey_albums(store: Store) -> DataFrame:
     An album without a country or a year cannot be keyed and goes to the quarantine.
     """
     table = store.table(ALBUMS_BY_COUNTRY)
-    return table.upsert(set_aside_unkeyed(table, store.read(ALBUMS), ALBUMS)).read()
+    return write_keyed(table, store.read(ALBUMS), ALBUMS, table.upsert).read()
 
 
 def look_up_releases(

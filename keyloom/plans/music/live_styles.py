@@ -6,63 +6,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyloom.plans.music.edits import winning_writes
 from keyloom.plans.music.styles import rebuild_style_distribution, style_mentions
 from keyloom.plans.music.tables import PERFORMER_WRITES, PERFORMERS, STYLE_DISTRIBUTION
-from keyloom.runtime import cached, concurrently
 from keyloom.sources.spec import TableSpec
 from keyloom.sources.store import Store
 from keyloom.sources.versions import Load
 from keyloom.streaming.landing import replay
 from keyloom.streaming.sinks import for_each_batch, is_fresh_start
 
-# The performers with the write that each row came from, so that a late write cannot undo it.
-LIVE_PERFORMERS = TableSpec(
-    "live_performers",
+# The performers that the stream has written, laid over the stored ones so that a batch never
+# rewrites the whole catalogue. Each row keeps its write's id, so that a late write cannot undo it.
+EDITED_PERFORMERS = TableSpec(
+    "edited_performers",
     {**PERFORMERS.columns, "write_id": "bigint"},
     key=PERFORMERS.key,
     version="write_id",
 )
 
 
-def distribution_changes(stored: DataFrame, writes: DataFrame) -> DataFrame:
-    """+1 for each style of a write that beats its stored row, and -1 for each of that row's.
+def live_performers(store: Store) -> DataFrame:
+    """The stream's copy of the performers: the stored rows with all writes so far."""
+    edited = store.read(EDITED_PERFORMERS)
+    untouched = store.read(PERFORMERS).join(edited, "name", "left_anti")
+    return edited.unionByName(untouched, allowMissingColumns=True)
 
-    ``writes`` has one row per name. It first narrows ``stored``, so a small batch is broadcast
-    and the stored table is only scanned.
+
+def distribution_changes(store: Store, writes: DataFrame) -> DataFrame:
+    """+1 for each style of a write that beats its name's current row, and -1 for each of that row.
+
+    The written names narrow both tables before anything else, so that those are only scanned while
+    the batch is small enough for Spark to broadcast.
     """
-    touched = stored.join(writes, "name", "left_semi")
-    old = touched.select("name", F.struct("write_id", "type", "styles").alias("old"))
-    effective = writes.join(old, "name", "left").where(
-        F.col("old.write_id").isNull() | (F.col("write_id") > F.col("old.write_id"))
-    )
+    edited, stored = store.read(EDITED_PERFORMERS), store.read(PERFORMERS)
+    held = edited.unionByName(stored, allowMissingColumns=True)
+    row = F.struct("write_id", "type", "styles")
+    names = writes.select("name").distinct()
+    before = held.join(names, "name", "left_semi").select("name", row.alias("old"))
     signed = F.array(
-        F.struct("type", "styles", F.lit(1).alias("count")),
+        F.struct("new.type", "new.styles", F.lit(1).alias("count")),
         F.struct("old.type", "old.styles", F.lit(-1).alias("count")),
     )
-    return style_mentions(effective.select(F.inline(signed)), "count")
+    replaced = (
+        before.unionByName(writes.select("name", row.alias("new")), allowMissingColumns=True)
+        .groupBy("name")
+        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        .where(F.col("old.write_id").isNull() | (F.col("new.write_id") > F.col("old.write_id")))
+    )
+    return style_mentions(replaced.select(F.inline(signed)), "count")
 
 
 def follow_style_distribution(
     store: Store, writes: DataFrame, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Apply streamed writes to a copy of the performers and move the style counts with them."""
-    performers, distribution = store.table(LIVE_PERFORMERS), store.table(STYLE_DISTRIBUTION)
+    """Upsert streamed writes into a copy of the performers and move the style counts with them.
+
+    While the stream is in use, it must be the only way in which performers change.
+    """
+    edited, distribution = store.table(EDITED_PERFORMERS), store.table(STYLE_DISTRIBUTION)
     if is_fresh_start(store, STYLE_DISTRIBUTION.name):
-        unwritten = store.read(PERFORMERS).withColumn("write_id", F.lit(None))
-        concurrently(
-            store.spark,
-            lambda: performers.replace(unwritten),
-            lambda: rebuild_style_distribution(store),
-        )
+        edited.truncate()
+        rebuild_style_distribution(store)
 
     def apply(batch: DataFrame, load: Load) -> None:
         # The counts go first: they need the rows that the upsert is about to replace.
-        with cached(winning_writes(batch)) as winners:
-            distribution.add(distribution_changes(performers.read_around(winners), winners), load)
-            performers.upsert(winners)
+        distribution.add(distribution_changes(store, batch), load)
+        edited.upsert(batch)
 
-    return [for_each_batch(writes, store, STYLE_DISTRIBUTION.name, apply, every)]
+    named = writes.dropna(subset="name")
+    return [for_each_batch(named, store, STYLE_DISTRIBUTION.name, apply, every)]
 
 
 def stream_style_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def refresh(store: Store, run: str) -> DataFrame:
 def record_decades_before(store: Store) -> None:
     """Store the decade report of the untouched tables, so that a resumed run still has it."""
     counts = count_by_decade_and_country(store.read(ALBUMS), store.read(PERFORMERS))
-    store.table(DECADES_BEFORE_REFRESH).replace(counts)
+    store.table(DECADES_BEFORE_REFRESH).rebuild(counts)
 
 
 def music_refresh_after_writes(spark: SparkSession, data_dir: str) -> DataFrame:

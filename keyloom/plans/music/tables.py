@@ -71,4 +71,10 @@ ALBUMS_BY_DECADE = TableSpec(
 
 BUSY_DECADES = ALBUMS_BY_DECADE.named("albums_by_decade_and_country_sql")
 
-DERIVED_TABLES = (PERFORMERS_BY_STYLE, STYLE_DISTRIBUTION, TOP_STYLES, ALBUMS_BY_DECADE, BUSY_DECADES)
+DERIVED_TABLES = (
+    PERFORMERS_BY_STYLE,
+    STYLE_DISTRIBUTION,
+    TOP_STYLES,
+    ALBUMS_BY_DECADE,
+    BUSY_DECADES,
+)

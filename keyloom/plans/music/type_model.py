@@ -62,8 +62,12 @@ def predict_types(store: Store) -> DataFrame:
     return scored.select("name", data_split().alias("split"), predicted.alias("predicted"))
 
 
-def performer_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every performer's predicted type, and whether the model was trained or tested on it."""
-    store = Store.scratch(spark, data_dir)
+def model_performer_types(store: Store) -> DataFrame:
+    """Train and save the type model, then predict every performer's type with the saved one."""
     train_type_model(store)
     return predict_types(store)
+
+
+def performer_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every performer's predicted type, and whether the model was trained or tested on it."""
+    return model_performer_types(Store.scratch(spark, data_dir))

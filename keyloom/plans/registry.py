@@ -1,29 +1,33 @@
-"""Finding the library's queries, and the SQL that restates them."""
+"""Finding the library's queries and tables, and the SQL that restates a query."""
 
 from __future__ import annotations
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keyloom import plans
+from keyloom.sources.spec import TableSpec
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
     """Every function of ``(spark, data_dir)`` in this package, by name."""
-    found = {}
-    for entry in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(entry.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                found[name] = function
-    return found
+    return {
+        member.__name__: member
+        for member in filter(inspect.isfunction, _members())
+        if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+def all_tables() -> list[TableSpec]:
+    """Every table that a module of this package declares."""
+    return list({spec.name: spec for spec in _members() if isinstance(spec, TableSpec)}.values())
 
 
 def restated_sql(query: Query) -> str | None:
@@ -31,3 +35,8 @@ def restated_sql(query: Query) -> str | None:
     package = query.__module__.rpartition(".")[0]
     source = files(package) / "sql" / f"{query.__name__}.sql"
     return source.read_text(encoding="utf-8") if source.is_file() else None
+
+
+def _members() -> Iterator[object]:
+    for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
+        yield from vars(importlib.import_module(module.name)).copy().values()

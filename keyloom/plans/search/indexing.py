@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.operators.merge import sum_per_key
 from keyloom.operators.search import SearchSchema
 from keyloom.plans.music.edits import winning_writes
 from keyloom.plans.music.tables import ALBUMS, PERFORMER_WRITES, PERFORMERS
@@ -21,32 +22,38 @@ PERFORMER_SEARCH = SearchSchema(
 
 
 def rebuild_index(store: Store, schema: SearchSchema) -> DataFrame:
-    """Empty and refill the index of a stored table."""
-    return store.table(schema.index).replace(schema.entries(store.read(schema.table))).read()
+    """Empty and refill the index of a stored table, which also does away with its changes."""
+    store.table(schema.index_changes).truncate()
+    return store.table(schema.index).rebuild(schema.entries(store.read(schema.table))).read()
+
+
+def read_index(store: Store, schema: SearchSchema) -> DataFrame:
+    """The current entries: those of the last rebuild, with the changes since."""
+    built, changes = store.read(schema.index), store.table(schema.index_changes)
+    if changes.is_truncated():
+        return built
+    signed = changes.read()
+    added = signed.where(F.col("sign") > 0).drop("sign")
+    return built.join(signed, built.columns, "left_anti").unionByName(added)
 
 
 def update_index(store: Store, schema: SearchSchema, rows: DataFrame) -> DataFrame:
-    """Index new or rewritten ``rows``, changing only the entries that differ.
+    """Index new or rewritten ``rows``, writing only the entries that change.
 
-    The comparison is with the index itself, so it does not matter whether the table has taken the
-    rows yet, and an update that is repeated finds nothing to do.
+    They are added to a counter table beside the index, where a removal and a later addition of the
+    same entry cancel out. The comparison is with the index itself, so it does not matter whether
+    the searched table has taken the rows yet, and a repeated update finds nothing to do.
 
     Returns:
         The changed entries, each with the ``action`` ``add`` or ``remove``.
     """
-    index = store.table(schema.index)
-    held = index.read().join(rows, schema.key, "left_semi").withColumn("vote", F.lit(-1))
-    wanted = schema.entries(rows).withColumn("vote", F.lit(1))
-    changes = materialize(
-        wanted.unionByName(held)
-        .groupBy(*schema.index.columns)
-        .agg(F.sum("vote").alias("vote"))
-        .where(F.col("vote") != 0)
-        .withColumn("action", F.when(F.col("vote") > 0, "add").otherwise("remove"))
-        .drop("vote")
-    )
-    index.apply_changes(changes, removed=F.col("action") == "remove")
-    return changes
+    held = read_index(store, schema).join(rows, schema.key, "left_semi")
+    wanted = schema.entries(rows)
+    signed = wanted.withColumn("sign", F.lit(1)).unionByName(held.withColumn("sign", F.lit(-1)))
+    sign = F.col("sign")
+    changes = materialize(sum_per_key(signed, wanted.columns, ["sign"]).where(sign != 0))
+    store.table(schema.index_changes).add(changes)
+    return changes.withColumn("action", F.when(sign > 0, "add").otherwise("remove")).drop("sign")
 
 
 def index_performers(store: Store) -> DataFrame:
@@ -66,7 +73,8 @@ def index_albums(store: Store) -> DataFrame:
 
 def index_pending_writes(store: Store) -> DataFrame:
     """Bring the performer index up to date with the pending whole-row writes."""
-    return update_index(store, PERFORMER_SEARCH, winning_writes(store.read(PERFORMER_WRITES)))
+    rows = materialize(winning_writes(store.read(PERFORMER_WRITES)))
+    return update_index(store, PERFORMER_SEARCH, rows)
 
 
 def search_index_performers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def cluster_climates(store: Store, climates: int = 5, min_readings: int = 24) ->
         clustered = learner.fit(points).transform(points).drop("features")
     else:
         clustered = profiles.withColumn("cluster", F.lit(0))
-    store.table(CLIMATE_CENTRES).replace(
+    store.table(CLIMATE_CENTRES).rebuild(
         clustered.groupBy("cluster").agg(
             F.count("*").alias("stations"), *(F.avg(name).alias(name) for name in CLIMATE_FEATURES)
         )

@@ -36,7 +36,7 @@ LARGEST_REAL_CHANGE = 6.0
 
 
 def hourly_cases(readings: DataFrame) -> DataFrame:
-    """Each case's key, with the usable measures ``now``, an hour ``before`` and an hour ``after``."""
+    """Each case's key, with the usable measures ``now`` and an hour ``before`` and ``after``."""
 
     def earlier(series: WindowSpec) -> dict[str, Column]:
         def hours_ago(hours: int) -> Column:
@@ -64,7 +64,8 @@ def temperature_cases(store: Store) -> DataFrame:
         F.col("id").alias(STATION), "country_code", within(F.col("long"), -180, 180).alias("long")
     )
     cases = hourly_cases(store.read(READINGS)).select(
-        *READINGS.key, *(F.col(f"{time}.temperature").alias(time) for time in ("before", "now", "after"))
+        *READINGS.key,
+        *(F.col(f"{time}.temperature").alias(time) for time in ("before", "now", "after")),
     )
     placed = skew_join(cases.dropna(subset=["now", "after"]), places, [STATION], "left")
     return placed.withColumn("zone", F.struct("country_code", "hour")).drop("country_code")
@@ -94,8 +95,8 @@ def _with_temperature_features(cases: DataFrame, path: str) -> DataFrame:
     usual = cases.sparkSession.read.parquet(f"{path}/usual")
     sun = F.radians("long") + F.col("hour") * (math.tau / 24)
     trend = clipped(F.col("now") - F.col("before"), LARGEST_REAL_CHANGE)
-    measures = [F.col("usual"), trend - F.col("usual"), F.sin(sun), F.cos(sun)]
-    return skew_join(cases, usual, ["zone"], "left").withColumn("features", feature_vector(measures))
+    features = feature_vector([F.col("usual"), trend - F.col("usual"), F.sin(sun), F.cos(sun)])
+    return skew_join(cases, usual, ["zone"], "left").withColumn("features", features)
 
 
 def rain_cases(store: Store) -> DataFrame:
@@ -142,19 +143,27 @@ def _trains() -> Column:
     return F.col("day") <= LAST_TRAINING_DAY
 
 
-def next_hour_temperature_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast and the actual temperature an hour after each held-out reading."""
-    store = Store.scratch(spark, data_dir)
+def model_temperature(store: Store) -> DataFrame:
+    """Train and save the temperature model, then score the held-out cases with the saved one."""
     cases = materialize(temperature_cases(store))
     train_temperature_model(store, cases)
     scored = forecast_temperature(store, cases.where(~_trains()))
     return scored.select(*READINGS.key, F.col("after").alias("actual"), "predicted")
 
 
-def next_hour_rain_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of rain, and whether it came, an hour after each held-out reading."""
-    store = Store.scratch(spark, data_dir)
+def model_rain(store: Store) -> DataFrame:
+    """Train and save the rain model, then score the held-out cases with the saved one."""
     cases = materialize(rain_cases(store))
     train_rain_model(store, cases)
     scored = forecast_rain(store, cases.where(~_trains()))
     return scored.select(*READINGS.key, (F.col("after.rain") > 0).alias("rained"), "p_rain")
+
+
+def next_hour_temperature_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast and the actual temperature an hour after each held-out reading."""
+    return model_temperature(Store.scratch(spark, data_dir))
+
+
+def next_hour_rain_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of rain, and whether it came, an hour after each held-out reading."""
+    return model_rain(Store.scratch(spark, data_dir))

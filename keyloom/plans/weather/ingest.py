@@ -8,7 +8,7 @@ from keyloom.plans.weather.labels import create_sky_labels, with_sky_label
 from keyloom.plans.weather.tables import READINGS, SKY_LABELS, STATION, STATIONS, WEATHER_LINES
 from keyloom.sources.csv import PlainCsv, QuotedCsv, decimal, integer, text
 from keyloom.sources.lines import BULK_LINES, lines_of
-from keyloom.sources.loading import rejected_lines, reload_csv, upsert_csv
+from keyloom.sources.loading import quarantine, rejected_lines, reload_csv, upsert_csv
 from keyloom.sources.store import Store
 
 _TIME_PART = integer(digits=4, signed=False)
@@ -62,7 +62,7 @@ def ingest_readings(store: Store, lines: DataFrame) -> DataFrame:
 
 def validate_readings(store: Store, lines: DataFrame) -> DataFrame:
     """Quarantine the bad lines of CSV readings, each with its first fault, and load nothing."""
-    return store.table(rejected_lines(READINGS)).upsert(READINGS_CSV.rejects(lines)).read()
+    return quarantine(store, rejected_lines(READINGS), READINGS_CSV.rejects(lines)).read()
 
 
 def weather_stations_load(spark: SparkSession, data_dir: str) -> DataFrame:

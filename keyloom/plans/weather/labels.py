@@ -35,7 +35,9 @@ STANDARD_LABELS = {
 REVISED_LABELS = {9: "Sky hidden", 12: "Loose patches", 14: "Thin deck"}
 
 
-def with_sky_label(rows: DataFrame, labels: DataFrame, name: str = "sky_condition_text") -> DataFrame:
+def with_sky_label(
+    rows: DataFrame, labels: DataFrame, name: str = "sky_condition_text"
+) -> DataFrame:
     """Add the label of each row's ``sky_condition``, or null if the code is unlisted."""
     return skew_join(rows, labels.toDF("sky_condition", name), ["sky_condition"], "left")
 
@@ -59,7 +61,8 @@ def backfill_sky_labels(store: Store, labels: Mapping[int, str]) -> DataFrame:
         Every reading's key, code and new label, and whether that label ``changed``.
     """
     table = store.table(READINGS)
-    before = table.read().select(*READINGS.key, "sky_condition", F.col("sky_condition_text").alias("old"))
+    old_label = F.col("sky_condition_text").alias("old")
+    before = table.read().select(*READINGS.key, "sky_condition", old_label)
     after = with_sky_label(before, upsert_sky_labels(store, labels)).select(
         *READINGS.key,
         "sky_condition",

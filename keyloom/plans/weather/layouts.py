@@ -16,7 +16,7 @@ from keyloom.plans.weather.tables import (
     station_countries,
     usable,
 )
-from keyloom.sources.loading import set_aside_unkeyed
+from keyloom.sources.loading import write_keyed
 from keyloom.sources.spec import TableSpec
 from keyloom.sources.store import Store
 
@@ -53,7 +53,7 @@ def rekey_readings(store: Store) -> DataFrame:
     table = store.table(READINGS_BY_COUNTRY_DAY)
     countries = station_countries(store.read(STATIONS))
     readings = skew_join(store.read(READINGS), countries, [STATION], "left")
-    return table.upsert(set_aside_unkeyed(table, readings, READINGS)).read()
+    return write_keyed(table, readings, READINGS, table.upsert).read()
 
 
 def rebuild_daily_summary(store: Store) -> DataFrame:
@@ -70,7 +70,7 @@ def rebuild_daily_summary(store: Store) -> DataFrame:
             F.coalesce(F.sum(rainfall()), F.lit(0.0)).alias("precipitation"),
         )
     )
-    return store.table(DAILY_SUMMARY).replace(days).read()
+    return store.table(DAILY_SUMMARY).rebuild(days).read()
 
 
 def weather_rekey_by_country_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +90,6 @@ def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_readings_per_station(spark: SparkSession, data_dir: str, count: int = 24) -> DataFrame:
     """Every station's latest readings, served from a table that holds them newest first."""
     table = Store.scratch(spark, data_dir).table(READINGS)
-    readings = table.replace(table.read()).read()
+    readings = table.rebuild(table.read()).read()
     latest = top_k_per_group(readings, [STATION], [F.desc(part) for part in TIME_PARTS], count)
     return latest.select(STATION, "rank", *TIME_PARTS, "temperature", "pressure")

@@ -53,7 +53,9 @@ STATION_MEANS_READINGS = dataclasses.replace(
 )
 
 
-def follow_readings(store: Store, lines: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+def follow_readings(
+    store: Store, lines: DataFrame, every: str | None = None
+) -> list[StreamingQuery]:
     """Upsert streamed CSV lines with their current sky label, and quarantine each bad one once."""
     table = store.table(LIVE_READINGS).create()
 

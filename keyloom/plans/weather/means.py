@@ -31,9 +31,9 @@ MEASURES = ("temperature", "pressure")
 class Season:
     """The readings that a report on monthly means covers: one country and a range of months."""
 
-    country: str = "FR"
-    first_month: int = 3
-    last_month: int = 6
+    country: str
+    first_month: int
+    last_month: int
 
     def stations(self, store: Store) -> DataFrame:
         """The stations whose code is exactly the country's."""
@@ -65,10 +65,12 @@ class Season:
         )
 
 
-FRENCH_SPRING = Season()
+FRENCH_SPRING = Season("FR", first_month=3, last_month=6)
 
 
-def refresh_monthly_means(store: Store, lines: DataFrame, season: Season = FRENCH_SPRING) -> DataFrame:
+def refresh_monthly_means(
+    store: Store, lines: DataFrame, season: Season = FRENCH_SPRING
+) -> DataFrame:
     """Fold CSV readings into the stored means, working out only the months that they affect.
 
     The first call stores the means of the readings that are already in the store.
@@ -82,7 +84,7 @@ def refresh_monthly_means(store: Store, lines: DataFrame, season: Season = FRENC
     def start() -> None:
         if not means.exists():
             stored = covered(store.read(READINGS).withColumn("line_id", F.lit(None)))
-            means.replace(_means_per_month(basis.replace(stored).read()))
+            means.rebuild(_means_per_month(basis.rebuild(stored).read()))
 
     loaded, *_ = concurrently(
         store.spark,
@@ -92,7 +94,8 @@ def refresh_monthly_means(store: Store, lines: DataFrame, season: Season = FRENC
     )
     months = loaded.select("year", "month").distinct()
     around = basis.upsert(loaded, latest_by="line_id").read_around(months)
-    return means.upsert(_means_per_month(around).join(months, ["year", "month"], "left_semi")).read()
+    affected = _means_per_month(around).join(months, ["year", "month"], "left_semi")
+    return means.upsert(affected).read()
 
 
 def _means_per_month(readings: DataFrame) -> DataFrame:
@@ -108,14 +111,22 @@ def _means_per_month(readings: DataFrame) -> DataFrame:
 
 
 def weather_monthly_means(
-    spark: SparkSession, data_dir: str, season: Season = FRENCH_SPRING
+    spark: SparkSession,
+    data_dir: str,
+    country: str = FRENCH_SPRING.country,
+    first_month: int = FRENCH_SPRING.first_month,
+    last_month: int = FRENCH_SPRING.last_month,
 ) -> DataFrame:
     """Mean temperature and pressure per month over all stations of one country.
 
     Readings are summed per station and month before the join, so neither a busy station nor a long
     list of stations weighs on it.
     """
-    store = Store(spark, data_dir)
+
+    def mean_of_parts(name: str) -> Column:
+        return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(name)
+
+    store, season = Store(spark, data_dir), Season(country, first_month, last_month)
     return (
         store.read(READINGS)
         .where(season.in_months())
@@ -126,9 +137,7 @@ def weather_monthly_means(
         )
         .join(season.stations(store), STATION, "left_semi")
         .groupBy(year_month_key(F.col("year"), F.col("month")).alias("year_month"))
-        .agg(
-            *(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(name) for name in MEASURES)
-        )
+        .agg(*map(mean_of_parts, MEASURES))
         .orderBy("year_month")
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.arrays import evaluated_once
 from keyloom.functions.instants import hour_number
 from keyloom.functions.numbers import finite, within
 from keyloom.sources.lines import lines_table
@@ -89,7 +90,7 @@ def reading_hour() -> Column:
 
 def timed(readings: DataFrame) -> DataFrame:
     """The readings at real times, with their hour number as ``tick``."""
-    return readings.withColumn("tick", reading_hour()).dropna(subset="tick")
+    return readings.withColumn("tick", evaluated_once(reading_hour())).dropna(subset="tick")
 
 
 def station_countries(stations: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What jobs need from the session they run in: shared scratch space, caching and threads."""
+"""What jobs need from the session they run in: shared scratch space, sizes and parallelism."""
 
 from __future__ import annotations
 
@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# An input is spread if it is above the first size in all and below the second for each core.
+WORTH_SPREADING_BYTES = 1 << 20
+SPLIT_BYTES = 4 << 20
+
 Result = TypeVar("Result")
 
 
@@ -77,6 +81,33 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``rows``. Nothing is computed."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def across_cores(rows: DataFrame) -> DataFrame:
+    """Ahead of costly work per row, spread an input too small to give every core a split.
+
+    Larger inputs and streams are returned as they are, without a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or not WORTH_SPREADING_BYTES < estimated_bytes(rows) < cores * SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for one block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that none leaves the cluster half idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -16,7 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.arrays import evaluated_once
 from keyloom.functions.text import matches
+from keyloom.runtime import across_cores
 from keyloom.sources.lines import LINE_COLUMNS, without_headers
 
 
@@ -57,8 +59,11 @@ def decimal(digits: int, kind: str, cut_to: str | None = None) -> Field:
 
     ``cut_to`` names an integer type for whole numbers that arrive as decimals, such as ``290.0``.
     """
-    pattern = rf"-?[0-9]{{1,{digits}}}+(?:\.[0-9]++)?+"
-    return Field(lambda value: value.try_cast(kind).try_cast(cut_to or kind), pattern, "bad_decimal")
+
+    def convert(value: Column) -> Column:
+        return value.try_cast(kind).try_cast(cut_to or kind)
+
+    return Field(convert, rf"-?[0-9]{{1,{digits}}}+(?:\.[0-9]++)?+", "bad_decimal")
 
 
 def text_list() -> Field:
@@ -84,7 +89,7 @@ class CsvLayout(ABC):
 
         With ``strict``, a bad line fails the job instead of being left out.
         """
-        good = self._is_good()
+        good = F.col("_good")
         if strict:
             problem = F.format_string("bad line %d in %s: %s", *LINE_COLUMNS)
             good = F.assert_true(good, problem).isNull()
@@ -92,16 +97,15 @@ class CsvLayout(ABC):
             field.convert(self._text_at(place)).alias(name)
             for place, (name, field) in enumerate(self.fields.items())
         )
-        return self._split(lines).where(good).select("line_id", "file_name", *values)
+        return self._judged(self._body(lines)).where(good).select("line_id", "file_name", *values)
 
     def rejects(self, lines: DataFrame) -> DataFrame:
         """The bad lines, with the ``reason`` and the ``field_no`` of their first fault."""
-        bad = self._split(lines).where(~self._is_good()).withColumn("_fault", self._first_fault())
-        return bad.select(*LINE_COLUMNS, "_fault.*")
+        bad = self._judged(self._body(lines)).where(~F.col("_good"))
+        return bad.withColumn("_fault", self._first_fault()).select(*LINE_COLUMNS, "_fault.*")
 
-    def _split(self, lines: DataFrame) -> DataFrame:
-        body = without_headers(lines) if self.header else lines
-        return body.withColumn("_fields", self._fields_of_line())
+    def _body(self, lines: DataFrame) -> DataFrame:
+        return across_cores(without_headers(lines) if self.header else lines)
 
     def _text_at(self, place: int) -> Column:
         return F.expr(f"nullif(get(_fields, {place}), '')")
@@ -116,36 +120,33 @@ class CsvLayout(ABC):
         return F.coalesce(*faults)
 
     @abstractmethod
-    def _fields_of_line(self) -> Column:
-        """The texts of a line's fields."""
+    def _judged(self, lines: DataFrame) -> DataFrame:
+        """Add the texts of each line's ``_fields``, and whether the line is ``_good``."""
 
     @abstractmethod
     def _line_faults(self) -> list[Column]:
         """The faults of a line as a whole, which come before those of its fields."""
 
-    @abstractmethod
-    def _is_good(self) -> Column:
-        """Whether a line has no fault."""
-
 
 class PlainCsv(CsvLayout):
     """Fields end at every comma. Quotes have no meaning and surplus fields are ignored."""
 
-    def _fields_of_line(self) -> Column:
-        return F.split("line", ",")
+    def _judged(self, lines: DataFrame) -> DataFrame:
+        good = evaluated_once(F.col("line").rlike(self._line_pattern()))
+        return lines.withColumn("_good", good).withColumn("_fields", F.split("line", ","))
 
     def _line_faults(self) -> list[Column]:
         count = F.size("_fields")
         return [_fault(count < self._needed(), "too_few_fields", count + 1)]
 
-    def _is_good(self) -> Column:
-        """One pattern for the whole line, so that good lines skip the search for a fault."""
+    def _line_pattern(self) -> str:
+        """One pattern for a good line, which spares it the search for a fault field by field."""
         pieces = []
         for place, field in enumerate(self.fields.values()):
-            value = f"(?:{field.pattern or '[^,]++'})" + ("" if field.required else "?")
-            piece = f",{value}" if place else value
+            value = f"(?:{field.pattern})" if field.pattern else "[^,]++"
+            piece = ("," if place else "") + (value if field.required else f"(?:{value}|)")
             pieces.append(piece if place < self._needed() else rf"(?:{piece}|\z)")
-        return F.col("line").rlike(rf"\A{''.join(pieces)}(?:,|\z)")
+        return rf"\A{''.join(pieces)}(?:,|\z)"
 
     def _needed(self) -> int:
         numbered = enumerate(self.fields.values(), 1)
@@ -155,11 +156,11 @@ class PlainCsv(CsvLayout):
 class QuotedCsv(CsvLayout):
     """A field is wholly double-quoted or free of commas and quotes. The count must be exact."""
 
-    def _fields_of_line(self) -> Column:
+    def _judged(self, lines: DataFrame) -> DataFrame:
         written = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
         fields = F.transform(written, lambda field: _unquote(field, '"'))
-        # As a generator's output, the split runs once per line and not once per check on it.
-        return F.explode(F.array(fields))
+        split = lines.withColumn("_fields", evaluated_once(fields))
+        return split.withColumn("_good", self._first_fault().isNull())
 
     def _line_faults(self) -> list[Column]:
         count, wanted = F.size("_fields"), F.lit(len(self.fields))
@@ -169,9 +170,6 @@ class QuotedCsv(CsvLayout):
             _fault(count > wanted, "too_many_fields", wanted + 1),
         ]
 
-    def _is_good(self) -> Column:
-        return self._first_fault().isNull()
-
 
 def _fault(applies: Column, reason: str, field_no: Column) -> Column:
     return F.when(applies, F.struct(F.lit(reason).alias("reason"), field_no.alias("field_no")))
@@ -183,8 +181,9 @@ def _quoted(quote: str) -> str:
 
 
 def _unquote(written: Column, quote: str) -> Column:
-    inner = F.replace(F.substring(written, 2, F.length(written) - 2), F.lit(quote * 2), F.lit(quote))
-    return F.when(written.startswith(quote), inner).otherwise(written)
+    inner = F.substring(written, 2, F.length(written) - 2)
+    undoubled = F.replace(inner, F.lit(quote * 2), F.lit(quote))
+    return F.when(written.startswith(quote), undoubled).otherwise(written)
 
 
 _FIELD = "(?:" + _quoted('"') + '|[^,"]*+)'

@@ -38,19 +38,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         spark.read.text(str(path)).select(
             F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
-            F.col("_metadata.file_name"),
             F.col("value").alias("line"),
         )
     )
     starts = scanned.groupBy("split").agg(F.min("position").alias("start"))
     splits = number_rows(starts, [F.asc("split")], "number")
     line_id = (F.col("number") - 1) * _LINES_PER_SPLIT + F.col("position") - F.col("start") + 1
-    return scanned.join(splits, "split").select(line_id.alias("line_id"), "file_name", "line")
+    numbered = scanned.join(splits, "split").select(line_id, "split.file_path", "line")
+    return numbered.toDF(*LINE_COLUMNS)
 
 
 def lines_of(lines: DataFrame, file_name: str) -> DataFrame:
-    """The lines of the files with this name."""
-    return lines.where(F.col("file_name") == file_name)
+    """The lines of the files with this name, which :func:`read_lines` gives as part of a URI."""
+    name = F.col("file_name")
+    return lines.where((name == file_name) | (name.contains(":/") & name.endswith(f"/{file_name}")))
 
 
 def without_headers(lines: DataFrame) -> DataFrame:

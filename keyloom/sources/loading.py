@@ -13,6 +13,7 @@ from keyloom.runtime import concurrently
 from keyloom.sources.csv import CsvLayout
 from keyloom.sources.lines import LINE_COLUMNS, LINE_KEY
 from keyloom.sources.spec import TableSpec
+from keyloom.sources.store import Store
 from keyloom.sources.table import KeyedTable
 
 
@@ -35,42 +36,47 @@ def reload_csv(
 
     The parsed rows pass through ``prepare``. The last line per key wins.
     """
-    return _load_csv(KeyedTable.replace, table, lines, layout, prepare)
+    concurrently(
+        lines.sparkSession,
+        lambda: table.replace(prepare(layout.rows(lines)), latest_by="line_id"),
+        lambda: table.store.table(rejected_lines(table.spec)).rebuild(layout.rejects(lines)),
+    )
+    return table
 
 
 def upsert_csv(
     table: KeyedTable, lines: DataFrame, layout: CsvLayout, prepare: Transform = unchanged
 ) -> KeyedTable:
     """Like :func:`reload_csv`, but the table and its quarantine keep their other rows."""
-    return _load_csv(KeyedTable.upsert, table, lines, layout, prepare)
+    concurrently(
+        lines.sparkSession,
+        lambda: table.upsert(prepare(layout.rows(lines)), latest_by="line_id"),
+        lambda: quarantine(table.store, rejected_lines(table.spec), layout.rejects(lines)),
+    )
+    return table
 
 
-def set_aside_unkeyed(table: KeyedTable, rows: DataFrame, source: TableSpec) -> DataFrame:
-    """Quarantine the ``rows`` with a null in the table's key and return the others.
+def write_keyed(
+    table: KeyedTable, rows: DataFrame, source: TableSpec, write: Callable[[DataFrame], object]
+) -> KeyedTable:
+    """Pass the ``rows`` that have the table's whole key to ``write``, and quarantine the others.
 
     ``rows`` come from the table ``source``, whose columns and key the quarantine keeps.
     """
     key = table.spec.key
     unkeyed = rows.where(~has_key(key)).withColumn("reason", _first_null(key))
-    table.store.table(rejected_rows(table.spec, source)).upsert(unkeyed)
-    return rows.where(has_key(key))
-
-
-def _load_csv(
-    write: Callable[..., KeyedTable],
-    table: KeyedTable,
-    lines: DataFrame,
-    layout: CsvLayout,
-    prepare: Transform,
-) -> KeyedTable:
-    quarantine = table.store.table(rejected_lines(table.spec))
     concurrently(
-        lines.sparkSession,
-        lambda: write(table, prepare(layout.rows(lines)), latest_by="line_id"),
-        lambda: write(quarantine, layout.rejects(lines)),
+        rows.sparkSession,
+        lambda: write(rows.where(has_key(key))),
+        lambda: quarantine(table.store, rejected_rows(table.spec, source), unkeyed),
     )
     return table
 
 
+def quarantine(store: Store, spec: TableSpec, rejects: DataFrame) -> KeyedTable:
+    """Add to a quarantine. A reject that is delivered or loaded again is kept once."""
+    return store.table(spec).upsert(spec.bind(rejects).distinct())
+
+
 def _first_null(key: Sequence[str]) -> Column:
     return F.coalesce(*(F.when(F.col(name).isNull(), f"null_{name}") for name in key))

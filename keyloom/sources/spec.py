@@ -21,6 +21,7 @@ class TableSpec:
         key: The columns that identify a row. Rows are stored in this order, so rows that share
             the leading columns lie together.
         descending: The key columns that are stored greatest first.
+        unsorted: The last key columns, if no read depends on their order, which saves sorting them.
         version: A column whose greatest value wins an upsert, even against a later write.
         partition_by: SQL expressions over key columns whose hash picks a row's partition. The
             default is the first key column.
@@ -31,6 +32,7 @@ class TableSpec:
     columns: Mapping[str, str]
     key: tuple[str, ...]
     descending: tuple[str, ...] = ()
+    unsorted: tuple[str, ...] = ()
     version: str | None = None
     partition_by: tuple[str, ...] = ()
     partitions: int = 1
@@ -38,8 +40,8 @@ class TableSpec:
     def __post_init__(self) -> None:
         if not self.key or not set(self.key) <= set(self.columns):
             raise ValueError(f"the key of {self.name} must consist of its columns")
-        if not set(self.descending) <= set(self.key):
-            raise ValueError(f"only key columns of {self.name} can be descending")
+        if not {*self.descending, *self.unsorted} <= set(self.key):
+            raise ValueError(f"only key columns of {self.name} can be descending or unsorted")
         if self.version is not None and self.version not in self.values:
             raise ValueError(f"the version of {self.name} must be a column outside its key")
 
@@ -57,14 +59,15 @@ class TableSpec:
         """Another table with the same columns, key and layout."""
         return replace(self, name=name)
 
-    def order(self) -> list[Column]:
-        """The order in which rows are stored."""
-        return [F.desc(name) if name in self.descending else F.asc(name) for name in self.key]
+    def order(self, whole_key: bool = False) -> list[Column]:
+        """The order in which rows are stored or, with ``whole_key``, one without ties."""
+        names = (name for name in self.key if whole_key or name not in self.unsorted)
+        return [F.desc(name) if name in self.descending else F.asc(name) for name in names]
 
-    def partition_of_row(self, partitions: int) -> Column:
+    def partition_of_row(self) -> Column:
         """A row's partition, from 0 to ``partitions - 1``."""
         parts = map(F.expr, self.partition_by) if self.partition_by else [F.col(self.key[0])]
-        return F.pmod(F.hash(*parts), F.lit(partitions))
+        return F.pmod(F.hash(*parts), F.lit(self.partitions))
 
     def bind(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The table's columns of ``rows`` in the table's types, followed by ``extra`` columns."""

@@ -12,6 +12,7 @@ from keyloom.runtime import scratch_path
 from keyloom.sources.files import Folder
 from keyloom.sources.spec import TableSpec
 from keyloom.sources.table import KeyedTable
+from keyloom.sources.versions import latest_version
 
 
 class Store:
@@ -25,7 +26,7 @@ class Store:
         spark: The session that reads and writes the tables.
         root: A path or URI on any file system that Spark is configured for.
         base: The store to copy on write.
-        file_format: The format of written tables, ``parquet`` or ``orc``.
+        file_format: The format of the tables that it creates, ``parquet`` or ``orc``.
         options: Reader, writer and file system options for this store alone.
     """
 
@@ -56,6 +57,11 @@ class Store:
         """A table's current rows."""
         return self.table(spec).read()
 
+    def written_tables(self) -> list[TableSpec]:
+        """The declarations of all tables that have been written to this store."""
+        versions = (latest_version(self.folder, name) for name in self.folder.names("*"))
+        return [version.spec for version in versions if version]
+
     def snapshot(self, spec: TableSpec) -> DataFrame | None:
         """The rows that a table has before its first write, if it starts from any."""
         name = f"{spec.name}.parquet"

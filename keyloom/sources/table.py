@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence, Set
 from functools import partial
 from typing import TYPE_CHECKING
 
@@ -28,7 +28,7 @@ Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 class KeyedTable:
     """One row per key, stored in key order. Get one from :meth:`Store.table`.
 
-    Every write first reduces its rows per key, then meets the stored rows in a single range
+    A merge first reduces its writes per key, then meets the stored rows in a single range
     shuffle that both merges and sorts them. Ranges cover the whole key, so a leading key value
     with very many rows is spread over consecutive files instead of filling one task.
 
@@ -44,6 +44,11 @@ class KeyedTable:
         """Whether the table has been written or has a snapshot to start from."""
         return self._version().number > 0 or self.store.snapshot(self.spec) is not None
 
+    def is_truncated(self) -> bool:
+        """Whether the table is known to be empty, without reading it."""
+        version = self._version()
+        return version.number > 0 and not version.folders
+
     def create(self) -> KeyedTable:
         """Create the table, empty, unless it exists."""
         if not self.exists():
@@ -53,35 +58,40 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not affect the returned DataFrame."""
         version = self._version()
-        if version.number:
-            return self._scan(version.folders.values())
-        snapshot = self.store.snapshot(self.spec)
-        if snapshot is None:
+        rows = self._scan(version) if version.number else self.store.snapshot(self.spec)
+        if rows is None:
             raise FileNotFoundError(f"no table {self.spec.name} in {self.store.folder.root}")
-        return snapshot
+        return rows
 
     def read_around(self, keys: DataFrame) -> DataFrame:
         """The rows of just the partitions that ``keys`` fall in, to look those keys up."""
         version = self._version()
-        if not version.number or version.partitions == 1:
+        if version.spec.partitions == 1 or not version.folders:
             return self.read()
-        touched = self._touched(keys, version)
-        return self._scan(path for part, path in version.folders.items() if part in touched)
+        return self._scan(version.only(self._touched(keys, version)))
 
     def truncate(self) -> KeyedTable:
         """Empty the table and forget its loads."""
         self._publish(self._emptied())
         return self
 
+    def rebuild(self, rows: DataFrame) -> KeyedTable:
+        """Empty and refill the table in one step. ``rows`` must not repeat a key."""
+        self._write(self._keyed(self.spec.bind(rows)), self._emptied())
+        return self
+
     def replace(self, rows: DataFrame, latest_by: str | None = None) -> KeyedTable:
         """Empty and refill the table in one step. Per key, the greatest ``latest_by`` wins."""
-        self._rewrite(self._latest(rows, latest_by), self._latest_wins, self._emptied())
+        self._write(self._latest(rows, latest_by), self._emptied())
         return self
 
     def upsert(self, rows: DataFrame, latest_by: str | None = None) -> KeyedTable:
-        """Add or replace whole rows. Among ``rows``, the greatest ``latest_by`` wins per key."""
-        incoming = self._latest(rows, latest_by).withColumn("_incoming", F.lit(True))
-        return self._merge(incoming, self._latest_wins)
+        """Add or replace whole rows. Name ``latest_by`` if keys repeat: its greatest value wins."""
+        if latest_by or self.spec.version:
+            incoming = self._latest(rows, latest_by)
+        else:
+            incoming = self._keyed(self.spec.bind(rows))
+        return self._merge(incoming.withColumn("_incoming", F.lit(True)), self._latest_wins)
 
     def upsert_columns(
         self, rows: DataFrame, latest_by: str | None = None, changed: str | None = None
@@ -93,8 +103,9 @@ class KeyedTable:
         """
         spec = self.spec
         columns = [name for name in spec.values if name in rows.columns]
-        typed = bind_record(rows, {name: spec.columns.get(name, kind) for name, kind in rows.dtypes})
-        patches = latest_per_cell(self._keyed(typed), spec.key, columns, latest_by, changed)
+        kinds = {name: spec.columns.get(name, kind) for name, kind in rows.dtypes}
+        writes = self._keyed(bind_record(rows, kinds))
+        patches = latest_per_cell(writes, spec.key, columns, latest_by, changed)
         return self._merge(patches, partial(patch_per_key, columns=columns))
 
     def add(self, rows: DataFrame, load: Load | None = None) -> KeyedTable:
@@ -120,8 +131,8 @@ class KeyedTable:
 
     def repartition(self, partitions: int) -> KeyedTable:
         """Rewrite a table that has outgrown its partitions. Later writes keep the new number."""
-        rest = dataclasses.replace(self._version(), partitions=partitions, folders={})
-        self._rewrite(self.read(), self._latest_wins, rest)
+        spec = dataclasses.replace(self.spec, partitions=partitions)
+        self._write(self.read(), dataclasses.replace(self._version(), spec=spec, folders={}))
         return self
 
     def unused_folders(self) -> list[str]:
@@ -138,51 +149,50 @@ class KeyedTable:
         return rows.withColumns({name: checked(name) for name in self.spec.key})
 
     def _latest(self, rows: DataFrame, latest_by: str | None) -> DataFrame:
-        latest_by = latest_by or self.spec.version
-        if latest_by is None:
-            return self._keyed(self.spec.bind(rows))
-        writes = self._keyed(self.spec.bind(rows, latest_by))
-        return latest_per_key(writes, self.spec.key, [latest_by]).select(*self.spec.columns)
+        order = [name for name in (self.spec.version, latest_by) if name]
+        writes = self._keyed(self.spec.bind(rows, *order))
+        return latest_per_key(writes, self.spec.key, order).select(*self.spec.columns)
 
     def _latest_wins(self, stacked: DataFrame, key: Sequence[str]) -> DataFrame:
-        order = [name for name in (self.spec.version, "_incoming") if name in stacked.columns]
-        return latest_per_key(stacked, key, order)
+        version = [self.spec.version] if self.spec.version else []
+        return latest_per_key(stacked, key, [*version, "_incoming"])
 
     def _merge(self, changes: DataFrame, combine: Combine, load: Load | None = None) -> KeyedTable:
         """Rewrite the partitions that ``changes`` touch, combined with those changes."""
-        version = self._version()
-        if load:
-            if version.includes(load):
-                return self
-            version = dataclasses.replace(version, loads={**version.loads, load.source: load.batch})
 
-        def rewrite(stored: DataFrame, touched: Iterable[str]) -> None:
-            kept = {part: version.folders[part] for part in version.folders.keys() - touched}
-            stacked = stored.unionByName(changes, allowMissingColumns=True)
-            self._rewrite(stacked, combine, dataclasses.replace(version, folders=kept))
+        def rewrite(stored: DataFrame, touched: Set[str]) -> None:
+            rest = version.only(version.folders.keys() - touched).after(load)
+            self._write(stored.unionByName(changes, allowMissingColumns=True), rest, combine)
 
-        if version.partitions == 1 or not version.folders:
-            snapshot = None if version.number else self.store.snapshot(self.spec)
-            stored = self._scan(version.folders.values()) if snapshot is None else snapshot
-            rewrite(stored, version.folders)
+        version = self._version()
+        if version.includes(load):
             return self
-        with cached(changes):
-            if touched := self._touched(changes, version):
-                paths = (path for part, path in version.folders.items() if part in touched)
-                rewrite(self._scan(paths), touched)
+        if version.spec.partitions > 1 and version.folders:
+            with cached(changes):
+                if touched := self._touched(changes, version):
+                    rewrite(self._scan(version.only(touched)), touched)
+        else:
+            snapshot = None if version.number else self.store.snapshot(self.spec)
+            rewrite(self._scan(version) if snapshot is None else snapshot, version.folders.keys())
         return self
 
-    def _rewrite(self, stacked: DataFrame, combine: Combine, rest: Version) -> None:
-        """Write one combined row per key to a new folder and publish it along with ``rest``."""
-        spec, folder = self.spec, self.store.folder
-        split = [_PARTITION] if rest.partitions > 1 else []
-        order = [*map(F.asc, split), *spec.order()]
-        placed = stacked.withColumn(_PARTITION, spec.partition_of_row(rest.partitions))
-        merged = combine(placed.repartitionByRange(*order), [*split, *spec.key])
-        arranged = spec.bind(merged, *split).sortWithinPartitions(*order)
+    def _write(self, rows: DataFrame, rest: Version, combine: Combine | None = None) -> None:
+        """Write ``rows``, combined per key, to a new folder and publish it along with ``rest``."""
+        spec, folder = rest.spec, self.store.folder
+        split = [_PARTITION] if spec.partitions > 1 else []
+        if split:
+            rows = rows.withColumn(_PARTITION, spec.partition_of_row())
+        if split or combine:
+            rows = rows.repartitionByRange(*split, *spec.order(whole_key=True))
+        else:
+            # Needs no sampling pass, and Spark still divides a leading key that outgrows a file.
+            rows = rows.hint("rebalance", spec.key[0])
+        if combine:
+            rows = spec.bind(combine(rows, [*split, *spec.key]), *split)
 
         target = f"{spec.name}/data/{rest.number + 1:012d}-{uuid.uuid4().hex[:8]}"
-        self.store.writer(arranged).partitionBy(split).save(folder.path(target))
+        writer = self.store.writer(rows.sortWithinPartitions(*split, *spec.order()))
+        writer.partitionBy(split).save(folder.path(target), rest.file_format)
         if split:
             names = folder.names(f"{target}/{_PARTITION}=*")
             written = {name.partition("=")[2]: f"{target}/{name}" for name in names}
@@ -192,15 +202,19 @@ class KeyedTable:
 
     def _touched(self, rows: DataFrame, version: Version) -> set[str]:
         """The partitions that ``rows`` fall in: never more values than the table has partitions."""
-        parts = rows.agg(F.collect_set(self.spec.partition_of_row(version.partitions)))
+        parts = rows.agg(F.collect_set(version.spec.partition_of_row()))
         return set(map(str, parts.first()[0]))
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [self.store.folder.path(name) for name in folders]
-        return self.store.reader().schema(self.spec.schema).load(paths)
+    def _scan(self, version: Version) -> DataFrame:
+        paths = [self.store.folder.path(name) for name in version.folders.values()]
+        return self.store.reader().load(paths, version.file_format, self.spec.schema)
 
     def _version(self) -> Version:
-        return latest_version(self.store.folder, self.spec.name) or Version(0, self.spec.partitions)
+        spec = self.spec
+        version = latest_version(self.store.folder, spec.name)
+        if version and (version.spec.columns, version.spec.key) != (spec.columns, spec.key):
+            raise ValueError(f"{spec.name} is stored with other columns or another key")
+        return version or Version(0, spec, self.store.file_format)
 
     def _emptied(self) -> Version:
         return dataclasses.replace(self._version(), folders={}, loads={})

@@ -1,4 +1,4 @@
-"""Which Parquet folders make up a table.
+"""Which folders make up a table.
 
 Spark cannot overwrite a folder that it is reading, and a stopped overwrite loses data. So every
 write goes to a new folder and then publishes a small numbered file that lists the table's folders.
@@ -8,11 +8,12 @@ Readers follow the highest number and therefore see a write whole or not at all.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+from collections.abc import Container, Mapping
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any, NamedTuple
 
 from keyloom.sources.files import Folder
+from keyloom.sources.spec import TableSpec
 
 
 class Load(NamedTuple):
@@ -28,27 +29,45 @@ class Version:
 
     Attributes:
         number: Counts the writes; 0 stands for a table that was never written.
-        partitions: How many partitions the rows are divided into.
+        spec: The declaration that the rows were written under, with their number of partitions.
+        file_format: The format of the files.
         folders: The folder of each partition that has rows, relative to the store.
         loads: The last batch applied from each source.
     """
 
     number: int
-    partitions: int
+    spec: TableSpec
+    file_format: str
     folders: Mapping[str, str] = field(default_factory=dict)
     loads: Mapping[str, int] = field(default_factory=dict)
 
-    def includes(self, load: Load) -> bool:
-        """Whether ``load`` has been applied already."""
-        return load.batch <= self.loads.get(load.source, -1)
+    def includes(self, load: Load | None) -> bool:
+        """Whether ``load`` has been applied already. An unnamed write never has."""
+        return load is not None and load.batch <= self.loads.get(load.source, -1)
+
+    def after(self, load: Load | None) -> Version:
+        """This state with ``load`` noted as applied."""
+        return replace(self, loads={**self.loads, load.source: load.batch}) if load else self
+
+    def only(self, partitions: Container[str]) -> Version:
+        """This state without the folders of all other partitions."""
+        kept = {part: path for part, path in self.folders.items() if part in partitions}
+        return replace(self, folders=kept)
 
 
 def latest_version(folder: Folder, table: str) -> Version | None:
     """The table's current version, or None if it has never been written."""
     name = folder.last_name(f"{table}/versions/*.json")
-    return Version(**json.loads(folder.read_text(f"{table}/versions/{name}"))) if name else None
+    if name is None:
+        return None
+    fields = json.loads(folder.read_text(f"{table}/versions/{name}"), object_hook=_with_tuples)
+    return Version(**{**fields, "spec": TableSpec(**fields["spec"])})
 
 
 def publish_version(folder: Folder, table: str, version: Version) -> None:
     """Make ``version`` the table's current one; fail if another writer took its number."""
     folder.publish_text(f"{table}/versions/{version.number:012d}.json", json.dumps(asdict(version)))
+
+
+def _with_tuples(fields: dict[str, Any]) -> dict[str, Any]:
+    return {name: tuple(held) if isinstance(held, list) else held for name, held in fields.items()}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyloom.runtime import scratch_path
+from keyloom.runtime import across_cores, scratch_path
 from keyloom.sources.spec import TableSpec
 from keyloom.sources.store import Store
 
@@ -53,11 +53,13 @@ def deliver(job: StreamJob, store: Store, spec: TableSpec, deliveries: Iterable[
     """
     landing = scratch_path(store.spark, "landing")
     for delivery in deliveries:
-        delivery.write.mode("append").parquet(landing)
+        across_cores(delivery).write.mode("append").parquet(landing)
         await_all(job(store, read_landing(store.spark, landing, spec)))
 
 
-def replay(job: StreamJob, spark: SparkSession, data_dir: str, spec: TableSpec, order: str) -> Store:
+def replay(
+    job: StreamJob, spark: SparkSession, data_dir: str, spec: TableSpec, order: str
+) -> Store:
     """Run a stream job over the archived table ``spec`` as if it arrived by ascending ``order``.
 
     Returns:

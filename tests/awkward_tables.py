@@ -15,8 +15,8 @@ COUNTRIES = ["Veldora"] * 8 + ["Téravie", "Korr/Venn", "Unknown", "unknown", ""
 COUNTRIES += [" ", " ", "　\x1c", "\x85"]
 DATES = ["1950", "1961-04", "1970-05-06", "1980-13", "19xx", "1980 ", "1980\n", "１９８０", "", " "]
 DATES += ["0000", "0001", "1900-02-29", "2000-02-29", "1582-10-10", "1999-1-1", None, None]
-STYLES = ["Deep Thrum", "Neo-Drift", "Deep Deep", "Drift", "drift", "Hush'n'Hum", "Others", "", None]
-STYLES += ["Unknown", "\U0001d400", "Ａ", *(f"Style {number}" for number in range(12))]
+STYLES = ["Deep Thrum", "Neo-Drift", "Deep Deep", "Drift", "drift", "Hush'n'Hum", "Others", ""]
+STYLES += [None, "Unknown", "\U0001d400", "Ａ", *(f"Style {number}" for number in range(12))]
 WORDS = ["Night", "Night", "River", "Blue", "Live", "night", "Night's", "Nightfall", "NIGHT"]
 WORDS += ["Café", "Café", "½", "\U0001d400", "Ａ", "a_b"]
 YEARS = [None, 0, -5, 1899, 1900, 1969, 1970, 1990, 1990, 1995, 1999, 2000, 2009, 2010, 2**31 - 1]
@@ -89,7 +89,8 @@ def _bulk_lines(rng: random.Random) -> list[tuple[str, str]]:
     texts = ["", '""', " x ", "null", '"x,y"', "é"]
     lists = ["", "[]", "['']", "['a']", "\"['a', 'b''c',  '','a']\"", "\"['x\"\"y', '''']\""]
     lists += ["[ ]", "['a',]", "\"['a' ,'b']\"", "[a]", "['a'b']", '"[' + "'s', " * 9000 + "'t']\""]
-    numbers = ["", "0", "-0", "1990", '"12"', "-12.50", "999999", "1234567", "+1", "1e3", "1\n", "٣"]
+    numbers = ["", "0", "-0", "1990", '"12"', "-12.50", "999999", "1234567"]
+    numbers += ["+1", "1e3", "1\n", "٣"]
     layouts = {
         "performers.csv": [keys, *[texts] * 5, lists],
         "albums.csv": [texts, keys, numbers, *[texts] * 3],
@@ -101,7 +102,8 @@ def _bulk_lines(rng: random.Random) -> list[tuple[str, str]]:
 
 
 def _weather_lines(rng: random.Random) -> list[tuple[str, str]]:
-    key = [[*STATIONS, '"fr1"', "new"], ["2014", "0013"], ["02", "3", "03", "99"], ["1"], ["0", "24"]]
+    stations = [*STATIONS, '"fr1"', "new"]
+    key = [stations, ["2014", "0013"], ["02", "3", "03", "99"], ["1"], ["0", "24"]]
     numbers = ["0", "9.9", "1.9", "-0.9", "290.0", "0.99999999", "999999.99"] * 9
     numbers += ["", "1234567", ".5", "5.", "NaN", "1\n"]
     return [(f"{number % 3}.csv", _line(rng, key + [numbers] * 8)) for number in range(900)]

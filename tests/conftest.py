@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from keyloom import Store
+from keyloom.runtime import setting
 from tests import awkward_tables
-from tests.support import INPUT_TABLES, setting, write_tables
+from tests.support import INPUT_TABLES, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +52,12 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_TABLES, []))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """The sample tables, and then the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     """An empty store."""

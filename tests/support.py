@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -91,23 +92,31 @@ def assert_rows(actual: DataFrame | pa.Table, expected: object, ordered: bool =
     assert len(got) == len(wanted)
 
 
+def rows_by_file(stored: DataFrame) -> list[list[tuple]]:
+    """The rows of each Parquet file behind a DataFrame, by file name and as they are stored."""
+    paths = sorted(unquote(urlparse(uri).path) for uri in stored.inputFiles())
+    return [tuples(pq.ParquetFile(path).read()) for path in paths]
+
+
+def known_styles_by_name(data_dir: str) -> dict[str, list[str]]:
+    """Each performer's distinct styles other than null and ``Unknown``, in list order."""
+    return {
+        name: [style for style in dict.fromkeys(styles or []) if style not in (None, "Unknown")]
+        for name, styles in tuples(duck(data_dir, "SELECT name, styles FROM performers"))
+    }
+
+
+def tokens_of(text: str | None) -> list[str]:
+    """A message's lower-cased pieces between ASCII white space."""
+    return re.findall(r"\S+", (text or "").lower(), re.ASCII)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan in the form of ``explain("formatted")``."""
     utilities = rows.sparkSession._jvm.PythonSQLUtils
     return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a session setting for one block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def _arrow(schema: pa.Schema, rows: Rows) -> pa.Table:
     records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(records, schema)
