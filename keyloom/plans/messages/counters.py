@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 from itertools import pairwise
 
@@ -97,6 +98,7 @@ def backfill_keyword_counts(
 
     The span names the load, so applying it again adds nothing. ``until`` is excluded.
     """
+    since, until = (time and str(datetime.fromisoformat(time)) for time in (since, until))
     messages = store.read(MESSAGES).dropna(subset="ts")
     if since:
         messages = messages.where(F.col("received_at") >= F.lit(since).cast("timestamp_ntz"))

@@ -38,6 +38,8 @@ def for_each_batch(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
+            # Spark saves a stream's state only as the batch is computed, which a handler may skip.
+            batch.write.format("noop").mode("append").save()
             handle(batch, Load(name, batch_id))
 
     return _start(stream.writeStream.outputMode("update").foreachBatch(run), store, name, every)

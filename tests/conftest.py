@@ -69,3 +69,10 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Plan as if every table were too large to broadcast."""
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield
+
+
+@pytest.fixture
+def many_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keep shuffle partitions apart, as they stay with large data."""
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield

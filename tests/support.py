@@ -45,7 +45,8 @@ Rows = Iterable[Sequence[object] | Mapping[str, object]]
 
 def frame(spark: SparkSession, schema: str, rows: Rows) -> DataFrame:
     """A DataFrame from tuples or dictionaries. Columns that a row leaves out are null."""
-    return spark.createDataFrame(_arrow(to_arrow_schema(StructType.fromDDL(schema)), rows))
+    declared = StructType.fromDDL(schema)
+    return spark.createDataFrame(_arrow(to_arrow_schema(declared), rows), declared)
 
 
 def lines(spark: SparkSession, *texts: str, file_name: str = "input.csv") -> DataFrame:

@@ -21,7 +21,6 @@ from keyloom.plans.music.style_graph import (
     style_communities,
     style_pagerank,
 )
-from keyloom.runtime import setting
 from tests.support import assert_rows, frame, known_styles_by_name, tuples
 
 LINKS = "a int, b int, weight int"
@@ -101,13 +100,13 @@ def points(spark, places):
     return frame(spark, "id int, lat double, long double", [(id_, *at) for id_, at in places.items()])
 
 
+@pytest.mark.usefixtures("many_partitions")
 def test_nearest_neighbours_at_every_density(spark, places):
     expected = []
     for one, at in places.items():
         others = sorted((metres_between(at, places[other]), other) for other in places.keys() - {one})
         expected += [(one, rank, other, far) for rank, (far, other) in enumerate(others[:3], 1)]
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        assert_rows(nearest_neighbours(points(spark, places), 3), expected)
+    assert_rows(nearest_neighbours(points(spark, places), 3), expected)
 
 
 def test_nearest_neighbours_reach_the_other_side_of_the_earth(spark):

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from keyloom import Load, Store, TableSpec
 from keyloom.plans.music.tables import COUNTRIES
-from keyloom.runtime import setting
 from keyloom.sources.records import bind_record, literal_rows
 from keyloom.sources.versions import latest_version, publish_version
 from tests.support import assert_rows, frame, rows_by_file, write_tables
@@ -96,10 +95,10 @@ def test_a_write_rewrites_only_the_partitions_that_it_touches(spark, store):
     assert not any(unused in path for path in after)
 
 
+@pytest.mark.usefixtures("many_partitions")
 def test_a_hot_leading_key_spans_several_files_and_stays_in_order(spark, store):
     rows = spark.range(6000).selectExpr("if(id % 2 = 0, 7, id % 13) AS k", "id AS t")
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        files = rows_by_file(store.table(SERIES).upsert(rows).read())
+    files = rows_by_file(store.table(SERIES).upsert(rows).read())
     stored = [row for file in files for row in file]
     assert stored == sorted(stored, key=lambda row: (row[0], -row[1]))
     assert max(map(len, files)) < len(stored) / 4

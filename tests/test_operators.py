@@ -13,7 +13,6 @@ from keyloom import TableSpec
 from keyloom.operators.joins import salted_join, with_group_total
 from keyloom.operators.ranking import number_rows, rank_within, top_k_with_others
 from keyloom.operators.series import consecutive_runs, gaps, look_back
-from keyloom.runtime import setting
 from keyloom.sources.buckets import BucketedTable
 from tests.support import assert_rows, frame, plan_of, tuples
 
@@ -21,11 +20,10 @@ LABELS = TableSpec("labels", {"k": "bigint", "label": "string"}, key=("k",))
 
 
 @pytest.fixture
-def skewed(spark, no_broadcast):
+def skewed(spark, no_broadcast, many_partitions):
     """3,000 rows, a third each with the key 0, with null and with other keys."""
     key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 500 END AS k"
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        yield spark.range(3000).selectExpr(key, "id")
+    return spark.range(3000).selectExpr(key, "id")
 
 
 @pytest.fixture
