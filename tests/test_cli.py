@@ -46,7 +46,7 @@ def test_the_readme_lists_every_command_and_query():
 
 def test_a_catalogue_from_csv_files_to_reports_search_and_migration(run, store, tmp_path):
     (tmp_path / "performers.csv").write_text("Ada,France,,Person,,2001,['Pop']\nBo,,,Group,,,\n")
-    (tmp_path / "albums.csv").write_text('Ada,"Blue, Night",1990,,,\nAda,"Blue, Night",1994,,,\nx\n')
+    (tmp_path / "albums.csv").write_text('Bo,"Blue, Night",1980,,,\nAda,"Blue, Night",1994,,,\nx\n')
     (tmp_path / "countries.csv").write_text("France\n")
     assert_rows(
         run(f"load-catalog --csv {tmp_path}/*.csv"),

@@ -16,7 +16,9 @@ from keyloom.sources.csv import PlainCsv, decimal, integer, text
 from keyloom.sources.lines import read_lines
 from tests.support import assert_rows, lines, tuples
 
-PLAIN = PlainCsv({"n": integer(), "x": decimal(6, "float", cut_to="int"), "note": text().optional()})
+PLAIN = PlainCsv(
+    {"n": integer(), "x": decimal(6, "float", cut_to="int"), "note": text().optional()}
+)
 
 
 def test_lines_keep_their_order_across_splits_and_compressed_files(spark, tmp_path):

@@ -13,7 +13,9 @@ from tests.support import duck, tokens_of, tuples, write_tables
 
 EXACT_PERFORMERS = """
     SELECT country, coalesce(decade, 'all'), count(*), count(DISTINCT performer)
-    FROM (SELECT *, (year // 10 * 10) || '-' || (year::BIGINT // 10 * 10 + 10) AS decade FROM albums)
+    FROM (
+        SELECT *, (year // 10 * 10) || '-' || (year::BIGINT // 10 * 10 + 10) AS decade FROM albums
+    )
     WHERE year >= 1900 AND performer IS NOT NULL AND country <> 'Unknown'
     GROUP BY country, ROLLUP (decade)
 """
@@ -22,7 +24,9 @@ EXACT_REACH = r"""
     SELECT CASE WHEN token LIKE '%)' THEN 'joy' WHEN token LIKE '%(' THEN 'sadness' ELSE token END,
         (time_bucket(INTERVAL 10 MINUTE, received_at) + INTERVAL 10 MINUTE)::VARCHAR,
         count(*), count(DISTINCT user_id)
-    FROM (SELECT *, unnest(regexp_extract_all(lower(text), '[^ \x09-\x0D]+')) AS token FROM messages)
+    FROM (
+        SELECT *, unnest(regexp_extract_all(lower(text), '[^ \x09-\x0D]+')) AS token FROM messages
+    )
     WHERE token IN ('love', 'hate', ':)', ':-)', ':(', ':-(')
     GROUP BY ALL
 """
@@ -60,7 +64,8 @@ def test_distinct_performers(spark, data_dir):
 
 
 def test_keyword_reach(spark, data_dir):
-    assert_distinct_counts(stream_approx_keyword_reach(spark, data_dir), duck(data_dir, EXACT_REACH))
+    estimated = stream_approx_keyword_reach(spark, data_dir)
+    assert_distinct_counts(estimated, duck(data_dir, EXACT_REACH))
 
 
 def test_temperature_quantiles(spark, data_dir):

@@ -97,14 +97,15 @@ def places():
 
 
 def points(spark, places):
-    return frame(spark, "id int, lat double, long double", [(id_, *at) for id_, at in places.items()])
+    rows = [(number, *at) for number, at in places.items()]
+    return frame(spark, "id int, lat double, long double", rows)
 
 
 @pytest.mark.usefixtures("many_partitions")
 def test_nearest_neighbours_at_every_density(spark, places):
     expected = []
     for one, at in places.items():
-        others = sorted((metres_between(at, places[other]), other) for other in places.keys() - {one})
+        others = sorted((metres_between(at, to), key) for key, to in places.items() if key != one)
         expected += [(one, rank, other, far) for rank, (far, other) in enumerate(others[:3], 1)]
     assert_rows(nearest_neighbours(points(spark, places), 3), expected)
 
@@ -122,7 +123,8 @@ def test_proximity_groups_when_cells_must_be_divided(spark, places):
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
-    links = [*itertools.pairwise(range(200)), *((300, leaf) for leaf in range(301, 400)), (500, 501)]
+    star = [(300, leaf) for leaf in range(301, 400)]
+    links = [*itertools.pairwise(range(200)), *star, (500, 501)]
     found = connected_components(frame(spark, "a int, b int", links))
     assert groups_of(tuples(found)) == components({end for link in links for end in link}, links)
 
@@ -186,7 +188,8 @@ def test_similar_partners_among_short_and_long_sets(spark):
         items = rng.sample(range(1000, 1200), size)
         sets += [set(items), {*items[rng.randrange(size // 3 + 1) :], rng.randrange(1000, 1200)}]
     rows = frame(spark, "id int, items array<int>", enumerate(map(sorted, sets)))
-    assert_similar_partners(similar_partners(rows, "id", "items", Fraction(3, 5)), dict(enumerate(sets)))
+    found = similar_partners(rows, "id", "items", Fraction(3, 5))
+    assert_similar_partners(found, dict(enumerate(sets)))
 
 
 def test_similar_performers(spark, data_dir):

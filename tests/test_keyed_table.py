@@ -50,7 +50,8 @@ def test_removals_come_before_upserts(spark, pairs):
 
 
 def test_columns_bind_by_name_in_any_order(spark, pairs):
-    pairs.upsert(literal_rows(spark, {"b": "string", "k": "bigint", "a": "string"}, [("B", 1, "A")]))
+    positions = {"b": "string", "k": "bigint", "a": "string"}
+    pairs.upsert(literal_rows(spark, positions, [("B", 1, "A")]))
     assert_rows(pairs.read(), [(1, "A", "B"), (9, "far", None)])
 
 

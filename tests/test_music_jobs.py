@@ -6,7 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom import Store
-from keyloom.plans.music import catalog, cleaning, decades, edits, layouts, migration, refresh, styles
+from keyloom.plans.music import (
+    catalog,
+    cleaning,
+    decades,
+    edits,
+    layouts,
+    migration,
+    refresh,
+    styles,
+)
 from keyloom.plans.music.tables import (
     ALBUMS,
     ALBUMS_BY_COUNTRY,
@@ -45,7 +54,7 @@ WRITES = [(1, "Zed", "Peru", None, "Group", None, None, ["Folk"]), (2, None), (2
 
 @pytest.fixture
 def music(spark, tmp_path):
-    folder = write_tables(tmp_path / "music", performers=ACTS, albums=RELEASES, performer_writes=WRITES)
+    folder = write_tables(tmp_path, performers=ACTS, albums=RELEASES, performer_writes=WRITES)
     return Store(spark, folder)
 
 
@@ -59,11 +68,13 @@ def test_a_rebuild_leaves_no_stale_rows(spark, music):
 def test_repeated_styles_count_twice_and_both_types_get_a_remainder(music):
     assert_rows(
         styles.rebuild_style_distribution(music),
-        [("artist", "Pop", 1), ("artist", "Rock", 3), ("group", "Jazz", 1), ("group", "Unknown", 1)],
+        [("artist", "Pop", 1), ("artist", "Rock", 3)]
+        + [("group", "Jazz", 1), ("group", "Unknown", 1)],
     )
     assert_rows(
         styles.rebuild_top_styles(music, top=1).drop("rank"),
-        [("artist", "Rock", 3), ("artist", "Others", 1), ("group", "Jazz", 1), ("group", "Others", 0)],
+        [("artist", "Rock", 3), ("artist", "Others", 1)]
+        + [("group", "Jazz", 1), ("group", "Others", 0)],
     )
 
 
@@ -99,8 +110,8 @@ def test_rekeying_keeps_other_rows_and_quarantines_what_it_cannot_key(spark, mus
     for _ in range(2):
         titles = [row.title for row in layouts.rekey_albums(music).collect()]
         assert titles == ["B1", "Earlier", "A4", "C1", "K1", "Z1", "A1", "A2"]
-        rejected = music.read(rejected_rows(ALBUMS_BY_COUNTRY, ALBUMS))
-        assert_rows(rejected.select("title", "reason"), [("A3", "null_country"), ("M1", "null_year")])
+        rejected = music.read(rejected_rows(ALBUMS_BY_COUNTRY, ALBUMS)).select("title", "reason")
+        assert_rows(rejected, [("A3", "null_country"), ("M1", "null_year")])
 
 
 def test_a_write_without_a_name_is_quarantined_once(music):

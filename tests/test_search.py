@@ -46,7 +46,8 @@ def test_searches(indexed, search, titles):
 
 
 @pytest.mark.parametrize(
-    "search", [Search(words={"title": "?!"}), Search(words={"status": "x"}), Search(exact={"quality": "x"})]
+    "search",
+    [Search(words={"title": "?!"}), Search(words={"status": "x"}), Search(exact={"quality": "x"})],
 )
 def test_a_search_that_the_index_cannot_answer_is_refused(indexed, search):
     with pytest.raises(ValueError):

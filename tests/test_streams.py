@@ -22,7 +22,7 @@ from keyloom.plans.weather.tables import WEATHER_LINES
 from keyloom.sources import table
 from keyloom.streaming import landing
 from keyloom.streaming.landing import await_all, deliver, read_landing, replay, split_in_order
-from tests.support import assert_rows, duck, frame
+from tests.support import assert_rows, duck, frame, tuples
 
 MIDNIGHT = datetime(2024, 1, 1)
 
@@ -50,7 +50,7 @@ def test_keyword_counts_add_up_across_batches(spark, store):
     )
 
 
-def test_a_fresh_start_empties_the_counters_and_a_timed_stream_keeps_running(spark, store, tmp_path):
+def test_a_timed_stream_starts_from_empty_counters_and_keeps_running(spark, store, tmp_path):
     spec, folder = counters.KEYWORD_COUNTS, str(tmp_path / "landing")
     store.table(spec).add(frame(spark, spec.schema, [("love", "long ago", 7)]))
     messages(spark, (1, 1, "love")).write.parquet(folder)
@@ -158,6 +158,6 @@ def test_a_crash_just_after_a_write_repeats_nothing(spark, awkward_dir, monkeypa
 
 def test_deliveries_are_successive_and_complete(spark, awkward_dir):
     archive = Store(spark, awkward_dir).read(WEATHER_LINES)
-    parts = [sorted(row.line_id for row in part.collect()) for part in split_in_order(archive, "line_id")]
+    parts = [sorted(tuples(part)) for part in split_in_order(archive, "line_id")]
     assert len(parts) == 3 and all(parts)
-    assert sum(parts, []) == sorted(row.line_id for row in archive.collect())
+    assert sum(parts, []) == sorted(tuples(archive))
