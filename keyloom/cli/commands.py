@@ -51,7 +51,12 @@ COMMANDS = {
         Value("name", "the query, as listed in the README"),
         Pairs("settings", "the query's parameters, with values in JSON, as in top=5"),
     ),
-    "sql": (admin.query_by_sql, STORE, Value("text", "the SQL text")),
+    "sql": (
+        admin.query_by_sql,
+        STORE,
+        Value("text", "the SQL text"),
+        Value("namespace", "also offer the tables as <namespace>.<table>"),
+    ),
     "repartition": (
         admin.repartition_table,
         STORE,
@@ -99,13 +104,18 @@ COMMANDS = {
     "find-albums": (finding.find_albums, STORE, SEARCH),
     "find-performers": (finding.find_performers, STORE, SEARCH),
     # Labour
-    "load-unemployment": (editions.load_unemployment, STORE, CSV),
+    "load-unemployment": (
+        editions.load_unemployment,
+        STORE,
+        CSV,
+        Value("columns", "the files' columns, if not in the table's order", many=True),
+    ),
     # Weather
     "load-stations": (ingest.load_stations, STORE, CSV),
     "validate-readings": (ingest.validate_readings, STORE, CSV),
     "ingest-readings": (ingest.ingest_readings, STORE, CSV),
     "refresh-monthly-means": (means.refresh_monthly_means, STORE, CSV),
-    "relabel-sky": (labels.backfill_sky_labels, STORE, Pairs("labels", "new labels by code", int)),
+    "relabel-sky": (labels.relabel_sky, STORE, Pairs("labels", "new labels by code", int)),
     "rekey-readings": (weather_layouts.rekey_readings, STORE),
     "daily-summary": (weather_layouts.rebuild_daily_summary, STORE),
     "follow-readings": (live.follow_readings, *LINE_STREAM),

@@ -5,26 +5,40 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyloom.runtime import estimated_bytes
+from keyloom.runtime import estimated_bytes, materialize
 
+# A key with more rows than this is split.
 HOT_KEY_ROWS = 50_000
+
+# Only the largest keys are split, into no more than so many parts. Every other key, and every part,
+# then holds at most a ten-thousandth of the rows. No row is left out either way.
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 10_000
+
 TOTAL_SALTS = 256
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, with columns matched by name."""
-    return reduce(DataFrame.unionByName, parts)
+    """All rows of all parts, with columns matched by name and null where a part lacks one."""
+    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """``rows`` with a size that Spark can trust when it decides whether to broadcast them.
+
+    Spark takes a filter or an aggregate to be about as large as its input. Where that estimate
+    rules a broadcast out, finding the true size is cheap next to shuffling the join's other side.
+    """
+    limit = _broadcast_limit(rows.sparkSession)
+    return materialize(rows) if 0 <= limit < estimated_bytes(rows) else rows
 
 
 def skew_join(
@@ -35,6 +49,7 @@ def skew_join(
     Spark broadcasts ``other`` while its size allows, and ``rows`` are then not shuffled at all.
     Beyond that size the hot keys are salted.
     """
+    other = measured(other)
     if fits_broadcast(other):
         return rows.join(other, list(on), how)
     return salted_join(rows, other, on, how)
@@ -88,3 +103,7 @@ def with_group_total(rows: DataFrame, by: Sequence[str], measure: str, name: str
         .withColumn(name, F.sum(name).over(Window.partitionBy(*by)))
     )
     return salted.join(totals, [*by, "_salt"]).drop("_salt")
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyloom.operators.joins import measured
 from keyloom.runtime import checkpoint
 
 OTHERS = "Others"
@@ -91,7 +92,7 @@ def rank_within(
         .agg(F.count("*").alias("_rows"), F.max("_index").alias("_last"))
         .select("_group", "_piece", (so_far - F.col("_last")).alias("_shift"))
     )
-    return pieces.join(shifts, ["_group", "_piece"]).select(
+    return pieces.join(measured(shifts), ["_group", "_piece"]).select(
         *rows.columns, (F.col("_index") + F.col("_shift")).alias(name)
     )
 

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from keyloom.plans.registry import all_queries, all_tables
-from keyloom.sources.catalog import run_sql
+from keyloom.sources.catalog import offer_namespace, run_sql
 from keyloom.sources.store import Store
 
 
@@ -21,10 +21,16 @@ def run_query(store: Store, name: str, settings: Mapping[str, str]) -> DataFrame
     return queries[name](store.spark, store.folder.root, **parameters)
 
 
-def query_by_sql(store: Store, text: str) -> DataFrame:
-    """Run SQL text over the store's tables, quarantines and indexes included."""
+def query_by_sql(store: Store, text: str, namespace: str | None = None) -> DataFrame:
+    """Run SQL text over the store's tables, quarantines and indexes included.
+
+    Tables go by their plain names and, with a ``namespace``, also by qualified ones.
+    """
     snapshots = [spec for spec in all_tables() if store.folder.exists(f"{spec.name}.parquet")]
-    return run_sql(store, [*snapshots, *store.written_tables()], text)
+    tables = [*snapshots, *store.written_tables()]
+    if namespace:
+        offer_namespace(store, tables, namespace)
+    return run_sql(store, tables, text)
 
 
 def repartition_table(store: Store, table: str, partitions: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,21 +20,27 @@ _FIELD_FOR_TYPE = {
     "string": text().optional(),
 }
 
-# A file opens with a header; its other lines hold the table's columns in order.
-UNEMPLOYMENT_CSV = PlainCsv(
-    {name: _FIELD_FOR_TYPE[kind] for name, kind in UNEMPLOYMENT.columns.items()}, header=True
-)
+TABLE_ORDER = tuple(UNEMPLOYMENT.columns)
+
+
+def edition_layout(columns: Sequence[str] = TABLE_ORDER) -> PlainCsv:
+    """Files that open with a header and whose other lines hold these columns of the table."""
+    fields = {name: _FIELD_FOR_TYPE[UNEMPLOYMENT.columns[name]] for name in columns}
+    return PlainCsv(fields, header=True)
 
 
-def load_unemployment(store: Store, lines: DataFrame) -> DataFrame:
+def load_unemployment(
+    store: Store, lines: DataFrame, columns: Sequence[str] = TABLE_ORDER
+) -> DataFrame:
     """Empty and refill the labour table with the last good line of each year.
 
-    Footnotes belong to their edition, so the table holds an empty one for every year.
+    Fields bind to the table's columns by position, unless ``columns`` names them. Footnotes belong
+    to their edition, so the table holds an empty one for every year.
     """
     return reload_csv(
         store.table(UNEMPLOYMENT),
         lines,
-        UNEMPLOYMENT_CSV,
+        edition_layout(columns),
         lambda rows: rows.withColumn("footnotes", F.lit("")),
     ).read()
 
@@ -48,7 +56,7 @@ def csv_scan_header(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
     With ``strict``, a bad line fails the job.
     """
-    return UNEMPLOYMENT_CSV.rows(Store(spark, data_dir).read(UNEMPLOYMENT_LINES), strict)
+    return edition_layout().rows(Store(spark, data_dir).read(UNEMPLOYMENT_LINES), strict)
 
 
 def unemployment_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,12 +56,13 @@ def train_mood_model(store: Store, labelled: DataFrame) -> None:
     words = F.coalesce("words", F.lit([""]))
     examples = with_prior(training, [0.0, 1.0]).withColumn("words", words)
     counting = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY)
-    fit_and_save(Pipeline(stages=[counting, NaiveBayes()]), examples, store.new_path(MODEL))
+    with store.saving(MODEL) as path:
+        fit_and_save(Pipeline(stages=[counting, NaiveBayes()]), examples, path)
 
 
 def score_moods(store: Store, labelled: DataFrame) -> DataFrame:
     """Give every message ``p_joy``, the last saved model's chance that it is joyful."""
-    scored = PipelineModel.load(store.latest_path(MODEL)).transform(labelled)
+    scored = PipelineModel.load(store.last_saved(MODEL)).transform(labelled)
     chance = positive_probability().alias("p_joy")
     return scored.select("message_id", F.col("mood").alias("label"), "held_out", chance)
 

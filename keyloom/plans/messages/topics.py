@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.arrays import as_set, evaluated_once
 from keyloom.functions.text import recode, word_terms
+from keyloom.operators.joins import skew_join
 from keyloom.operators.learning import SEED
 from keyloom.plans.messages.keywords import KEYWORDS, MESSAGES, first_deliveries, tracked_tokens
 from keyloom.runtime import materialize_counting
@@ -21,9 +22,10 @@ from keyloom.sources.store import Store
 
 VOCABULARY = 1 << 16
 
-# The online optimizer learns from this many batches of about this many messages each.
-BATCHES = 30
-BATCH_MESSAGES = 8_000
+# The online optimizer learns from this many batches. Together they are as large as the whole input,
+# or larger where that would leave a batch with too few messages.
+BATCHES = 25
+MIN_BATCH_MESSAGES = 4_000
 
 TOPICS = TableSpec(
     "message_topic_words", {"topic": "int", "topic_words": "array<string>"}, key=("topic",)
@@ -53,7 +55,7 @@ def fit_topics(worded: DataFrame, messages: int, topics: int) -> PipelineModel:
     allocation = LDA(
         k=topics,
         maxIter=BATCHES,
-        subsamplingRate=min(1.0, BATCH_MESSAGES / messages),
+        subsamplingRate=min(1.0, max(1 / BATCHES, MIN_BATCH_MESSAGES / messages)),
         learningOffset=2.0,
         seed=SEED,
     )
@@ -88,11 +90,11 @@ def discover_topics(store: Store, topics: int = 10) -> DataFrame:
         table.truncate()
         scored = messages.withColumn("shares", F.lit(None).cast("array<double>"))
     main = (F.array_position("shares", F.array_max("shares")) - 1).cast("int")
-    return (
-        scored.withColumns({"topic": main, "topic_share": F.array_max("shares")})
-        .join(F.broadcast(table.read()), "topic", "left")
-        .select("message_id", "keywords", "topic", "topic_share", "topic_words")
+    assigned = scored.select(
+        "message_id", "keywords", main.alias("topic"), F.array_max("shares").alias("topic_share")
     )
+    described = skew_join(assigned, table.read(), ["topic"], "left")
+    return described.select(*assigned.columns, "topic_words")
 
 
 def message_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,12 +94,12 @@ def rekey_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def albums_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalogue in one total order, with a running number for paging."""
     store = Store.scratch(spark, data_dir)
-    return export_sorted_albums(store, store.new_path("albums_export"))
+    return export_sorted_albums(store, store.folder.path("albums_export"))
 
 
 def join_colocated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each album with its performer's details, looked up in performers stored by name."""
     store = Store.scratch(spark, data_dir)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_name = BucketedTable(PERFORMERS, store.new_path("performers_by_name"), buckets)
+    by_name = BucketedTable(PERFORMERS, store.folder.path("performers_by_name"), buckets)
     return attach_performers(store.read(ALBUMS), by_name.write(store.read(PERFORMERS)))

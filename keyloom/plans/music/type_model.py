@@ -51,12 +51,13 @@ def train_type_model(store: Store) -> None:
     labelled = training.withColumn("label", (F.col("type") == GROUP).cast("double"))
     examples = with_features(with_prior(labelled, [0.0, 1.0])).select("features", "label")
     learner = LogisticRegression(regParam=0.001, standardization=False, maxIter=25)
-    fit_and_save(learner, examples, store.new_path(MODEL))
+    with store.saving(MODEL) as path:
+        fit_and_save(learner, examples, path)
 
 
 def predict_types(store: Store) -> DataFrame:
     """Give every performer the type that the last saved model predicts."""
-    model = LogisticRegressionModel.load(store.latest_path(MODEL))
+    model = LogisticRegressionModel.load(store.last_saved(MODEL))
     predicted = F.when(F.col("prediction") == 1, GROUP).otherwise(PERSON)
     scored = model.transform(with_features(store.read(PERFORMERS)))
     return scored.select("name", data_split().alias("split"), predicted.alias("predicted"))

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from keyloom.functions.arrays import as_set
 from keyloom.functions.dates import decade_label
 from keyloom.functions.text import word_terms
+from keyloom.operators.joins import measured
 from keyloom.operators.search import Search, SearchSchema
 from keyloom.plans.music.decades import FIRST_YEAR
 from keyloom.plans.music.discography import albums_per_credit
 from keyloom.plans.music.tables import ALBUMS, PERFORMERS
 from keyloom.plans.search.indexing import ALBUM_SEARCH, PERFORMER_SEARCH, read_index, rebuild_index
-from keyloom.runtime import materialize
 from keyloom.sources.store import Store
 
 TITLE_SEARCHES = ("Night River", "Blue Night Live", "night", "Café")
@@ -32,12 +32,8 @@ DEEP_DRIFT_SOLOISTS = Search(
 
 
 def find_all(store: Store, schema: SearchSchema, searches: Mapping[str, Search]) -> DataFrame:
-    """The stored rows that match each named search, after the ``search`` name.
-
-    The hits are materialized, so that Spark knows their size and, unless they are many, fetches the
-    rows without shuffling the table.
-    """
-    hits = materialize(schema.hits(read_index(store, schema), searches))
+    """The stored rows that match each named search, after the ``search`` name."""
+    hits = measured(schema.hits(read_index(store, schema), searches))
     return hits.join(store.read(schema.table), schema.key).select("search", *schema.table.columns)
 
 

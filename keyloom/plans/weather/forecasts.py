@@ -73,18 +73,18 @@ def temperature_cases(store: Store) -> DataFrame:
 
 def train_temperature_model(store: Store, cases: DataFrame) -> None:
     """Save the usual change per country and hour, and a linear model that refines it."""
-    path = store.new_path(TEMPERATURE_MODEL)
     change = clipped(F.col("after").cast("double") - F.col("now"), LARGEST_REAL_CHANGE)
     training = cases.where(_trains()).withColumn("label", change)
-    training.groupBy("zone").agg(F.avg("label").alias("usual")).write.parquet(f"{path}/usual")
-    examples = _with_temperature_features(with_prior(training, [0.0]), path)
     learner = LinearRegression(solver="normal", regParam=0.0001)
-    fit_and_save(learner, examples.select("features", "label"), f"{path}/regression")
+    with store.saving(TEMPERATURE_MODEL) as path:
+        training.groupBy("zone").agg(F.avg("label").alias("usual")).write.parquet(f"{path}/usual")
+        examples = _with_temperature_features(with_prior(training, [0.0]), path)
+        fit_and_save(learner, examples.select("features", "label"), f"{path}/regression")
 
 
 def forecast_temperature(store: Store, cases: DataFrame) -> DataFrame:
     """Add the temperature that the last saved model has ``predicted`` for an hour later."""
-    path = store.latest_path(TEMPERATURE_MODEL)
+    path = store.last_saved(TEMPERATURE_MODEL)
     model = LinearRegressionModel.load(f"{path}/regression")
     scored = model.transform(_with_temperature_features(cases, path))
     return scored.select(*cases.columns, (F.col("now") + F.col("prediction")).alias("predicted"))
@@ -110,12 +110,13 @@ def train_rain_model(store: Store, cases: DataFrame) -> None:
     training = cases.where(_trains()).withColumn("label", (F.col("after.rain") > 0).cast("double"))
     examples = with_prior(training, [0.0, 1.0]).select(_rain_features().alias("features"), "label")
     learner = LogisticRegression(regParam=0.0005, maxIter=30, tol=0.0001)
-    fit_and_save(learner, examples, store.new_path(RAIN_MODEL))
+    with store.saving(RAIN_MODEL) as path:
+        fit_and_save(learner, examples, path)
 
 
 def forecast_rain(store: Store, cases: DataFrame) -> DataFrame:
     """Add ``p_rain``, the last saved model's chance of rain an hour later."""
-    model = LogisticRegressionModel.load(store.latest_path(RAIN_MODEL))
+    model = LogisticRegressionModel.load(store.last_saved(RAIN_MODEL))
     scored = model.transform(cases.withColumn("features", _rain_features()))
     return scored.select(*cases.columns, positive_probability().alias("p_rain"))
 

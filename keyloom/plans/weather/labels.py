@@ -32,8 +32,6 @@ STANDARD_LABELS = {
     19: "Dark overcast",
 }
 
-REVISED_LABELS = {9: "Sky hidden", 12: "Loose patches", 14: "Thin deck"}
-
 
 def with_sky_label(
     rows: DataFrame, labels: DataFrame, name: str = "sky_condition_text"
@@ -42,20 +40,20 @@ def with_sky_label(
     return skew_join(rows, labels.toDF("sky_condition", name), ["sky_condition"], "left")
 
 
-def upsert_sky_labels(store: Store, labels: Mapping[int, str]) -> DataFrame:
-    """Add or replace the labels of some codes and return the whole lookup."""
-    rows = literal_rows(store.spark, SKY_LABELS.columns, labels.items())
-    return store.table(SKY_LABELS).upsert(rows).read()
+def label_rows(spark: SparkSession, labels: Mapping[int, str]) -> DataFrame:
+    """Labels by code as rows of the lookup."""
+    return literal_rows(spark, SKY_LABELS.columns, labels.items())
 
 
 def create_sky_labels(store: Store) -> None:
     """Give a store that has no sky labels the standard ones."""
-    if not store.table(SKY_LABELS).exists():
-        upsert_sky_labels(store, STANDARD_LABELS)
+    table = store.table(SKY_LABELS)
+    if not table.exists():
+        table.rebuild(label_rows(store.spark, STANDARD_LABELS))
 
 
-def backfill_sky_labels(store: Store, labels: Mapping[int, str]) -> DataFrame:
-    """Revise some labels, then rewrite the label of each reading that has an outdated one.
+def backfill_sky_labels(store: Store, revised: DataFrame) -> DataFrame:
+    """Upsert rows into the lookup, then rewrite the label of each reading with an outdated one.
 
     Returns:
         Every reading's key, code and new label, and whether that label ``changed``.
@@ -63,7 +61,7 @@ def backfill_sky_labels(store: Store, labels: Mapping[int, str]) -> DataFrame:
     table = store.table(READINGS)
     old_label = F.col("sky_condition_text").alias("old")
     before = table.read().select(*READINGS.key, "sky_condition", old_label)
-    after = with_sky_label(before, upsert_sky_labels(store, labels)).select(
+    after = with_sky_label(before, store.table(SKY_LABELS).upsert(revised).read()).select(
         *READINGS.key,
         "sky_condition",
         "sky_condition_text",
@@ -73,11 +71,9 @@ def backfill_sky_labels(store: Store, labels: Mapping[int, str]) -> DataFrame:
     return after
 
 
-def sky_labels_backfill(
-    spark: SparkSession, data_dir: str, labels: Mapping[int, str] = REVISED_LABELS
-) -> DataFrame:
-    """Every reading's sky label after a revision of the lookup, and whether it changed."""
-    return backfill_sky_labels(Store.scratch(spark, data_dir), labels)
+def relabel_sky(store: Store, labels: Mapping[int, str]) -> DataFrame:
+    """Give some sky codes new labels and bring the stored readings in line."""
+    return backfill_sky_labels(store, label_rows(store.spark, labels))
 
 
 def sky_condition_shares(spark: SparkSession, data_dir: str) -> DataFrame:

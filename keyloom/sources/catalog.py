@@ -24,11 +24,28 @@ def run_sql(
     return store.spark.sql(text, dict(args or {}))
 
 
+def offer_namespace(store: Store, tables: Iterable[TableSpec], namespace: str) -> None:
+    """Offer the current rows of the store's ``tables`` to SQL as ``<namespace>.<table>``.
+
+    These are views in Spark's catalog, so other sessions that share the catalog see them too.
+    """
+    store.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_checked(namespace)}")
+    for spec in tables:
+        source = store.table(spec).sql_source()
+        nulls = ", ".join(f"CAST(NULL AS {kind}) `{name}`" for name, kind in spec.columns.items())
+        query = f"SELECT * FROM {source}" if source else f"SELECT {nulls} WHERE false"
+        store.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.`{spec.name}` AS {query}")
+
+
 def define_function(spark: SparkSession, name: str, parameters: str, body: str) -> None:
     """Offer a SQL expression to SQL text as the function ``name``.
 
     Spark inlines the body, so the function costs no more than the expression itself.
     """
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {_checked(name)}({parameters}) RETURN {body}")
+
+
+def _checked(name: str) -> str:
     if not name.isidentifier():
-        raise ValueError(f"{name!r} is not a function name")
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters}) RETURN {body}")
+        raise ValueError(f"{name!r} cannot be used as a name in SQL")
+    return name

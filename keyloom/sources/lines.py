@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.operators.joins import measured
 from keyloom.operators.ranking import number_rows
 from keyloom.runtime import materialize
 from keyloom.sources.spec import TableSpec
@@ -44,7 +45,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     starts = scanned.groupBy("split").agg(F.min("position").alias("start"))
     splits = number_rows(starts, [F.asc("split")], "number")
     line_id = (F.col("number") - 1) * _LINES_PER_SPLIT + F.col("position") - F.col("start") + 1
-    numbered = scanned.join(splits, "split").select(line_id, "split.file_path", "line")
+    numbered = scanned.join(measured(splits), "split").select(line_id, "split.file_path", "line")
     return numbered.toDF(*LINE_COLUMNS)
 
 
@@ -56,5 +57,5 @@ def lines_of(lines: DataFrame, file_name: str) -> DataFrame:
 
 def without_headers(lines: DataFrame) -> DataFrame:
     """All lines but the first of each file, whatever it holds."""
-    headers = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
-    return lines.join(headers, "line_id", "left_anti")
+    headers = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id")).drop("file_name")
+    return lines.join(measured(headers), "line_id", "left_anti")

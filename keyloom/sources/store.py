@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -14,6 +15,8 @@ from keyloom.sources.spec import TableSpec
 from keyloom.sources.table import KeyedTable
 from keyloom.sources.versions import latest_version
 
+_SAVED = ".saved"
+
 
 class Store:
     """A folder of tables, created by the first write to it.
@@ -72,17 +75,26 @@ class Store:
         except FileNotFoundError:
             return None
 
-    def new_path(self, name: str) -> str:
-        """An unused path under ``name`` for an export or a model; later ones sort last."""
-        now = datetime.now(timezone.utc)
-        return self.folder.path(f"{name}/{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
-
-    def latest_path(self, name: str) -> str:
-        """The last path from :meth:`new_path` that was written under ``name``."""
-        latest = self.folder.last_name(f"{name}/*")
-        if latest is None:
+    def snapshot_source(self, spec: TableSpec) -> str | None:
+        """The files of :meth:`snapshot` as Spark SQL names them after ``FROM``."""
+        name = f"{spec.name}.parquet"
+        if self.folder.exists(name):
+            return f"parquet.`{self.folder.path(name)}`"
+        return self.base.table(spec).sql_source() if self.base else None
+
+    @contextmanager
+    def saving(self, name: str) -> Iterator[str]:
+        """A new path for a model or an export, which counts as saved if the block succeeds."""
+        edition = f"{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        yield self.folder.path(edition)
+        self.folder.publish_text(edition + _SAVED, "")
+
+    def last_saved(self, name: str) -> str:
+        """The latest path at which :meth:`saving` has succeeded for ``name``."""
+        marker = self.folder.last_name(f"{name}/*{_SAVED}")
+        if marker is None:
             raise FileNotFoundError(f"nothing has been saved at {self.folder.path(name)}")
-        return self.folder.path(f"{name}/{latest}")
+        return self.folder.path(f"{name}/{marker.removesuffix(_SAVED)}")
 
     def reader(self) -> DataFrameReader:
         """A reader with this store's format and options."""

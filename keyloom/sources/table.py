@@ -70,6 +70,14 @@ class KeyedTable:
             return self.read()
         return self._scan(version.only(self._touched(keys, version)))
 
+    def sql_source(self) -> str | None:
+        """The table's current files as Spark SQL names them after ``FROM``, if it has any."""
+        version = self._version()
+        if not version.number:
+            return self.store.snapshot_source(self.spec)
+        folders = self.store.folder.path("{" + ",".join(version.folders.values()) + "}")
+        return f"{version.file_format}.`{folders}`" if version.folders else None
+
     def truncate(self) -> KeyedTable:
         """Empty the table and forget its loads."""
         self._publish(self._emptied())

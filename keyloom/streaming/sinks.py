@@ -6,6 +6,7 @@ Without it, a stream takes what has arrived and stops, which suits a scheduled j
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,9 @@ from keyloom.sources.spec import TableSpec
 from keyloom.sources.store import Store
 from keyloom.sources.versions import Load
 
+# A stream copies the session's settings as it starts, so starts must not overlap.
+_STARTING = threading.Lock()
+
 
 def is_fresh_start(store: Store, name: str) -> bool:
     """Whether the stream ``name`` has no saved progress to resume from."""
@@ -84,5 +88,5 @@ def append_to_folder(
 def _start(writer: DataStreamWriter, store: Store, name: str, every: str | None) -> StreamingQuery:
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # No sink here waits for a watermark, so an empty batch would only drop state a batch early.
-    with setting(store.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+    with _STARTING, setting(store.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
         return timed.option("checkpointLocation", store.folder.path(f"_checkpoints/{name}")).start()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keyloom import Load, Store, TableSpec
 from keyloom.plans.music.tables import COUNTRIES
+from keyloom.sources.catalog import offer_namespace
 from keyloom.sources.records import bind_record, literal_rows
 from keyloom.sources.versions import latest_version, publish_version
 from tests.support import assert_rows, frame, rows_by_file, write_tables
@@ -123,6 +124,24 @@ def test_a_table_remembers_its_format_and_declaration(spark, store):
         store.read(COUNTS.named(PAIRS.name))
 
 
+def test_sql_reads_the_current_version_by_its_qualified_name(spark, store, pairs):
+    pairs.upsert(frame(spark, PAIRS.schema, [(2, "new", None)]))
+    store.table(COUNTS).create()
+    write_tables(Path(store.folder.root), countries=[("Peru",)])
+    offer_namespace(store, [PAIRS, COUNTS, COUNTRIES], "shop")
+    assert_rows(spark.sql("SELECT * FROM shop.pairs"), pairs.read())
+    assert_rows(spark.sql("SELECT k, n FROM shop.counts"), [])
+    assert_rows(spark.sql("SELECT * FROM shop.countries"), [("Peru",)])
+
+
+def test_only_a_finished_save_becomes_the_last_one(store):
+    with store.saving("model") as finished:
+        pass
+    with pytest.raises(RuntimeError), store.saving("model"):
+        raise RuntimeError("stopped")
+    assert store.last_saved("model") == finished
+
+
 def test_an_absent_table_is_an_error_until_it_is_created(store):
     with pytest.raises(FileNotFoundError, match="no table pairs"):
         store.read(PAIRS)

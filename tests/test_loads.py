@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 
 from keyloom import Store
+from keyloom.plans.labour.editions import TABLE_ORDER, load_unemployment
 from keyloom.plans.labour.reports import unemployment_high_years, unemployment_records
 from keyloom.plans.labour.tables import RATE
 from keyloom.plans.messages.counters import backfill_keyword_counts
 from keyloom.plans.weather.ingest import ingest_readings, load_stations
-from keyloom.plans.weather.labels import backfill_sky_labels
+from keyloom.plans.weather.labels import relabel_sky
 from keyloom.plans.weather.layouts import READINGS_BY_COUNTRY_DAY, rekey_readings
 from keyloom.plans.weather.means import refresh_monthly_means
 from keyloom.plans.weather.tables import READINGS
@@ -49,7 +50,7 @@ def test_a_later_load_corrects_the_means_and_keeps_earlier_loads(spark, weather)
 def test_the_backfill_stores_the_labels_that_it_reports_and_nothing_else(spark, awkward_dir):
     store = Store.scratch(spark, awkward_dir)
     before = store.read(READINGS)
-    reported = backfill_sky_labels(store, {9: "Fog", 12: "Patches"}).drop("changed")
+    reported = relabel_sky(store, {9: "Fog", 12: "Patches"}).drop("changed")
     after = store.read(READINGS)
     assert_rows(after.select(reported.columns), reported)
     assert_rows(after.drop("sky_condition_text"), before.drop("sky_condition_text"))
@@ -70,6 +71,14 @@ def test_a_backfill_applied_again_adds_nothing(spark, awkward_dir):
     assert_rows(backfill_keyword_counts(store, until="2015-01-01 00:00:00"), once)
 
 
+def test_labour_fields_bind_by_position_or_by_name_alike(spark, store):
+    fields = ["1950", "9", "8", "1.5", "7", "2.5", "6", "5", "4", "3.5", "3", "note"]
+    by_position = load_unemployment(store, lines(spark, "header", ",".join(fields)))
+    backwards = lines(spark, "header", ",".join(fields[::-1]))
+    assert by_position.count() == 1
+    assert_rows(load_unemployment(store, backwards, columns=TABLE_ORDER[::-1]), by_position)
+
+
 def test_high_years_leave_out_exactly_eight_null_and_nan(spark, tmp_path):
     rates = [9.9, 8.0, None, float("nan"), 8.5]
     years = [{"year": 2000 - age, RATE: rate} for age, rate in enumerate(rates)]

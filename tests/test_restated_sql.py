@@ -1,10 +1,16 @@
-"""Every exact query gives the rows, column names and types of its independent SQL statement."""
+"""Every exact query gives the rows, column names and types of its independent SQL statement.
+
+On small tables queries mostly wait for Spark's scheduler, so they run side by side.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from keyloom.plans.registry import all_queries, restated_sql
+from keyloom.runtime import setting
 from tests.support import assert_rows, duck
 
 QUERIES = all_queries()
@@ -18,28 +24,52 @@ ORDERED = {
 }
 
 
-def assert_matches_sql(spark, name, data_dir):
-    actual = QUERIES[name](spark, data_dir).toArrow()
+@pytest.fixture(scope="class")
+def results(request, spark):
+    """The future result of each query that is selected in the requesting class."""
+    data_dir = request.getfixturevalue(request.cls.tables)
+    tests = [item for item in request.session.items if item.cls is request.cls]
+    names = [test.callspec.params["name"] for test in tests]
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", request.cls.broadcast_limit):
+        pool = ThreadPoolExecutor(4)
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+def assert_matches_sql(actual, name, data_dir):
     expected = duck(data_dir, restated_sql(QUERIES[name]))
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_rows(actual, expected, ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(spark, name, sample_dir)
+class TestSampleTables:
+    tables, broadcast_limit = "sample_dir", "10MB"
+
+    @pytest.mark.parametrize("name", EXACT)
+    def test_matches_sql(self, results, sample_dir, name):
+        assert_matches_sql(results[name].result(), name, sample_dir)
+
+
+class TestAwkwardTablesWithThePlansForLargeData:
+    tables, broadcast_limit = "awkward_dir", "-1"
+
+    @pytest.mark.parametrize("name", EXACT)
+    def test_matches_sql(self, results, awkward_dir, name):
+        assert_matches_sql(results[name].result(), name, awkward_dir)
 
 
-@pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_tables_with_the_plans_for_large_data(spark, awkward_dir, name):
-    assert_matches_sql(spark, name, awkward_dir)
+class TestEmptyTables:
+    tables, broadcast_limit = "empty_dir", "10MB"
 
+    @pytest.mark.parametrize("name", EXACT)
+    def test_matches_sql(self, results, empty_dir, name):
+        assert_matches_sql(results[name].result(), name, empty_dir)
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in EXACT:
-        assert_matches_sql(spark, name, empty_dir)
-    else:
-        assert_rows(QUERIES[name](spark, empty_dir), [])
+    @pytest.mark.parametrize("name", sorted(QUERIES.keys() - EXACT))
+    def test_estimates_and_models_have_no_rows(self, results, name):
+        assert_rows(results[name].result(), [])
