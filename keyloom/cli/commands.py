@@ -113,6 +113,7 @@ COMMANDS = {
     # Weather
     "load-stations": (ingest.load_stations, STORE, CSV),
     "validate-readings": (ingest.validate_readings, STORE, CSV),
+    "preview-readings": (ingest.preview_ingest, STORE, CSV),
     "ingest-readings": (ingest.ingest_readings, STORE, CSV),
     "refresh-monthly-means": (means.refresh_monthly_means, STORE, CSV),
     "relabel-sky": (labels.relabel_sky, STORE, Pairs("labels", "new labels by code", int)),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from keyloom.plans.registry import all_queries, all_tables
 from keyloom.sources.catalog import offer_namespace, run_sql
+from keyloom.sources.records import literal_rows
 from keyloom.sources.store import Store
 
 
@@ -26,8 +27,7 @@ def query_by_sql(store: Store, text: str, namespace: str | None = None) -> DataF
 
     Tables go by their plain names and, with a ``namespace``, also by qualified ones.
     """
-    snapshots = [spec for spec in all_tables() if store.folder.exists(f"{spec.name}.parquet")]
-    tables = [*snapshots, *store.written_tables()]
+    tables = [*filter(store.has_snapshot, all_tables()), *store.written_tables()]
     if namespace:
         offer_namespace(store, tables, namespace)
     return run_sql(store, tables, text)
@@ -45,4 +45,4 @@ def list_unused_folders(store: Store) -> DataFrame:
     """List the folders of superseded table versions, which may expire. Nothing is deleted."""
     tables = map(store.table, store.written_tables())
     unused = [(table.spec.name, path) for table in tables for path in table.unused_folders()]
-    return store.spark.createDataFrame(unused, "table_name string, folder string")
+    return literal_rows(store.spark, {"table_name": "string", "folder": "string"}, unused)

@@ -22,8 +22,7 @@ LINKS = (
 
 
 def audit_link(store: Store, table: TableSpec, column: str, target: TableSpec) -> DataFrame:
-    """One row that counts the null and the unmatched values of a column. Only its distinct values
-    are joined, however often each occurs."""
+    """One row that counts a column's null and unmatched values. Each value is joined once."""
 
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))

@@ -118,6 +118,7 @@ def upsert_counter(
 ) -> DataFrame:
     """The counters per keyword and minute after the archive has been added in several loads."""
     store = Store.scratch(spark, data_dir)
+    store.table(MINUTE_COUNTS).truncate()
     for since, until in pairwise([None, *cuts, None]):
         backfill_keyword_counts(store, since, until)
     return store.read(MINUTE_COUNTS)

@@ -64,8 +64,7 @@ def follow_sessions(
         reopened = table.read().where(F.col("end") >= F.lit(earliest).cast("timestamp_ntz") - pause)
         spans = bursts(batch, pause_seconds).unionByName(reopened)
         merged = merge_spans(spans, ["user_id"], pause, {"deliveries": F.sum, "keywords": F.sum})
-        changes = merged.unionByName(reopened.withColumn("old", F.lit(1)), allowMissingColumns=True)
-        table.apply_changes(changes, removed=F.col("old").isNotNull(), load=load)
+        table.apply_changes(removed=reopened, upserted=merged, load=load)
 
     deliveries = messages.dropna(subset="user_id").select(
         "user_id", "received_at", F.size(tracked_tokens()).alias("keywords")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyloom.functions.instants import as_instant, seconds, window_end_text
+from keyloom.functions.instants import as_instant, window_end_text
 from keyloom.functions.sketches import distinct_sketch
 from keyloom.plans.messages.counters import INTERVAL_SECONDS, KEYWORD_COUNTS
+from keyloom.plans.messages.delays import is_on_time
 from keyloom.plans.messages.keywords import (
     JOY,
     TIME_PARTITIONS,
@@ -54,8 +55,7 @@ def follow_posting_counts(
     A row's own two times decide whether it is on time, so the split into batches does not matter.
     While rows come in order of arrival, no row that is on time can be behind the watermark.
     """
-    deadline = F.col("ts") + seconds(allowed_seconds)
-    on_time = F.col("ts").isNotNull() & F.col("received_at").between(F.col("ts"), deadline)
+    on_time = is_on_time(allowed_seconds)
     counts = (
         _watermarked(messages.where(on_time), "ts", f"{allowed_seconds} seconds")
         .groupBy("keyword", F.window("instant", f"{INTERVAL_SECONDS} seconds"))

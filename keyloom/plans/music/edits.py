@@ -5,9 +5,11 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyloom.operators.merge import has_key, latest_per_key
 from keyloom.plans.music.tables import PERFORMER_WRITES, PERFORMERS
+from keyloom.runtime import concurrently
 from keyloom.sources.loading import write_keyed
 from keyloom.sources.store import Store
 
@@ -40,3 +42,26 @@ def upsert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The performers after the pending writes have set only the columns that they name."""
     return apply_column_writes(Store.scratch(spark, data_dir))
+
+
+def upsert_lost_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells that whole-row writes would leave with a value that no editor meant them to have.
+
+    An editor sends the whole record, stale cells included. ``intended`` is what the cell holds if
+    only the changed columns are applied, and ``written`` what it holds if whole rows are.
+    """
+
+    def cells(performers: DataFrame, name: str) -> DataFrame:
+        texts = performers.withColumn("styles", F.to_json("styles"))
+        return texts.select("name", F.array(*PERFORMERS.values).alias(name))
+
+    by_cell, by_row = concurrently(
+        spark, partial(upsert_columns, spark, data_dir), partial(upsert_rows, spark, data_dir)
+    )
+    return (
+        cells(by_row, "written")
+        .join(cells(by_cell, "intended"), "name")
+        .withColumn("column_name", F.lit(PERFORMERS.values))
+        .select("name", F.inline(F.arrays_zip("column_name", "intended", "written")))
+        .where(~F.equal_null("intended", "written"))
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyloom.operators.joins import union_all
 from keyloom.plans.music.styles import rebuild_style_distribution, style_mentions
 from keyloom.plans.music.tables import PERFORMER_WRITES, PERFORMERS, STYLE_DISTRIBUTION
 from keyloom.sources.spec import TableSpec
@@ -28,7 +29,7 @@ def live_performers(store: Store) -> DataFrame:
     """The stream's copy of the performers: the stored rows with all writes so far."""
     edited = store.read(EDITED_PERFORMERS)
     untouched = store.read(PERFORMERS).join(edited, "name", "left_anti")
-    return edited.unionByName(untouched, allowMissingColumns=True)
+    return union_all([edited, untouched])
 
 
 def distribution_changes(store: Store, writes: DataFrame) -> DataFrame:
@@ -37,8 +38,7 @@ def distribution_changes(store: Store, writes: DataFrame) -> DataFrame:
     The written names narrow both tables before anything else, so that those are only scanned while
     the batch is small enough for Spark to broadcast.
     """
-    edited, stored = store.read(EDITED_PERFORMERS), store.read(PERFORMERS)
-    held = edited.unionByName(stored, allowMissingColumns=True)
+    held = union_all([store.read(EDITED_PERFORMERS), store.read(PERFORMERS)])
     row = F.struct("write_id", "type", "styles")
     names = writes.select("name").distinct()
     before = held.join(names, "name", "left_semi").select("name", row.alias("old"))
@@ -47,7 +47,7 @@ def distribution_changes(store: Store, writes: DataFrame) -> DataFrame:
         F.struct("old.type", "old.styles", F.lit(-1).alias("count")),
     )
     replaced = (
-        before.unionByName(writes.select("name", row.alias("new")), allowMissingColumns=True)
+        union_all([before, writes.select("name", row.alias("new"))])
         .groupBy("name")
         .agg(F.max("old").alias("old"), F.max("new").alias("new"))
         .where(F.col("old.write_id").isNull() | (F.col("new.write_id") > F.col("old.write_id")))

@@ -1,8 +1,9 @@
 WITH written AS (
-    SELECT name, country, gender, type, born, died, styles
-    FROM (SELECT * FROM performer_writes UNION ALL BY NAME SELECT * FROM performers)
-    WHERE name IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY name ORDER BY write_id DESC NULLS LAST) = 1
+    SELECT DISTINCT name, country, gender, type, born, died, styles
+    FROM performer_writes
+    WHERE name IS NOT NULL AND write_id IN (SELECT max(write_id) FROM performer_writes GROUP BY name)
+    UNION ALL
+    SELECT * FROM performers ANTI JOIN performer_writes USING (name)
 ),
 compared AS (
     SELECT s.name, c.name IS NULL AS missing, concat_ws(

@@ -30,7 +30,7 @@ def rebuild_index(store: Store, schema: SearchSchema) -> DataFrame:
 def read_index(store: Store, schema: SearchSchema) -> DataFrame:
     """The current entries: those of the last rebuild, with the changes since."""
     built, changes = store.read(schema.index), store.table(schema.index_changes)
-    if changes.is_truncated():
+    if not changes.has_files():
         return built
     signed = changes.read()
     added = signed.where(F.col("sign") > 0).drop("sign")
@@ -50,10 +50,10 @@ def update_index(store: Store, schema: SearchSchema, rows: DataFrame) -> DataFra
     held = read_index(store, schema).join(rows, schema.key, "left_semi")
     wanted = schema.entries(rows)
     signed = wanted.withColumn("sign", F.lit(1)).unionByName(held.withColumn("sign", F.lit(-1)))
-    sign = F.col("sign")
-    changes = materialize(sum_per_key(signed, wanted.columns, ["sign"]).where(sign != 0))
+    changes = materialize(sum_per_key(signed, wanted.columns, ["sign"]))
     store.table(schema.index_changes).add(changes)
-    return changes.withColumn("action", F.when(sign > 0, "add").otherwise("remove")).drop("sign")
+    action = F.when(F.col("sign") > 0, "add").otherwise("remove")
+    return changes.withColumn("action", action).drop("sign")
 
 
 def index_performers(store: Store) -> DataFrame:

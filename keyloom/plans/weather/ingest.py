@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keyloom.operators.joins import union_all
+from keyloom.operators.merge import latest_per_key
 from keyloom.plans.weather.labels import create_sky_labels, with_sky_label
 from keyloom.plans.weather.tables import READINGS, SKY_LABELS, STATION, STATIONS, WEATHER_LINES
+from keyloom.runtime import materialize
 from keyloom.sources.csv import PlainCsv, QuotedCsv, decimal, integer, text
 from keyloom.sources.lines import BULK_LINES, lines_of
 from keyloom.sources.loading import quarantine, rejected_lines, reload_csv, upsert_csv
@@ -65,6 +69,37 @@ def validate_readings(store: Store, lines: DataFrame) -> DataFrame:
     return quarantine(store, rejected_lines(READINGS), READINGS_CSV.rejects(lines)).read()
 
 
+def preview_ingest(store: Store, lines: DataFrame) -> DataFrame:
+    """Say, per file, what loading CSV readings would do with each line, and load nothing.
+
+    A line is ``rejected``, ``superseded`` by a later one for the same hour, or wins. A winner is
+    ``added`` as a new reading, has ``corrected`` a stored one or leaves it ``unchanged``.
+    """
+    key = list(READINGS.key)
+    measures = F.struct(*(name for name in READINGS_CSV.fields if name not in key))
+    good = READINGS_CSV.rows(lines).select(*key, "line_id", "file_name", measures.alias("new"))
+    winners = materialize(latest_per_key(good, key, ["line_id"]))
+    touched = store.read(READINGS).join(winners, key, "left_semi")
+    stored = touched.select(*key, measures.alias("old"))
+    effect = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("old") == F.col("new"), "unchanged")
+        .otherwise("corrected")
+    )
+    tallied = [
+        lines.select("file_name", F.lit("lines").alias("tally")),
+        READINGS_CSV.rejects(lines).select("file_name", F.lit("rejected").alias("tally")),
+        winners.join(stored, key, "left").select("file_name", effect.alias("tally")),
+    ]
+    outcomes = ["rejected", "added", "corrected", "unchanged"]
+    return (
+        union_all(tallied)
+        .groupBy("file_name")
+        .agg(*(F.count_if(F.col("tally") == name).alias(name) for name in ["lines", *outcomes]))
+        .withColumn("superseded", F.col("lines") - sum(map(F.col, outcomes)))
+    )
+
+
 def weather_stations_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station table that loading the export ``stations.csv`` gives."""
     store = Store.scratch(spark, data_dir)
@@ -80,3 +115,17 @@ def weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the pending deliveries that cannot be loaded, each with its first fault."""
     return validate_readings(Store.scratch(spark), Store(spark, data_dir).read(WEATHER_LINES))
+
+
+def weather_ingest_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pending file, the lines that would add, correct or repeat a reading, or be lost."""
+    store = Store(spark, data_dir)
+    return preview_ingest(store, store.read(WEATHER_LINES))
+
+
+def csv_scan_headerless(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every good line of the pending deliveries as a typed reading, with its origin.
+
+    With ``strict``, a bad line fails the job.
+    """
+    return READINGS_CSV.rows(Store(spark, data_dir).read(WEATHER_LINES), strict)

@@ -75,7 +75,7 @@ def write_keyed(
 
 def quarantine(store: Store, spec: TableSpec, rejects: DataFrame) -> KeyedTable:
     """Add to a quarantine. A reject that is delivered or loaded again is kept once."""
-    return store.table(spec).upsert(spec.bind(rejects).distinct())
+    return store.table(spec).upsert(rejects, latest_by="reason")
 
 
 def _first_null(key: Sequence[str]) -> Column:

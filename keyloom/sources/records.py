@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -30,10 +31,10 @@ def bind_record(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
 def literal_rows(
     spark: SparkSession, fields: Mapping[str, str], rows: Iterable[Sequence[object]]
 ) -> DataFrame:
-    """A few rows written out in code, bound to ``fields`` by position."""
+    """A few rows of plain Python values, bound to ``fields`` by position."""
     record = ", ".join(f"`{name}`: {kind}" for name, kind in fields.items())
-    structs = (F.struct(*map(F.lit, row)) for row in rows)
-    return spark.tvf.inline(F.array(*structs).cast(f"array<struct<{record}>>"))
+    records = json.dumps([dict(zip(fields, row, strict=True)) for row in rows])
+    return spark.tvf.inline(F.from_json(F.lit(records), f"array<struct<{record}>>"))
 
 
 def _snake_case(name: str) -> str:

@@ -65,15 +65,19 @@ class Store:
         versions = (latest_version(self.folder, name) for name in self.folder.names("*"))
         return [version.spec for version in versions if version]
 
-    def snapshot(self, spec: TableSpec) -> DataFrame | None:
-        """The rows that a table has before its first write, if it starts from any."""
+    def has_snapshot(self, spec: TableSpec) -> bool:
+        """Whether a table has rows to start from before its first write."""
+        in_base = self.base is not None and self.base.table(spec).exists()
+        return in_base or self.folder.exists(f"{spec.name}.parquet")
+
+    def snapshot(self, spec: TableSpec) -> DataFrame:
+        """The rows that a table has before its first write."""
         name = f"{spec.name}.parquet"
         if self.folder.exists(name):
             return spec.bind(self.reader().parquet(self.folder.path(name)))
-        try:
-            return self.base.read(spec) if self.base else None
-        except FileNotFoundError:
-            return None
+        if self.base is None:
+            raise FileNotFoundError(f"no table {spec.name} in {self.folder.root}")
+        return self.base.read(spec)
 
     def snapshot_source(self, spec: TableSpec) -> str | None:
         """The files of :meth:`snapshot` as Spark SQL names them after ``FROM``."""

@@ -11,6 +11,7 @@ from typing import TYPE_CHECKING
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.operators.joins import union_all
 from keyloom.operators.merge import latest_per_cell, latest_per_key, patch_per_key, sum_per_key
 from keyloom.runtime import cached
 from keyloom.sources.records import bind_record
@@ -22,15 +23,17 @@ if TYPE_CHECKING:
 
 _PARTITION = "_partition"
 
+# Null on a stored row, false on a removal and true on a new row, which is their order of priority.
+_INCOMING = "_incoming"
+
 Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 class KeyedTable:
-    """One row per key, stored in key order. Get one from :meth:`Store.table`.
+    """One row per key, in files sorted by key. Get one from :meth:`Store.table`.
 
-    A merge first reduces its writes per key, then meets the stored rows in a single range
-    shuffle that both merges and sorts them. Ranges cover the whole key, so a leading key value
-    with very many rows is spread over consecutive files instead of filling one task.
+    A merge first reduces its writes per key. They then meet the stored rows of the partitions that
+    they touch in a single shuffle, which serves both to combine the rows and to lay them out.
 
     A write creates the table if it is absent, and fails without effect on a null key part.
     A table takes one writer at a time.
@@ -42,64 +45,57 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether the table has been written or has a snapshot to start from."""
-        return self._version().number > 0 or self.store.snapshot(self.spec) is not None
+        return self._version().number > 0 or self.store.has_snapshot(self.spec)
 
-    def is_truncated(self) -> bool:
-        """Whether the table is known to be empty, without reading it."""
-        version = self._version()
-        return version.number > 0 and not version.folders
+    def has_files(self) -> bool:
+        """False if the table is known to be empty without reading it."""
+        return self.sql_source() is not None
 
-    def create(self) -> KeyedTable:
-        """Create the table, empty, unless it exists."""
-        if not self.exists():
-            self.truncate()
-        return self
+    def sql_source(self) -> str | None:
+        """The table's current files as Spark SQL names them after ``FROM``, if it has any."""
+        version = self._version()
+        if not version.number:
+            return self.store.snapshot_source(self.spec)
+        folders = self.store.folder.path("{" + ",".join(version.folders.values()) + "}")
+        return f"{version.file_format}.`{folders}`" if version.folders else None
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not affect the returned DataFrame."""
         version = self._version()
-        rows = self._scan(version) if version.number else self.store.snapshot(self.spec)
-        if rows is None:
-            raise FileNotFoundError(f"no table {self.spec.name} in {self.store.folder.root}")
-        return rows
+        return self._scan(version) if version.number else self.store.snapshot(self.spec)
 
     def read_around(self, keys: DataFrame) -> DataFrame:
         """The rows of just the partitions that ``keys`` fall in, to look those keys up."""
         version = self._version()
-        if version.spec.partitions == 1 or not version.folders:
+        if not version.is_divided:
             return self.read()
         return self._scan(version.only(self._touched(keys, version)))
 
-    def sql_source(self) -> str | None:
-        """The table's current files as Spark SQL names them after ``FROM``, if it has any."""
-        version = self._version()
-        if not version.number:
-            return self.store.snapshot_source(self.spec)
-        folders = self.store.folder.path("{" + ",".join(version.folders.values()) + "}")
-        return f"{version.file_format}.`{folders}`" if version.folders else None
+    def create(self) -> KeyedTable:
+        """Create the table, empty, unless it exists."""
+        return self if self.exists() else self.truncate()
 
     def truncate(self) -> KeyedTable:
         """Empty the table and forget its loads."""
-        self._publish(self._emptied())
-        return self
+        return self._publish(self._version().emptied())
 
     def rebuild(self, rows: DataFrame) -> KeyedTable:
         """Empty and refill the table in one step. ``rows`` must not repeat a key."""
-        self._write(self._keyed(self.spec.bind(rows)), self._emptied())
-        return self
+        return self._write(self._keyed(self.spec.bind(rows)), self._version().emptied())
 
     def replace(self, rows: DataFrame, latest_by: str | None = None) -> KeyedTable:
         """Empty and refill the table in one step. Per key, the greatest ``latest_by`` wins."""
-        self._write(self._latest(rows, latest_by), self._emptied())
-        return self
+        return self._write(self._latest(rows, latest_by), self._version().emptied())
 
     def upsert(self, rows: DataFrame, latest_by: str | None = None) -> KeyedTable:
         """Add or replace whole rows. Name ``latest_by`` if keys repeat: its greatest value wins."""
         if latest_by or self.spec.version:
             incoming = self._latest(rows, latest_by)
+            if not self.has_files():
+                return self._write(incoming, self._version())
         else:
             incoming = self._keyed(self.spec.bind(rows))
-        return self._merge(incoming.withColumn("_incoming", F.lit(True)), self._latest_wins)
+        return self._merge(incoming.withColumn(_INCOMING, F.lit(True)), self._latest_wins)
 
     def upsert_columns(
         self, rows: DataFrame, latest_by: str | None = None, changed: str | None = None
@@ -109,39 +105,29 @@ class KeyedTable:
         ``changed`` names a list column that narrows this down for each row. Per cell, the
         greatest ``latest_by`` that sets it wins.
         """
-        spec = self.spec
-        columns = [name for name in spec.values if name in rows.columns]
-        kinds = {name: spec.columns.get(name, kind) for name, kind in rows.dtypes}
+        columns = [name for name in self.spec.values if name in rows.columns]
+        kinds = {name: self.spec.columns.get(name, kind) for name, kind in rows.dtypes}
         writes = self._keyed(bind_record(rows, kinds))
-        patches = latest_per_cell(writes, spec.key, columns, latest_by, changed)
+        patches = latest_per_cell(writes, self.spec.key, columns, latest_by, changed)
         return self._merge(patches, partial(patch_per_key, columns=columns))
 
     def add(self, rows: DataFrame, load: Load | None = None) -> KeyedTable:
         """Add every column outside the key to its stored value. A row of zeros is not kept."""
-        counters = self.spec.values
-
-        def add_up(stacked: DataFrame, key: Sequence[str]) -> DataFrame:
-            largest = F.greatest(F.lit(0), *map(F.abs, counters))
-            return sum_per_key(stacked, key, counters).where(largest > 0)
-
+        add_up = partial(sum_per_key, counters=self.spec.values)
         return self._merge(add_up(self._keyed(self.spec.bind(rows)), self.spec.key), add_up, load)
 
     def apply_changes(
-        self, rows: DataFrame, removed: Column, load: Load | None = None
+        self, removed: DataFrame, upserted: DataFrame, load: Load | None = None
     ) -> KeyedTable:
-        """Remove the keys of the rows that meet ``removed``, then upsert the other rows."""
-
-        def resolve(stacked: DataFrame, key: Sequence[str]) -> DataFrame:
-            return self._latest_wins(stacked, key).where(F.coalesce("_incoming", F.lit(True)))
-
-        changes = self.spec.bind(rows.withColumn("_incoming", ~removed), "_incoming")
-        return self._merge(self._keyed(changes), resolve, load)
+        """In one step, remove the keys in ``removed`` and then upsert the rows ``upserted``."""
+        removals = removed.select(*self.spec.key).withColumn(_INCOMING, F.lit(False))
+        changes = union_all([upserted.withColumn(_INCOMING, F.lit(True)), removals])
+        return self._merge(self._keyed(self.spec.bind(changes, _INCOMING)), self._latest_wins, load)
 
     def repartition(self, partitions: int) -> KeyedTable:
         """Rewrite a table that has outgrown its partitions. Later writes keep the new number."""
         spec = dataclasses.replace(self.spec, partitions=partitions)
-        self._write(self.read(), dataclasses.replace(self._version(), spec=spec, folders={}))
-        return self
+        return self._write(self.read(), dataclasses.replace(self._version(), spec=spec, folders={}))
 
     def unused_folders(self) -> list[str]:
         """The data folders of older versions, which may expire once nothing reads or writes."""
@@ -162,56 +148,43 @@ class KeyedTable:
         return latest_per_key(writes, self.spec.key, order).select(*self.spec.columns)
 
     def _latest_wins(self, stacked: DataFrame, key: Sequence[str]) -> DataFrame:
-        version = [self.spec.version] if self.spec.version else []
-        return latest_per_key(stacked, key, [*version, "_incoming"])
+        order = [name for name in (self.spec.version, _INCOMING) if name]
+        return latest_per_key(stacked, key, order).where(F.coalesce(_INCOMING, F.lit(True)))
 
     def _merge(self, changes: DataFrame, combine: Combine, load: Load | None = None) -> KeyedTable:
         """Rewrite the partitions that ``changes`` touch, combined with those changes."""
 
-        def rewrite(stored: DataFrame, touched: Set[str]) -> None:
+        def rewrite(stored: DataFrame, touched: Set[str]) -> KeyedTable:
             rest = version.only(version.folders.keys() - touched).after(load)
-            self._write(stored.unionByName(changes, allowMissingColumns=True), rest, combine)
+            return self._write(union_all([stored, changes]), rest, combine)
 
         version = self._version()
         if version.includes(load):
             return self
-        if version.spec.partitions > 1 and version.folders:
-            with cached(changes):
-                if touched := self._touched(changes, version):
-                    rewrite(self._scan(version.only(touched)), touched)
-        else:
-            snapshot = None if version.number else self.store.snapshot(self.spec)
-            rewrite(self._scan(version) if snapshot is None else snapshot, version.folders.keys())
-        return self
-
-    def _write(self, rows: DataFrame, rest: Version, combine: Combine | None = None) -> None:
+        if not version.is_divided:
+            stored = self.read() if self.exists() else self._scan(version)
+            return rewrite(stored, version.folders.keys())
+        with cached(changes):
+            touched = self._touched(changes, version)
+            return rewrite(self._scan(version.only(touched)), touched) if touched else self
+
+    def _write(self, rows: DataFrame, rest: Version, combine: Combine | None = None) -> KeyedTable:
         """Write ``rows``, combined per key, to a new folder and publish it along with ``rest``."""
-        spec, folder = rest.spec, self.store.folder
-        split = [_PARTITION] if spec.partitions > 1 else []
-        if split:
-            rows = rows.withColumn(_PARTITION, spec.partition_of_row())
-        if split or combine:
-            rows = rows.repartitionByRange(*split, *spec.order(whole_key=True))
-        else:
-            # Needs no sampling pass, and Spark still divides a leading key that outgrows a file.
-            rows = rows.hint("rebalance", spec.key[0])
-        if combine:
-            rows = spec.bind(combine(rows, [*split, *spec.key]), *split)
-
-        target = f"{spec.name}/data/{rest.number + 1:012d}-{uuid.uuid4().hex[:8]}"
-        writer = self.store.writer(rows.sortWithinPartitions(*split, *spec.order()))
-        writer.partitionBy(split).save(folder.path(target), rest.file_format)
-        if split:
+        folder = self.store.folder
+        target = f"{self.spec.name}/data/{rest.number + 1:012d}-{uuid.uuid4().hex[:8]}"
+        writer = self.store.writer(_laid_out(rows, rest.spec, combine)).format(rest.file_format)
+        if rest.spec.partitions > 1:
+            writer.partitionBy(_PARTITION).save(folder.path(target))
             names = folder.names(f"{target}/{_PARTITION}=*")
             written = {name.partition("=")[2]: f"{target}/{name}" for name in names}
         else:
+            writer.save(folder.path(target))
             written = {"0": target}
-        self._publish(dataclasses.replace(rest, folders={**rest.folders, **written}))
+        return self._publish(dataclasses.replace(rest, folders={**rest.folders, **written}))
 
     def _touched(self, rows: DataFrame, version: Version) -> set[str]:
         """The partitions that ``rows`` fall in: never more values than the table has partitions."""
-        parts = rows.agg(F.collect_set(version.spec.partition_of_row()))
-        return set(map(str, parts.first()[0]))
+        return set(map(str, rows.agg(F.collect_set(version.spec.partition_of_row())).first()[0]))
 
     def _scan(self, version: Version) -> DataFrame:
         paths = [self.store.folder.path(name) for name in version.folders.values()]
@@ -224,9 +197,26 @@ class KeyedTable:
             raise ValueError(f"{spec.name} is stored with other columns or another key")
         return version or Version(0, spec, self.store.file_format)
 
-    def _emptied(self) -> Version:
-        return dataclasses.replace(self._version(), folders={}, loads={})
-
-    def _publish(self, contents: Version) -> None:
+    def _publish(self, contents: Version) -> KeyedTable:
         successor = dataclasses.replace(contents, number=contents.number + 1)
         publish_version(self.store.folder, self.spec.name, successor)
+        return self
+
+
+def _laid_out(rows: DataFrame, spec: TableSpec, combine: Combine | None) -> DataFrame:
+    """Shuffle once, so that a leading key's rows lie together but never overfill a task.
+
+    Ranges over the whole key always achieve that, at the price of a sampling pass. Without
+    partitions a hash does too if the leading key is the whole key, or if no combining follows, in
+    which case Spark is free to divide a leading key that outgrows a file.
+    """
+    split = [_PARTITION] if spec.partitions > 1 else []
+    if split:
+        rows = rows.withColumn(_PARTITION, spec.partition_of_row())
+    if split or (combine and len(spec.key) > 1):
+        rows = rows.repartitionByRange(*split, *spec.order(whole_key=True))
+    else:
+        rows = rows.repartition(spec.key[0]) if combine else rows.hint("rebalance", spec.key[0])
+    if combine:
+        rows = spec.bind(combine(rows, [*split, *spec.key]), *split)
+    return rows.sortWithinPartitions(*split, *spec.order())

@@ -41,6 +41,11 @@ class Version:
     folders: Mapping[str, str] = field(default_factory=dict)
     loads: Mapping[str, int] = field(default_factory=dict)
 
+    @property
+    def is_divided(self) -> bool:
+        """Whether it can pay to work out which partitions a read or write needs."""
+        return self.spec.partitions > 1 and bool(self.folders)
+
     def includes(self, load: Load | None) -> bool:
         """Whether ``load`` has been applied already. An unnamed write never has."""
         return load is not None and load.batch <= self.loads.get(load.source, -1)
@@ -54,6 +59,10 @@ class Version:
         kept = {part: path for part, path in self.folders.items() if part in partitions}
         return replace(self, folders=kept)
 
+    def emptied(self) -> Version:
+        """This state without any rows or loads."""
+        return replace(self, folders={}, loads={})
+
 
 def latest_version(folder: Folder, table: str) -> Version | None:
     """The table's current version, or None if it has never been written."""

@@ -8,7 +8,6 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from keyloom import Load, Store, TableSpec
 from keyloom.plans.music.tables import COUNTRIES
@@ -45,8 +44,8 @@ def test_replace_leaves_no_stale_or_repeated_keys(spark, pairs):
 
 
 def test_removals_come_before_upserts(spark, pairs):
-    changes = [(1, None, None, True), (9, None, None, True), (9, "back", None, False)]
-    pairs.apply_changes(frame(spark, f"{PAIRS.schema}, gone boolean", changes), F.col("gone"))
+    removed = frame(spark, "k int", [(1,), (9,)])
+    pairs.apply_changes(removed, upserted=frame(spark, PAIRS.schema, [(9, "back", None)]))
     assert_rows(pairs.read(), [(9, "back", None)])
 
 
