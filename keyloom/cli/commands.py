@@ -63,7 +63,7 @@ COMMANDS = {
         Value("table", "the table's name"),
         Value("partitions", "its new number of partitions", int),
     ),
-    "unused-folders": (admin.list_unused_folders, STORE),
+    "unused-paths": (admin.list_unused_paths, STORE),
     # Music
     "load-catalog": (catalog.load_catalog, STORE, CSV),
     "load-performers": (catalog.load_performers, STORE, CSV),

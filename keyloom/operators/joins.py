@@ -69,7 +69,9 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of the copied side")
-    key_hash = F.xxhash64(*on).alias("_key_hash")
+    # Equal keys of different types would hash differently, so both sides use the left's types.
+    kinds = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(name).try_cast(kinds[name]) for name in on)).alias("_key_hash")
     salts = F.least(F.ceil(F.col("count") / hot_key_rows), F.lit(MAX_SALTS))
     hot = hot_keys(rows.select(key_hash), ["_key_hash"], hot_key_rows, MAX_HOT_KEYS)
     hot = F.broadcast(hot.select("_key_hash", salts.alias("_salts")))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.text import word_terms
+from keyloom.operators.joins import measured
 from keyloom.runtime import across_cores
 from keyloom.sources.spec import TableSpec
 
@@ -30,22 +31,29 @@ class Search:
     exact: Mapping[str, str | int] = field(default_factory=dict)
     ranges: Mapping[str, tuple[int, int]] = field(default_factory=dict)
 
-    @property
-    def fields(self) -> set[str]:
-        """The fields that the search uses."""
-        return {*self.words, *self.exact, *self.ranges}
+    def index_conditions(self) -> list[tuple[str, Column]]:
+        """Fields and tests on their terms. A hit passes each test with one of its entries.
 
-    def conditions(self) -> list[Column]:
-        """Tests on index entries. A row matches if each test passes on one of its entries."""
+        A common value, such as a status, has an entry for most rows. So where there are words, they
+        alone are looked up, and the values are tested on the rows that they find.
+        """
         term = F.col("term")
-        wanted = [
-            *((name, term == word) for name, text in self.words.items() for word in _terms(text)),
+        words = [(name, term == word) for name, text in self.words.items() for word in _terms(text)]
+        values = [
             *((name, term == str(value)) for name, value in self.exact.items()),
             *((name, term.try_cast("bigint").between(*ends)) for name, ends in self.ranges.items()),
         ]
-        if not wanted:
+        if not words and not values:
             raise ValueError("a search needs at least one term, value or range")
-        return [(F.col("field") == name) & test for name, test in wanted]
+        return words or values
+
+    def row_condition(self) -> Column:
+        """Whether a row of the searched table has the exact values and lies in the ranges."""
+        tests = [
+            *(F.col(name) == value for name, value in self.exact.items()),
+            *(F.col(name).between(*ends) for name, ends in self.ranges.items()),
+        ]
+        return reduce(operator.and_, tests, F.lit(True))
 
 
 @dataclass(frozen=True)
@@ -81,9 +89,9 @@ class SearchSchema:
         columns = {**self.index.columns, "sign": "int"}
         return replace(self.index, name=f"{self.index.name}_changes", columns=columns)
 
-    def only(self, fields: Iterable[str]) -> SearchSchema:
-        """The schema narrowed to some fields, for an index that serves known searches."""
-        kept = set(fields)
+    def serving(self, searches: Iterable[Search]) -> SearchSchema:
+        """The schema narrowed to the fields that known searches look up."""
+        kept = {name for search in searches for name, _ in search.index_conditions()}
         return SearchSchema(
             self.table,
             text=tuple(name for name in self.text if name in kept),
@@ -104,11 +112,11 @@ class SearchSchema:
         return by_field.select("field", F.explode("terms").alias("term"), self.key)
 
     def hits(self, index: DataFrame, searches: Mapping[str, Search]) -> DataFrame:
-        """The ``search`` name and key of every match, from one filtered pass over the index."""
+        """The ``search`` name and key of every hit, from one filtered pass over the index."""
         tests, matched = [], {}
         for name, search in searches.items():
             self._check(search)
-            conditions = search.conditions()
+            conditions = [(F.col("field") == of) & test for of, test in search.index_conditions()]
             tests += conditions
             matched[name] = reduce(operator.and_, map(F.bool_or, conditions))
         return (
@@ -119,6 +127,17 @@ class SearchSchema:
             .dropna(subset="search")
         )
 
+    def find(self, rows: DataFrame, index: DataFrame, searches: Mapping[str, Search]) -> DataFrame:
+        """The ``rows`` that match each named search, after the ``search`` name."""
+        hits = measured(self.hits(index, searches))
+        tests = {name: search.row_condition() for name, search in searches.items()}
+        own_tests = ((F.col("search") == name) & test for name, test in tests.items())
+        return (
+            hits.join(rows.where(reduce(operator.or_, tests.values())), self.key)
+            .where(reduce(operator.or_, own_tests))
+            .select("search", *rows.columns)
+        )
+
     def _terms_of(self, name: str) -> Column:
         if name in self.exact:
             return F.when(F.col(name).isNotNull(), F.array(F.col(name).cast("string")))

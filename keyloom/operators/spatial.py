@@ -17,7 +17,7 @@ from keyloom.functions.geo import EARTH_RADIUS_M, great_circle_metres, position
 from keyloom.operators.graph import connected_components
 from keyloom.operators.joins import skew_join, union_all
 from keyloom.operators.ranking import top_k_per_group
-from keyloom.runtime import materialize, materialize_counting
+from keyloom.runtime import across_cores, materialize, materialize_counting
 
 AXES = ("x", "y", "z")
 PLACE = ["lat", "long"]
@@ -46,18 +46,15 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
         top_k_per_group(points, PLACE, [F.asc("id")], k + 1).withColumn("at", _position())
     )
     balls = materialize(_covering_balls(targets, k + 1))
+    # Sides are powers of two between a few metres and the Earth's size, so at most 25 occur.
     sides = balls.agg(F.collect_set("side")).first()[0]
-
-    probes = balls.select(*PLACE, "radius", "side", "at")
-    for axis in AXES:
-        ends = (F.col("at")[axis] + way * F.col("radius") for way in (-1, 1))
-        cells = F.sequence(*(F.floor(end / F.col("side")) for end in ends))
-        probes = probes.withColumn(axis, F.explode(cells))
-    filed = targets.withColumn("side", F.explode(F.lit(sides).cast("array<double>"))).select(
-        F.struct("id", *PLACE).alias("target"), "side", _cell(F.col("side")).alias("cell")
+    filed = (
+        across_cores(targets)
+        .withColumn("side", F.explode(F.lit(sides).cast("array<double>")))
+        .select(F.struct("id", *PLACE).alias("target"), "side", _cell(F.col("side")).alias("cell"))
     )
     candidates = (
-        skew_join(filed, probes.withColumn("cell", F.struct(*AXES)).drop("at"), ["side", "cell"])
+        skew_join(filed, _cells_of_balls(balls), ["side", "cell"])
         .withColumn("distance_m", _distance_to(F.col("target")))
         .where(F.col("distance_m") < F.col("radius"))
         .select(*PLACE, "distance_m", F.col("target.id").alias("neighbour_id"))
@@ -97,6 +94,15 @@ def _covering_balls(targets: DataFrame, count: int) -> DataFrame:
     )
 
 
+def _cells_of_balls(balls: DataFrame) -> DataFrame:
+    """One row for each cell that a ball reaches into."""
+    for axis in AXES:
+        ends = (F.col("at")[axis] + way * F.col("radius") for way in (-1, 1))
+        cells = F.sequence(*(F.floor(end / F.col("side")) for end in ends))
+        balls = balls.withColumn(axis, F.explode(cells))
+    return balls.select(*PLACE, "radius", "side", F.struct(*AXES).alias("cell"))
+
+
 def proximity_groups(
     points: DataFrame, metres: int, places_per_cell: int = PLACES_PER_CELL
 ) -> DataFrame:

@@ -41,8 +41,8 @@ def repartition_table(store: Store, table: str, partitions: int) -> DataFrame:
     return store.table(specs[table]).repartition(partitions).read()
 
 
-def list_unused_folders(store: Store) -> DataFrame:
-    """List the folders of superseded table versions, which may expire. Nothing is deleted."""
+def list_unused_paths(store: Store) -> DataFrame:
+    """List the files and folders of superseded table versions. Nothing is deleted."""
     tables = map(store.table, store.written_tables())
-    unused = [(table.spec.name, path) for table in tables for path in table.unused_folders()]
-    return literal_rows(store.spark, {"table_name": "string", "folder": "string"}, unused)
+    unused = [(table.spec.name, path) for table in tables for path in table.unused_paths()]
+    return literal_rows(store.spark, {"table_name": "string", "path": "string"}, unused)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyloom.operators.joins import union_all
-from keyloom.plans.music.styles import rebuild_style_distribution, style_mentions
+from keyloom.plans.music.styles import count_styles, style_mentions
 from keyloom.plans.music.tables import PERFORMER_WRITES, PERFORMERS, STYLE_DISTRIBUTION
 from keyloom.sources.spec import TableSpec
 from keyloom.sources.store import Store
@@ -24,6 +24,8 @@ EDITED_PERFORMERS = TableSpec(
     version="write_id",
 )
 
+LIVE_DISTRIBUTION = STYLE_DISTRIBUTION.named("live_distribution_by_style")
+
 
 def live_performers(store: Store) -> DataFrame:
     """The stream's copy of the performers: the stored rows with all writes so far."""
@@ -62,10 +64,10 @@ def follow_style_distribution(
 
     While the stream is in use, it must be the only way in which performers change.
     """
-    edited, distribution = store.table(EDITED_PERFORMERS), store.table(STYLE_DISTRIBUTION)
-    if is_fresh_start(store, STYLE_DISTRIBUTION.name):
+    edited, distribution = store.table(EDITED_PERFORMERS), store.table(LIVE_DISTRIBUTION)
+    if is_fresh_start(store, LIVE_DISTRIBUTION.name):
         edited.truncate()
-        rebuild_style_distribution(store)
+        distribution.rebuild(count_styles(store.read(PERFORMERS)))
 
     def apply(batch: DataFrame, load: Load) -> None:
         # The counts go first: they need the rows that the upsert is about to replace.
@@ -73,10 +75,10 @@ def follow_style_distribution(
         edited.upsert(batch)
 
     named = writes.dropna(subset="name")
-    return [for_each_batch(named, store, STYLE_DISTRIBUTION.name, apply, every)]
+    return [for_each_batch(named, store, LIVE_DISTRIBUTION.name, apply, every)]
 
 
 def stream_style_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The style distribution after all pending writes have streamed in."""
     store = replay(follow_style_distribution, spark, data_dir, PERFORMER_WRITES, "write_id")
-    return store.read(STYLE_DISTRIBUTION)
+    return store.read(LIVE_DISTRIBUTION)

@@ -1,7 +1,8 @@
 WITH written AS (
     SELECT DISTINCT name, country, gender, type, born, died, styles
     FROM performer_writes
-    WHERE name IS NOT NULL AND write_id IN (SELECT max(write_id) FROM performer_writes GROUP BY name)
+    WHERE name IS NOT NULL
+        AND write_id IN (SELECT max(write_id) FROM performer_writes GROUP BY name)
     UNION ALL
     SELECT * FROM performers ANTI JOIN performer_writes USING (name)
 ),
@@ -10,7 +11,7 @@ cleaned AS (
         name,
         CASE WHEN regexp_full_match(
             coalesce(country, ''),
-            '[\x09-\x0D\x1C-\x20\x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]*'
+            '[\t-\r\x1C-\x20\x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{205F}\x{3000}\p{Zl}\p{Zp}]*'
         ) THEN 'Unknown' ELSE country END AS country,
         gender,
         type,

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from keyloom.functions.arrays import as_set
 from keyloom.functions.dates import decade_label
 from keyloom.functions.text import word_terms
-from keyloom.operators.joins import measured
 from keyloom.operators.search import Search, SearchSchema
 from keyloom.plans.music.decades import FIRST_YEAR
 from keyloom.plans.music.discography import albums_per_credit
@@ -33,8 +32,7 @@ DEEP_DRIFT_SOLOISTS = Search(
 
 def find_all(store: Store, schema: SearchSchema, searches: Mapping[str, Search]) -> DataFrame:
     """The stored rows that match each named search, after the ``search`` name."""
-    hits = measured(schema.hits(read_index(store, schema), searches))
-    return hits.join(store.read(schema.table), schema.key).select("search", *schema.table.columns)
+    return schema.find(store.read(schema.table), read_index(store, schema), searches)
 
 
 def find(store: Store, schema: SearchSchema, search: Search) -> DataFrame:
@@ -75,8 +73,8 @@ def search_album_titles(
 ) -> DataFrame:
     """For each search text, the albums whose title holds all of its terms."""
     store = Store.scratch(spark, data_dir)
-    rebuild_index(store, ALBUM_SEARCH.only([ALBUM_SEARCH.key]))
     by_text = {text: ALBUM_SEARCH.default_search(text) for text in searches}
+    rebuild_index(store, ALBUM_SEARCH.serving(by_text.values()))
     return find_all(store, ALBUM_SEARCH, by_text).select("search", "title", "performer", "year")
 
 
@@ -85,7 +83,7 @@ def search_albums_fielded(
 ) -> DataFrame:
     """The albums that match terms, exact values and a range of years together."""
     store = Store.scratch(spark, data_dir)
-    rebuild_index(store, ALBUM_SEARCH.only(search.fields))
+    rebuild_index(store, ALBUM_SEARCH.serving([search]))
     return find_albums(store, search)
 
 
@@ -94,7 +92,7 @@ def search_performers_fielded(
 ) -> DataFrame:
     """The performers that match terms in any of their styles together with exact values."""
     store = Store.scratch(spark, data_dir)
-    rebuild_index(store, PERFORMER_SEARCH.only(search.fields))
+    rebuild_index(store, PERFORMER_SEARCH.serving([search]))
     return find_performers(store, search)
 
 

@@ -16,7 +16,7 @@ from keyloom.operators.merge import latest_per_cell, latest_per_key, patch_per_k
 from keyloom.runtime import cached
 from keyloom.sources.records import bind_record
 from keyloom.sources.spec import TableSpec
-from keyloom.sources.versions import Load, Version, latest_version, publish_version
+from keyloom.sources.versions import Load, Version, latest_version, older_versions, publish_version
 
 if TYPE_CHECKING:
     from keyloom.sources.store import Store
@@ -129,12 +129,12 @@ class KeyedTable:
         spec = dataclasses.replace(self.spec, partitions=partitions)
         return self._write(self.read(), dataclasses.replace(self._version(), spec=spec, folders={}))
 
-    def unused_folders(self) -> list[str]:
-        """The data folders of older versions, which may expire once nothing reads or writes."""
+    def unused_paths(self) -> list[str]:
+        """What only older versions need, which may expire while nothing reads or writes."""
         used = {path.partition(f"/{_PARTITION}=")[0] for path in self._version().folders.values()}
         folder, data = self.store.folder, f"{self.spec.name}/data"
-        written = (f"{data}/{name}" for name in folder.names(f"{data}/*"))
-        return [folder.path(path) for path in written if path not in used]
+        unused = {f"{data}/{name}" for name in folder.names(f"{data}/*")} - used
+        return sorted(map(folder.path, [*unused, *older_versions(folder, self.spec.name)]))
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
         def checked(name: str) -> Column:

@@ -73,6 +73,11 @@ def latest_version(folder: Folder, table: str) -> Version | None:
     return Version(**{**fields, "spec": TableSpec(**fields["spec"])})
 
 
+def older_versions(folder: Folder, table: str) -> list[str]:
+    """The files of all versions but the current one."""
+    return [f"{table}/versions/{name}" for name in folder.names(f"{table}/versions/*.json")[:-1]]
+
+
 def publish_version(folder: Folder, table: str, version: Version) -> None:
     """Make ``version`` the table's current one; fail if another writer took its number."""
     folder.publish_text(f"{table}/versions/{version.number:012d}.json", json.dumps(asdict(version)))

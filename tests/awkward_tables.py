@@ -12,16 +12,16 @@ from datetime import datetime, timedelta
 NAN, INFINITY = float("nan"), float("inf")
 
 COUNTRIES = ["Veldora"] * 8 + ["Téravie", "Korr/Venn", "Unknown", "unknown", "", " ", "\t", None]
-COUNTRIES += [" ", " ", "　\x1c", "\x85"]
+COUNTRIES += ["\u00a0", "\u2007", "\u3000\x1c", "\x85"]
 DATES = ["1950", "1961-04", "1970-05-06", "1980-13", "19xx", "1980 ", "1980\n", "１９８０", "", " "]
 DATES += ["0000", "0001", "1900-02-29", "2000-02-29", "1582-10-10", "1999-1-1", None, None]
 STYLES = ["Deep Thrum", "Neo-Drift", "Deep Deep", "Drift", "drift", "Hush'n'Hum", "Others", ""]
 STYLES += [None, "Unknown", "\U0001d400", "Ａ", *(f"Style {number}" for number in range(12))]
 WORDS = ["Night", "Night", "River", "Blue", "Live", "night", "Night's", "Nightfall", "NIGHT"]
-WORDS += ["Café", "Café", "½", "\U0001d400", "Ａ", "a_b"]
+WORDS += ["Café", "Cafe\u0301", "½", "\U0001d400", "Ａ", "a_b"]
 YEARS = [None, 0, -5, 1899, 1900, 1969, 1970, 1990, 1990, 1995, 1999, 2000, 2009, 2010, 2**31 - 1]
 TOKENS = ["love", "LOVE", "hate", ":)", ":-)", ":(", ":-(", "love!", "joy", "#", "#Ä", "#others"]
-TOKENS += ["love hate", "rain", "sun", *(f"#tag{number}" for number in range(14))]
+TOKENS += ["love\u00a0hate", "rain", "sun", *(f"#tag{number}" for number in range(14))]
 PERFORMER_COLUMNS = ["country", "gender", "type", "born", "died", "styles"]
 
 NAMES = ["", "The", "...", "a, b", 'say "hi"', "The Band", "Band, The", "the band", "\U0001d400"]

@@ -57,7 +57,8 @@ def test_a_catalogue_from_csv_files_to_reports_search_and_migration(run, store,
     run("clean-performers")
     assert_rows(run("query --name distinct_death_dates"), [("2001-01-01",)])
     assert_rows(run("query --name performer_long_tail --settings top=0"), [("Ada", 1, 1.0)])
-    assert_rows(run("unused-folders").select("table_name"), [("performers",)])
+    unused_data = run("unused-paths").where("path LIKE '%/data/%'")
+    assert_rows(unused_data.select("table_name"), [("performers",)])
     assert run("repartition --table albums --partitions 4").count() == 1
     run("index-albums")
     assert run("find-albums --words 'title=Night Blue' --ranges year=1991..1999").count() == 1

@@ -92,8 +92,8 @@ def test_a_write_rewrites_only_the_partitions_that_it_touches(spark, store):
     assert len(before) == 8 and len(after - before) == len(before - after) == 1
     assert set(table.read_around(one_key).inputFiles()) == after - before
     assert_rows(table.read(), [(key, 2 if key == 3 else 1) for key in range(40)])
-    (unused,) = table.unused_folders()
-    assert not any(unused in path for path in after)
+    folder, *version_files = table.unused_paths()
+    assert len(version_files) == 2 and not any(folder in path for path in after)
 
 
 @pytest.mark.usefixtures("many_partitions")

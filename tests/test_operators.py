@@ -41,7 +41,7 @@ def largest_share(rows):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one_and_is_balanced(spark, skewed, how):
     labels = [(0, "again"), (None, "null"), *((k, "x") for k in range(250))]
-    other = frame(spark, LABELS.schema, labels)
+    other = frame(spark, "k int, label string", labels)
     joined = salted_join(skewed, other, ["k"], how, hot_key_rows=10)
     assert_rows(joined, skewed.join(other, "k", how))
     assert largest_share(joined) < 0.25

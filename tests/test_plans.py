@@ -9,6 +9,7 @@ import pytest
 
 from keyloom import Store
 from keyloom.operators.merge import latest_per_key
+from keyloom.operators.search import Search
 from keyloom.plans.music.decades import count_by_decade_and_country
 from keyloom.plans.music.tables import ALBUMS, PERFORMER_WRITES, PERFORMERS
 from keyloom.plans.search.indexing import ALBUM_SEARCH, rebuild_index
@@ -39,10 +40,12 @@ def test_the_monthly_means_push_both_filters_into_the_scans(spark, sample_dir):
     assert "wind_speed" not in plan
 
 
-def test_a_search_pushes_its_terms_into_the_index_scan(sample):
-    index = rebuild_index(sample, ALBUM_SEARCH.only(["title"]))
-    plan = plan_of(ALBUM_SEARCH.hits(index, {"one": ALBUM_SEARCH.default_search("Night River")}))
+def test_a_search_pushes_words_into_the_index_scan_and_values_into_the_table_scan(sample):
+    search = Search(words={"title": "Night River"}, exact={"status": "Official"})
+    index = rebuild_index(sample, ALBUM_SEARCH.serving([search]))
+    plan = plan_of(ALBUM_SEARCH.find(sample.read(ALBUMS), index, {"one": search}))
     assert "EqualTo(term,Night)" in plan and "EqualTo(term,River)" in plan
+    assert "EqualTo(status,Official)" in plan and "EqualTo(term,Official)" not in plan
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, sample):
