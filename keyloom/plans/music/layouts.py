@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.ranking import number_rows, rank_within
 from keyloom.plans.music.tables import ALBUMS, ALBUMS_BY_COUNTRY, PERFORMERS
+from keyloom.runtime import fixed_partitions
 from keyloom.sources.buckets import BucketedTable
 from keyloom.sources.loading import write_keyed
 from keyloom.sources.store import Store
@@ -100,6 +101,6 @@ def albums_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_colocated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each album with its performer's details, looked up in performers stored by name."""
     store = Store.scratch(spark, data_dir)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = fixed_partitions(spark)
     by_name = BucketedTable(PERFORMERS, store.folder.path("performers_by_name"), buckets)
     return attach_performers(store.read(ALBUMS), by_name.write(store.read(PERFORMERS)))

@@ -3,7 +3,7 @@ WITH cleaned AS (
         name,
         CASE WHEN regexp_full_match(
             coalesce(country, ''),
-            '[\t-\r\x1C-\x20\x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{205F}\x{3000}\p{Zl}\p{Zp}]*'
+            '[\t-\r\x1C- \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{205F}\x{3000}\p{Zl}\p{Zp}]*'
         ) THEN 'Unknown' ELSE country END AS country,
         gender,
         type,

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # An input is spread if it is above the first size in all and below the second for each core.
 WORTH_SPREADING_BYTES = 1 << 20
@@ -23,6 +24,11 @@ SPLIT_BYTES = 4 << 20
 Result = TypeVar("Result")
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs all of its tasks in one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
 
@@ -32,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="keyloom-")
     if context.getCheckpointDir() is None:
@@ -86,6 +92,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many partitions to give buckets or stream state, which Spark cannot merge afterwards.
+
+    This is the session's number of shuffle partitions, but on one machine no more than its cores.
+    """
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    cores = spark.sparkContext.defaultParallelism
+    return min(configured, cores) if is_single_machine(spark) else configured
+
+
 def across_cores(rows: DataFrame) -> DataFrame:
     """Ahead of costly work per row, spread an input too small to give every core a split.
 

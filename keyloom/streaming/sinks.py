@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from keyloom.operators import Transform, unchanged
-from keyloom.runtime import cached, setting
+from keyloom.runtime import SHUFFLE_PARTITIONS, cached, fixed_partitions, setting
 from keyloom.sources.spec import TableSpec
 from keyloom.sources.store import Store
 from keyloom.sources.versions import Load
@@ -87,6 +87,10 @@ def append_to_folder(
 
 def _start(writer: DataStreamWriter, store: Store, name: str, every: str | None) -> StreamingQuery:
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # No sink here waits for a watermark, so an empty batch would only drop state a batch early.
-    with _STARTING, setting(store.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+    with (
+        _STARTING,
+        setting(store.spark, SHUFFLE_PARTITIONS, str(fixed_partitions(store.spark))),
+        # No sink here waits for a watermark, so an empty batch would only drop state a batch early.
+        setting(store.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"),
+    ):
         return timed.option("checkpointLocation", store.folder.path(f"_checkpoints/{name}")).start()

@@ -83,6 +83,14 @@ def test_row_numbers_follow_the_order_of_the_partitions(skewed):
     assert largest_share(numbered) < 0.25
 
 
+def test_numbers_stay_the_same_when_all_shuffle_output_is_lost(spark, skewed):
+    numbered = number_rows(skewed, [F.asc("k"), F.desc("id")], "number")
+    before = tuples(numbered)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(numbered.select("*"), before)
+
+
 def test_the_remainder_row_is_apart_from_a_label_called_others(spark):
     counts = [("g", "Others", 5), ("g", "b", 3), ("g", "a", 3), ("g", "c", 1), ("h", "a", 2)]
     rows = frame(spark, "kind string, label string, n bigint", counts)
