@@ -39,6 +39,7 @@ STORE, SOURCE, TARGET = StoreAt("store"), StoreAt("source"), StoreAt("target")
 CSV = CsvFiles("lines")
 SEARCH = SearchTerms("search")
 TOP = Value("top", "how many to list before the rest is summed", int)
+BUCKETS = Value("buckets", "the number of buckets", int)
 EVERY = Value("every", "keep running at this interval, as in '5 seconds'; else catch up and stop")
 MESSAGE_STREAM = (STORE, Landing("messages", keywords.MESSAGES), EVERY)
 LINE_STREAM = (STORE, Landing("lines", WEATHER_LINES), EVERY)
@@ -87,6 +88,8 @@ COMMANDS = {
         Value("last_year", "the last year to include", int),
     ),
     "export-albums": (music_layouts.export_sorted_albums, STORE, Value("folder", "a new folder")),
+    "bucket-performers": (music_layouts.bucket_performers, STORE, BUCKETS),
+    "attach-performers": (music_layouts.attach_performers, STORE, BUCKETS),
     "migrate-performers": (
         migration.migrate,
         SOURCE,
@@ -97,6 +100,7 @@ COMMANDS = {
     "follow-styles": (live_styles.follow_style_distribution, *WRITE_STREAM),
     "suggest-styles": (suggestions.model_style_suggestions, STORE),
     "model-performer-types": (type_model.model_performer_types, STORE),
+    "predict-performer-types": (type_model.predict_types, STORE),
     # Search
     "index-albums": (indexing.index_albums, STORE),
     "index-performers": (indexing.index_performers, STORE),
@@ -115,7 +119,12 @@ COMMANDS = {
     "validate-readings": (ingest.validate_readings, STORE, CSV),
     "preview-readings": (ingest.preview_ingest, STORE, CSV),
     "ingest-readings": (ingest.ingest_readings, STORE, CSV),
-    "refresh-monthly-means": (means.refresh_monthly_means, STORE, CSV),
+    "refresh-monthly-means": (
+        means.refresh_monthly_means,
+        STORE,
+        CSV,
+        Value("season", "a country and its months, as in FR:3-6", means.Season.parse),
+    ),
     "relabel-sky": (labels.relabel_sky, STORE, Pairs("labels", "new labels by code", int)),
     "rekey-readings": (weather_layouts.rekey_readings, STORE),
     "daily-summary": (weather_layouts.rebuild_daily_summary, STORE),

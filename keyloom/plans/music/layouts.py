@@ -14,6 +14,8 @@ from keyloom.sources.buckets import BucketedTable
 from keyloom.sources.loading import write_keyed
 from keyloom.sources.store import Store
 
+_BUCKETED = "performers_in_{}_buckets"
+
 
 def rekey_albums(store: Store) -> DataFrame:
     """Upsert the albums into a table keyed by country, year and title.
@@ -47,9 +49,17 @@ def export_sorted_albums(store: Store, folder: str) -> DataFrame:
     return store.reader().schema(numbered.schema).load(folder)
 
 
-def attach_performers(albums: DataFrame, performers: BucketedTable) -> DataFrame:
-    """Give each album its performer's country and type. Unmatched credits drop out."""
-    credits = albums.select("title", F.col("performer").alias("name"), "year")
+def bucket_performers(store: Store, buckets: int) -> DataFrame:
+    """Store the performers hashed by name, once, for any number of later lookups."""
+    with store.saving(_BUCKETED.format(buckets)) as path:
+        table = BucketedTable(PERFORMERS, path, buckets).write(store.read(PERFORMERS))
+    return table.read(store.spark)
+
+
+def attach_performers(store: Store, buckets: int) -> DataFrame:
+    """Look each album's performer up in the bucketed performers. Unmatched credits drop out."""
+    performers = BucketedTable(PERFORMERS, store.last_saved(_BUCKETED.format(buckets)), buckets)
+    credits = store.read(ALBUMS).select("title", F.col("performer").alias("name"), "year")
     return performers.look_up(credits).select(
         "title",
         F.col("name").alias("performer"),
@@ -102,5 +112,5 @@ def join_colocated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each album with its performer's details, looked up in performers stored by name."""
     store = Store.scratch(spark, data_dir)
     buckets = fixed_partitions(spark)
-    by_name = BucketedTable(PERFORMERS, store.folder.path("performers_by_name"), buckets)
-    return attach_performers(store.read(ALBUMS), by_name.write(store.read(PERFORMERS)))
+    bucket_performers(store, buckets)
+    return attach_performers(store, buckets)

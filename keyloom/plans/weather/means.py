@@ -35,6 +35,13 @@ class Season:
     first_month: int
     last_month: int
 
+    @classmethod
+    def parse(cls, text: str) -> Season:
+        """The season written as a country and its first and last month, such as ``FR:3-6``."""
+        country, months = text.rsplit(":", 1)
+        first, last = months.split("-")
+        return cls(country, int(first), int(last))
+
     def stations(self, store: Store) -> DataFrame:
         """The stations whose code is exactly the country's."""
         stations = station_countries(store.read(STATIONS))
