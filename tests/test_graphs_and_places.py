@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom.functions.geo import EARTH_RADIUS_M
+from keyloom.operators import sets as set_operators
 from keyloom.operators.graph import communities, connected_components, hops_from, pagerank
 from keyloom.operators.sets import cooccurrences, similar_partners
 from keyloom.operators.spatial import nearest_neighbours, proximity_groups
@@ -192,6 +193,19 @@ def test_similar_partners_among_short_and_long_sets(spark):
     assert_similar_partners(found, dict(enumerate(sets)))
 
 
+def test_sets_that_share_only_a_common_core_are_not_compared_in_pairs(spark, monkeypatch):
+    def counting(pairs, *arguments):
+        compared.append(pairs.distinct().count())
+        return verify(pairs, *arguments)
+
+    compared, verify = [], set_operators._verified
+    monkeypatch.setattr(set_operators, "_verified", counting)
+    core_and_own = "concat(sequence(-12, -1), sequence(6 * id, 6 * id + 5)) AS items"
+    rows = spark.range(2000).selectExpr("id", core_and_own)
+    assert_rows(similar_partners(rows, "id", "items", Fraction(3, 5)), [])
+    assert sum(compared) < 20 * 2000
+
+
 def test_similar_performers(spark, data_dir):
     lists = known_styles_by_name(data_dir)
     sets = {name: set(styles) for name, styles in lists.items() if len(styles) >= 3}
