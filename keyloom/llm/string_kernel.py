@@ -22,7 +22,7 @@ import numpy as np
 from keyloom.llm.arrays import equal_ranges, expand, mix, owners_of, slices_of
 from keyloom.llm.words import Words
 
-ORDER = 4
+ORDER = 3
 MAX_SKIPS = 2
 DECAY = 0.8
 

@@ -31,7 +31,7 @@ _EXPLAINING_STEPS = 8
 _COPY_WORDS = 30
 
 _MINING_ROUNDS, _NEGATIVES_PER_ROUND = 4, 1_000
-_DISGUISES_PER_INSULT = 8
+_DISGUISES_PER_INSULT, _DERIVED_COST = 8, 0.5
 
 
 class ToxicityModel(NamedTuple):
@@ -76,29 +76,36 @@ def fit_toxicity(
 
 
 def train_toxicity(sample: Sample, landmarks: int, cost: float) -> ToxicityModel:
-    """Train on texts in memory, adding in each round the clean words that scored worst."""
+    """Train on texts in memory, adding in each round the clean words that scored worst.
+
+    Each insult also teaches, at a lower cost, that it stays one with a stray letter inside, and
+    that its halves are none.
+    """
     bags = _bags(sample)
     vocabulary = spelled(bags.spellings)
     insults, innocent = _explain(bags)
     plain = [bags.spellings[number] for number in insults]
     positives = [*plain, *(form for insult in plain for form in _disguises(insult))]
-    basis = plain[: landmarks // 2]
+    halves = sorted({half for insult in plain for half in _halves(insult)} - set(plain))
     negatives, margins = np.empty(0, np.int64), np.zeros(len(bags.spellings))
     for _ in range(_MINING_ROUNDS):
         hardest = [bags.spellings[n] for n in negatives[np.argsort(-margins[negatives])]]
-        place = np.arange(len(positives) + len(hardest))
-        disguised = (place >= len(plain)) & (place < len(positives))
+        place = np.arange(len(positives) + len(halves) + len(hardest))
+        derived = (place >= len(plain)) & (place < len(positives) + len(halves))
         machine = train_machine(
-            spelled([*positives, *hardest]),
+            spelled([*positives, *halves, *hardest]),
             place < len(positives),
-            np.where(disguised, cost / _DISGUISES_PER_INSULT, cost),
-            spelled([*basis, *hardest][:landmarks]),
+            np.where(derived, cost * _DERIVED_COST, cost),
+            spelled([*plain[: landmarks // 2], *hardest][:landmarks]),
         )
         margins = _margins(machine, vocabulary)
         unmet = np.setdiff1d(np.flatnonzero(innocent & (margins > FLOOR)), negatives)
         negatives = np.append(negatives, unmet[np.argsort(-margins[unmet])[:_NEGATIVES_PER_ROUND]])
     worst = per_segment(np.maximum, margins[bags.members], bags.offsets, FLOOR)
-    return ToxicityModel(machine, calibrate(worst, bags.toxic))
+    # Each toxic text counts once more, as if its one insult were in disguise.
+    hidden = np.resize(_margins(machine, spelled(positives)), bags.toxic.sum() if plain else 0)
+    toxic = np.append(bags.toxic, np.ones(len(hidden), bool))
+    return ToxicityModel(machine, calibrate(np.append(worst, hidden), toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -182,3 +189,9 @@ def _disguises(insult: bytes) -> list[bytes]:
     word = insult.decode("utf-32-le")
     cuts = np.unique(np.linspace(1, len(word) - 1, _DISGUISES_PER_INSULT).astype(int)).tolist()
     return [(word[:cut] + "x" + word[cut:]).encode("utf-32-le") for cut in cuts]
+
+
+def _halves(insult: bytes) -> list[bytes]:
+    word = insult.decode("utf-32-le")
+    size = (len(word) + 1) // 2
+    return [half.encode("utf-32-le") for half in (word[:size], word[-size:])]
