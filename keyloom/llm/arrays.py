@@ -97,7 +97,9 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     sizes, starts = (ends - starts) * data.itemsize, starts * data.itemsize
 
     def eight_bytes(at: np.ndarray, left: np.ndarray) -> np.ndarray:
-        return mix((unaligned[at] & _LOW_BYTES[np.minimum(left, 8)]) + left.view(np.uint64) * GOLDEN)
+        return mix(
+            (unaligned[at] & _LOW_BYTES[np.minimum(left, 8)]) + left.view(np.uint64) * GOLDEN
+        )
 
     hashes = eight_bytes(starts, sizes)
     longer = np.flatnonzero(sizes > 8)

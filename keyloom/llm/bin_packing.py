@@ -37,7 +37,8 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
 
     A dual feasible function maps lengths so that whatever fitted a bin still does, so the mapped
     total bounds the bins from below. Two families are composed here, in exact integers. One drops
-    the items below a cut and rounds up those that leave less than the cut. The other is a staircase.
+    the items below a cut and rounds up those that leave less than the cut. The other is a
+    staircase.
     """
     sizes = np.arange(capacity + 1)
     counts = np.bincount(lengths, minlength=capacity + 1)

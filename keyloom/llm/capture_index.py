@@ -75,7 +75,7 @@ def write_index(entries: DataFrame, folder: str, block_lines: int = BLOCK_LINES)
 
 
 def search_index(ranges: DataFrame, folder: str) -> DataFrame:
-    """The ``key`` and ``line`` of each entry, for each distinct range ``low`` to ``high`` it is in."""
+    """For each distinct range from ``low`` to ``high``, every entry's ``key`` and ``line``."""
     table = ranges.sparkSession.read.parquet(f"{folder}/pages")
     pages = table.orderBy("first_key", "last_key").limit(MAX_PAGES + 1).toArrow().to_pylist()
     if len(pages) > MAX_PAGES:
@@ -91,8 +91,12 @@ def search_index(ranges: DataFrame, folder: str) -> DataFrame:
 
     def to_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, lines, wanted in _opened(folder, batches):
-            spans = (range(bisect_left(keys, low), bisect_right(keys, high)) for low, high in wanted)
-            yield from _batched(((keys[n], lines[n]) for span in spans for n in span), ["key", "line"])
+            spans = (
+                range(bisect_left(keys, low), bisect_right(keys, high)) for low, high in wanted
+            )
+            yield from _batched(
+                ((keys[n], lines[n]) for span in spans for n in span), ["key", "line"]
+            )
 
     def by_member(rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", "file", "offset").sortWithinPartitions("file", "offset")

@@ -23,7 +23,10 @@ WIDTH, EMBEDDING, FILTERS, HIDDEN = 5, 16, 48, 24
 _SYMBOLS = 129
 _CLASSES = (string.digits, "abcdef", "ABCDEF", string.ascii_lowercase, string.ascii_uppercase)
 _CLASS_OF = np.array(
-    [next((n for n, own in enumerate(_CLASSES, 1) if chr(code) in own), 0) for code in range(_SYMBOLS)]
+    [
+        next((n for n, own in enumerate(_CLASSES, 1) if chr(code) in own), 0)
+        for code in range(_SYMBOLS)
+    ]
 )
 _PADDING, _BEFORE, _VALUE, _AFTER = range(4)
 

@@ -106,7 +106,9 @@ def _index(items: list[Item], window: int) -> _Index:
         whole = contents.view(f"V{contents.itemsize * length}").ravel()
         _, firsts, numbers = np.unique(whole, return_index=True, return_inverse=True)
         holders = _distinct_pairs(numbers, owners_of(counts))
-        by_length.append(_Windows(compile_patterns(tokens, hashes, starts[firsts], length), holders))
+        by_length.append(
+            _Windows(compile_patterns(tokens, hashes, starts[firsts], length), holders)
+        )
     return _Index([item_id for item_id, _ in items], vocabulary, by_length)
 
 
@@ -132,7 +134,9 @@ def _search(index: _Index, texts: list[bytes], earlier: pa.ListArray) -> list[ob
 
     starts, ends = runs(covered(np.concatenate(starts), np.concatenate(ends), origins[-1]))
     hit = np.searchsorted(origins, starts, "right") - 1
-    spans = pa.StructArray.from_arrays([starts - origins[hit], ends - origins[hit]], ["start", "end"])
+    spans = pa.StructArray.from_arrays(
+        [starts - origins[hit], ends - origins[hit]], ["start", "end"]
+    )
     owners, items = _distinct_pairs(*np.concatenate(listed, axis=1))
     item_ids = pa.array([index.item_ids[item] for item in items.tolist()], pa.string())
     return [words.counts, per_text(hit, spans), per_text(owners, item_ids)]

@@ -13,7 +13,15 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from keyloom.llm.arrays import distinct, expand, find, hash_windows, offsets_of, owners_of, per_segment
+from keyloom.llm.arrays import (
+    distinct,
+    expand,
+    find,
+    hash_windows,
+    offsets_of,
+    owners_of,
+    per_segment,
+)
 from keyloom.llm.frames import with_text_results
 from keyloom.llm.training import sample_texts
 from keyloom.llm.words import Words, letter_words
@@ -124,7 +132,9 @@ def _identify(model: LanguageModel, texts: list[bytes]) -> tuple[list[str], np.n
     # The words of a text are far from independent, so their evidence grows only by its root.
     evidence = (sums - sums.max(axis=0)) / np.sqrt(np.maximum(words.counts, 1))
     has_words = words.counts > 0
-    names = np.where(has_words, np.array(model.languages, object)[sums.argmax(axis=0)], UNDETERMINED)
+    names = np.where(
+        has_words, np.array(model.languages, object)[sums.argmax(axis=0)], UNDETERMINED
+    )
     return names.tolist(), has_words / np.exp(evidence).sum(axis=0)
 
 

@@ -32,7 +32,9 @@ def neighbourhoods(nodes: DataFrame) -> DataFrame:
     """
     entries = nodes.select("node", "rank", "load", F.posexplode("keys").alias("table", "key"))
     entries = entries.withColumn("key", F.xxhash64("table", "key"))
-    buckets = entries.groupBy("key").agg(F.min_by("node", "rank").alias("hood"), F.count("*").alias("n"))
+    buckets = entries.groupBy("key").agg(
+        F.min_by("node", "rank").alias("hood"), F.count("*").alias("n")
+    )
     shared = materialize(buckets.where(F.col("n") > 1).drop("n"))
     return materialize(
         sparse_join(entries, shared, "key")
@@ -101,10 +103,14 @@ def least_reachable(links: DataFrame) -> DataFrame:
     to its grandparent (Liu and Tarjan, 2019), so paths halve. Every pass is stored.
     """
     ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")
-    edges, changes = materialize_counting(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    edges, changes = materialize_counting(
+        links.where(F.col("a") != F.col("b")).select(*ends).distinct()
+    )
     while changes:
         least = materialize(edges.groupBy("node").agg(F.min("parent").alias("least")))
-        known = skew_join(edges.join(least, "node"), least.toDF("parent", "above"), ["parent"], "left")
+        known = skew_join(
+            edges.join(least, "node"), least.toDF("parent", "above"), ["parent"], "left"
+        )
         handed = F.col("parent") != F.col("least")
         moved = known.groupBy(
             F.when(handed, F.col("parent")).otherwise(F.col("node")).alias("node"),
@@ -115,7 +121,7 @@ def least_reachable(links: DataFrame) -> DataFrame:
 
 
 def with_components(rows: DataFrame, components: DataFrame, node: str, own_id: str) -> DataFrame:
-    """Add ``component_id`` from :func:`least_reachable`, and ``kept`` if that is the row's own id."""
+    """Add ``component_id`` from :func:`least_reachable`, and ``kept`` if it is the row's own."""
     joined = skew_join(rows, components.withColumnRenamed("node", node), [node], "left")
     named = joined.withColumn("component_id", F.coalesce("least", node)).drop("least")
     return named.withColumn("kept", F.col("component_id").eqNullSafe(F.col(own_id)))

@@ -73,7 +73,9 @@ class Similarity:
         The posterior is a beta distribution, whose upper tail equals this binomial lower tail.
         """
         share, trials = self.percent / 100, seen + 1
-        terms = (math.comb(trials, k) * share**k * (1 - share) ** (trials - k) for k in range(agreed + 1))
+        terms = (
+            math.comb(trials, k) * share**k * (1 - share) ** (trials - k) for k in range(agreed + 1)
+        )
         return sum(terms)
 
     def shingle_sets(self, texts: list[bytes]) -> list[np.ndarray]:

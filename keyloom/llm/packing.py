@@ -76,10 +76,14 @@ def pack_pieces(
         if parts < 2:
             break
         settled.append(placed.where(~has_gap))
-        shuffled = number_rows(gaps, [F.xxhash64("part", "sequences").asc(), F.asc("part")], "place")
+        shuffled = number_rows(
+            gaps, [F.xxhash64("part", "sequences").asc(), F.asc("part")], "place"
+        )
         pairs = shuffled.select("part", F.ceil(F.col("place") / 2).alias("pair"))
         paired = placed.join(measured(pairs), "part").groupBy("pair")
-        placed, after = materialize_counting(paired.applyInArrow(exchange, _PLACED), F.col("offset") == 0)
+        placed, after = materialize_counting(
+            paired.applyInArrow(exchange, _PLACED), F.col("offset") == 0
+        )
         if after == before:
             break
     final = union_all([*settled, placed])
@@ -94,7 +98,9 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     )
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
-    return ordered.select("sequence_id", joined.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    return ordered.select(
+        "sequence_id", joined.alias("ids"), F.col("pieces.offset").alias("offsets")
+    )
 
 
 def _certificates(placed: DataFrame) -> DataFrame:

@@ -42,7 +42,9 @@ class Quantiser(NamedTuple):
     def keys(self, codes: np.ndarray) -> np.ndarray:
         """Each code's substring for every table, as a number."""
         used = codes[:, : self.tables * self.key_bits]
-        return used.reshape(len(codes), self.tables, self.key_bits) @ (1 << np.arange(self.key_bits))
+        return used.reshape(len(codes), self.tables, self.key_bits) @ (
+            1 << np.arange(self.key_bits)
+        )
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -78,7 +80,9 @@ def fit_quantiser(units: np.ndarray, cosine: float, tables: int, recall: float)
     centred = fitting - centre
     axes = np.linalg.eigh(centred.T @ centred)[1][:, -_BITS_PER_ROTATION:]
     rotations = math.ceil(tables * MAX_KEY_BITS / axes.shape[1])
-    projections = np.hstack([axes @ learn_rotation(centred @ axes, random) for _ in range(rotations)])
+    projections = np.hstack(
+        [axes @ learn_rotation(centred @ axes, random) for _ in range(rotations)]
+    )
     widest = Quantiser(centre, projections, tables, MAX_KEY_BITS, radius=0)
     one, other = map(widest.codes, _pairs_at(cosine, held_out, random))
     distances = (one != other).sum(axis=1)

@@ -56,7 +56,9 @@ def near_duplicates(
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     schema = "n_shingles bigint, digest binary, keys array<bigint>"
-    sketches = materialize(with_text_results(rows, partial(_sketch, similarity), schema).drop("text"))
+    sketches = materialize(
+        with_text_results(rows, partial(_sketch, similarity), schema).drop("text")
+    )
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     sets = sketches.where(linkable).groupBy("digest")
     copied = sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where(F.col("n") > 1)
@@ -74,16 +76,19 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs`` that :func:`near_duplicates` keeps, and one row only for each id."""
     kept, place = unused_name(), unused_name()
-    verdicts = near_duplicates(docs, similarity).where(F.col("doc_id").isNotNull()).groupBy("doc_id")
+    verdicts = (
+        near_duplicates(docs, similarity).where(F.col("doc_id").isNotNull()).groupBy("doc_id")
+    )
     verdicts = verdicts.agg(F.min("kept").alias(kept), F.count("*").alias("n"))
     affected, repeated = materialize_counting(
         verdicts.where(~F.col(kept) | (F.col("n") > 1)).drop("n"), F.col(kept)
     )
-    remaining = sparse_join(docs, affected, "doc_id", "left_anti")
+    remaining = sparse_join(docs, affected, "doc_id", "left_anti").to(docs.schema)
     if not repeated:
         return remaining
     repeats = sparse_join(docs, affected.where(kept), "doc_id", "left_semi")
-    return remaining.union(top_k_per_group(repeats, ["doc_id"], [F.desc("text")], 1, place).drop(place))
+    singles = top_k_per_group(repeats, ["doc_id"], [F.desc("text")], 1, place)
+    return remaining.unionByName(singles.drop(place))
 
 
 def _components(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -118,7 +123,11 @@ def _sketch(similarity: Similarity, texts: list[bytes]) -> list[object]:
     sets = similarity.shingle_sets(texts)
     digests = [hashlib.sha256(shingles).digest()[:16] for shingles in sets]
     keys = similarity.band_keys(signatures_of(sets))
-    return [[len(s) for s in sets], digests, pa.FixedSizeListArray.from_arrays(keys.ravel(), keys.shape[1])]
+    return [
+        [len(s) for s in sets],
+        digests,
+        pa.FixedSizeListArray.from_arrays(keys.ravel(), keys.shape[1]),
+    ]
 
 
 def _confirm(similarity: Similarity, tile: pa.Table) -> pa.Table:
@@ -128,7 +137,9 @@ def _confirm(similarity: Similarity, tile: pa.Table) -> pa.Table:
     groups = tile["group"].to_numpy()
     labels = groups.copy()
     for row in np.flatnonzero(pairs.any(axis=1)):
-        others = similarity.survivors(signatures, row, np.flatnonzero(pairs[row] & (labels != labels[row])))
+        others = similarity.survivors(
+            signatures, row, np.flatnonzero(pairs[row] & (labels != labels[row]))
+        )
         for common in (overlaps.at_most, overlaps.exactly):
             total = overlaps.sizes[row] + overlaps.sizes[others]
             others = others[similarity.holds(common(row, others), total)]

@@ -121,7 +121,9 @@ def _bucket_keys(quantiser: Quantiser) -> Column:
                     units = unit_vectors(_matrix(vectors.take(part)))
                     keys[part] = quantiser.keys(quantiser.codes(units))
         scoped = (keys ^ scopes.to_numpy()[:, None]).ravel()
-        return pa.FixedSizeListArray.from_arrays(scoped, quantiser.tables).cast(pa.list_(pa.int64()))
+        return pa.FixedSizeListArray.from_arrays(scoped, quantiser.tables).cast(
+            pa.list_(pa.int64())
+        )
 
     return keys_of("vector", F.xxhash64("scope"))
 

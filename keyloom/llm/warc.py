@@ -18,6 +18,7 @@ from keyloom.llm.frames import sparse_join
 from keyloom.llm.gzip_members import ADDRESS, read_members, write_members
 from keyloom.operators.joins import skew_join
 from keyloom.runtime import across_cores, materialize, materialize_counting
+from keyloom.sources.files import Folder
 
 RESPONSE, REVISIT = "response", "revisit"
 UNKNOWN_URL = "about:blank"
@@ -53,6 +54,8 @@ class Archive:
                 id are stored as responses, and the others revisit them. A null id is the least.
             block_lines: The captures in a block of the index.
         """
+        if Folder(pages.sparkSession, self.folder, {}).exists("index/pages"):
+            raise FileExistsError(f"there is an archive at {self.folder} already")
         moment = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
         described = across_cores(pages.select("page_id", "url", "html")).select(
             F.col("page_id").cast("long"),
@@ -69,7 +72,9 @@ class Archive:
         marked = sparse_join(described, materialize(repeated.drop("n")), "digest", "left")
         written = write_members(_records(marked, moment), f"{self.folder}/warc", ".warc.gz")
         line = F.concat(F.lit(f"{moment:%Y%m%d%H%M%S} "), F.to_json(F.struct("*")))
-        entries = materialize(written.select(url_key(F.col("url")).alias("key"), line.alias("line")))
+        entries = materialize(
+            written.select(url_key(F.col("url")).alias("key"), line.alias("line"))
+        )
         write_index(entries, f"{self.folder}/index", block_lines)
         return self
 
@@ -82,7 +87,9 @@ class Archive:
     def captures_under(self, prefixes: DataFrame) -> DataFrame:
         """The index entries for each key ``prefix``; ``com,example,`` gives all its subdomains."""
         low = F.col("prefix").alias("low")
-        return self._search(prefixes.select(low, F.concat(low, F.lit(_LAST_CHARACTER)).alias("high")))
+        return self._search(
+            prefixes.select(low, F.concat(low, F.lit(_LAST_CHARACTER)).alias("high"))
+        )
 
     def read(self, captures: DataFrame) -> DataFrame:
         """Read the records behind index entries. A revisit gets the payload of its response.
@@ -103,7 +110,9 @@ class Archive:
         originals = self._records_at(sources.join(wanted, "record_id", "left_semi")).select(
             F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), "payload"
         )
-        resolved = skew_join(revisits.drop("payload"), materialize(originals), ["original_id"], "left")
+        resolved = skew_join(
+            revisits.drop("payload"), materialize(originals), ["original_id"], "left"
+        )
         return responses.union(resolved.select(columns))
 
     def _search(self, ranges: DataFrame) -> DataFrame:
@@ -128,12 +137,18 @@ def _record_id(page: Column, url: Column) -> Column:
 
 def _head(first_line: str, fields: dict[str, Column | str]) -> Column:
     """A header block in bytes, without the fields that are null."""
-    lines = (F.concat(F.lit(f"{name}: "), F.lit(value).cast("string")) for name, value in fields.items())
-    return F.concat(F.concat_ws(_LINE_END, F.lit(first_line), *lines).cast("binary"), F.lit(_BLANK_LINE))
+    lines = (
+        F.concat(F.lit(f"{name}: "), F.lit(value).cast("string")) for name, value in fields.items()
+    )
+    return F.concat(
+        F.concat_ws(_LINE_END, F.lit(first_line), *lines).cast("binary"), F.lit(_BLANK_LINE)
+    )
 
 
 def _records(pages: DataFrame, moment: datetime) -> DataFrame:
-    revisits = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
+    revisits = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(
+        F.col("original.page_id")
+    )
     date = f"{moment:%Y-%m-%dT%H:%M:%SZ}"
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")}
     body = F.when(revisits, F.lit(b"")).otherwise(F.col("payload"))
@@ -152,7 +167,9 @@ def _records(pages: DataFrame, moment: datetime) -> DataFrame:
         "WARC-Page-ID": F.col("page_id"),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "digest"),
         "WARC-Profile": F.when(revisits, _REVISIT_PROFILE),
-        "WARC-Refers-To": F.when(revisits, _record_id(F.col("original.page_id"), F.col("original.url"))),
+        "WARC-Refers-To": F.when(
+            revisits, _record_id(F.col("original.page_id"), F.col("original.url"))
+        ),
         "WARC-Refers-To-Target-URI": F.when(revisits, F.col("original.url")),
         "WARC-Refers-To-Date": F.when(revisits, date),
         "Content-Type": "application/http; msgtype=response",

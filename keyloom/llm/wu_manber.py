@@ -92,7 +92,9 @@ def compile_patterns(
         shifts[blocks % np.uint64(slots)] = shift
     keys = _block_hashes(hashes.take, starts + length - 1, block) + hashes[starts]
     order = np.argsort(keys)
-    return Patterns(length, tokens, starts.astype(np.int32), shifts, keys[order], order.astype(np.int32))
+    return Patterns(
+        length, tokens, starts.astype(np.int32), shifts, keys[order], order.astype(np.int32)
+    )
 
 
 def covered(starts: np.ndarray, ends: np.ndarray, count: int) -> np.ndarray:
