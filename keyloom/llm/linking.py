@@ -120,8 +120,8 @@ def least_reachable(links: DataFrame) -> DataFrame:
     return edges.select("node", F.col("parent").alias("least"))
 
 
-def with_components(rows: DataFrame, components: DataFrame, node: str, own_id: str) -> DataFrame:
+def with_components(rows: DataFrame, components: DataFrame, key: str) -> DataFrame:
     """Add ``component_id`` from :func:`least_reachable`, and ``kept`` if it is the row's own."""
-    joined = skew_join(rows, components.withColumnRenamed("node", node), [node], "left")
-    named = joined.withColumn("component_id", F.coalesce("least", node)).drop("least")
-    return named.withColumn("kept", F.col("component_id").eqNullSafe(F.col(own_id)))
+    joined = skew_join(rows, components.withColumnRenamed("node", key), [key], "left")
+    named = joined.withColumn("component_id", F.coalesce("least", key)).drop("least")
+    return named.withColumn("kept", F.col("component_id").eqNullSafe(F.col(key)))

@@ -112,7 +112,7 @@ class Similarity:
 
     def holds(self, common: np.ndarray, total: np.ndarray) -> np.ndarray:
         """Whether sets with so many shingles in common and in ``total`` reach the threshold."""
-        return 100 * common >= self.percent * (total - common)
+        return (common > 0) & (100 * common >= self.percent * (total - common))
 
 
 def signatures_of(sets: list[np.ndarray]) -> np.ndarray:

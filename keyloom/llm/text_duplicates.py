@@ -60,17 +60,20 @@ def near_duplicates(
         with_text_results(rows, partial(_sketch, similarity), schema).drop("text")
     )
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    sets = sketches.where(linkable).groupBy("digest")
-    copied = sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where(F.col("n") > 1)
-    classed = sparse_join(sketches, materialize(copied.drop("n")), "digest", "left").withColumn(
-        "node", F.coalesce(F.when(linkable, F.col("first")), "doc_id")
+    copied = (
+        sketches.where(linkable)
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
+        .where(F.col("rows") > 1)
     )
+    classed = sparse_join(sketches.where(linkable), materialize(copied), "digest", "left")
+    is_copy = F.coalesce(F.col("first") != F.col("doc_id"), F.lit(False))
     load = F.greatest(F.lit(1), F.col("n_shingles") / _SHINGLES_PER_DOCUMENT) / block_documents
-    keys = F.when(linkable & (F.col("node") == F.col("doc_id")), F.col("keys"))
-    classed = materialize(classed.select("doc_id", "n_shingles", "node", keys.alias("keys")))
-    members = neighbourhoods(classed.withColumns({"rank": F.col("node"), "load": load}))
-    components = _components(members, rows.withColumnRenamed("doc_id", "node"), similarity)
-    return with_components(classed.drop("keys"), components, "node", "doc_id").drop("node")
+    nodes = classed.where(~is_copy).select("doc_id", "doc_id", load, "keys")
+    members = neighbourhoods(materialize(nodes.toDF("node", "rank", "load", "keys")))
+    copies = classed.where(is_copy).select("doc_id", "first")
+    components = _components(members, rows.toDF("node", "text"), copies, similarity)
+    return with_components(sketches.select("doc_id", "n_shingles"), components, "doc_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -91,7 +94,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return remaining.unionByName(singles.drop(place))
 
 
-def _components(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _components(
+    members: DataFrame, texts: DataFrame, copies: DataFrame, similarity: Similarity
+) -> DataFrame:
     wanted = materialize(members.select("node").distinct())
     texts = materialize(sparse_join(texts, wanted, "node", "left_semi").distinct())
 
@@ -110,7 +115,7 @@ def _components(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
         "block", F.explode(twice.otherwise(F.array(F.lit(0))))
     )
     alone = {"low": F.col("block"), "high": F.col("block"), "group": F.col("node")}
-    components = least_reachable(links_in(blocks.withColumns(alone)))
+    components = least_reachable(links_in(blocks.withColumns(alone)).union(copies))
     if not crowds:
         return components
     unsettled = skew_join(members, crowded, ["hood"], "left_semi").join(components, "node", "left")

@@ -85,7 +85,7 @@ def near_duplicate_vectors(
     counted = rows.join(degrees, "node", "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).alias("n_links")
     )
-    return with_components(counted, least_reachable(found), "vec_id", "vec_id")
+    return with_components(counted, least_reachable(found), "vec_id")
 
 
 def _numbered(embeddings: DataFrame) -> DataFrame:
