@@ -46,19 +46,21 @@ def sample_texts(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: i
     """A balanced sample of distinct labelled texts: ``max_rows`` and ``max_bytes`` at most.
 
     ``labels`` has ``doc_id`` and ``label``. Only the drawn ids travel, so no text is shuffled
-    before it has been chosen. An id with several labels or texts gives every combination.
+    before it has been chosen. An id with several labels or texts gives every combination. A text
+    that would fill over an eighth of the sample is not learned from.
     """
     present = labels.select("doc_id", "label").join(
         docs.select("doc_id").distinct(), "doc_id", "left_semi"
     )
     drawn = F.broadcast(materialize(balanced_draw(present, max_rows)))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    fetched = materialize(texts.join(drawn, "doc_id").select("turn", "text", "label"))
+    fitting = texts.join(drawn, "doc_id").where(F.length("text") <= max_bytes // 8)
+    fetched = materialize(fitting.select("turn", "text", "label").distinct())
     chosen, room = {}, max_bytes
-    for _, text, label in fetched.distinct().orderBy("turn", "text").toLocalIterator():
-        if len(chosen) == max_rows:
+    for _, text, label in fetched.orderBy("turn", F.xxhash64("text")).toLocalIterator():
+        if len(chosen) == max_rows or len(text) > room:
             break
-        if len(text) <= room and (bytes(text), label) not in chosen:
+        if (bytes(text), label) not in chosen:
             chosen[bytes(text), label] = None
             room -= len(text)
     return Sample([text for text, _ in chosen], [label for _, label in chosen])
