@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyloom.llm.arrays import slices_of
+from keyloom.runtime import fixed_partitions
 
 ADDRESS = "file string, offset bigint, length bigint"
 
@@ -77,13 +78,7 @@ def read_members(addresses: DataFrame, folder: str) -> DataFrame:
                 yield batch[part].append_column("content", contents)
 
     schema = StructType([*addresses.schema]).add("content", "binary")
-    return in_file_order(addresses).mapInArrow(read, schema)
-
-
-def in_file_order(addresses: DataFrame) -> DataFrame:
-    """Bring neighbouring addresses together, so that a task reads few files and reads forwards."""
-    stretch = F.floor(F.col("offset") / _STRETCH_BYTES)
-    return addresses.repartition("file", stretch).sortWithinPartitions("file", "offset")
+    return _in_file_order(addresses).mapInArrow(read, schema)
 
 
 def members_at(folder: str, addresses: Iterable[tuple[str, int, int]]) -> Iterator[bytes]:
@@ -95,5 +90,16 @@ def members_at(folder: str, addresses: Iterable[tuple[str, int, int]]) -> Iterat
                 yield zlib.decompress(file.read_at(length, offset), _GZIP_WINDOW)
 
 
+def _in_file_order(addresses: DataFrame) -> DataFrame:
+    """Bring neighbouring addresses together, so that a task reads few files and reads forwards.
+
+    The number of tasks is fixed, since Spark would merge them by the addresses' small size.
+    """
+    stretch, tasks = F.floor(F.col("offset") / _STRETCH_BYTES), fixed_partitions(
+        addresses.sparkSession
+    )
+    return addresses.repartition(tasks, "file", stretch).sortWithinPartitions("file", "offset")
+
+
 def _locate(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
