@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.runtime import estimated_bytes, materialize
+from keyloom.sources.records import literal_rows
 
 # A key with more rows than this is split.
 HOT_KEY_ROWS = 50_000
@@ -66,24 +68,41 @@ def salted_join(
 
     Only the matches of hot keys are copied. Keys are told apart by their hash, so the list of hot
     keys takes at most ``16 * MAX_HOT_KEYS`` bytes and covers null as well.
+
+    A salt must not depend on a row's position, which a retry can change. So equal rows of a hot key
+    are counted, travel in portions of ``hot_key_rows`` under a salt each, and are repeated again.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of the copied side")
     # Equal keys of different types would hash differently, so both sides use the left's types.
     kinds = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(name).try_cast(kinds[name]) for name in on)).alias("_key_hash")
-    salts = F.least(F.ceil(F.col("count") / hot_key_rows), F.lit(MAX_SALTS))
-    hot = hot_keys(rows.select(key_hash), ["_key_hash"], hot_key_rows, MAX_HOT_KEYS)
-    hot = F.broadcast(hot.select("_key_hash", salts.alias("_salts")))
-
-    def with_salts(side: DataFrame) -> DataFrame:
-        return side.select("*", key_hash).join(hot, "_key_hash", "left").fillna({"_salts": 1})
+    counts = hot_keys(rows.select(key_hash), ["_key_hash"], hot_key_rows, MAX_HOT_KEYS).collect()
+    if not counts:
+        return rows.join(other, list(on), how)
+    salts = [(key, min(math.ceil(count / hot_key_rows), MAX_SALTS)) for key, count in counts]
+    hot = F.broadcast(
+        literal_rows(rows.sparkSession, {"_key_hash": "long", "_salts": "int"}, salts)
+    )
 
-    one_salt = F.pmod(F.xxhash64(*rows.columns), "_salts")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    spread = with_salts(rows).select(*rows.columns, one_salt.alias("_salt"))
-    copied = with_salts(other).select(*other.columns, every_salt.alias("_salt"))
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+    hashed, portion = rows.select("*", key_hash), F.col("_portion")
+    usual = hashed.join(hot, "_key_hash", "left_anti").drop("_key_hash")
+    portions = (
+        hashed.join(hot, "_key_hash")
+        .groupBy(*rows.columns, "_salts")
+        .agg(F.count("*").alias("_equal"))
+        .withColumn("_portion", _each_below(F.ceil(F.col("_equal") / hot_key_rows)))
+        .select(
+            *rows.columns,
+            F.pmod(F.hash(*rows.columns) + portion, "_salts").alias("_salt"),
+            F.least(F.col("_equal") - portion * hot_key_rows, F.lit(hot_key_rows)).alias("_copies"),
+        )
+    )
+    spread = usual.withColumns({"_salt": F.lit(0), "_copies": F.lit(1)}).unionByName(portions)
+    matches = other.select("*", key_hash).join(hot, "_key_hash", "left").fillna({"_salts": 1})
+    copied = matches.select(*other.columns, _each_below(F.col("_salts")).alias("_salt"))
+    joined = spread.join(copied, [*on, "_salt"], how)
+    return joined.withColumn("_copies", _each_below(F.col("_copies"))).drop("_salt", "_copies")
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str], above: int, most: int) -> DataFrame:
@@ -107,5 +126,9 @@ def with_group_total(rows: DataFrame, by: Sequence[str], measure: str, name: str
     return salted.join(totals, [*by, "_salt"]).drop("_salt")
 
 
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS, fits_broadcast, hot_keys
+from keyloom.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS, hot_keys
+from keyloom.runtime import materialize, materialize_counting
 from keyloom.sources.spec import TableSpec
 
 
@@ -49,13 +50,16 @@ class BucketedTable:
         meet the few table rows that they need, at most ``MAX_HOT_KEYS``, in a broadcast.
         """
         table, key = self.read(rows.sparkSession), list(self.spec.key)
-        if fits_broadcast(table):
-            return rows.join(table, key)
-        hot = F.broadcast(hot_keys(rows, key, hot_key_rows, MAX_HOT_KEYS).select(*key))
-        hot_matches = F.broadcast(table.join(hot, key, "left_semi"))
-        in_place = rows.join(hot_matches, key)
-        moved = rows.join(hot, key, "left_anti").repartition(self.buckets, *key).join(table, key)
-        return moved.unionByName(in_place)
+        hot, found = materialize_counting(hot_keys(rows, key, hot_key_rows, MAX_HOT_KEYS))
+
+        def by_bucket(moving: DataFrame) -> DataFrame:
+            return moving.repartition(self.buckets, *key).join(table.hint("merge"), key)
+
+        if not found:
+            return by_bucket(rows)
+        hot = F.broadcast(hot.select(*key))
+        in_place = rows.join(F.broadcast(materialize(table.join(hot, key, "left_semi"))), key)
+        return by_bucket(rows.join(hot, key, "left_anti")).unionByName(in_place)
 
     @property
     def _catalog_name(self) -> str:

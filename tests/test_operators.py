@@ -47,6 +47,13 @@ def test_a_salted_join_equals_the_plain_one_and_is_balanced(spark, skewed, how):
     assert largest_share(joined) < 0.25
 
 
+def test_a_hot_key_of_identical_rows_is_spread_too(spark, skewed):
+    rows, other = skewed.select("k"), spark.range(500).toDF("k")
+    joined = salted_join(rows, other, ["k"], "left", hot_key_rows=7)
+    assert_rows(joined, rows)
+    assert largest_share(joined) < 0.2
+
+
 def test_a_salted_join_refuses_to_repeat_unmatched_rows(skewed):
     with pytest.raises(ValueError, match="full join"):
         salted_join(skewed, skewed, ["k"], "full")
