@@ -1,14 +1,14 @@
-"""Learning joy and sadness from the smileys in messages, to score the messages without any."""
+"""Learning joy and sadness from the smileys in messages, to score the messages without any.
+
+The model is multinomial naive Bayes, stored as a table with a weight for every token.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.operators.learning import fit_and_save, positive_probability, with_prior
+from keyloom.operators.joins import skew_join
 from keyloom.plans.messages.keywords import (
     JOY,
     KEYWORDS,
@@ -18,11 +18,18 @@ from keyloom.plans.messages.keywords import (
     tokens,
 )
 from keyloom.runtime import materialize
+from keyloom.sources.spec import TableSpec
 from keyloom.sources.store import Store
 
-MODEL = "models/message_mood"
 HOLD_OUT_EVERY = 5
-VOCABULARY = 1 << 18
+
+# Weights are decimals, so that their sum does not depend on the order of addition.
+MOOD_WEIGHTS = TableSpec(
+    "message_mood_weights", {"token": "string", "log_odds": "decimal(18,12)"}, key=("token",)
+)
+
+# No real token is empty. This one stands once in every message, and its weight is the prior.
+_EVERY_MESSAGE = ""
 
 
 def labelled_messages(messages: DataFrame) -> DataFrame:
@@ -48,23 +55,32 @@ def labelled_messages(messages: DataFrame) -> DataFrame:
 
 
 def train_mood_model(store: Store, labelled: DataFrame) -> None:
-    """Fit and save multinomial naive Bayes on the messages with a mood that are not held out."""
-    training = labelled.where(F.col("mood").isNotNull() & ~F.col("held_out")).select(
-        "words", (F.col("mood") == JOY).cast("double").alias("label")
+    """Store the weights of all tokens in the messages with a mood that are not held out."""
+    training = labelled.where(F.col("mood").isNotNull() & ~F.col("held_out"))
+    counts = materialize(
+        _tokens_of(training)
+        .groupBy("token")
+        .agg(*((F.count_if(F.col("mood") == mood) + 1).alias(mood) for mood in (JOY, SADNESS)))
     )
-    # No token is empty, so this word gives the prior a vocabulary without touching any real one.
-    words = F.coalesce("words", F.lit([""]))
-    examples = with_prior(training, [0.0, 1.0]).withColumn("words", words)
-    counting = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY)
-    with store.saving(MODEL) as path:
-        fit_and_save(Pipeline(stages=[counting, NaiveBayes()]), examples, path)
+    is_word = F.col("token") != _EVERY_MESSAGE
+    usual_odds = counts.where(is_word).agg(F.sum(JOY) / F.sum(SADNESS)).scalar()
+    odds = F.col(JOY) / F.col(SADNESS) / F.when(is_word, usual_odds).otherwise(1.0)
+    store.table(MOOD_WEIGHTS).rebuild(counts.withColumn("log_odds", F.log(odds)))
 
 
 def score_moods(store: Store, labelled: DataFrame) -> DataFrame:
-    """Give every message ``p_joy``, the last saved model's chance that it is joyful."""
-    scored = PipelineModel.load(store.last_saved(MODEL)).transform(labelled)
-    chance = positive_probability().alias("p_joy")
-    return scored.select("message_id", F.col("mood").alias("label"), "held_out", chance)
+    """Give every message ``p_joy``, the stored model's chance that it is joyful."""
+    log_odds = F.coalesce(F.sum("log_odds").cast("double"), F.lit(0.0))
+    return (
+        skew_join(_tokens_of(labelled), store.read(MOOD_WEIGHTS), ["token"], "left")
+        .groupBy("message_id", F.col("mood").alias("label"), "held_out")
+        .agg((1 / (1 + F.exp(-log_odds))).alias("p_joy"))
+    )
+
+
+def _tokens_of(labelled: DataFrame) -> DataFrame:
+    each = F.explode(F.array_append("words", _EVERY_MESSAGE))
+    return labelled.withColumn("token", each).drop("words")
 
 
 def model_moods(store: Store) -> DataFrame:

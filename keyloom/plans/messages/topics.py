@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +13,17 @@ from keyloom.functions.arrays import as_set, evaluated_once
 from keyloom.functions.text import recode, word_terms
 from keyloom.operators.joins import skew_join
 from keyloom.operators.learning import SEED
+from keyloom.operators.ranking import top_k_per_group
 from keyloom.plans.messages.keywords import KEYWORDS, MESSAGES, first_deliveries, tracked_tokens
-from keyloom.runtime import materialize_counting
-from keyloom.sources.records import literal_rows
+from keyloom.runtime import materialize, materialize_counting
 from keyloom.sources.spec import TableSpec
 from keyloom.sources.store import Store
 
-VOCABULARY = 1 << 16
+# Words are hashed to this many features, which bounds the model and leaves no word out.
+FEATURES = 1 << 16
 
-# The online optimizer learns from this many batches. Together they are as large as the whole input,
-# or larger where that would leave a batch with too few messages.
-BATCHES = 25
-MIN_BATCH_MESSAGES = 4_000
+# Each pass of expectation maximisation visits every message.
+PASSES = 20
 
 TOPICS = TableSpec(
     "message_topic_words", {"topic": "int", "topic_words": "array<string>"}, key=("topic",)
@@ -49,26 +47,31 @@ def topical_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def fit_topics(worded: DataFrame, messages: int, topics: int) -> PipelineModel:
-    """Fit a vocabulary and a topic model on the ``words`` of this many ``messages``."""
-    counting = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY)
+def fit_topics(worded: DataFrame, topics: int) -> PipelineModel:
+    """Fit a topic model on the ``words`` of all messages. Its priors suit short texts."""
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES)
     allocation = LDA(
         k=topics,
-        maxIter=BATCHES,
-        subsamplingRate=min(1.0, max(1 / BATCHES, MIN_BATCH_MESSAGES / messages)),
-        learningOffset=2.0,
+        optimizer="em",
+        maxIter=PASSES,
+        docConcentration=[1.01],
+        topicConcentration=1.001,
         seed=SEED,
     )
-    return Pipeline(stages=[counting, allocation]).fit(worded)
+    return Pipeline(stages=[hashing, allocation]).fit(worded)
 
 
-def leading_words(model: PipelineModel, count: int = 8) -> list[list[str]]:
-    """Each topic's words that are both likely in it and rare in the other topics."""
-    counting, allocation = model.stages
-    weights = allocation.topicsMatrix().toArray()
-    relevance = weights**2 / weights.sum(axis=1, keepdims=True)
-    vocabulary = counting.vocabulary
-    return [[vocabulary[word] for word in np.argsort(-topic)[:count]] for topic in relevance.T]
+def leading_words(scored: DataFrame, count: int = 8) -> DataFrame:
+    """Each topic's words that are both common in its messages and rare in the others."""
+    weights = (
+        scored.select(F.explode("words").alias("word"), "shares")
+        .select("word", F.posexplode("shares").alias("topic", "share"))
+        .groupBy("word", "topic")
+        .agg((F.sum("share") * F.avg("share")).alias("relevance"))
+    )
+    ranked = top_k_per_group(weights, ["topic"], [F.desc("relevance"), F.asc("word")], count)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))
+    return ranked.groupBy("topic").agg(in_order["word"].alias("topic_words"))
 
 
 def discover_topics(store: Store, topics: int = 10) -> DataFrame:
@@ -82,10 +85,10 @@ def discover_topics(store: Store, topics: int = 10) -> DataFrame:
     messages, worded = materialize_counting(topical_messages(store.read(MESSAGES)), has_words)
     table = store.table(TOPICS)
     if worded:
-        model = fit_topics(messages.where(has_words), worded, topics)
-        table.rebuild(literal_rows(store.spark, TOPICS.columns, enumerate(leading_words(model))))
-        shares = F.when(has_words, vector_to_array(F.col("topicDistribution")))
-        scored = model.transform(messages).withColumn("shares", shares)
+        model = fit_topics(messages.where(has_words), topics)
+        shares = F.when(has_words, vector_to_array(F.col("topicDistribution"))).alias("shares")
+        scored = materialize(model.transform(messages).select(*messages.columns, shares))
+        table.rebuild(leading_words(scored))
     else:
         table.truncate()
         scored = messages.withColumn("shares", F.lit(None).cast("array<double>"))
