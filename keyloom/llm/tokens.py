@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import string
+from array import array
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -21,10 +24,13 @@ ID_BYTES = 4
 # A word is encoded once per chunk, so larger chunks save time.
 _CHUNK_BYTES = 32 << 20
 _BYTES_AT_ONCE = 1 << 20
-_WORDS_PER_CALL = 500
+_WORDS_AT_ONCE = 10_000
+
+# The letters of Latin, Greek and Cyrillic lie below this. No normal form joins two of them.
+_ALPHABETS_END = 0x530
 
 # If cutting this text into words changes its ids, the tokenizer is given whole texts.
-_PROBE = "It's  a test.\n\nOne,two... é. \n\n x\t3.14 <|endoftext|>. A.́ ΣΣ end. "
+_PROBE = "It's  a test.\n\nOne,two... É.\u00a0\n\n x\t3.14 <|endoftext|>. A.\u0301 ΣΣ end. "
 
 
 class Encoder:
@@ -32,6 +38,7 @@ class Encoder:
 
     Most of a text is words that came before. Where the tokenizer never joins across white space, a
     chunk is cut into words, each distinct one is encoded once, and the ids are put back together.
+    A word of plain letters goes straight to the tokenizer's model, which saves most of the time.
     """
 
     def __init__(self, path: str | None = None) -> None:
@@ -41,9 +48,10 @@ class Encoder:
     def __getstate__(self) -> dict[str, str]:
         return {"_definition": self._definition}
 
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+    def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """The ids of each UTF-8 text, with no special tokens added."""
-        return self._by_words(texts) if self._splits_at_words else self._whole(texts)
+        by_words = self._splits_at_words and any(texts)
+        return self._by_words(texts) if by_words else self._whole(texts)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -56,32 +64,59 @@ class Encoder:
     def _splits_at_words(self) -> bool:
         return np.array_equal(*self._by_words([_PROBE.encode()]), *self._whole([_PROBE.encode()]))
 
-    def _whole(self, texts: list[bytes]) -> list[np.ndarray]:
+    @cached_property
+    def _spellings(self) -> dict[str, str]:
+        """How the model gets to see each letter that the tokenizer leaves inside its word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        spellings = {}
+        for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END if splitter else 0))):
+            word = normalizer.normalize_str(f" a{letter}a") if normalizer else f" a{letter}a"
+            (piece, _), *others = splitter.pre_tokenize_str(word)
+            if not others and piece[0] == piece[-1] == "a":
+                spellings[letter] = piece[1:-1]
+        return spellings
+
+    @cached_property
+    def _stops(self) -> np.ndarray:
+        """By byte, the ASCII punctuation that ends a word: all but that of the special tokens."""
+        special = "".join(
+            token.content for token in self._tokenizer.get_added_tokens_decoder().values()
+        )
+        return np.isin(
+            np.arange(256), [ord(mark) for mark in set(string.punctuation) - set(special)]
+        )
+
+    def _whole(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         decoded = (text.decode(errors="replace") for text in texts)
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in decoded)
-        return [np.array(encoding.ids, "<u4") for encoding in encodings]
-
-    def _by_words(self, texts: list[bytes]) -> list[np.ndarray]:
-        parts = [_cut(texts[part]) for part in slices_of(np.array([*map(len, texts)]), _BYTES_AT_ONCE)]
-        encoded = pa.chunked_array([words for words, _ in parts]).dictionary_encode().combine_chunks()
-        ids, counts = self._word_ids(encoded.dictionary)
-        starts, numbers, results = offsets_of(counts), encoded.indices.to_numpy(), []
+        return (np.array(encoding.ids, "<u4") for encoding in encodings)
+
+    def _by_words(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        slices = slices_of(np.array([len(text) for text in texts]), _BYTES_AT_ONCE)
+        parts = [_cut(texts[part], self._stops) for part in slices]
+        merged = pa.concat_arrays([words.dictionary for words, _ in parts]).dictionary_encode()
+        ids, counts = self._word_ids(merged.dictionary)
+        starts, remaining = offsets_of(counts), merged.indices.to_numpy()
         for words, first_words in parts:
-            own, numbers = np.split(numbers, [len(words)])
+            numbers, remaining = np.split(remaining, [len(words.dictionary)])
+            own = numbers[words.indices.to_numpy()]
             ends = offsets_of(counts[own])[first_words[1:-1]]
-            results += np.split(ids[expand(starts[own], counts[own])], ends)
-        return results
+            yield from np.split(ids[expand(starts[own], counts[own])], ends)
 
     def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and how many each word has."""
-        ids, counts = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            raw = words[start : start + _WORDS_PER_CALL].to_pylist()
-            batch = [word.decode(errors="replace") for word in raw]
-            encoding = self._tokenizer.encode(batch, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, "<u4"))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(batch)))
-        return np.concatenate(ids), np.concatenate(counts)
+        tokenizer, by_model = self._tokenizer, self._tokenizer.model.tokenize
+        letters, spelling = frozenset(self._spellings), str.maketrans(self._spellings)
+        ids, ends = array("I"), array("q", [0])
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            for raw in words[start : start + _WORDS_AT_ONCE].to_pylist():
+                word = raw.decode(errors="replace")
+                if (bare := word.lstrip(" \n")) and letters.issuperset(bare):
+                    ids.extend([token.id for token in by_model(bare.translate(spelling))])
+                else:
+                    ids.extend(tokenizer.encode(word, add_special_tokens=False).ids)
+                ends.append(len(ids))
+        return np.asarray(ids, "<u4"), np.diff(ends)
 
 
 def token_pieces(docs: DataFrame, encoder: Encoder, capacity: int, end_id: int = 0) -> DataFrame:
@@ -112,18 +147,19 @@ def token_pieces(docs: DataFrame, encoder: Encoder, capacity: int, end_id: int =
     )
 
 
-def _cut(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+def _cut(texts: list[bytes], stops: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The texts in words with their leading white space, and the number of each text's first.
 
-    A full stop or comma after an ASCII letter starts a word too, which makes far fewer distinct.
+    One of the ``stops`` after an ASCII letter starts a word too, which makes far fewer distinct.
     """
     data, bounds = b"".join(texts), offsets_of([len(text) for text in texts])
     codes = np.frombuffer(data, np.uint8)
-    blank, stop = (codes == ord(" ")) | (codes == ord("\n")), (codes == ord(".")) | (codes == ord(","))
+    blank, stop = (codes == ord(" ")) | (codes == ord("\n")), stops.take(codes)
     letter = (codes | 0x20) - np.uint8(ord("a")) < 26
     cuts = np.zeros(len(codes) + 1, bool)
     cuts[1:-1] = (blank[1:] & ~blank[:-1]) | (stop[1:] & letter[:-1])
     cuts[bounds] = True
     offsets = np.flatnonzero(cuts)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers), np.searchsorted(offsets, bounds)
+    words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+    return words.dictionary_encode(), np.searchsorted(offsets, bounds)
