@@ -108,9 +108,8 @@ def least_reachable(links: DataFrame) -> DataFrame:
     )
     while changes:
         least = materialize(edges.groupBy("node").agg(F.min("parent").alias("least")))
-        known = skew_join(
-            edges.join(least, "node"), least.toDF("parent", "above"), ["parent"], "left"
-        )
+        own = skew_join(edges, least, ["node"])
+        known = skew_join(own, least.toDF("parent", "above"), ["parent"], "left")
         handed = F.col("parent") != F.col("least")
         moved = known.groupBy(
             F.when(handed, F.col("parent")).otherwise(F.col("node")).alias("node"),

@@ -39,7 +39,9 @@ def balanced_draw(rows: DataFrame, max_rows: int) -> DataFrame:
     share = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
     sized = skew_join(labelled, labelled.groupBy("label").count(), ["label"])
     drawn = sized.select(*rows.columns, (share * F.col("count")).alias("turn"))
-    return drawn.orderBy("turn", *rows.columns).limit(max_rows)
+    # A turn is about the row's rank in its label, so later ones need not reach the final sort.
+    early = drawn.where(F.col("turn") < 2 * max_rows + 100)
+    return early.orderBy("turn", *rows.columns).limit(max_rows)
 
 
 def sample_texts(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> Sample:

@@ -27,7 +27,7 @@ from keyloom.llm.linking import (
 )
 from keyloom.llm.quantisation import Quantiser, fit_quantiser, rescaled, unit_vectors
 from keyloom.operators.joins import skew_join
-from keyloom.runtime import materialize
+from keyloom.runtime import materialize, materialize_counting
 
 BLOCK_VECTORS = 500
 
@@ -58,9 +58,9 @@ def near_duplicate_vectors(
         For each row: ``vec_id``, ``n_links``, ``component_id``, which is the least id that it can
         reach, and ``kept`` if that is its own.
     """
-    rows = materialize(_numbered(embeddings))
+    rows, count = materialize_counting(_numbered(embeddings), F.col("vector").isNotNull())
     vectors = rows.where(F.col("vector").isNotNull())
-    quantiser = fit_quantiser(_sample(vectors, sample_rows), cosine, tables, recall)
+    quantiser = fit_quantiser(_sample(vectors, count, sample_rows), cosine, tables, recall)
     indexed = vectors.select(
         "node",
         F.xxhash64("vec_id", "vector", "node").alias("rank"),
@@ -101,9 +101,10 @@ def _numbered(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _sample(vectors: DataFrame, rows: int) -> np.ndarray:
-    """Up to so many unit vectors of the commonest dimension among them, and at least one."""
-    drawn = vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(rows).toArrow()["vector"]
+def _sample(vectors: DataFrame, count: int, rows: int) -> np.ndarray:
+    """From one to ``rows`` of the ``count`` vectors, of their commonest dimension, at length 1."""
+    turn = (F.xxhash64("vec_id", "vector") / 2.0**64 + 0.5) * count
+    drawn = vectors.where(turn < 2 * rows + 100).orderBy(turn).limit(rows).toArrow()["vector"]
     if not len(drawn):
         return np.ones((1, 1))
     sizes = pc.list_value_length(drawn)
