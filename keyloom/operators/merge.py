@@ -78,7 +78,9 @@ def patch_per_key(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -
     )
 
 
-def sum_per_key(rows: DataFrame, key: Sequence[str], counters: Sequence[str]) -> DataFrame:
-    """One row per key with each counter added up, unless they all come to zero."""
+def sum_per_key(
+    rows: DataFrame, key: Sequence[str], counters: Sequence[str], drop_zeros: bool = False
+) -> DataFrame:
+    """One row per key with each counter added up. ``drop_zeros`` leaves out rows of only zeros."""
     sums = rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counters))
-    return sums.where(F.greatest(F.lit(0), *map(F.abs, counters)) > 0)
+    return sums.where(F.greatest(F.lit(0), *map(F.abs, counters)) > 0) if drop_zeros else sums

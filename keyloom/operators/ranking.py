@@ -97,12 +97,17 @@ def rank_within(
     )
 
 
+def row_in_partition() -> Column:
+    """A row's place in its partition, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
+
+
 def _sorted_pieces(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Range-sort and note each row's piece and index in it.
 
     Range bounds come from a sample, so the result is checkpointed: counting the pieces and
     reading their rows must see the same cut.
     """
-    index = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
     arranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpoint(arranged.withColumns({"_piece": F.spark_partition_id(), "_index": index}))
+    places = {"_piece": F.spark_partition_id(), "_index": row_in_partition()}
+    return checkpoint(arranged.withColumns(places))

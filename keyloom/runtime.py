@@ -21,6 +21,9 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 WORTH_SPREADING_BYTES = 1 << 20
 SPLIT_BYTES = 4 << 20
 
+# Spark gives a source whose size it does not know the greatest size that there is.
+_UNKNOWN_BYTES = 1 << 56
+
 Result = TypeVar("Result")
 
 
@@ -92,6 +95,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def likely_bytes(rows: DataFrame) -> int:
+    """Roughly the size of ``rows`` as files, or 0 if that cannot be told without computing them.
+
+    The optimizer knows nothing about an aggregate, and takes a join for the product of its sides.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    if "Aggregate [" in plan.toString():
+        return 0
+    leaves = plan.collectLeaves()
+    inputs = (int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+    return min(estimated_bytes(rows), sum(size for size in inputs if size < _UNKNOWN_BYTES))
+
+
 def fixed_partitions(spark: SparkSession) -> int:
     """How many partitions to give buckets or stream state, which Spark cannot merge afterwards.
 

@@ -25,6 +25,10 @@ class Folder:
         """The full path of ``name``, as Spark's readers and writers take it."""
         return f"{self.root}/{name}"
 
+    def depth(self) -> int:
+        """How many names the folder's absolute path has."""
+        return self._system.makeQualified(self._locate("")).depth()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder called ``name``."""
         return self._system.exists(self._locate(name))

@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from keyloom.sources.records import bind_record
 
 
+def hashed(*values: str, splits: int = 4096) -> str:
+    """SQL for ``split_by`` that bounds the number of splits, however many values there are."""
+    return f"pmod(hash({', '.join(values)}), {splits:d})"
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's columns, key and layout. Nothing is ever inferred from the data.
@@ -23,9 +28,10 @@ class TableSpec:
         descending: The key columns that are stored greatest first.
         unsorted: The last key columns, if no read depends on their order, which saves sorting them.
         version: A column whose greatest value wins an upsert, even against a later write.
-        partition_by: SQL expressions over key columns whose hash picks a row's partition. The
-            default is the first key column.
-        partitions: How many partitions a new table has. A write rewrites only those it touches.
+        split_by: SQL expressions over key columns with few values, such as a day. Rows that
+            differ in them lie in separate partitions, whose names sort as the values' texts do.
+        partitions: How many partitions a hash of the first key column makes, within each split. A
+            write rewrites only those that it touches. The number rises as the table grows.
     """
 
     name: str
@@ -34,7 +40,7 @@ class TableSpec:
     descending: tuple[str, ...] = ()
     unsorted: tuple[str, ...] = ()
     version: str | None = None
-    partition_by: tuple[str, ...] = ()
+    split_by: tuple[str, ...] = ()
     partitions: int = 1
 
     def __post_init__(self) -> None:
@@ -55,6 +61,11 @@ class TableSpec:
         """The columns as the DDL text that Spark's readers take."""
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
+    @property
+    def is_partitioned(self) -> bool:
+        """Whether rows can fall in different partitions."""
+        return self.partitions > 1 or bool(self.split_by)
+
     def named(self, name: str) -> TableSpec:
         """Another table with the same columns, key and layout."""
         return replace(self, name=name)
@@ -65,9 +76,10 @@ class TableSpec:
         return [F.desc(name) if name in self.descending else F.asc(name) for name in names]
 
     def partition_of_row(self) -> Column:
-        """A row's partition, from 0 to ``partitions - 1``."""
-        parts = map(F.expr, self.partition_by) if self.partition_by else [F.col(self.key[0])]
-        return F.pmod(F.hash(*parts), F.lit(self.partitions))
+        """The name of a row's partition: its values of ``split_by``, a hyphen and a number."""
+        number = F.pmod(F.hash(self.key[0]), F.lit(self.partitions)).cast("string")
+        values = (F.expr(value).cast("string") for value in self.split_by)
+        return F.concat_ws("-", *(F.regexp_replace(v, r"[^\w-]", "_") for v in values), number)
 
     def bind(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The table's columns of ``rows`` in the table's types, followed by ``extra`` columns."""

@@ -13,7 +13,9 @@ from keyloom.runtime import scratch_path
 from keyloom.sources.files import Folder
 from keyloom.sources.spec import TableSpec
 from keyloom.sources.table import KeyedTable
-from keyloom.sources.versions import latest_version
+from keyloom.sources.versions import Version, latest_version
+
+PARTITION_BYTES = 32 << 20
 
 _SAVED = ".saved"
 
@@ -31,6 +33,7 @@ class Store:
         base: The store to copy on write.
         file_format: The format of the tables that it creates, ``parquet`` or ``orc``.
         options: Reader, writer and file system options for this store alone.
+        partition_bytes: About how large a partition may grow before its table is divided further.
     """
 
     def __init__(
@@ -40,12 +43,15 @@ class Store:
         base: Store | None = None,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        partition_bytes: int = PARTITION_BYTES,
     ) -> None:
         self.spark = spark
         self.base = base
         self.file_format = file_format
         self.options = dict(options or {})
+        self.partition_bytes = partition_bytes
         self.folder = Folder(spark, str(root), self.options)
+        self._seen_versions: dict[str, int] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, base: str | None = None) -> Store:
@@ -60,9 +66,15 @@ class Store:
         """A table's current rows."""
         return self.table(spec).read()
 
+    def version_of(self, table: str) -> Version | None:
+        """A table's current version. Only the first call pays for the versions before it."""
+        version = latest_version(self.folder, table, self._seen_versions.get(table, 0))
+        self._seen_versions[table] = version.number if version else 0
+        return version
+
     def written_tables(self) -> list[TableSpec]:
         """The declarations of all tables that have been written to this store."""
-        versions = (latest_version(self.folder, name) for name in self.folder.names("*"))
+        versions = map(self.version_of, self.folder.names("*"))
         return [version.spec for version in versions if version]
 
     def has_snapshot(self, spec: TableSpec) -> bool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import math
 import uuid
 from collections.abc import Callable, Sequence, Set
 from functools import partial
@@ -11,18 +12,24 @@ from typing import TYPE_CHECKING
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.joins import union_all
+from keyloom.operators.joins import fits_broadcast, union_all
 from keyloom.operators.merge import latest_per_cell, latest_per_key, patch_per_key, sum_per_key
-from keyloom.runtime import cached
+from keyloom.runtime import cached, estimated_bytes, likely_bytes
 from keyloom.sources.records import bind_record
 from keyloom.sources.spec import TableSpec
-from keyloom.sources.versions import Load, Version, latest_version, older_versions, publish_version
+from keyloom.sources.versions import Load, Version, older_versions, publish_version
 
 if TYPE_CHECKING:
     from keyloom.sources.store import Store
 
 _PARTITION = "_partition"
 
+# A table is not divided further than this, because each version lists all of its partitions.
+MAX_PARTITIONS = 1 << 16
+
+# Partitions that small writes have left with more files than this are laid out anew.
+_FILES_PER_PARTITION = 4
+
 # Null on a stored row, false on a removal and true on a new row, which is their order of priority.
 _INCOMING = "_incoming"
 
@@ -32,8 +39,9 @@ Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 class KeyedTable:
     """One row per key, in files sorted by key. Get one from :meth:`Store.table`.
 
-    A merge first reduces its writes per key. They then meet the stored rows of the partitions that
-    they touch in a single shuffle, which serves both to combine the rows and to lay them out.
+    A table is divided into partitions by its size, and a merge rewrites only those that it touches.
+    Even there, only the stored rows that share a leading key with the changes are shuffled, which
+    serves both to combine them and to keep them together. The other rows are copied in place.
 
     A write creates the table if it is absent, and fails without effect on a null key part.
     A table takes one writer at a time.
@@ -47,6 +55,14 @@ class KeyedTable:
         """Whether the table has been written or has a snapshot to start from."""
         return self._version().number > 0 or self.store.has_snapshot(self.spec)
 
+    def edition(self) -> int:
+        """How many writes the table has taken."""
+        return self._version().number
+
+    def has_applied(self, load: Load) -> bool:
+        """Whether a write under this name would have no effect."""
+        return self._version().includes(load)
+
     def has_files(self) -> bool:
         """False if the table is known to be empty without reading it."""
         return self.sql_source() is not None
@@ -71,6 +87,15 @@ class KeyedTable:
             return self.read()
         return self._scan(version.only(self._touched(keys, version)))
 
+    def read_splits(self, wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows of just the splits whose values, joined by hyphens, are ``wanted``."""
+        version = self._version()
+        if not version.is_divided:
+            return self.read()
+        return self._scan(
+            version.only({p for p in version.folders if wanted(p.rpartition("-")[0])})
+        )
+
     def create(self) -> KeyedTable:
         """Create the table, empty, unless it exists."""
         return self if self.exists() else self.truncate()
@@ -111,10 +136,23 @@ class KeyedTable:
         patches = latest_per_cell(writes, self.spec.key, columns, latest_by, changed)
         return self._merge(patches, partial(patch_per_key, columns=columns))
 
-    def add(self, rows: DataFrame, load: Load | None = None) -> KeyedTable:
-        """Add every column outside the key to its stored value. A row of zeros is not kept."""
-        add_up = partial(sum_per_key, counters=self.spec.values)
-        return self._merge(add_up(self._keyed(self.spec.bind(rows)), self.spec.key), add_up, load)
+    def add(
+        self, rows: DataFrame, load: Load | None = None, drop_zeros: bool = False
+    ) -> KeyedTable:
+        """Add every column outside the key to its stored value.
+
+        ``drop_zeros`` is for a table in which a row of zeros means the same as no row.
+        """
+        add_up = partial(sum_per_key, counters=self.spec.values, drop_zeros=drop_zeros)
+        return self.accumulate(self.spec.bind(rows), add_up, load)
+
+    def accumulate(self, rows: DataFrame, combine: Combine, load: Load | None = None) -> KeyedTable:
+        """Fold ``rows`` into the stored ones by ``combine``, which leaves one row per given key."""
+        return self._merge(self.spec.bind(combine(self._keyed(rows), self.spec.key)), combine, load)
+
+    def remove(self, keys: DataFrame) -> KeyedTable:
+        """Remove the rows that have these keys."""
+        return self.apply_changes(keys, upserted=self._scan(self._version().emptied()))
 
     def apply_changes(
         self, removed: DataFrame, upserted: DataFrame, load: Load | None = None
@@ -125,15 +163,14 @@ class KeyedTable:
         return self._merge(self._keyed(self.spec.bind(changes, _INCOMING)), self._latest_wins, load)
 
     def repartition(self, partitions: int) -> KeyedTable:
-        """Rewrite a table that has outgrown its partitions. Later writes keep the new number."""
-        spec = dataclasses.replace(self.spec, partitions=partitions)
-        return self._write(self.read(), dataclasses.replace(self._version(), spec=spec, folders={}))
+        """Rewrite the table in so many partitions, or in more if its size calls for them."""
+        return self._write(self.read(), _divided(self._version(), partitions))
 
     def unused_paths(self) -> list[str]:
         """What only older versions need, which may expire while nothing reads or writes."""
-        used = {path.partition(f"/{_PARTITION}=")[0] for path in self._version().folders.values()}
         folder, data = self.store.folder, f"{self.spec.name}/data"
-        unused = {f"{data}/{name}" for name in folder.names(f"{data}/*")} - used
+        present = {f"{data}/{name}" for name in folder.names(f"{data}/*-*")}
+        unused = present.difference(self._version().folders.values())
         return sorted(map(folder.path, [*unused, *older_versions(folder, self.spec.name)]))
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
@@ -143,7 +180,7 @@ class KeyedTable:
         return rows.withColumns({name: checked(name) for name in self.spec.key})
 
     def _latest(self, rows: DataFrame, latest_by: str | None) -> DataFrame:
-        order = [name for name in (self.spec.version, latest_by) if name]
+        order = [name for name in dict.fromkeys((self.spec.version, latest_by)) if name]
         writes = self._keyed(self.spec.bind(rows, *order))
         return latest_per_key(writes, self.spec.key, order).select(*self.spec.columns)
 
@@ -153,38 +190,81 @@ class KeyedTable:
 
     def _merge(self, changes: DataFrame, combine: Combine, load: Load | None = None) -> KeyedTable:
         """Rewrite the partitions that ``changes`` touch, combined with those changes."""
-
-        def rewrite(stored: DataFrame, touched: Set[str]) -> KeyedTable:
-            rest = version.only(version.folders.keys() - touched).after(load)
-            return self._write(union_all([stored, changes]), rest, combine)
-
         version = self._version()
         if version.includes(load):
             return self
+        version = version.after(load)
         if not version.is_divided:
             stored = self.read() if self.exists() else self._scan(version)
-            return rewrite(stored, version.folders.keys())
+            size = likely_bytes(stored) + likely_bytes(changes)
+            return self._write(union_all([stored, changes]), version.only(()), combine, size)
         with cached(changes):
             touched = self._touched(changes, version)
-            return rewrite(self._scan(version.only(touched)), touched) if touched else self
-
-    def _write(self, rows: DataFrame, rest: Version, combine: Combine | None = None) -> KeyedTable:
-        """Write ``rows``, combined per key, to a new folder and publish it along with ``rest``."""
-        folder = self.store.folder
-        target = f"{self.spec.name}/data/{rest.number + 1:012d}-{uuid.uuid4().hex[:8]}"
-        writer = self.store.writer(_laid_out(rows, rest.spec, combine)).format(rest.file_format)
-        if rest.spec.partitions > 1:
-            writer.partitionBy(_PARTITION).save(folder.path(target))
-            names = folder.names(f"{target}/{_PARTITION}=*")
-            written = {name.partition("=")[2]: f"{target}/{name}" for name in names}
+            if not touched:
+                return self
+            stored = self._scan(version.only(touched))
+            if self._oversize(stored, touched) > 1:
+                whole = self._scan(version)
+                if (factor := self._oversize(whole, version.folders.keys())) > 1:
+                    finer = _divided(version, min(version.spec.partitions * factor, MAX_PARTITIONS))
+                    if finer.spec != version.spec:
+                        return self._write(union_all([whole, changes]), finer, combine)
+            moving, staying = self._separated(stored, changes, len(touched))
+            rows = _laid_out(union_all([moving, changes]), version.spec, combine, staying)
+            return self._store(rows, version.only(version.folders.keys() - touched), touched)
+
+    def _oversize(self, stored: DataFrame, partitions: Set[str]) -> int:
+        """How many times its intended size the average of these partitions has."""
+        return estimated_bytes(stored) // (len(partitions) * self.store.partition_bytes)
+
+    def _separated(
+        self, stored: DataFrame, changes: DataFrame, partitions: int
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The stored rows that must meet the changes and, where that pays, those that can stay."""
+        leading = self.spec.key[0]
+        changed = changes.select(leading).distinct()
+        scattered = len(stored.inputFiles()) > _FILES_PER_PARTITION * partitions
+        if scattered or fits_broadcast(stored) or not fits_broadcast(changed):
+            return stored, None
+        return stored.join(changed, leading, "left_semi"), stored.join(
+            changed, leading, "left_anti"
+        )
+
+    def _write(
+        self, rows: DataFrame, empty: Version, combine: Combine | None = None, size: int = 0
+    ) -> KeyedTable:
+        """Make ``rows``, combined per key, the whole table, divided to suit its ``size``."""
+        if not empty.spec.split_by:
+            size = size or likely_bytes(rows)
+            needed = min(math.ceil(size / self.store.partition_bytes), MAX_PARTITIONS)
+            empty = _divided(empty, max(empty.spec.partitions, needed))
+        return self._store(_laid_out(rows, empty.spec, combine), empty)
+
+    def _store(self, rows: DataFrame, rest: Version, within: Set[str] | None = None) -> KeyedTable:
+        """Write laid out ``rows`` to new folders and publish those along with ``rest``.
+
+        Naming the partitions that the rows lie ``within`` saves listing all earlier folders.
+        """
+        folder, data = self.store.folder, f"{self.spec.name}/data"
+        edition = f"{rest.number + 1:012d}-{uuid.uuid4().hex[:8]}"
+        if rest.spec.is_partitioned:
+            named = rows.withColumn(_PARTITION, F.concat(_PARTITION, F.lit(f".{edition}")))
+            writer = self.store.writer(named.sortWithinPartitions(_PARTITION, *rest.spec.order()))
+            writer.save(folder.path(data), rest.file_format, "append", _PARTITION)
+            if within is None:
+                names = folder.names(f"{data}/{_PARTITION}=*.{edition}")
+                within = {name.partition("=")[2].partition(".")[0] for name in names}
+            paths = {part: f"{data}/{_PARTITION}={part}.{edition}" for part in within}
+            written = {part: path for part, path in paths.items() if folder.exists(path)}
         else:
-            writer.save(folder.path(target))
-            written = {"0": target}
+            written = {"0": f"{data}/{edition}"}
+            writer = self.store.writer(rows.sortWithinPartitions(*rest.spec.order()))
+            writer.save(folder.path(written["0"]), rest.file_format)
         return self._publish(dataclasses.replace(rest, folders={**rest.folders, **written}))
 
     def _touched(self, rows: DataFrame, version: Version) -> set[str]:
-        """The partitions that ``rows`` fall in: never more values than the table has partitions."""
-        return set(map(str, rows.agg(F.collect_set(version.spec.partition_of_row())).first()[0]))
+        """The names of the partitions that ``rows`` fall in."""
+        return set(rows.agg(F.collect_set(version.spec.partition_of_row())).first()[0])
 
     def _scan(self, version: Version) -> DataFrame:
         paths = [self.store.folder.path(name) for name in version.folders.values()]
@@ -192,7 +272,7 @@ class KeyedTable:
 
     def _version(self) -> Version:
         spec = self.spec
-        version = latest_version(self.store.folder, spec.name)
+        version = self.store.version_of(spec.name)
         if version and (version.spec.columns, version.spec.key) != (spec.columns, spec.key):
             raise ValueError(f"{spec.name} is stored with other columns or another key")
         return version or Version(0, spec, self.store.file_format)
@@ -203,20 +283,28 @@ class KeyedTable:
         return self
 
 
-def _laid_out(rows: DataFrame, spec: TableSpec, combine: Combine | None) -> DataFrame:
-    """Shuffle once, so that a leading key's rows lie together but never overfill a task.
+def _divided(version: Version, partitions: int) -> Version:
+    """A version without rows, ready to take them in another number of partitions."""
+    spec = dataclasses.replace(version.spec, partitions=partitions)
+    return dataclasses.replace(version, spec=spec, folders={})
+
+
+def _laid_out(
+    rows: DataFrame, spec: TableSpec, combine: Combine | None, staying: DataFrame | None = None
+) -> DataFrame:
+    """Shuffle ``rows`` once, so that a leading key's rows lie together but never overfill a task.
 
     Ranges over the whole key always achieve that, at the price of a sampling pass. Without
     partitions a hash does too if the leading key is the whole key, or if no combining follows, in
-    which case Spark is free to divide a leading key that outgrows a file.
+    which case Spark is free to divide a leading key that outgrows a file. Rows that are ``staying``
+    join the result without a shuffle.
     """
-    split = [_PARTITION] if spec.partitions > 1 else []
-    if split:
-        rows = rows.withColumn(_PARTITION, spec.partition_of_row())
+    split = {_PARTITION: spec.partition_of_row()} if spec.is_partitioned else {}
+    rows = rows.withColumns(split)
     if split or (combine and len(spec.key) > 1):
         rows = rows.repartitionByRange(*split, *spec.order(whole_key=True))
     else:
         rows = rows.repartition(spec.key[0]) if combine else rows.hint("rebalance", spec.key[0])
     if combine:
         rows = spec.bind(combine(rows, [*split, *spec.key]), *split)
-    return rows.sortWithinPartitions(*split, *spec.order())
+    return rows if staying is None else rows.unionByName(staying.withColumns(split))

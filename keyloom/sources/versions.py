@@ -44,7 +44,7 @@ class Version:
     @property
     def is_divided(self) -> bool:
         """Whether it can pay to work out which partitions a read or write needs."""
-        return self.spec.partitions > 1 and bool(self.folders)
+        return self.spec.is_partitioned and bool(self.folders)
 
     def includes(self, load: Load | None) -> bool:
         """Whether ``load`` has been applied already. An unnamed write never has."""
@@ -64,12 +64,20 @@ class Version:
         return replace(self, folders={}, loads={})
 
 
-def latest_version(folder: Folder, table: str) -> Version | None:
-    """The table's current version, or None if it has never been written."""
-    name = folder.last_name(f"{table}/versions/*.json")
-    if name is None:
+def latest_version(folder: Folder, table: str, seen: int = 0) -> Version | None:
+    """The table's current version, or None if it has never been written.
+
+    Given the number of a version ``seen`` before, only the numbers after it are tried. Otherwise
+    all versions are listed, which takes the longer the more there are.
+    """
+    if seen and folder.exists(_file_of(table, seen)):
+        while folder.exists(_file_of(table, seen + 1)):
+            seen += 1
+    elif name := folder.last_name(f"{table}/versions/*.json"):
+        seen = int(name.removesuffix(".json"))
+    else:
         return None
-    fields = json.loads(folder.read_text(f"{table}/versions/{name}"), object_hook=_with_tuples)
+    fields = json.loads(folder.read_text(_file_of(table, seen)), object_hook=_with_tuples)
     return Version(**{**fields, "spec": TableSpec(**fields["spec"])})
 
 
@@ -80,7 +88,11 @@ def older_versions(folder: Folder, table: str) -> list[str]:
 
 def publish_version(folder: Folder, table: str, version: Version) -> None:
     """Make ``version`` the table's current one; fail if another writer took its number."""
-    folder.publish_text(f"{table}/versions/{version.number:012d}.json", json.dumps(asdict(version)))
+    folder.publish_text(_file_of(table, version.number), json.dumps(asdict(version)))
+
+
+def _file_of(table: str, number: int) -> str:
+    return f"{table}/versions/{number:012d}.json"
 
 
 def _with_tuples(fields: dict[str, Any]) -> dict[str, Any]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import re
 from pathlib import Path
 
 import pytest
@@ -11,10 +12,12 @@ from hypothesis import strategies as st
 
 from keyloom import Load, Store, TableSpec
 from keyloom.plans.music.tables import COUNTRIES
+from keyloom.runtime import setting
 from keyloom.sources.catalog import offer_namespace
+from keyloom.sources.files import Folder
 from keyloom.sources.records import bind_record, literal_rows
 from keyloom.sources.versions import latest_version, publish_version
-from tests.support import assert_rows, frame, rows_by_file, write_tables
+from tests.support import assert_rows, frame, plan_of, rows_by_file, write_tables
 
 PAIRS = TableSpec("pairs", {"k": "int", "a": "string", "b": "string"}, key=("k",))
 COUNTS = TableSpec("counts", {"k": "int", "n": "bigint"}, key=("k",))
@@ -69,12 +72,12 @@ def test_a_reader_keeps_the_version_that_it_opened(spark, pairs):
     assert_rows(pairs.read(), [])
 
 
-def test_counters_add_once_per_load_and_zeros_vanish(spark, store):
-    table = store.table(COUNTS).add(frame(spark, COUNTS.schema, [(1, 5), (2, 4)]))
+def test_counters_add_once_per_load_and_keep_their_zeros(spark, store):
+    table = store.table(COUNTS).add(frame(spark, COUNTS.schema, [(1, 5), (2, 4), (3, 0)]))
     delta = frame(spark, COUNTS.schema, [(1, 1), (1, 2), (2, -4)])
     for load in (Load("feed", 3), Load("feed", 3), Load("feed", 2)):
-        assert_rows(table.add(delta, load).read(), [(1, 8)])
-    assert_rows(table.add(delta, Load("other")).read(), [(1, 11), (2, -4)])
+        assert_rows(table.add(delta, load).read(), [(1, 8), (2, 0), (3, 0)])
+    assert_rows(table.add(delta, Load("other"), drop_zeros=True).read(), [(1, 11), (2, -4)])
 
 
 def test_a_version_column_keeps_a_late_write_from_undoing_a_newer_one(spark, store):
@@ -92,8 +95,57 @@ def test_a_write_rewrites_only_the_partitions_that_it_touches(spark, store):
     assert len(before) == 8 and len(after - before) == len(before - after) == 1
     assert set(table.read_around(one_key).inputFiles()) == after - before
     assert_rows(table.read(), [(key, 2 if key == 3 else 1) for key in range(40)])
-    folder, *version_files = table.unused_paths()
-    assert len(version_files) == 2 and not any(folder in path for path in after)
+    *folders, first_version, second_version = table.unused_paths()
+    assert first_version.endswith("1.json") and second_version.endswith("2.json")
+    assert len(folders) == 2 and not any(folder in path for folder in folders for path in after)
+
+
+def test_a_large_table_is_divided_by_its_size_so_a_small_write_leaves_most_files(spark, tmp_path):
+    table = Store(spark, str(tmp_path), partition_bytes=20_000).table(COUNTS)
+    before = set(
+        table.rebuild(spark.range(40_000).selectExpr("id AS k", "id AS n")).read().inputFiles()
+    )
+    after = set(table.upsert(frame(spark, COUNTS.schema, [(3, 1)])).read().inputFiles())
+    assert len(before) >= 16 and len(before - after) == 1
+
+
+def test_a_table_that_outgrows_its_partitions_is_divided_further(spark, tmp_path):
+    store = Store(spark, str(tmp_path), partition_bytes=20_000)
+    table = store.table(dataclasses.replace(COUNTS, split_by=("k % 2",)))
+    table.add(spark.range(40_000).selectExpr("id AS k", "id AS n"), Load("feed", 0))
+    for _ in range(2):
+        table.add(frame(spark, COUNTS.schema, [(3, 1)]), Load("feed", 1))
+    assert store.written_tables()[0].partitions >= 4
+    assert_rows(table.read(), [(key, key + (key == 3)) for key in range(40_000)])
+
+
+def test_stored_rows_of_other_leading_keys_are_not_shuffled(spark, store, monkeypatch):
+    table = store.table(dataclasses.replace(SERIES, partitions=2))
+    table.rebuild(spark.range(20_000).selectExpr("id % 50 AS k", "id AS t"))
+    written, plain_writer = [], store.writer
+    monkeypatch.setattr(
+        store, "writer", lambda rows: written.append(plan_of(rows)) or plain_writer(rows)
+    )
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "5000"):
+        files = rows_by_file(table.upsert(frame(spark, SERIES.schema, [(7, 8)])).read())
+    staying = re.search(
+        r"\n *\+- Project.*\n *\+- BroadcastHashJoin LeftAnti.*\n *:- Scan", written[0]
+    )
+    assert staying and "Exchange" not in written[0].partition("Union")[0]
+    (own,) = [[t for k, t in file if k == 7] for file in files if (7, 7) in file or (7, 8) in file]
+    assert own == sorted(
+        [8, *range(7, 20_000, 50)], reverse=True
+    ) and sum(map(len, files)) == 20_001
+
+
+def test_only_the_first_access_lists_the_versions(spark, store, pairs, monkeypatch):
+    pairs.read()
+    Store(spark, store.folder.root).table(PAIRS).truncate().upsert(
+        frame(spark, PAIRS.schema, [(5,)])
+    )
+    monkeypatch.delattr(Folder, "names")
+    monkeypatch.delattr(Folder, "last_name")
+    assert_rows(pairs.upsert(frame(spark, PAIRS.schema, [(6,)])).read().select("k"), [(5,), (6,)])
 
 
 @pytest.mark.usefixtures("many_partitions")
