@@ -39,8 +39,7 @@ def load_unemployment(
     """
     return reload_csv(
         store.table(UNEMPLOYMENT),
-        lines,
-        edition_layout(columns),
+        edition_layout(columns).parse(lines),
         lambda rows: rows.withColumn("footnotes", F.lit("")),
     ).read()
 

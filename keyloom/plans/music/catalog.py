@@ -1,7 +1,9 @@
-"""Bulk loads that set the music store up from headerless CSV exports."""
+"""Loading the music store from headerless CSV exports, and unloading it into the same form."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from keyloom.operators.joins import union_all
 from keyloom.plans.music.tables import ALBUMS, COUNTRIES, DERIVED_TABLES, PERFORMERS
 from keyloom.runtime import concurrently
 from keyloom.sources.csv import QuotedCsv, integer, text, text_list
-from keyloom.sources.lines import BULK_LINES, lines_of
-from keyloom.sources.loading import rejected_lines, reload_csv, upsert_csv
+from keyloom.sources.lines import BULK_LINES, lines_of, written_line
+from keyloom.sources.loading import rejected_rows, reload_csv, upsert_csv
 from keyloom.sources.spec import TableSpec
 from keyloom.sources.store import Store
 
@@ -39,59 +41,67 @@ ALBUMS_CSV = QuotedCsv(
 
 COUNTRIES_CSV = QuotedCsv({"name": text()})
 
+CATALOG_FILES = {
+    "performers.csv": (PERFORMERS, PERFORMERS_CSV),
+    "albums.csv": (ALBUMS, ALBUMS_CSV),
+    "countries.csv": (COUNTRIES, COUNTRIES_CSV),
+}
+
+EXPORTS = "catalog_exports"
+
 
 def load_performers(store: Store, lines: DataFrame) -> DataFrame:
     """Empty and refill the performers from CSV lines; the last line per name wins."""
-    return reload_csv(store.table(PERFORMERS), lines, PERFORMERS_CSV).read()
+    return reload_csv(store.table(PERFORMERS), PERFORMERS_CSV.parse(lines)).read()
 
 
 def load_albums(store: Store, lines: DataFrame) -> DataFrame:
     """Empty and refill the albums from CSV lines; the last line per title wins."""
-    return reload_csv(store.table(ALBUMS), lines, ALBUMS_CSV).read()
-
+    return reload_csv(store.table(ALBUMS), ALBUMS_CSV.parse(lines)).read()
 
-def load_countries(store: Store, lines: DataFrame) -> DataFrame:
-    """Add the countries in CSV lines to those already stored."""
-    return upsert_csv(store.table(COUNTRIES), lines, COUNTRIES_CSV).read()
 
-
-def load_catalog(store: Store, lines: DataFrame) -> DataFrame:
+def load_catalog(store: Store, lines: DataFrame, allow_empty: bool = False) -> DataFrame:
     """Create the music tables, load three CSV files into them and account for every line.
 
-    The files are ``performers.csv``, ``albums.csv`` and ``countries.csv``.
+    ``performers.csv`` and ``albums.csv`` replace their tables, and ``countries.csv`` adds to its.
 
     Returns:
         Per table, the ``lines`` in its file, how many were ``rejected``, how many good ones were
         ``replaced`` by a later line, and the rows ``stored`` afterwards.
+
+    Raises:
+        FileNotFoundError: Before any write, if a file has no lines and that is not allowed.
     """
+    if not allow_empty and (absent := [n for n in CATALOG_FILES if lines_of(lines, n).isEmpty()]):
+        raise FileNotFoundError(f"missing or empty: {', '.join(absent)}")
     for spec in DERIVED_TABLES:
         store.table(spec).create()
-    performer_lines = lines_of(lines, "performers.csv")
-    album_lines = lines_of(lines, "albums.csv")
-    country_lines = lines_of(lines, "countries.csv")
-    performers, albums, _ = concurrently(
-        store.spark,
-        lambda: load_performers(store, performer_lines),
-        lambda: load_albums(store, album_lines),
-        lambda: load_countries(store, country_lines),
-    )
-    named_countries = COUNTRIES_CSV.rows(country_lines).select("name").distinct()
-    return union_all(
-        [
-            _account(store, PERFORMERS, performer_lines, winners=performers),
-            _account(store, ALBUMS, album_lines, winners=albums),
-            _account(store, COUNTRIES, country_lines, winners=named_countries),
-        ]
-    )
+    loads = (partial(_load_file, store, lines, name) for name in CATALOG_FILES)
+    return union_all(concurrently(store.spark, *loads))
 
 
-def _account(store: Store, spec: TableSpec, lines: DataFrame, winners: DataFrame) -> DataFrame:
-    counted = {
-        "lines": lines,
-        "rejected": store.read(rejected_lines(spec)),
-        "winners": winners,
-        "stored": store.read(spec),
-    }
+def export_catalog(source: Store, target: Store) -> DataFrame:
+    """Unload the catalogue as CSV for ``load-catalog``, and return the lines as they read back.
+
+    Every run writes a new folder under ``catalog_exports`` in the target, and marks it as saved
+    once it is whole. A row with a line break in it cannot be a line and goes to the target's
+    quarantine.
+    """
+    with target.saving(EXPORTS) as folder:
+        exports = (partial(_export_file, source, target, folder, name) for name in CATALOG_FILES)
+        return union_all(concurrently(source.spark, *exports))
+
+
+def _load_file(store: Store, all_lines: DataFrame, file_name: str) -> DataFrame:
+    spec, layout = CATALOG_FILES[file_name]
+    lines = lines_of(all_lines, file_name)
+    parsed = layout.parse(lines)
+    if spec is COUNTRIES:
+        stored = upsert_csv(store.table(spec), parsed).read()
+        winners = parsed.rows.select(*spec.key).distinct()
+    else:
+        stored = winners = reload_csv(store.table(spec), parsed).read()
+    counted = {"lines": lines, "rejected": parsed.rejects, "winners": winners, "stored": stored}
     marks = union_all(rows.select(F.lit(name).alias("kind")) for name, rows in counted.items())
     return marks.agg(*(F.count_if(F.col("kind") == name).alias(name) for name in counted)).select(
         F.lit(spec.name).alias("table_name"),
@@ -102,10 +112,27 @@ def _account(store: Store, spec: TableSpec, lines: DataFrame, winners: DataFrame
     )
 
 
+def _export_file(source: Store, target: Store, folder: str, file_name: str) -> DataFrame:
+    spec, layout = CATALOG_FILES[file_name]
+    rows, path = source.read(spec).withColumn("line", layout.line_of_row()), f"{folder}/{file_name}"
+    broken = F.concat_ws("", *spec.columns).rlike(r"[\r\n]")
+    set_aside = rows.where(broken).withColumn("reason", F.lit("line_break"))
+    target.table(rejected_rows(spec.named(f"{spec.name}_export"), spec)).rebuild(set_aside)
+    target.writer(rows.where(~broken).select(written_line(F.col("line")))).text(path)
+    key = layout.texts_of_line()[list(layout.fields).index(*spec.key)]
+    lines = target.reader().text(path).toDF("line")
+    return lines.select(F.lit(file_name).alias("file_name"), key.alias("row_key"), "line")
+
+
 def music_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of the lines of the three catalogue exports when they are loaded."""
     store = Store.scratch(spark, data_dir)
-    return load_catalog(store, store.read(BULK_LINES))
+    return load_catalog(store, store.read(BULK_LINES), allow_empty=True)
+
+
+def music_catalog_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every performer, album and country as the CSV line that a bulk load reads."""
+    return export_catalog(Store(spark, data_dir), Store.scratch(spark))
 
 
 def performers_load(spark: SparkSession, data_dir: str) -> DataFrame:

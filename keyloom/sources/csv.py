@@ -12,13 +12,14 @@ import dataclasses
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.arrays import evaluated_once
 from keyloom.functions.text import matches
-from keyloom.runtime import across_cores
+from keyloom.runtime import across_cores, materialize
 from keyloom.sources.lines import LINE_COLUMNS, without_headers
 
 
@@ -31,12 +32,14 @@ class Field:
         pattern: What the whole text must match; None accepts any.
         fault: The reason given for a line that fails on this field.
         required: Whether an empty field is a fault instead of null.
+        render: Turns a value back into the field's text.
     """
 
     convert: Callable[[Column], Column]
     pattern: str | None
     fault: str
     required: bool = True
+    render: Callable[[Column], Column] = lambda value: value.cast("string")
 
     def optional(self) -> Field:
         """The same field, null when it is empty."""
@@ -73,8 +76,19 @@ def text_list() -> Field:
         entries = F.regexp_extract_all(value, F.lit(entry), 0)
         return F.transform(entries, lambda found: _unquote(found, "'"))
 
+    def render(entries: Column) -> Column:
+        quoted = F.transform(entries, lambda value: _quote(value, "'"))
+        return F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]"))
+
     entry = _quoted("'")
-    return Field(convert, rf"\[(?:{entry}(?:, *+{entry})*+)?\]", "bad_list")
+    return Field(convert, rf"\[(?:{entry}(?:, *+{entry})*+)?\]", "bad_list", render=render)
+
+
+class Parsed(NamedTuple):
+    """The :meth:`CsvLayout.rows` and :meth:`CsvLayout.rejects` of the same lines."""
+
+    rows: DataFrame
+    rejects: DataFrame
 
 
 @dataclass(frozen=True)
@@ -85,7 +99,7 @@ class CsvLayout(ABC):
     header: bool = False
 
     def rows(self, lines: DataFrame, strict: bool = False) -> DataFrame:
-        """The good lines as ``line_id``, ``file_name`` and the typed fields.
+        """The good lines with the typed fields in place of their text.
 
         With ``strict``, a bad line fails the job instead of being left out.
         """
@@ -93,16 +107,37 @@ class CsvLayout(ABC):
         if strict:
             problem = F.format_string("bad line %d in %s: %s", *LINE_COLUMNS)
             good = F.assert_true(good, problem).isNull()
-        values = (
-            field.convert(self._text_at(place)).alias(name)
-            for place, (name, field) in enumerate(self.fields.items())
-        )
-        return self._judged(self._body(lines)).where(good).select("line_id", "file_name", *values)
+        return self._judged(self._body(lines)).where(good).select(*_origin(lines), *self._values())
 
     def rejects(self, lines: DataFrame) -> DataFrame:
-        """The bad lines, with the ``reason`` and the ``field_no`` of their first fault."""
+        """The bad lines, with the ``reason`` and the ``field_no`` of their first fault.
+
+        A line that has a number within its file gets that as its ``line_id``.
+        """
         bad = self._judged(self._body(lines)).where(~F.col("_good"))
-        return bad.withColumn("_fault", self._first_fault()).select(*LINE_COLUMNS, "_fault.*")
+        return _as_rejects(bad.withColumn("_fault", self._first_fault()))
+
+    def parse(self, lines: DataFrame) -> Parsed:
+        """Both the rows and the rejects, from one pass over the lines whose result is stored."""
+        good = F.col("_good")
+        judged = materialize(
+            self._judged(self._body(lines)).select(
+                *_origin(lines),
+                good,
+                *self._values(),
+                F.when(~good, F.col("line")).alias("line"),
+            )
+        )
+        # Only the few bad lines are searched for their fault.
+        bad = self._judged(judged.where(~good).select(*_origin(lines), "line"))
+        rejects = _as_rejects(bad.withColumn("_fault", self._first_fault()))
+        return Parsed(judged.where(good).drop("_good", "line"), rejects)
+
+    def _values(self) -> list[Column]:
+        numbered = enumerate(self.fields.items())
+        return [
+            field.convert(self._text_at(place)).alias(name) for place, (name, field) in numbered
+        ]
 
     def _body(self, lines: DataFrame) -> DataFrame:
         return across_cores(without_headers(lines) if self.header else lines)
@@ -156,10 +191,23 @@ class PlainCsv(CsvLayout):
 class QuotedCsv(CsvLayout):
     """A field is wholly double-quoted or free of commas and quotes. The count must be exact."""
 
-    def _judged(self, lines: DataFrame) -> DataFrame:
+    def line_of_row(self) -> Column:
+        """A row's values as a line. Only a field that is empty or needs quotes gets them."""
+
+        def written(value: Column) -> Column:
+            quoted = F.when(value.rlike(r'[,"]|\A\z'), _quote(value, '"'))
+            return F.coalesce(quoted, value, F.lit(""))
+
+        texts = (field.render(F.col(name)) for name, field in self.fields.items())
+        return F.concat_ws(",", *map(written, texts))
+
+    def texts_of_line(self) -> Column:
+        """The fields of a ``line`` without their quotes, as far as it is well formed."""
         written = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-        fields = F.transform(written, lambda field: _unquote(field, '"'))
-        split = lines.withColumn("_fields", evaluated_once(fields))
+        return F.transform(written, lambda field: _unquote(field, '"'))
+
+    def _judged(self, lines: DataFrame) -> DataFrame:
+        split = lines.withColumn("_fields", evaluated_once(self.texts_of_line()))
         return split.withColumn("_good", self._first_fault().isNull())
 
     def _line_faults(self) -> list[Column]:
@@ -171,6 +219,15 @@ class QuotedCsv(CsvLayout):
         ]
 
 
+def _origin(lines: DataFrame) -> list[str]:
+    return [name for name in ("line_id", "file_name", "line_no") if name in lines.columns]
+
+
+def _as_rejects(faulty: DataFrame) -> DataFrame:
+    place = F.col("line_no" if "line_no" in faulty.columns else "line_id")
+    return faulty.withColumn("line_id", place).select(*LINE_COLUMNS, "_fault.*")
+
+
 def _fault(applies: Column, reason: str, field_no: Column) -> Column:
     return F.when(applies, F.struct(F.lit(reason).alias("reason"), field_no.alias("field_no")))
 
@@ -180,6 +237,10 @@ def _quoted(quote: str) -> str:
     return f"{quote}[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+{quote}"
 
 
+def _quote(value: Column, quote: str) -> Column:
+    return F.concat(F.lit(quote), F.replace(value, F.lit(quote), F.lit(quote * 2)), F.lit(quote))
+
+
 def _unquote(written: Column, quote: str) -> Column:
     inner = F.substring(written, 2, F.length(written) - 2)
     undoubled = F.replace(inner, F.lit(quote * 2), F.lit(quote))

@@ -1,24 +1,32 @@
 """Text files as a table of lines, the input of every bulk load.
 
 A line has a ``line_id`` that is unique and greater for later lines, its ``file_name`` and its text.
-The id decides which of several lines for one key wins, and lets a rejected line be traced.
+The id decides which of several lines for one key wins. Lines that are read from files also have a
+``line_no`` within their file, which does not depend on what other files are read with it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.operators.joins import measured
-from keyloom.operators.ranking import number_rows
+from keyloom.operators.ranking import number_rows, row_in_partition
 from keyloom.runtime import materialize
+from keyloom.sources.files import Folder
 from keyloom.sources.spec import TableSpec
 
 LINE_COLUMNS = {"line_id": "bigint", "file_name": "string", "line": "string"}
-LINE_KEY = ("file_name", "line_id")
 
 _LINES_PER_SPLIT = 10**10
 
+# What follows a file's own name: the name of a part that Spark wrote, or a compression suffix.
+_PACKAGING = r"(/part-\d+[^/]*|\.(gz|bz2|zst|lz4|snappy|deflate))$"
+
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def lines_table(name: str) -> TableSpec:
     """Declare a stored table of lines."""
@@ -30,32 +38,69 @@ BULK_LINES = lines_table("bulk_lines")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a text file, folder or glob, numbered in file name order and then line order.
+    """The lines of a text file, folder or glob, as :func:`number_lines` gives them."""
+    return number_lines(with_splits(spark.read.text(str(path))), str(path))
+
+
+def with_splits(texts: DataFrame) -> DataFrame:
+    """Each ``line`` that Spark's text reader gives, batch or stream, with its file's ``split``."""
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    return texts.select(split.alias("split"), F.col("value").alias("line"))
+
+
+def number_lines(texts: DataFrame, path: str) -> DataFrame:
+    """Name and number the lines :func:`with_splits` that were found at ``path``.
+
+    A file's name is its path below the folder that ``path`` or its glob starts in, without a
+    compression suffix. The parts of a folder that Spark wrote take the folder's name. Ids follow
+    the order of the paths and then of the lines.
 
     Spark reads the splits of a file in any order. So lines are counted within their split while
     they are read, once, and only the list of splits is sorted.
     """
-    scanned = materialize(
-        spark.read.text(str(path)).select(
-            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        )
+    scanned = materialize(texts.withColumn("position", F.monotonically_increasing_id()))
+    sizes = scanned.groupBy("split").agg(
+        F.min("position").alias("start"), F.count("*").alias("size")
     )
-    starts = scanned.groupBy("split").agg(F.min("position").alias("start"))
-    splits = number_rows(starts, [F.asc("split")], "number")
-    line_id = (F.col("number") - 1) * _LINES_PER_SPLIT + F.col("position") - F.col("start") + 1
-    numbered = scanned.join(measured(splits), "split").select(line_id, "split.file_path", "line")
-    return numbered.toDF(*LINE_COLUMNS)
+    so_far = F.sum("size").over(Window.partitionBy("split.file_path").orderBy("split"))
+    splits = number_rows(
+        sizes.withColumn("before", so_far - F.col("size")), [F.asc("split")], "number"
+    )
+    named = splits.withColumn("file_name", _name_below(texts.sparkSession, path))
+    place = F.col("position") - F.col("start") + 1
+    return scanned.join(measured(named), "split").select(
+        ((F.col("number") - 1) * _LINES_PER_SPLIT + place).alias("line_id"),
+        "file_name",
+        "line",
+        (F.col("before") + place).alias("line_no"),
+    )
+
+
+def written_line(line: Column, opens_file: Column | None = None) -> Column:
+    """A line as it must be written to be read back, since readers skip a file's byte order mark.
+
+    By default, a line opens a file if it is the first of its partition.
+    """
+    first = row_in_partition() == 0 if opens_file is None else opens_file
+    marked = first & line.startswith(_BYTE_ORDER_MARK)
+    return F.when(marked, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
 
 
 def lines_of(lines: DataFrame, file_name: str) -> DataFrame:
-    """The lines of the files with this name, which :func:`read_lines` gives as part of a URI."""
-    name = F.col("file_name")
-    return lines.where((name == file_name) | (name.contains(":/") & name.endswith(f"/{file_name}")))
+    """The lines of the file with exactly this name."""
+    return lines.where(F.col("file_name") == file_name)
 
 
 def without_headers(lines: DataFrame) -> DataFrame:
     """All lines but the first of each file, whatever it holds."""
     headers = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id")).drop("file_name")
     return lines.join(measured(headers), "line_id", "left_anti")
+
+
+def _name_below(spark: SparkSession, path: str) -> Column:
+    start = re.sub(r"[^/]*[*?\[{].*", "", path) or "."
+    depth = Folder(spark, start, {}).depth()
+    # A path is a URI, in which a plus sign stands for itself.
+    decoded = F.url_decode(F.replace(F.col("split.file_path"), F.lit("+"), F.lit("%2B")))
+    below = F.regexp_replace(decoded, f"^[^/]*(//[^/]*)?/([^/]+/){{0,{depth}}}", "")
+    return F.regexp_replace(below, _PACKAGING, "")

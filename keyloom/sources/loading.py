@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 from keyloom.operators import Transform, unchanged
 from keyloom.operators.merge import has_key
 from keyloom.runtime import concurrently
-from keyloom.sources.csv import CsvLayout
-from keyloom.sources.lines import LINE_COLUMNS, LINE_KEY
+from keyloom.sources.csv import Parsed
+from keyloom.sources.lines import LINE_COLUMNS
 from keyloom.sources.spec import TableSpec
 from keyloom.sources.store import Store
 from keyloom.sources.table import KeyedTable
 
 
 def rejected_lines(spec: TableSpec) -> TableSpec:
-    """The quarantine for CSV lines that were meant for the table ``spec``."""
+    """The quarantine for CSV lines that were meant for the table ``spec``.
+
+    The text is part of the key, so that a later file of the same name overwrites no other reject.
+    """
     columns = {**LINE_COLUMNS, "reason": "string", "field_no": "int"}
-    return TableSpec(f"{spec.name}_rejected_lines", columns, LINE_KEY)
+    return TableSpec(f"{spec.name}_rejected_lines", columns, ("file_name", "line_id", "line"))
 
 
 def rejected_rows(spec: TableSpec, source: TableSpec) -> TableSpec:
@@ -29,29 +32,25 @@ def rejected_rows(spec: TableSpec, source: TableSpec) -> TableSpec:
     return TableSpec(f"{spec.name}_rejected_rows", columns, source.key)
 
 
-def reload_csv(
-    table: KeyedTable, lines: DataFrame, layout: CsvLayout, prepare: Transform = unchanged
-) -> KeyedTable:
-    """Empty and refill a table, and its quarantine, from CSV lines.
+def reload_csv(table: KeyedTable, parsed: Parsed, prepare: Transform = unchanged) -> KeyedTable:
+    """Empty and refill a table, and its quarantine, from parsed CSV lines.
 
-    The parsed rows pass through ``prepare``. The last line per key wins.
+    The rows pass through ``prepare``. The last line per key wins.
     """
     concurrently(
-        lines.sparkSession,
-        lambda: table.replace(prepare(layout.rows(lines)), latest_by="line_id"),
-        lambda: table.store.table(rejected_lines(table.spec)).rebuild(layout.rejects(lines)),
+        table.store.spark,
+        lambda: table.replace(prepare(parsed.rows), latest_by="line_id"),
+        lambda: table.store.table(rejected_lines(table.spec)).replace(parsed.rejects),
     )
     return table
 
 
-def upsert_csv(
-    table: KeyedTable, lines: DataFrame, layout: CsvLayout, prepare: Transform = unchanged
-) -> KeyedTable:
+def upsert_csv(table: KeyedTable, parsed: Parsed, prepare: Transform = unchanged) -> KeyedTable:
     """Like :func:`reload_csv`, but the table and its quarantine keep their other rows."""
     concurrently(
-        lines.sparkSession,
-        lambda: table.upsert(prepare(layout.rows(lines)), latest_by="line_id"),
-        lambda: quarantine(table.store, rejected_lines(table.spec), layout.rejects(lines)),
+        parsed.rows.sparkSession,
+        lambda: table.upsert(prepare(parsed.rows), latest_by="line_id"),
+        lambda: quarantine(table.store, rejected_lines(table.spec), parsed.rejects),
     )
     return table
 
@@ -64,7 +63,7 @@ def write_keyed(
     ``rows`` come from the table ``source``, whose columns and key the quarantine keeps.
     """
     key = table.spec.key
-    unkeyed = rows.where(~has_key(key)).withColumn("reason", _first_null(key))
+    unkeyed = rows.where(~has_key(key)).withColumn("reason", first_null(key))
     concurrently(
         rows.sparkSession,
         lambda: write(rows.where(has_key(key))),
@@ -78,5 +77,6 @@ def quarantine(store: Store, spec: TableSpec, rejects: DataFrame) -> KeyedTable:
     return store.table(spec).upsert(rejects, latest_by="reason")
 
 
-def _first_null(key: Sequence[str]) -> Column:
+def first_null(key: Sequence[str]) -> Column:
+    """The reason why a row lacks its key, such as ``null_year``, or null if it has it."""
     return F.coalesce(*(F.when(F.col(name).isNull(), f"null_{name}") for name in key))

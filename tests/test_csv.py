@@ -27,8 +27,18 @@ def test_lines_keep_their_order_across_splits_and_compressed_files(spark, tmp_pa
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"packed\r\n\r\nend"))
     with setting(spark, "spark.sql.files.maxPartitionBytes", "1024"):
         read = sorted(tuples(read_lines(spark, str(tmp_path))))
-    assert [line for _, _, line in read] == [*first, "packed", "", "end"]
-    assert len({line_id for line_id, _, _ in read}) == len(read)
+    assert [row[1:] for row in read] == [
+        *(("a.csv", line, number) for number, line in enumerate(first, 1)),
+        *(("b.csv", line, number) for number, line in enumerate(["packed", "", "end"], 1)),
+    ]
+    assert len({row[0] for row in read}) == len(read)
+
+
+@pytest.mark.parametrize("path", ["in put", "in put/", "in put/*.gz", "in put/a+b %41.csv.gz"])
+def test_a_file_has_one_name_however_it_is_found(spark, tmp_path, path):
+    (tmp_path / "in put").mkdir()
+    (tmp_path / "in put" / "a+b %41.csv.gz").write_bytes(gzip.compress(b"x"))
+    assert_rows(read_lines(spark, f"{tmp_path}/{path}").select("file_name"), [("a+b %41.csv",)])
 
 
 def test_files_of_one_name_in_different_folders_each_lose_their_header(spark, tmp_path):
