@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
@@ -85,17 +85,11 @@ class SearchSchema:
 
     @property
     def index_changes(self) -> TableSpec:
-        """The entries added (+1) or removed (-1) since the index was built."""
-        columns = {**self.index.columns, "sign": "int"}
-        return replace(self.index, name=f"{self.index.name}_changes", columns=columns)
-
-    def serving(self, searches: Iterable[Search]) -> SearchSchema:
-        """The schema narrowed to the fields that known searches look up."""
-        kept = {name for search in searches for name, _ in search.index_conditions()}
-        return SearchSchema(
-            self.table,
-            text=tuple(name for name in self.text if name in kept),
-            exact=tuple(name for name in self.exact if name in kept),
+        """The entries added (+1) or removed (-1) since an ``edition`` of the index was built."""
+        index = self.index
+        columns = {**index.columns, "edition": "bigint", "sign": "int"}
+        return replace(
+            index, name=f"{index.name}_changes", columns=columns, key=(*index.key, "edition")
         )
 
     def default_search(self, text: str) -> Search:

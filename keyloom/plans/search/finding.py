@@ -74,7 +74,7 @@ def search_album_titles(
     """For each search text, the albums whose title holds all of its terms."""
     store = Store.scratch(spark, data_dir)
     by_text = {text: ALBUM_SEARCH.default_search(text) for text in searches}
-    rebuild_index(store, ALBUM_SEARCH.serving(by_text.values()))
+    rebuild_index(store, ALBUM_SEARCH)
     return find_all(store, ALBUM_SEARCH, by_text).select("search", "title", "performer", "year")
 
 
@@ -83,7 +83,7 @@ def search_albums_fielded(
 ) -> DataFrame:
     """The albums that match terms, exact values and a range of years together."""
     store = Store.scratch(spark, data_dir)
-    rebuild_index(store, ALBUM_SEARCH.serving([search]))
+    rebuild_index(store, ALBUM_SEARCH)
     return find_albums(store, search)
 
 
@@ -92,7 +92,7 @@ def search_performers_fielded(
 ) -> DataFrame:
     """The performers that match terms in any of their styles together with exact values."""
     store = Store.scratch(spark, data_dir)
-    rebuild_index(store, PERFORMER_SEARCH.serving([search]))
+    rebuild_index(store, PERFORMER_SEARCH)
     return find_performers(store, search)
 
 

@@ -22,18 +22,23 @@ PERFORMER_SEARCH = SearchSchema(
 
 
 def rebuild_index(store: Store, schema: SearchSchema) -> DataFrame:
-    """Empty and refill the index of a stored table, which also does away with its changes."""
+    """Empty and refill the index of a stored table, which also does away with its changes.
+
+    Changes name the edition that they amend, so a stop at any point leaves a consistent index.
+    """
+    index = store.table(schema.index).rebuild(schema.entries(store.read(schema.table)))
     store.table(schema.index_changes).truncate()
-    return store.table(schema.index).rebuild(schema.entries(store.read(schema.table))).read()
+    return index.read()
 
 
 def read_index(store: Store, schema: SearchSchema) -> DataFrame:
     """The current entries: those of the last rebuild, with the changes since."""
-    built, changes = store.read(schema.index), store.table(schema.index_changes)
+    index, changes = store.table(schema.index), store.table(schema.index_changes)
+    built = index.read()
     if not changes.has_files():
         return built
-    signed = changes.read()
-    added = signed.where(F.col("sign") > 0).drop("sign")
+    signed = changes.read().where(F.col("edition") == index.edition())
+    added = signed.where(F.col("sign") > 0).select(built.columns)
     return built.join(signed, built.columns, "left_anti").unionByName(added)
 
 
@@ -50,8 +55,9 @@ def update_index(store: Store, schema: SearchSchema, rows: DataFrame) -> DataFra
     held = read_index(store, schema).join(rows, schema.key, "left_semi")
     wanted = schema.entries(rows)
     signed = wanted.withColumn("sign", F.lit(1)).unionByName(held.withColumn("sign", F.lit(-1)))
-    changes = materialize(sum_per_key(signed, wanted.columns, ["sign"]))
-    store.table(schema.index_changes).add(changes)
+    changes = materialize(sum_per_key(signed, wanted.columns, ["sign"], drop_zeros=True))
+    edition = F.lit(store.table(schema.index).edition())
+    store.table(schema.index_changes).add(changes.withColumn("edition", edition), drop_zeros=True)
     action = F.when(F.col("sign") > 0, "add").otherwise("remove")
     return changes.withColumn("action", action).drop("sign")
 

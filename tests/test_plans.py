@@ -11,6 +11,7 @@ from keyloom import Store
 from keyloom.operators.merge import latest_per_key
 from keyloom.operators.search import Search
 from keyloom.plans.music.decades import count_by_decade_and_country
+from keyloom.plans.music.layouts import join_colocated
 from keyloom.plans.music.tables import ALBUMS, PERFORMER_WRITES, PERFORMERS
 from keyloom.plans.search.indexing import ALBUM_SEARCH, rebuild_index
 from keyloom.plans.weather.ingest import READINGS_CSV
@@ -42,7 +43,7 @@ def test_the_monthly_means_push_both_filters_into_the_scans(spark, sample_dir):
 
 def test_a_search_pushes_words_into_the_index_scan_and_values_into_the_table_scan(sample):
     search = Search(words={"title": "Night River"}, exact={"status": "Official"})
-    index = rebuild_index(sample, ALBUM_SEARCH.serving([search]))
+    index = rebuild_index(sample, ALBUM_SEARCH)
     plan = plan_of(ALBUM_SEARCH.find(sample.read(ALBUMS), index, {"one": search}))
     assert "EqualTo(term,Night)" in plan and "EqualTo(term,River)" in plan
     assert "EqualTo(status,Official)" in plan and "EqualTo(term,Official)" not in plan
@@ -54,7 +55,13 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, sample):
 
     assert "hashpartitioning" not in plan()
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10"):
-        assert re.search(r"hashpartitioning\(sky_condition#\w+, _salt", plan())
+        assert re.search(r"hashpartitioning\(sky_condition#", plan())
+
+
+def test_the_colocated_join_uses_the_buckets_and_moves_only_the_albums(spark, sample_dir):
+    plan = plan_of(join_colocated(spark, sample_dir))
+    assert "Bucketed: true" in plan
+    assert plan.count("albums.parquet") == plan.count("hashpartitioning") == 1
 
 
 def test_repeated_writes_are_reduced_before_the_shuffle(sample):

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from keyloom import Store
+from keyloom import KeyedTable, Store
 from keyloom.operators.search import Search
 from keyloom.plans.music.edits import apply_row_writes
 from keyloom.plans.music.tables import PERFORMERS
-from keyloom.plans.search.finding import find_albums, find_performers
+from keyloom.plans.search.finding import find_albums, find_performers, search_performers_fielded
 from keyloom.plans.search.indexing import (
     ALBUM_SEARCH,
     PERFORMER_SEARCH,
@@ -79,3 +79,27 @@ def test_a_change_and_its_reversal_cancel_out(spark, store):
     update_index(store, PERFORMER_SEARCH, write("Rock"))
     assert (found("Rock"), found("Jazz")) == (1, 0)
     assert_rows(store.read(PERFORMER_SEARCH.index_changes), [])
+
+
+def test_a_search_query_leaves_an_index_that_serves_every_field(spark, tmp_path, monkeypatch):
+    store = Store.scratch(spark, write_tables(tmp_path, performers=[("Ada", "Peru")]))
+    monkeypatch.setattr(Store, "scratch", lambda *_: store)
+    search_performers_fielded(spark, str(tmp_path))
+    assert find_performers(store, Search(exact={"country": "Peru"})).count() == 1
+
+
+@pytest.mark.parametrize("step", ["rebuild", "truncate"])
+def test_a_rebuild_that_stops_leaves_a_consistent_index(spark, store, monkeypatch, step):
+    def write(style):
+        rows = frame(spark, PERFORMERS.schema, [{"name": "Ada", "styles": [style]}])
+        return store.table(PERFORMERS).upsert(rows).read()
+
+    write("Rock")
+    index_performers(store)
+    update_index(store, PERFORMER_SEARCH, write("Jazz"))
+    write("Soul")
+    monkeypatch.delattr(KeyedTable, step)
+    with pytest.raises(AttributeError):
+        index_performers(store)
+    styles = read_index(store, PERFORMER_SEARCH).where("field = 'styles'").select("term")
+    assert_rows(styles, [("Jazz" if step == "rebuild" else "Soul",)])
