@@ -13,9 +13,6 @@ MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 
-# Watermarks start at 1970 and take anything earlier for late, so instants count from the year 1.
-_YEAR_ONE_TO_1970 = 719_162 * DAY
-
 
 def seconds(count: int) -> Column:
     """A span of time that can be added to a stored time."""
@@ -34,8 +31,8 @@ def from_epoch_seconds(elapsed: Column) -> Column:
 
 
 def as_instant(time: Column) -> Column:
-    """A stored time, cut to the second, in the form that watermarks and time windows take."""
-    return F.timestamp_seconds(epoch_seconds(time) + _YEAR_ONE_TO_1970)
+    """A stored time, cut to the second, in the form that time windows take."""
+    return F.timestamp_seconds(epoch_seconds(time))
 
 
 def interval_number(time: Column, length: int) -> Column:
@@ -50,7 +47,7 @@ def utc_text(elapsed: Column) -> Column:
 
 def window_end_text(window: Column) -> Column:
     """The end of a time window over :func:`as_instant` as ``yyyy-MM-dd HH:mm:ss``."""
-    return utc_text(F.unix_seconds(window["end"]) - _YEAR_ONE_TO_1970)
+    return utc_text(F.unix_seconds(window["end"]))
 
 
 def hour_number(year: Column, month: Column, day: Column, hour: Column) -> Column:

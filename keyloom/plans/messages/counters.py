@@ -11,20 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyloom.functions.instants import MINUTE, interval_number, utc_text
+from keyloom.functions.instants import MINUTE, from_epoch_seconds, interval_number, utc_text
 from keyloom.plans.messages.keywords import (
     MESSAGES,
-    TIME_PARTITIONS,
-    day_of,
     first_deliveries,
     keyword_occurrences,
+    newest_day_first,
     replay_messages,
+    tracked_tokens,
 )
 from keyloom.runtime import across_cores
 from keyloom.sources.spec import TableSpec
 from keyloom.sources.store import Store
 from keyloom.sources.versions import Load
-from keyloom.streaming.sinks import add_into
+from keyloom.streaming.landing import await_all, read_text_landing
+from keyloom.streaming.sinks import add_into, append_to_folder
 
 INTERVAL_SECONDS = 5
 
@@ -33,8 +34,7 @@ KEYWORD_COUNTS = TableSpec(
     {"keyword": "string", "interval": "string", "count": "bigint"},
     key=("keyword", "interval"),
     descending=("interval",),
-    partition_by=(day_of("interval"),),
-    partitions=TIME_PARTITIONS,
+    split_by=("keyword", newest_day_first("interval")),
 )
 
 FIRST_DELIVERY_COUNTS = KEYWORD_COUNTS.named("keyword_counts_without_repeats")
@@ -44,10 +44,11 @@ MINUTE_COUNTS = TableSpec(
     {"keyword": "string", "minute": "string", "count": "bigint", "loads": "int"},
     key=("keyword", "minute"),
     descending=("minute",),
-    partition_by=(day_of("minute"),),
-    partitions=TIME_PARTITIONS,
+    split_by=("keyword", newest_day_first("minute")),
 )
 
+CAPTURED_FOLDER = "captured_messages"
+
 # The times of arrival, in UTC, at which the archive is cut into loads.
 ARCHIVE_CUTS = ("2014-12-31 23:00:00", "2015-01-01 01:00:00")
 
@@ -76,19 +77,41 @@ def follow_first_deliveries(
 ) -> list[StreamingQuery]:
     """Count each message's keywords once, at its first delivery, however late it comes again.
 
-    Spark's state store remembers the ids and announces each new one. It would keep any one of a
-    batch's deliveries, though, so the earliest is picked from the batch itself.
+    The state store remembers every id with the time of the first and the last batch that had it, so
+    a message is new while these are equal. As an aggregation, this reduces the deliveries of one id
+    before they are shuffled.
     """
-    announced = messages.select("message_id").dropDuplicates(["message_id"])
-    deliveries = messages.select("message_id", "received_at", "text")
+    # Only the tracked tokens of a text are worth keeping in the state.
+    delivery = F.struct("received_at", F.array_join(tracked_tokens(), " ").alias("text"))
+    seen = (
+        messages.select(
+            "message_id", delivery.alias("delivery"), F.current_timestamp().alias("batch")
+        )
+        .groupBy("message_id")
+        .agg(F.min("delivery").alias("first"), (F.min("batch") == F.max("batch")).alias("is_new"))
+    )
 
     def count_new(batch: DataFrame) -> DataFrame:
-        new_ids = batch.where(F.col("received_at").isNull())
-        firsts = first_deliveries(batch.dropna(subset="received_at"))
-        return count_by_arrival(firsts.join(new_ids, "message_id", "left_semi"))
+        return count_by_arrival(batch.where("is_new").select("first.*"))
+
+    return [add_into(seen, store, FIRST_DELIVERY_COUNTS, every, count_new)]
+
 
-    both = deliveries.unionByName(announced, allowMissingColumns=True)
-    return [add_into(both, store, FIRST_DELIVERY_COUNTS, every, count_new)]
+def capture_messages(store: Store, folder: str, every: str | None = None) -> list[StreamingQuery]:
+    """Stamp the raw texts that arrive in a folder, one per line, archive them and count keywords.
+
+    The counters follow the archive, not the folder, so the two always agree on every stamp.
+    """
+    arrival = from_epoch_seconds(F.unix_micros(F.current_timestamp()).cast("decimal(20)") / 10**6)
+    stamped = read_text_landing(store.spark, folder).select("value", arrival).toDF(
+        "text", "received_at"
+    )
+    archiving = append_to_folder(stamped, store, CAPTURED_FOLDER, every)
+    if not every:
+        await_all([archiving])
+    reader = store.spark.readStream.schema(stamped.schema).options(**store.options)
+    archive = reader.parquet(store.folder.path(CAPTURED_FOLDER))
+    return [archiving, *follow_keyword_counts(store, archive, every)]
 
 
 def backfill_keyword_counts(

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from keyloom.functions.instants import MINUTE, interval_number, utc_text
 from keyloom.operators.joins import skew_join
 from keyloom.operators.ranking import top_k_with_others
-from keyloom.plans.messages.keywords import TIME_PARTITIONS, day_of, replay_messages, tokens
-from keyloom.sources.spec import TableSpec
+from keyloom.plans.messages.keywords import newest_day_first, replay_messages, tokens
+from keyloom.sources.spec import TableSpec, hashed
 from keyloom.sources.store import Store
 from keyloom.sources.versions import Load
 from keyloom.streaming.sinks import for_each_batch, is_fresh_start
@@ -20,27 +20,26 @@ WINDOW_SECONDS = 5 * MINUTE
 HASHTAG_COUNTS = TableSpec(
     "hashtag_counts",
     {"window_end": "string", "hashtag": "string", "count": "bigint"},
-    key=("window_end", "hashtag"),
-    partition_by=("substring_index(window_end, ':', 1)",),
-    partitions=TIME_PARTITIONS,
+    key=("hashtag", "window_end"),
+    split_by=(hashed("window_end"),),
 )
 
 TOP_HASHTAGS = TableSpec(
     "top_hashtags",
     {"window_end": "string", "rank": "int", "hashtag": "string", "count": "bigint"},
     key=("window_end", "rank"),
-    partition_by=(day_of("window_end"),),
-    partitions=TIME_PARTITIONS,
+    split_by=(newest_day_first("window_end"),),
 )
 
 
-def hashtag_occurrences(messages: DataFrame) -> DataFrame:
-    """One row per use of a ``hashtag``, with the end of its window of arrival."""
+def count_hashtags(messages: DataFrame) -> DataFrame:
+    """The ``count`` of each ``hashtag`` per window of arrival, labelled with the window's end."""
     end = (interval_number(F.col("received_at"), WINDOW_SECONDS) + 1) * WINDOW_SECONDS
     return (
         messages.select("received_at", F.explode(tokens()).alias("hashtag"))
         .where(F.col("hashtag").startswith("#") & (F.col("hashtag") != "#"))
-        .select(utc_text(end).alias("window_end"), "hashtag")
+        .groupBy(utc_text(end).alias("window_end"), "hashtag")
+        .count()
     )
 
 
@@ -58,11 +57,11 @@ def follow_top_hashtags(
 
     def update(batch: DataFrame, load: Load) -> None:
         windows = batch.select("window_end").distinct()
-        around = counters.add(batch.withColumn("count", F.lit(1)), load).read_around(batch)
+        around = counters.add(batch, load).read_around(batch)
         touched = skew_join(around, windows, ["window_end"], "left_semi")
         ranking.upsert(top_k_with_others(touched, "window_end", "hashtag", "count", top))
 
-    return [for_each_batch(hashtag_occurrences(messages), store, TOP_HASHTAGS.name, update, every)]
+    return [for_each_batch(messages, store, TOP_HASHTAGS.name, update, every, count_hashtags)]
 
 
 def stream_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:

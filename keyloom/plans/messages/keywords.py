@@ -31,9 +31,6 @@ JOY, SADNESS = "joy", "sadness"
 # The tracked tokens and the keyword that each counts for.
 KEYWORDS = {"love": "love", "hate": "hate", ":)": JOY, ":-)": JOY, ":(": SADNESS, ":-(": SADNESS}
 
-# So many that few days or hours share a partition. Empty partitions cost nothing.
-TIME_PARTITIONS = 4096
-
 OCCURRENCES_FOLDER = "keyword_occurrences"
 
 
@@ -63,9 +60,9 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     return top_k_per_group(messages, ["message_id"], [F.asc("received_at")], 1).drop("rank")
 
 
-def day_of(label: str) -> str:
-    """SQL for the day in a time label. In a table partitioned by it, old days stay untouched."""
-    return f"substring_index(`{label}`, ' ', 1)"
+def newest_day_first(label: str) -> str:
+    """SQL that splits a table by the day of a time label, under names that sort newest first."""
+    return f"lpad(datediff(DATE '9999-12-31', try_cast(left(`{label}`, 10) AS DATE)), 7, '0')"
 
 
 def replay_messages(job: StreamJob, spark: SparkSession, data_dir: str) -> Store:

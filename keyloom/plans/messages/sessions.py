@@ -6,19 +6,23 @@ to one task. Here the sessions table is the state, so open sessions can be read
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyloom.functions.instants import MINUTE, epoch_seconds, interval_number, seconds, utc_text
 from keyloom.operators.series import merge_spans
-from keyloom.plans.messages.keywords import TIME_PARTITIONS, replay_messages, tracked_tokens
+from keyloom.plans.messages.keywords import replay_messages, tracked_tokens
 from keyloom.sources.spec import TableSpec
 from keyloom.sources.store import Store
 from keyloom.sources.versions import Load
 from keyloom.streaming.sinks import for_each_batch, is_fresh_start
 
-# Keyed and partitioned by a session's end, so that those which can still grow lie together.
+_HOUR_OF = "unix_date(CAST({0} AS DATE)) * 24L + hour({0})"
+
+# Keyed and split by a session's end, so that those which can still grow lie together.
 SESSIONS = TableSpec(
     "user_sessions",
     {
@@ -29,8 +33,7 @@ SESSIONS = TableSpec(
         "keywords": "bigint",
     },
     key=("end", "user_id"),
-    partition_by=("CAST(`end` AS DATE)", "hour(`end`)"),
-    partitions=TIME_PARTITIONS,
+    split_by=(_HOUR_OF.format("`end`"),),
 )
 
 
@@ -60,16 +63,23 @@ def follow_sessions(
         table.truncate()
 
     def extend(batch: DataFrame, load: Load) -> None:
-        earliest = batch.agg(F.min("received_at").cast("string")).first()[0]
-        reopened = table.read().where(F.col("end") >= F.lit(earliest).cast("timestamp_ntz") - pause)
-        spans = bursts(batch, pause_seconds).unionByName(reopened)
+        reach = batch.agg((F.min("start") - pause).alias("since")).dropna()
+        if not (
+            found := reach.selectExpr("CAST(since AS string)", _HOUR_OF.format("since")).first()
+        ):
+            return
+        since, first_hour = found
+        recent = table.read_splits(lambda hour: int(hour) >= first_hour)
+        reopened = recent.where(F.col("end") >= F.lit(since).cast("timestamp_ntz"))
+        spans = batch.unionByName(reopened)
         merged = merge_spans(spans, ["user_id"], pause, {"deliveries": F.sum, "keywords": F.sum})
         table.apply_changes(removed=reopened, upserted=merged, load=load)
 
     deliveries = messages.dropna(subset="user_id").select(
         "user_id", "received_at", F.size(tracked_tokens()).alias("keywords")
     )
-    return [for_each_batch(deliveries, store, SESSIONS.name, extend, every)]
+    summed = partial(bursts, pause=pause_seconds)
+    return [for_each_batch(deliveries, store, SESSIONS.name, extend, every, summed)]
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

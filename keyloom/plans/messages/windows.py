@@ -1,31 +1,33 @@
-"""Windowed figures whose state Spark keeps, and drops once a watermark has passed their window."""
+"""Figures per time window, which every batch adds to in their tables.
+
+The streams keep no state and need no watermark, so a file counts however late it lands.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyloom.functions.instants import as_instant, window_end_text
+from keyloom.functions.instants import MINUTE, as_instant, window_end_text
 from keyloom.functions.sketches import distinct_sketch
+from keyloom.operators.merge import sum_per_key
 from keyloom.plans.messages.counters import INTERVAL_SECONDS, KEYWORD_COUNTS
 from keyloom.plans.messages.delays import is_on_time
 from keyloom.plans.messages.keywords import (
     JOY,
-    TIME_PARTITIONS,
-    day_of,
     keyword_occurrences,
+    newest_day_first,
     replay_messages,
 )
 from keyloom.sources.spec import TableSpec
 from keyloom.sources.store import Store
-from keyloom.streaming.sinks import append_to_folder, upsert_into
+from keyloom.streaming.sinks import add_into, append_to_folder
 
 POSITIVE_KEYWORDS = ("love", JOY)
 
-# How far behind the newest arrival a file may land and still be counted.
-LANDING_DELAY = "10 minutes"
-
 DIVERTED_FOLDER = "diverted_messages"
 
 ON_TIME_COUNTS = KEYWORD_COUNTS.named("keyword_counts_by_posting_time")
@@ -34,16 +36,20 @@ MOOD = TableSpec(
     "sliding_mood",
     {"window_end": "string", "positive": "bigint", "negative": "bigint", "mood": "double"},
     key=("window_end",),
-    partition_by=(day_of("window_end"),),
-    partitions=TIME_PARTITIONS,
+    split_by=(newest_day_first("window_end"),),
 )
 
 REACH = TableSpec(
     "keyword_reach",
-    {"keyword": "string", "window_end": "string", "occurrences": "bigint", "users": "bigint"},
+    {
+        "keyword": "string",
+        "window_end": "string",
+        "occurrences": "bigint",
+        "users": "bigint",
+        "sketch": "binary",
+    },
     key=("keyword", "window_end"),
-    partition_by=(day_of("window_end"),),
-    partitions=TIME_PARTITIONS,
+    split_by=(newest_day_first("window_end"),),
 )
 
 
@@ -53,54 +59,70 @@ def follow_posting_counts(
     """Count keywords per interval of posting time, and divert the messages that are not on time.
 
     A row's own two times decide whether it is on time, so the split into batches does not matter.
-    While rows come in order of arrival, no row that is on time can be behind the watermark.
     """
+
+    def counts(batch: DataFrame) -> DataFrame:
+        windowed = _in_windows(batch, "ts", INTERVAL_SECONDS)
+        return windowed.select("keyword", "window_end", F.lit(1)).toDF(*ON_TIME_COUNTS.columns)
+
     on_time = is_on_time(allowed_seconds)
-    counts = (
-        _watermarked(messages.where(on_time), "ts", f"{allowed_seconds} seconds")
-        .groupBy("keyword", F.window("instant", f"{INTERVAL_SECONDS} seconds"))
-        .count()
-        .withColumn("interval", window_end_text(F.col("window")))
-    )
     return [
-        upsert_into(counts, store, ON_TIME_COUNTS, every),
+        add_into(messages.where(on_time), store, ON_TIME_COUNTS, every, counts),
         append_to_folder(messages.where(~on_time), store, DIVERTED_FOLDER, every),
     ]
 
 
 def follow_mood(
-    store: Store, messages: DataFrame, every: str | None = None, delay: str = LANDING_DELAY
+    store: Store, messages: DataFrame, every: str | None = None
 ) -> list[StreamingQuery]:
     """Keep the mood of the last minute, from -1 to 1, for a window ending every five seconds."""
-    is_positive = F.col("keyword").isin(*POSITIVE_KEYWORDS)
     positive, negative = F.col("positive"), F.col("negative")
-    mood = (
-        _watermarked(messages, "received_at", delay)
-        .groupBy(F.window("instant", "60 seconds", f"{INTERVAL_SECONDS} seconds"))
-        .agg(F.count_if(is_positive).alias("positive"), F.count_if(~is_positive).alias("negative"))
-        .withColumn("mood", (positive - negative) / (positive + negative))
-        .withColumn("window_end", window_end_text(F.col("window")))
-    )
-    return [upsert_into(mood, store, MOOD, every)]
+
+    def counts(batch: DataFrame) -> DataFrame:
+        is_positive = F.col("keyword").isin(*POSITIVE_KEYWORDS).cast("int")
+        windowed = _in_windows(batch, "received_at", MINUTE, INTERVAL_SECONDS)
+        return windowed.withColumns({"positive": is_positive, "negative": 1 - is_positive})
+
+    def combine(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        sums = sum_per_key(rows, key, ["positive", "negative"])
+        return sums.withColumn("mood", (positive - negative) / (positive + negative))
+
+    return [add_into(messages, store, MOOD, every, counts, combine)]
 
 
 def follow_keyword_reach(
-    store: Store, messages: DataFrame, every: str | None = None, delay: str = LANDING_DELAY
+    store: Store, messages: DataFrame, every: str | None = None
 ) -> list[StreamingQuery]:
     """Estimate the authors of each keyword per ten minutes, from one small sketch per window."""
-    users = F.hll_sketch_estimate(distinct_sketch(F.col("user_id")))
-    reach = (
-        _watermarked(messages, "received_at", delay)
-        .groupBy("keyword", F.window("instant", "10 minutes"))
-        .agg(F.count("*").alias("occurrences"), users.alias("users"))
-        .withColumn("window_end", window_end_text(F.col("window")))
-    )
-    return [upsert_into(reach, store, REACH, every)]
+
+    def sketches(batch: DataFrame) -> DataFrame:
+        return (
+            _in_windows(batch, "received_at", 10 * MINUTE)
+            .groupBy(*REACH.key)
+            .agg(
+                F.count("*").alias("occurrences"), distinct_sketch(F.col("user_id")).alias("sketch")
+            )
+        )
+
+    def combine(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        return (
+            rows.groupBy(*key)
+            .agg(
+                F.sum("occurrences").alias("occurrences"), F.hll_union_agg("sketch").alias("sketch")
+            )
+            .withColumn("users", F.hll_sketch_estimate("sketch"))
+        )
+
+    return [add_into(messages, store, REACH, every, sketches, combine)]
 
 
-def _watermarked(messages: DataFrame, time: str, delay: str) -> DataFrame:
-    occurrences = keyword_occurrences(messages).withColumn("instant", as_instant(F.col(time)))
-    return occurrences.withWatermark("instant", delay)
+def _in_windows(
+    messages: DataFrame, time: str, seconds: int, slide: int | None = None
+) -> DataFrame:
+    """Each keyword occurrence, once for every window that holds it, with that ``window_end``."""
+    window = F.window(as_instant(F.col(time)), f"{seconds} seconds", f"{slide or seconds} seconds")
+    windowed = keyword_occurrences(messages).withColumn("span", window)
+    return windowed.withColumn("window_end", window_end_text(F.col("span")))
 
 
 def stream_tumbling_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,4 +137,4 @@ def stream_sliding_mood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_approx_keyword_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many authors used each keyword per ten minutes, next to how often it occurred."""
-    return replay_messages(follow_keyword_reach, spark, data_dir).read(REACH)
+    return replay_messages(follow_keyword_reach, spark, data_dir).read(REACH).drop("sketch")

@@ -6,76 +6,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyloom.operators.joins import union_all
+from keyloom.plans.music.edits import winning_writes
 from keyloom.plans.music.styles import count_styles, style_mentions
 from keyloom.plans.music.tables import PERFORMER_WRITES, PERFORMERS, STYLE_DISTRIBUTION
+from keyloom.runtime import cached
 from keyloom.sources.spec import TableSpec
 from keyloom.sources.store import Store
 from keyloom.sources.versions import Load
 from keyloom.streaming.landing import replay
 from keyloom.streaming.sinks import for_each_batch, is_fresh_start
 
-# The performers that the stream has written, laid over the stored ones so that a batch never
-# rewrites the whole catalogue. Each row keeps its write's id, so that a late write cannot undo it.
-EDITED_PERFORMERS = TableSpec(
-    "edited_performers",
-    {**PERFORMERS.columns, "write_id": "bigint"},
-    key=PERFORMERS.key,
-    version="write_id",
-)
+# The last write that the stream has applied to each name, so that a late one cannot undo it.
+APPLIED_WRITES = TableSpec("applied_writes", {"name": "string", "applied": "bigint"}, key=("name",))
 
 LIVE_DISTRIBUTION = STYLE_DISTRIBUTION.named("live_distribution_by_style")
 
 
-def live_performers(store: Store) -> DataFrame:
-    """The stream's copy of the performers: the stored rows with all writes so far."""
-    edited = store.read(EDITED_PERFORMERS)
-    untouched = store.read(PERFORMERS).join(edited, "name", "left_anti")
-    return union_all([edited, untouched])
-
-
-def distribution_changes(store: Store, writes: DataFrame) -> DataFrame:
-    """+1 for each style of a write that beats its name's current row, and -1 for each of that row.
-
-    The written names narrow both tables before anything else, so that those are only scanned while
-    the batch is small enough for Spark to broadcast.
-    """
-    held = union_all([store.read(EDITED_PERFORMERS), store.read(PERFORMERS)])
-    row = F.struct("write_id", "type", "styles")
-    names = writes.select("name").distinct()
-    before = held.join(names, "name", "left_semi").select("name", row.alias("old"))
-    signed = F.array(
-        F.struct("new.type", "new.styles", F.lit(1).alias("count")),
-        F.struct("old.type", "old.styles", F.lit(-1).alias("count")),
+def distribution_changes(replaced: DataFrame, written: DataFrame) -> DataFrame:
+    """A ``count`` of +1 for each style of the written rows, and -1 for each replaced one."""
+    signed = written.withColumn("count", F.lit(1)).unionByName(
+        replaced.withColumn("count", F.lit(-1))
     )
-    replaced = (
-        union_all([before, writes.select("name", row.alias("new"))])
-        .groupBy("name")
-        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
-        .where(F.col("old.write_id").isNull() | (F.col("new.write_id") > F.col("old.write_id")))
-    )
-    return style_mentions(replaced.select(F.inline(signed)), "count")
+    return style_mentions(signed, "count")
 
 
 def follow_style_distribution(
     store: Store, writes: DataFrame, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Upsert streamed writes into a copy of the performers and move the style counts with them.
+    """Upsert streamed writes into the performers and move the style counts with them.
 
-    While the stream is in use, it must be the only way in which performers change.
+    A batch reads and rewrites only the partitions of its own names. While the stream is in use, it
+    must be the only way in which performers change.
     """
-    edited, distribution = store.table(EDITED_PERFORMERS), store.table(LIVE_DISTRIBUTION)
+    performers, applied = store.table(PERFORMERS), store.table(APPLIED_WRITES)
+    distribution = store.table(LIVE_DISTRIBUTION)
     if is_fresh_start(store, LIVE_DISTRIBUTION.name):
-        edited.truncate()
-        distribution.rebuild(count_styles(store.read(PERFORMERS)))
-
-    def apply(batch: DataFrame, load: Load) -> None:
-        # The counts go first: they need the rows that the upsert is about to replace.
-        distribution.add(distribution_changes(store, batch), load)
-        edited.upsert(batch)
-
-    named = writes.dropna(subset="name")
-    return [for_each_batch(named, store, LIVE_DISTRIBUTION.name, apply, every)]
+        applied.truncate()
+        distribution.rebuild(count_styles(performers.read()))
+
+    def apply(latest: DataFrame, load: Load) -> None:
+        known = applied.read_around(latest).join(latest, "name", "left_semi")
+        is_news = F.coalesce(F.col("write_id") > F.col("applied"), F.lit(True))
+        with cached(latest.join(known, "name", "left").where(is_news)) as news:
+            replaced = performers.read_around(news).join(news, "name", "left_semi")
+            # Each step needs what the next one overwrites, so after a stop all can be repeated.
+            distribution.add(
+                distribution_changes(replaced, PERFORMERS.bind(news)), load, drop_zeros=True
+            )
+            performers.upsert(news)
+            applied.upsert(news.withColumn("applied", F.col("write_id")))
+
+    return [for_each_batch(writes, store, LIVE_DISTRIBUTION.name, apply, every, winning_writes)]
 
 
 def stream_style_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

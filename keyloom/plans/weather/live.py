@@ -8,28 +8,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyloom.operators import unchanged
 from keyloom.plans.weather.ingest import READINGS_CSV
-from keyloom.plans.weather.labels import with_sky_label
-from keyloom.plans.weather.means import MEASURES
+from keyloom.plans.weather.labels import create_sky_labels, with_sky_label
+from keyloom.plans.weather.seasons import MEASURES
 from keyloom.plans.weather.tables import READINGS, SKY_LABELS, STATION, WEATHER_LINES
-from keyloom.sources.spec import TableSpec
+from keyloom.sources.lines import number_lines, with_splits
+from keyloom.sources.loading import rejected_lines, upsert_csv
+from keyloom.sources.spec import TableSpec, hashed
 from keyloom.sources.store import Store
 from keyloom.sources.versions import Load
-from keyloom.streaming.landing import replay
-from keyloom.streaming.sinks import append_to_folder, for_each_batch
+from keyloom.streaming.landing import read_text_landing, replay
+from keyloom.streaming.sinks import for_each_batch
 
 # Each reading keeps the line that it came from, so a late or repeated file cannot undo a newer
-# correction. Partitions follow the month, so a batch rewrites the months it touches and no others.
+# correction. Partitions follow the month and, as the months grow, a hash of the station.
 LIVE_READINGS = dataclasses.replace(
     READINGS,
     name="live_readings",
     columns={**READINGS.columns, "line_id": "bigint"},
     version="line_id",
-    partition_by=("year", "month"),
-    partitions=1024,
+    split_by=(hashed("year", "month"),),
+    partitions=1,
 )
 
-REJECTED_FOLDER = "live_readings_rejected_lines"
+# Lines in real files have no ids. The greatest file name wins, and within a file the last line.
+DELIVERED_READINGS = dataclasses.replace(
+    LIVE_READINGS,
+    name="delivered_readings",
+    columns={**READINGS.columns, "origin": "struct<file_name: string, line_no: bigint>"},
+    version="origin",
+)
+
+DELIVERED_FILES = TableSpec(
+    "delivered_files", {"file_name": "string", "lines": "bigint"}, key=("file_name",)
+)
 
 STATION_MEANS = TableSpec(
     "station_monthly_means",
@@ -41,8 +54,7 @@ STATION_MEANS = TableSpec(
         **dict.fromkeys(MEASURES, "double"),
     },
     key=(STATION, "year", "month"),
-    partition_by=("year",),
-    partitions=128,
+    split_by=(hashed("year"),),
 )
 
 STATION_MEANS_READINGS = dataclasses.replace(
@@ -60,12 +72,48 @@ def follow_readings(
     table = store.table(LIVE_READINGS).create()
 
     def upsert(batch: DataFrame, _: Load) -> None:
-        table.upsert(with_sky_label(batch, store.read(SKY_LABELS)))
+        labels = store.read(SKY_LABELS)
+        upsert_csv(table, READINGS_CSV.parse(batch), lambda rows: with_sky_label(rows, labels))
+
+    return [for_each_batch(lines, store, LIVE_READINGS.name, upsert, every)]
+
 
-    return [
-        for_each_batch(READINGS_CSV.rows(lines), store, LIVE_READINGS.name, upsert, every),
-        append_to_folder(READINGS_CSV.rejects(lines), store, REJECTED_FOLDER, every),
-    ]
+def follow_csv_files(store: Store, folder: str, every: str | None = None) -> list[StreamingQuery]:
+    """Upsert the readings of the CSV files, plain or compressed, that are dropped into a folder.
+
+    A file is known by its name without the compression suffix, so sending it again changes nothing.
+    """
+    table, files = store.table(DELIVERED_READINGS).create(), store.table(DELIVERED_FILES).create()
+    store.table(rejected_lines(DELIVERED_READINGS)).create()
+    create_sky_labels(store)
+
+    def prepare(rows: DataFrame) -> DataFrame:
+        traced = rows.withColumn("origin", F.struct("file_name", "line_no"))
+        return with_sky_label(traced, store.read(SKY_LABELS))
+
+    def upsert(batch: DataFrame, _: Load) -> None:
+        lines = number_lines(batch, folder)
+        upsert_csv(table, READINGS_CSV.parse(lines), prepare)
+        files.upsert(lines.groupBy("file_name").agg(F.max("line_no").alias("lines")))
+
+    texts = with_splits(read_text_landing(store.spark, folder))
+    return [for_each_batch(texts, store, DELIVERED_READINGS.name, upsert, every)]
+
+
+def account_for_files(store: Store) -> DataFrame:
+    """For each followed CSV file, its lines, its rejects and the stored readings that it gave."""
+    rejects = (
+        store.read(rejected_lines(DELIVERED_READINGS))
+        .groupBy("file_name")
+        .agg(F.count("*").alias("rejected"), F.min("line_id").alias("first_rejected"))
+    )
+    winners = (
+        store.read(DELIVERED_READINGS)
+        .groupBy("origin.file_name")
+        .agg(F.count("*").alias("readings"), F.avg("temperature").alias("mean_temperature"))
+    )
+    files = store.read(DELIVERED_FILES).join(rejects, "file_name", "left")
+    return files.join(winners, "file_name", "left").fillna(0, ["rejected", "readings"])
 
 
 def follow_station_means(
@@ -73,22 +121,24 @@ def follow_station_means(
 ) -> list[StreamingQuery]:
     """Keep every station's monthly means current under readings and their corrections.
 
-    The months that a batch touches are averaged again from their winning readings. Unlike adjusting
-    running sums, that can be repeated after a stop and gathers no rounding error.
+    Just the stations and months in a batch are averaged again from their winning readings. Unlike
+    adjusting running sums, that can be repeated after a stop and gathers no rounding error.
     """
     readings = store.table(STATION_MEANS_READINGS).create()
     means = store.table(STATION_MEANS).create()
 
     def update(batch: DataFrame, _: Load) -> None:
+        groups = batch.select(*STATION_MEANS.key).distinct()
         means.upsert(
             readings.upsert(batch)
-            .read_around(batch)
+            .read_around(groups)
+            .join(groups, list(STATION_MEANS.key), "left_semi")
             .groupBy(*STATION_MEANS.key)
             .agg(F.count("*").alias("readings"), *(F.avg(name).alias(name) for name in MEASURES))
         )
 
     parsed = STATION_MEANS_READINGS.bind(READINGS_CSV.rows(lines))
-    return [for_each_batch(parsed, store, STATION_MEANS.name, update, every)]
+    return [for_each_batch(parsed, store, STATION_MEANS.name, update, every, keep=unchanged)]
 
 
 def stream_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

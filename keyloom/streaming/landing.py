@@ -23,6 +23,11 @@ def read_landing(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     return spark.readStream.schema(spec.schema).parquet(str(path))
 
 
+def read_text_landing(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files, plain or compressed, that arrive in a folder or below it."""
+    return spark.readStream.text(str(path), recursiveFileLookup=True)
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries end. If one fails, stop the others and raise its error."""
     running = list(queries)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,11 +17,16 @@ from keyloom.operators import Transform, unchanged
 from keyloom.runtime import SHUFFLE_PARTITIONS, cached, fixed_partitions, setting
 from keyloom.sources.spec import TableSpec
 from keyloom.sources.store import Store
+from keyloom.sources.table import Combine
 from keyloom.sources.versions import Load
 
 # A stream copies the session's settings as it starts, so starts must not overlap.
 _STARTING = threading.Lock()
 
+# This store keeps a stream's state on the executors' disks instead of in their heaps.
+_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SAVE_CHANGES_ONLY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
 
 def is_fresh_start(store: Store, name: str) -> bool:
     """Whether the stream ``name`` has no saved progress to resume from."""
@@ -33,46 +39,49 @@ def for_each_batch(
     name: str,
     handle: Callable[[DataFrame, Load], object],
     every: str | None = None,
+    keep: Transform | None = None,
 ) -> StreamingQuery:
     """Hand each batch of new or updated rows to ``handle``, with a name for that batch.
 
+    A handler that reads its batch more than once names what to ``keep`` of it, and gets that
+    cached.
+
     After a stop, the unfinished batch comes again under the same name. ``handle`` must therefore
     make only writes that can be repeated, or pass the name on to the table that it adds to.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # Spark saves a stream's state only as the batch is computed, which a handler may skip.
-            batch.write.format("noop").mode("append").save()
-            handle(batch, Load(name, batch_id))
+        with cached(keep(batch)) if keep else nullcontext(batch) as rows:
+            handle(rows, Load(name, batch_id))
 
     return _start(stream.writeStream.outputMode("update").foreachBatch(run), store, name, every)
 
 
-def upsert_into(
-    stream: DataFrame, store: Store, spec: TableSpec, every: str | None = None
-) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate. A fresh start empties the table."""
-    table = store.table(spec)
-    if is_fresh_start(store, spec.name):
-        table.truncate()
-    return for_each_batch(stream, store, spec.name, lambda batch, _: table.upsert(batch), every)
-
-
 def add_into(
     stream: DataFrame,
     store: Store,
     spec: TableSpec,
     every: str | None = None,
     to_counts: Transform = unchanged,
+    combine: Combine | None = None,
 ) -> StreamingQuery:
-    """Add each batch, through ``to_counts``, to a counter table once. A fresh start empties it."""
+    """Add each batch, through ``to_counts``, to a counter table once. A fresh start empties it.
+
+    ``combine`` takes the place of addition for values such as sketches. The table is all the state
+    that this needs, so rows count in whatever order they land, and none is ever too late.
+    """
     table = store.table(spec)
     if is_fresh_start(store, spec.name):
         table.truncate()
 
     def add(batch: DataFrame, load: Load) -> None:
-        table.add(to_counts(batch), load)
+        if table.has_applied(load):
+            # Spark saves any state of the stream's own only as the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        elif combine:
+            table.accumulate(to_counts(batch), combine, load)
+        else:
+            table.add(to_counts(batch), load)
 
     return for_each_batch(stream, store, spec.name, add, every)
 
@@ -90,7 +99,7 @@ def _start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
     with (
         _STARTING,
         setting(store.spark, SHUFFLE_PARTITIONS, str(fixed_partitions(store.spark))),
-        # No sink here waits for a watermark, so an empty batch would only drop state a batch early.
-        setting(store.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"),
+        setting(store.spark, "spark.sql.streaming.stateStore.providerClass", _STATE_STORE),
+        setting(store.spark, _SAVE_CHANGES_ONLY, "true"),
     ):
         return timed.option("checkpointLocation", store.folder.path(f"_checkpoints/{name}")).start()

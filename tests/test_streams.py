@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import itertools
 from datetime import datetime, timedelta
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,14 +17,15 @@ from keyloom import Store
 from keyloom.plans.messages import counters, hashtags, sessions, windows
 from keyloom.plans.messages.keywords import MESSAGES
 from keyloom.plans.music import edits, live_styles
-from keyloom.plans.music.tables import PERFORMER_WRITES
+from keyloom.plans.music.tables import PERFORMER_WRITES, PERFORMERS
 from keyloom.plans.registry import restated_sql
 from keyloom.plans.weather import ingest, live
 from keyloom.plans.weather.tables import WEATHER_LINES
 from keyloom.sources import table
+from keyloom.sources.loading import rejected_lines
 from keyloom.streaming import landing
 from keyloom.streaming.landing import await_all, deliver, read_landing, replay, split_in_order
-from tests.support import assert_rows, duck, frame, tuples
+from tests.support import assert_rows, duck, frame, rows_by_file, tuples
 
 MIDNIGHT = datetime(2024, 1, 1)
 
@@ -33,21 +36,19 @@ def messages(spark, *rows):
     return frame(spark, MESSAGES.schema, [(key, 1, time, time, text) for key, time, text in timed])
 
 
-def test_keyword_counts_add_up_across_batches(spark, store):
-    first = messages(spark, (1, 1, "LOVE love! :) :-)"), (3, 5, "love"))
+def test_keyword_counts_add_up_and_lie_by_keyword_newest_first_across_midnight(spark, store):
+    first = messages(spark, (1, 1, "LOVE love! :) :-)"), (3, 5, "love"), (5, -9, "love :)"))
     second = messages(spark, (2, 4, "hate  hate :( love"), (4, 6, "lovely joy"))
     deliver(counters.follow_keyword_counts, store, MESSAGES, [first, second])
-    assert_rows(
-        store.read(counters.KEYWORD_COUNTS),
-        [
-            ("hate", "2024-01-01 00:00:05", 2),
-            ("joy", "2024-01-01 00:00:05", 2),
-            ("love", "2024-01-01 00:00:10", 1),
-            ("love", "2024-01-01 00:00:05", 2),
-            ("sadness", "2024-01-01 00:00:05", 1),
-        ],
-        ordered=True,
-    )
+    assert sum(rows_by_file(store.read(counters.KEYWORD_COUNTS)), []) == [
+        ("hate", "2024-01-01 00:00:05", 2),
+        ("joy", "2024-01-01 00:00:05", 2),
+        ("joy", "2023-12-31 23:59:55", 1),
+        ("love", "2024-01-01 00:00:10", 1),
+        ("love", "2024-01-01 00:00:05", 2),
+        ("love", "2023-12-31 23:59:55", 1),
+        ("sadness", "2024-01-01 00:00:05", 1),
+    ]
 
 
 def test_a_timed_stream_starts_from_empty_counters_and_keeps_running(spark, store, tmp_path):
@@ -72,17 +73,43 @@ def test_a_message_counts_at_its_first_delivery_even_if_it_returns_a_year_later(
     assert_rows(store.read(counters.FIRST_DELIVERY_COUNTS), [("love", "2024-01-01 00:00:05", 2)])
 
 
-def test_closed_intervals_leave_the_state(spark, store):
-    started = []
+def state_after(job, store, deliveries):
+    """The stateful operators of the last run of each stream of a job."""
+    runs = []
+    deliver(lambda *given: runs.append(job(*given)) or runs[-1], store, MESSAGES, deliveries)
+    return [state for query in runs[-1] for state in query.lastProgress.stateOperators]
 
-    def job(*arguments):
-        started.extend(windows.follow_posting_counts(*arguments))
-        return started[-2:]
 
-    hours = [messages(spark, (hour, hour * 3600, "love")) for hour in range(4)]
-    deliver(job, store, MESSAGES, hours)
-    (state,) = started[-2].lastProgress.stateOperators
-    assert state.numRowsTotal == 2 and store.read(windows.ON_TIME_COUNTS).count() == 4
+def test_intervals_take_no_state(spark, store):
+    hours = [messages(spark, (hour, hour * 3600, "love")) for hour in (3, 0)]
+    assert state_after(windows.follow_posting_counts, store, hours) == []
+    assert store.read(windows.ON_TIME_COUNTS).count() == 2
+
+
+def test_seen_ids_are_kept_on_disk_and_a_hot_id_reaches_them_once(spark, store):
+    repeats = messages(spark, *((7, second, "love") for second in range(500)))
+    (state,) = state_after(counters.follow_first_deliveries, store, [repeats])
+    assert state.numRowsUpdated == 1 and state.customMetrics["rocksdbGetCount"] < 5
+
+
+@pytest.mark.parametrize(
+    ("job", "spec"),
+    [
+        (counters.follow_keyword_counts, counters.KEYWORD_COUNTS),
+        (hashtags.follow_top_hashtags, hashtags.HASHTAG_COUNTS),
+        (sessions.follow_sessions, sessions.SESSIONS),
+    ],
+)
+def test_a_batch_neither_reads_nor_rewrites_earlier_days(spark, store, job, spec):
+    def deliveries():
+        yield messages(spark, (1, 0, "love #a"))
+        # The first day's file is spoilt on purpose, so that any read of it fails.
+        (path,) = store.read(spec).inputFiles()
+        Path(unquote(urlparse(path).path)).write_text("spoilt")
+        yield messages(spark, (2, 90_000, "love #a"))
+
+    deliver(job, store, MESSAGES, deliveries())
+    assert len(store.read(spec).inputFiles()) == 2
 
 
 def test_late_messages_are_diverted_once(spark, awkward_dir):
@@ -92,17 +119,17 @@ def test_late_messages_are_diverted_once(spark, awkward_dir):
     assert_rows(diverted, duck(awkward_dir, late))
 
 
-def test_bad_lines_are_quarantined_once(spark, awkward_dir):
-    store = replay(live.follow_readings, spark, awkward_dir, WEATHER_LINES, "line_id")
-    rejected = spark.read.parquet(store.folder.path(live.REJECTED_FOLDER))
+def test_bad_lines_are_quarantined_once_even_if_their_file_comes_twice(spark, awkward_dir):
+    store = Store.scratch(spark, awkward_dir)
+    deliver(live.follow_readings, store, WEATHER_LINES, [store.read(WEATHER_LINES)] * 2)
+    rejected = store.read(rejected_lines(live.LIVE_READINGS))
     assert_rows(rejected, duck(awkward_dir, restated_sql(ingest.weather_csv_rejects)))
 
 
 def test_streamed_writes_give_the_performers_of_a_batch_upsert(spark, awkward_dir):
     job = live_styles.follow_style_distribution
     store = replay(job, spark, awkward_dir, PERFORMER_WRITES, "write_id")
-    performers = live_styles.live_performers(store).drop("write_id")
-    assert_rows(performers, duck(awkward_dir, restated_sql(edits.upsert_rows)))
+    assert_rows(store.read(PERFORMERS), duck(awkward_dir, restated_sql(edits.upsert_rows)))
 
 
 @pytest.mark.parametrize(
@@ -110,6 +137,8 @@ def test_streamed_writes_give_the_performers_of_a_batch_upsert(spark, awkward_di
     [
         hashtags.stream_top_hashtags,
         sessions.stream_user_sessions,
+        windows.stream_tumbling_count,
+        windows.stream_sliding_mood,
         live.stream_weather_ingest,
         live.stream_weather_monthly_means,
         live_styles.stream_style_distribution,
@@ -156,6 +185,12 @@ def test_a_crash_just_after_a_write_repeats_nothing(spark, awkward_dir, monkeypa
     assert next(deliveries) == 4
 
 
+def test_a_file_that_lands_hours_late_still_adds_to_the_reach(spark, store):
+    deliveries = [messages(spark, (key, second, "love")) for key, second in enumerate([0, 9e4, 1])]
+    deliver(windows.follow_keyword_reach, store, MESSAGES, deliveries)
+    assert_rows(store.read(windows.REACH).select("occurrences", "users"), [(2, 1), (1, 1)])
+
+
 def test_deliveries_are_successive_and_complete(spark, awkward_dir):
     archive = Store(spark, awkward_dir).read(WEATHER_LINES)
     parts = [sorted(tuples(part)) for part in split_in_order(archive, "line_id")]
