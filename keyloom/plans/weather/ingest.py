@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keyloom.operators.joins import union_all
 from keyloom.operators.merge import latest_per_key
 from keyloom.plans.weather.labels import create_sky_labels, with_sky_label
+from keyloom.plans.weather.seasons import refresh_seasons
 from keyloom.plans.weather.tables import READINGS, SKY_LABELS, STATION, STATIONS, WEATHER_LINES
 from keyloom.runtime import materialize
 from keyloom.sources.csv import PlainCsv, QuotedCsv, decimal, integer, text
@@ -54,14 +55,19 @@ def load_stations(store: Store, lines: DataFrame) -> DataFrame:
     """Create the weather tables that are absent, then empty and refill the stations from CSV."""
     store.table(READINGS).create()
     create_sky_labels(store)
-    return reload_csv(store.table(STATIONS), lines, STATIONS_CSV).read()
+    return reload_csv(store.table(STATIONS), STATIONS_CSV.parse(lines)).read()
 
 
 def ingest_readings(store: Store, lines: DataFrame) -> DataFrame:
-    """Upsert CSV readings with the label of their sky code. The last line per hour wins."""
-    labels = store.read(SKY_LABELS)
-    table = store.table(READINGS)
-    return upsert_csv(table, lines, READINGS_CSV, lambda rows: with_sky_label(rows, labels)).read()
+    """Upsert CSV readings with the label of their sky code. The last line per hour wins.
+
+    Any stored monthly means are brought up to date.
+    """
+    create_sky_labels(store)
+    parsed, labels = READINGS_CSV.parse(lines), store.read(SKY_LABELS)
+    table = upsert_csv(store.table(READINGS), parsed, lambda rows: with_sky_label(rows, labels))
+    refresh_seasons(store, parsed.rows)
+    return table.read()
 
 
 def validate_readings(store: Store, lines: DataFrame) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.functions.dates import year_month_key
-from keyloom.functions.numbers import finite
 from keyloom.functions.text import UNKNOWN
-from keyloom.operators.joins import skew_join
-from keyloom.plans.weather.ingest import READINGS_CSV, validate_readings
+from keyloom.plans.weather.ingest import ingest_readings
+from keyloom.plans.weather.seasons import (
+    FRENCH_SPRING,
+    MEASURES,
+    Season,
+    monthly_means,
+    store_season,
+)
 from keyloom.plans.weather.tables import (
     READINGS,
     STATION,
@@ -20,101 +22,16 @@ from keyloom.plans.weather.tables import (
     station_countries,
     with_usable_temperature,
 )
-from keyloom.runtime import concurrently, materialize
-from keyloom.sources.spec import TableSpec
 from keyloom.sources.store import Store
 
-MEASURES = ("temperature", "pressure")
-
-
-@dataclass(frozen=True)
-class Season:
-    """The readings that a report on monthly means covers: one country and a range of months."""
-
-    country: str
-    first_month: int
-    last_month: int
-
-    @classmethod
-    def parse(cls, text: str) -> Season:
-        """The season written as a country and its first and last month, such as ``FR:3-6``."""
-        country, months = text.rsplit(":", 1)
-        first, last = months.split("-")
-        return cls(country, int(first), int(last))
-
-    def stations(self, store: Store) -> DataFrame:
-        """The stations whose code is exactly the country's."""
-        stations = station_countries(store.read(STATIONS))
-        return stations.where(F.col("country_code") == self.country).select(STATION)
-
-    def in_months(self) -> Column:
-        """Whether a reading's month is covered."""
-        return F.col("month").between(self.first_month, self.last_month)
-
-    @property
-    def means_table(self) -> TableSpec:
-        """The stored means."""
-        counts = {"readings": "bigint", "from_lines": "bigint"}
-        columns = {"year_month": "string", **counts, **dict.fromkeys(MEASURES, "double")}
-        name = f"monthly_means_{self.country}_{self.first_month}_{self.last_month}"
-        return TableSpec(name, columns, key=("year_month",))
-
-    @property
-    def readings_table(self) -> TableSpec:
-        """What the stored means were made from, by month, so that a correction can replace it."""
-        columns = {name: READINGS.columns[name] for name in (*READINGS.key, *MEASURES)}
-        return TableSpec(
-            f"{self.means_table.name}_readings",
-            {**columns, "line_id": "bigint"},
-            key=READINGS.key,
-            partition_by=("year", "month"),
-            partitions=256,
-        )
-
-
-FRENCH_SPRING = Season("FR", first_month=3, last_month=6)
-
 
 def refresh_monthly_means(
     store: Store, lines: DataFrame, season: Season = FRENCH_SPRING
 ) -> DataFrame:
-    """Fold CSV readings into the stored means, working out only the months that they affect.
-
-    The first call stores the means of the readings that are already in the store.
-    """
-    means, basis = store.table(season.means_table), store.table(season.readings_table)
-
-    def covered(readings: DataFrame) -> DataFrame:
-        in_months = basis.spec.bind(readings).where(season.in_months())
-        return skew_join(in_months, season.stations(store), [STATION], "left_semi")
-
-    def start() -> None:
-        if not means.exists():
-            stored = covered(store.read(READINGS).withColumn("line_id", F.lit(None)))
-            means.rebuild(_means_per_month(basis.rebuild(stored).read()))
-
-    loaded, *_ = concurrently(
-        store.spark,
-        lambda: materialize(covered(READINGS_CSV.rows(lines))),
-        lambda: validate_readings(store, lines),
-        start,
-    )
-    months = loaded.select("year", "month").distinct()
-    around = basis.upsert(loaded, latest_by="line_id").read_around(months)
-    affected = _means_per_month(around).join(months, ["year", "month"], "left_semi")
-    return means.upsert(affected).read()
-
-
-def _means_per_month(readings: DataFrame) -> DataFrame:
-    return (
-        readings.groupBy("year", "month")
-        .agg(
-            F.count("*").alias("readings"),
-            F.count("line_id").alias("from_lines"),
-            *(F.avg(finite(F.col(name))).alias(name) for name in MEASURES),
-        )
-        .withColumn("year_month", year_month_key(F.col("year"), F.col("month")))
-    )
+    """Load CSV readings and return a season's stored means, which later loads refresh too."""
+    store_season(store, season)
+    ingest_readings(store, lines)
+    return store.read(season.means_table)
 
 
 def weather_monthly_means(
@@ -124,29 +41,9 @@ def weather_monthly_means(
     first_month: int = FRENCH_SPRING.first_month,
     last_month: int = FRENCH_SPRING.last_month,
 ) -> DataFrame:
-    """Mean temperature and pressure per month over all stations of one country.
-
-    Readings are summed per station and month before the join, so neither a busy station nor a long
-    list of stations weighs on it.
-    """
-
-    def mean_of_parts(name: str) -> Column:
-        return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(name)
-
-    store, season = Store(spark, data_dir), Season(country, first_month, last_month)
-    return (
-        store.read(READINGS)
-        .where(season.in_months())
-        .groupBy(STATION, "year", "month")
-        .agg(
-            *(F.sum(finite(F.col(name))).alias(f"{name}_sum") for name in MEASURES),
-            *(F.count(finite(F.col(name))).alias(f"{name}_count") for name in MEASURES),
-        )
-        .join(season.stations(store), STATION, "left_semi")
-        .groupBy(year_month_key(F.col("year"), F.col("month")).alias("year_month"))
-        .agg(*map(mean_of_parts, MEASURES))
-        .orderBy("year_month")
-    )
+    """Mean temperature and pressure per month over all stations of one country."""
+    means = monthly_means(Store(spark, data_dir), Season(country, first_month, last_month))
+    return means.select("year_month", *MEASURES).orderBy("year_month")
 
 
 def weather_means_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import pytest
 
-from keyloom import Store
+from keyloom import KeyedTable, Store
 from keyloom.plans.labour.editions import TABLE_ORDER, load_unemployment
 from keyloom.plans.labour.reports import unemployment_high_years, unemployment_records
 from keyloom.plans.labour.tables import RATE
 from keyloom.plans.messages.counters import backfill_keyword_counts
+from keyloom.plans.weather.archive import archive_readings
 from keyloom.plans.weather.ingest import ingest_readings, load_stations
 from keyloom.plans.weather.labels import relabel_sky
 from keyloom.plans.weather.layouts import READINGS_BY_COUNTRY_DAY, rekey_readings
-from keyloom.plans.weather.means import refresh_monthly_means
+from keyloom.plans.weather.means import refresh_monthly_means, weather_monthly_means
+from keyloom.plans.weather.seasons import FRENCH_SPRING
 from keyloom.plans.weather.tables import READINGS
+from keyloom.sources.lines import read_lines
 from keyloom.sources.loading import rejected_lines, rejected_rows
 from tests.support import assert_rows, lines, rows_by_file, tuples, write_tables
 
@@ -47,6 +50,37 @@ def test_a_later_load_corrects_the_means_and_keeps_earlier_loads(spark, weather)
         )
 
 
+def test_stored_means_equal_the_report_after_either_kind_of_load(spark, weather):
+    for load, temperature in ((refresh_monthly_means, 20.0), (ingest_readings, 10.0)):
+        load(weather, lines(spark, reading(3, 0, temperature)))
+        stored = weather.read(FRENCH_SPRING.means_table).drop("readings", "from_lines")
+        for means in (stored, weather_monthly_means(spark, weather.folder.root)):
+            assert_rows(means, [("2014-03", temperature, 1000.0)])
+
+
+def test_a_reject_is_kept_once_whatever_other_files_are_loaded_with_it(spark, weather, tmp_path):
+    (tmp_path / "a.csv").write_text(reading(3, 0, 1))
+    (tmp_path / "b.csv").write_text(f"{reading(3, 1, 1)}\ncut,short")
+    for files in ("b.csv", "*.csv"):
+        ingest_readings(weather, read_lines(spark, f"{tmp_path}/{files}"))
+    assert_rows(
+        weather.read(rejected_lines(READINGS)).select("file_name", "line_id"), [("b.csv", 2)]
+    )
+
+
+def test_archiving_loses_nothing_if_it_stops_and_keeps_what_is_there(spark, weather, monkeypatch):
+    archive = Store.scratch(spark)
+    ingest_readings(archive, lines(spark, reading(1, 0, 1)))
+    ingest_readings(weather, lines(spark, reading(2, 0, 2), reading(3, 0, 3)))
+    with monkeypatch.context() as stopping, pytest.raises(AttributeError):
+        stopping.delattr(KeyedTable, "remove")
+        archive_readings(weather, archive, 2014, 3)
+    assert weather.read(READINGS).count() == 2
+    places = [("archive", 1), ("archive", 2), ("live", 3)]
+    for _ in range(2):
+        assert_rows(archive_readings(weather, archive, 2014, 3).select("location", "month"), places)
+
+
 def test_the_backfill_stores_the_labels_that_it_reports_and_nothing_else(spark, awkward_dir):
     store = Store.scratch(spark, awkward_dir)
     before = store.read(READINGS)
