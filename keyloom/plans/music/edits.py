@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.operators.merge import has_key, latest_per_key
+from keyloom.operators.merge import CELLS, has_key, latest_per_cell, latest_per_key
 from keyloom.plans.music.tables import PERFORMER_WRITES, PERFORMERS
-from keyloom.runtime import concurrently
 from keyloom.sources.loading import write_keyed
 from keyloom.sources.store import Store
 
@@ -48,20 +47,26 @@ def upsert_lost_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that whole-row writes would leave with a value that no editor meant them to have.
 
     An editor sends the whole record, stale cells included. ``intended`` is what the cell holds if
-    only the changed columns are applied, and ``written`` what it holds if whole rows are.
+    only the changed columns are applied, and ``written`` what it holds if whole rows are. For a
+    name that only whole rows would create, every ``intended`` is null.
     """
 
-    def cells(performers: DataFrame, name: str) -> DataFrame:
-        texts = performers.withColumn("styles", F.to_json("styles"))
-        return texts.select("name", F.array(*PERFORMERS.values).alias(name))
-
-    by_cell, by_row = concurrently(
-        spark, partial(upsert_columns, spark, data_dir), partial(upsert_rows, spark, data_dir)
-    )
+    def compared(name: str) -> Column:
+        cell = F.col(CELLS)[name]
+        values = F.when(cell.isNotNull(), cell["value"]).otherwise(F.col(name)), F.col("row")[name]
+        intended, written = (F.to_json(value) if name == "styles" else value for value in values)
+        return F.struct(
+            F.lit(name).alias("column_name"), intended.alias("intended"), written.alias("written")
+        )
+
+    store = Store(spark, data_dir)
+    writes = store.read(PERFORMER_WRITES)
+    patches = latest_per_cell(writes, PERFORMERS.key, PERFORMERS.values, "write_id", "changed")
     return (
-        cells(by_row, "written")
-        .join(cells(by_cell, "intended"), "name")
-        .withColumn("column_name", F.lit(PERFORMERS.values))
-        .select("name", F.inline(F.arrays_zip("column_name", "intended", "written")))
+        winning_writes(writes)
+        .select("name", F.struct(*PERFORMERS.values).alias("row"))
+        .join(patches, "name", "left")
+        .join(store.read(PERFORMERS), "name", "left")
+        .select("name", F.inline(F.array(*map(compared, PERFORMERS.values))))
         .where(~F.equal_null("intended", "written"))
     )

@@ -14,6 +14,5 @@ SELECT name, column_name,
         FILTER (list_contains(changed, column_name)) AS intended,
     first(value ORDER BY write_id DESC NULLS LAST) AS written
 FROM cells
-WHERE name IN (SELECT name FROM cells WHERE list_contains(changed, column_name))
 GROUP BY name, column_name
 HAVING intended IS DISTINCT FROM written
