@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pkgutil
 
-from keyloom.cli.inputs import CsvFiles, Landing, Pairs, SearchTerms, StoreAt, Value
+from keyloom.cli.inputs import CsvFiles, Landing, Pairs, SearchTerms, StoreAt, Switch, Value
 from keyloom.plans import admin
 from keyloom.plans.labour import editions
 from keyloom.plans.messages import (
@@ -31,7 +31,8 @@ from keyloom.plans.music import (
 from keyloom.plans.music import layouts as music_layouts
 from keyloom.plans.music.tables import PERFORMER_WRITES
 from keyloom.plans.search import finding, indexing
-from keyloom.plans.weather import climate, forecasts, ingest, labels, live, means
+from keyloom.plans.stores import moving, reports
+from keyloom.plans.weather import archive, climate, forecasts, ingest, labels, live, means
 from keyloom.plans.weather import layouts as weather_layouts
 from keyloom.plans.weather.tables import WEATHER_LINES
 
@@ -41,6 +42,9 @@ SEARCH = SearchTerms("search")
 TOP = Value("top", "how many to list before the rest is summed", int)
 BUCKETS = Value("buckets", "the number of buckets", int)
 EVERY = Value("every", "keep running at this interval, as in '5 seconds'; else catch up and stop")
+SQL = Value("text", "the SQL text")
+FUNCTIONS = Pairs("functions", "named functions for the SQL text, as in 'twice(n int)=2 * n'")
+FILE_STREAM = (STORE, Value("folder", "a folder of text files, also compressed"), EVERY)
 MESSAGE_STREAM = (STORE, Landing("messages", keywords.MESSAGES), EVERY)
 LINE_STREAM = (STORE, Landing("lines", WEATHER_LINES), EVERY)
 WRITE_STREAM = (STORE, Landing("writes", PERFORMER_WRITES), EVERY)
@@ -53,11 +57,30 @@ COMMANDS = {
         Pairs("settings", "the query's parameters, with values in JSON, as in top=5"),
     ),
     "sql": (
-        admin.query_by_sql,
+        reports.query_by_sql,
         STORE,
-        Value("text", "the SQL text"),
+        SQL,
+        FUNCTIONS,
         Value("namespace", "also offer the tables as <namespace>.<table>"),
     ),
+    "store-report": (
+        reports.store_report,
+        STORE,
+        SQL,
+        FUNCTIONS,
+        Value("table", "the name of the result table"),
+        Value("key", "its key columns", many=True),
+    ),
+    "migrate": (
+        moving.migrate_tables,
+        SOURCE,
+        TARGET,
+        Value("tables", "the tables to copy; by default all", many=True),
+        Pairs(
+            "transforms", "DataFrame functions, as in albums=module:name", kind=pkgutil.resolve_name
+        ),
+        Pairs("keys", "new keys, as in albums=performer,title", kind=lambda key: key.split(",")),
+    ),
     "repartition": (
         admin.repartition_table,
         STORE,
@@ -66,7 +89,13 @@ COMMANDS = {
     ),
     "unused-paths": (admin.list_unused_paths, STORE),
     # Music
-    "load-catalog": (catalog.load_catalog, STORE, CSV),
+    "load-catalog": (
+        catalog.load_catalog,
+        STORE,
+        CSV,
+        Switch("allow_empty", "go on, and empty its table, if a file is missing or empty"),
+    ),
+    "export-catalog": (catalog.export_catalog, SOURCE, TARGET),
     "load-performers": (catalog.load_performers, STORE, CSV),
     "load-albums": (catalog.load_albums, STORE, CSV),
     "apply-row-writes": (edits.apply_row_writes, STORE),
@@ -129,12 +158,22 @@ COMMANDS = {
     "rekey-readings": (weather_layouts.rekey_readings, STORE),
     "daily-summary": (weather_layouts.rebuild_daily_summary, STORE),
     "follow-readings": (live.follow_readings, *LINE_STREAM),
+    "follow-csv": (live.follow_csv_files, *FILE_STREAM),
+    "account-for-csv": (live.account_for_files, STORE),
+    "archive-readings": (
+        archive.archive_readings,
+        SOURCE,
+        TARGET,
+        Value("year", "the first year that stays", int),
+        Value("month", "the first month of that year that stays", int),
+    ),
     "follow-station-means": (live.follow_station_means, *LINE_STREAM),
     "cluster-climates": (climate.cluster_climates, STORE, Value("climates", "how many", int)),
     "model-temperature": (forecasts.model_temperature, STORE),
     "model-rain": (forecasts.model_rain, STORE),
     # Messages
     "count-keywords": (counters.follow_keyword_counts, *MESSAGE_STREAM),
+    "capture-messages": (counters.capture_messages, *FILE_STREAM),
     "count-first-deliveries": (counters.follow_first_deliveries, *MESSAGE_STREAM),
     "count-by-posting-time": (windows.follow_posting_counts, *MESSAGE_STREAM),
     "backfill-keywords": (

@@ -60,18 +60,30 @@ class Value(Input):
         )
 
 
+@dataclass(frozen=True)
+class Switch(Input):
+    """A choice that is off unless it is named."""
+
+    help: str
+
+    def declare(self, parser: ArgumentParser, job: Job) -> None:
+        parser.add_argument(self.flag, action="store_true", help=self.help)
+
+
 @dataclass(frozen=True)
 class Pairs(Input):
     """A mapping, given as ``KEY=VALUE`` pairs."""
 
     help: str
     key_kind: Callable[[str], Any] = str
+    kind: Callable[[str], Any] = str
 
     def declare(self, parser: ArgumentParser, job: Job) -> None:
         _add_pairs(parser, self.flag, self.help)
 
-    def resolve(self, spark: SparkSession, given: Namespace) -> dict[Any, str]:
-        return {self.key_kind(key): value for key, value in getattr(given, self.parameter)}
+    def resolve(self, spark: SparkSession, given: Namespace) -> dict[Any, Any]:
+        pairs = getattr(given, self.parameter)
+        return {self.key_kind(key): self.kind(value) for key, value in pairs}
 
 
 class StoreAt(Input):

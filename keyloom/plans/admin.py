@@ -1,4 +1,4 @@
-"""Jobs on a store as a whole: ad hoc questions and upkeep."""
+"""Running a query by name, and the upkeep of a store."""
 
 from __future__ import annotations
 
@@ -7,8 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from keyloom.plans.registry import all_queries, all_tables
-from keyloom.sources.catalog import offer_namespace, run_sql
+from keyloom.plans.registry import all_queries
 from keyloom.sources.records import literal_rows
 from keyloom.sources.store import Store
 
@@ -22,19 +21,8 @@ def run_query(store: Store, name: str, settings: Mapping[str, str]) -> DataFrame
     return queries[name](store.spark, store.folder.root, **parameters)
 
 
-def query_by_sql(store: Store, text: str, namespace: str | None = None) -> DataFrame:
-    """Run SQL text over the store's tables, quarantines and indexes included.
-
-    Tables go by their plain names and, with a ``namespace``, also by qualified ones.
-    """
-    tables = [*filter(store.has_snapshot, all_tables()), *store.written_tables()]
-    if namespace:
-        offer_namespace(store, tables, namespace)
-    return run_sql(store, tables, text)
-
-
 def repartition_table(store: Store, table: str, partitions: int) -> DataFrame:
-    """Divide a grown table into more partitions, so that each write rewrites less of it."""
+    """Divide a table into more partitions than its size alone would give it."""
     specs = {spec.name: spec for spec in store.written_tables()}
     if table not in specs:
         raise ValueError(f"no written table {table}; there are {', '.join(specs)}")

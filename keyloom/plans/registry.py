@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyloom import plans
 from keyloom.sources.spec import TableSpec
+from keyloom.sources.store import Store
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -30,9 +31,18 @@ def all_tables() -> list[TableSpec]:
     return list({spec.name: spec for spec in _members() if isinstance(spec, TableSpec)}.values())
 
 
+def tables_in(store: Store) -> dict[str, TableSpec]:
+    """By name, the tables that a store has written, and the declared ones that it starts from."""
+    inherited = tables_in(store.base).values() if store.base else ()
+    specs = [*inherited, *filter(store.has_snapshot, all_tables()), *store.written_tables()]
+    return {spec.name: spec for spec in specs}
+
+
 def restated_sql(query: Query) -> str | None:
     """The DuckDB SQL kept beside ``query``, or None if its result is an estimate or a model's."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     source = files(package) / "sql" / f"{query.__name__}.sql"
     return source.read_text(encoding="utf-8") if source.is_file() else None
 

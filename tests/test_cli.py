@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import gzip
 import inspect
 import shlex
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
 
+from keyloom import Store
 from keyloom.cli import main
 from keyloom.cli.commands import COMMANDS
-from keyloom.plans.messages.counters import KEYWORD_COUNTS
+from keyloom.plans.messages.counters import CAPTURED_FOLDER, KEYWORD_COUNTS, count_by_arrival
+from keyloom.plans.music.tables import ALBUMS, COUNTRIES, PERFORMERS
 from keyloom.plans.registry import all_queries
-from tests.support import assert_rows, write_tables
+from tests.support import assert_rows, tuples, write_tables
 
 
 @pytest.fixture
@@ -84,3 +87,95 @@ def test_a_scheduled_stream_takes_only_what_is_new(run, store, tmp_path):
     for _ in range(2):
         run(f"count-keywords --landing {folder}")
         assert_rows(store.read(KEYWORD_COUNTS), [("joy", "2024-01-01 00:00:05", 1)])
+
+
+def test_compressed_exports_load_and_a_missing_one_changes_nothing(run, store, tmp_path):
+    exports = {"performers": b"Ada,,,,,,", "albums": b"Ada,One,,,,", "countries": b"Peru\na,b"}
+    for name, content in exports.items():
+        (tmp_path / f"{name}.csv.gz").write_bytes(gzip.compress(content))
+    loaded = [("performers", 1, 0, 0, 1), ("albums", 1, 0, 0, 1)]
+    assert_rows(run(f"load-catalog --csv {tmp_path}/*.gz"), [*loaded, ("countries", 2, 1, 0, 1)])
+    with pytest.raises(FileNotFoundError, match="performers.csv"):
+        run(f"load-catalog --csv {tmp_path}/[ac]*.gz")
+    assert store.read(PERFORMERS).count() == 1
+    again = run(f"load-catalog --csv {tmp_path}/[ap]*.gz --allow-empty")
+    assert_rows(again, [*loaded, ("countries", 0, 0, 0, 1)])
+
+
+def test_an_exported_catalogue_loads_again(spark, run, store, tmp_path):
+    tables = {
+        "performers": [('\ufeffA "B"', "x,y", None, None, None, None, ["it's", "", "it's"])],
+        "albums": [(" One ", None, -5, None, None, None)],
+        "countries": [("\ufeffPeru",)],
+    }
+    source = write_tables(
+        tmp_path / "source", **{**tables, "countries": [("a\nb",), *tables["countries"]]}
+    )
+    run(f"export-catalog --source {source} --target {tmp_path}/out")
+    run(f"load-catalog --csv {next(tmp_path.glob('out/catalog_exports/*/'))}/*.csv")
+    for spec in (PERFORMERS, ALBUMS, COUNTRIES):
+        assert_rows(store.read(spec), tables[spec.name])
+    target = Store(spark, f"{tmp_path}/out")
+    set_aside = [row for spec in target.written_tables() for row in tuples(target.read(spec))]
+    assert set_aside == [("a\nb", "line_break")]
+
+
+def test_a_report_calls_a_users_function_and_survives_a_failing_statement(run, store):
+    write_tables(Path(store.folder.root), countries=[("Peru",), ("Chile",)])
+    report = "store-report --table sizes --key name --functions 'twice(n int)=2 * n' --text"
+    sizes = [("Peru", 8), ("Chile", 10)]
+    assert_rows(run(f"{report} 'SELECT name, twice(length(name)) size FROM countries'"), sizes)
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        run(f"{report} 'SELECT name, int(name) size FROM countries'")
+    assert_rows(run("sql --text 'SELECT * FROM sizes'"), sizes)
+
+
+def test_any_table_migrates_under_a_new_key_and_again_without_change(spark, run, tmp_path):
+    albums = [("B", "Ada", 1990), ("A", "Ada", 1990), ("C", None, 1991)]
+    source = write_tables(tmp_path / "source", albums=albums, countries=[("Peru",)])
+    for _ in range(2):
+        account = run(
+            f"migrate --source {source} --target {tmp_path}/far --keys albums=performer,year"
+        )
+        totals = account.select("table_name", "stored", "set_aside").distinct()
+        assert_rows(totals, [("albums", 1, 2), ("countries", 1, 0)])
+    target = Store(spark, f"{tmp_path}/far")
+    moved, set_aside, _ = map(target.read, target.written_tables())
+    assert_rows(moved.select("title"), [("A",)])
+    assert_rows(
+        set_aside.select("title", "reason"), [("B", "repeated_key"), ("C", "null_performer")]
+    )
+
+
+def test_dropped_csv_files_count_once_plain_or_compressed(run, tmp_path):
+    def lines(*temperatures):
+        return "".join(f"s,2014,3,1,0,{value},0,0,0,0,0,0,0\n" for value in temperatures).encode()
+
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    (drop / "b.csv").write_bytes(lines(1, "bad", 2))
+    run(f"follow-csv --folder {drop}")
+    (drop / "a.csv").write_bytes(lines(9))
+    (drop / "b.csv.gz").write_bytes(gzip.compress(lines(1, "bad", 2)))
+    run(f"follow-csv --folder {drop}")
+    assert_rows(
+        run("account-for-csv"), [("a.csv", 1, 0, None, 0, None), ("b.csv", 3, 1, 2, 1, 2.0)]
+    )
+
+
+def test_raw_texts_keep_their_stamp_of_arrival_and_the_counters_agree(spark, run, store, tmp_path):
+    drop, archives = tmp_path / "drop", []
+    drop.mkdir()
+    for name, content in (
+        ("1.txt", b"love :)\n\n love \n"),
+        ("2.txt.gz", gzip.compress(b"love :)")),
+    ):
+        (drop / name).write_bytes(content)
+        run(f"capture-messages --folder {drop}")
+        archive = spark.read.parquet(store.folder.path(CAPTURED_FOLDER))
+        archives.append(tuples(archive))
+    texts, stamps = zip(*sorted(archives[1]))
+    assert texts == ("", " love ", "love :)", "love :)") and set(archives[0]) < set(archives[1])
+    age = datetime.now(timezone.utc).replace(tzinfo=None) - min(stamps)
+    assert timedelta(0) < age < timedelta(minutes=10)
+    assert_rows(store.read(KEYWORD_COUNTS), count_by_arrival(archive))
