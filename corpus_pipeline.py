@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables
-``labels`` and ``benchmark``, and works on all that the stage before it kept. All but the last return
-the columns that they were given.
+``labels`` and ``benchmark``, and works on all that the stage before it kept. All but the last
+return the columns that they were given.
 
 A null or empty text is never toxic, a duplicate or contaminated, stays as it is and is packed as
 one end token. Repeated rows leave the second stage as one. Rows with a null id are filtered and
