@@ -22,6 +22,8 @@ CHUNK_BYTES = 2 << 20
 # The bitmap in front of a join has this many 64-bit words at most: 8 MB with their numbers.
 BITMAP_WORDS = 1 << 19
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 TextBatchFunction = Callable[..., Sequence[object]]
 
 
@@ -30,6 +32,18 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def text_in_small_batches(docs: DataFrame) -> Column:
+    """The column ``text`` as UTF-8 bytes, null as empty, to hand to an Arrow function.
+
+    This lowers the session's limit on Arrow batches to ``CHUNK_BYTES``. A whole partition of texts
+    would otherwise be held several times over outside the executor's heap.
+    """
+    spark = docs.sparkSession
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > CHUNK_BYTES:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+    return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+
+
 def with_text_results(
     docs: DataFrame,
     compute: TextBatchFunction,
@@ -56,7 +70,7 @@ def with_text_results(
 
     # Spark would otherwise run the function once more for a filter on its result.
     once = F.arrow_udf(in_chunks, declared).asNondeterministic()
-    result, text = unused_name(), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+    result, text = unused_name(), text_in_small_batches(docs)
     scored = across_cores(docs).withColumn(result, once(text, *more))
     return scored.drop(*declared.names).select("*", f"{result}.*").drop(result)
 

@@ -36,7 +36,7 @@ _MULTIPLIERS = mix(np.arange(1, ORDER + 1)).astype(np.uint32) | np.uint32(1)
 # Words beyond the margin on the negative side are not ranked further.
 FLOOR = -1.0
 
-_PRODUCTS_AT_ONCE = 1 << 20
+_PRODUCTS_AT_ONCE = 1 << 17
 _NEWTON_STEPS = 30
 
 
@@ -90,7 +90,9 @@ class Machine:
     @cached_property
     def _weights(self) -> np.ndarray:
         folded = self.coefficients[self.landmarks.words] * self.landmarks.values
-        return np.bincount(self.landmarks.slots, folded, 1 << _SLOT_BITS).astype(np.float32)
+        weights = np.zeros(1 << _SLOT_BITS, np.float32)
+        np.add.at(weights, self.landmarks.slots, folded)
+        return weights
 
     def margins(self, words: Words) -> np.ndarray:
         """The decision value, at least ``FLOOR``, of words that stand between single spaces.

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import string
+import sys
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -15,15 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from keyloom.llm.arrays import expand, offsets_of, slices_of
-from keyloom.llm.frames import with_text_results
+from keyloom.llm.arrays import expand, offsets_of
+from keyloom.llm.frames import text_in_small_batches
+from keyloom.runtime import across_cores
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_BYTES = 4
 
-# A word is encoded once per chunk, so larger chunks save time.
-_CHUNK_BYTES = 32 << 20
-_BYTES_AT_ONCE = 1 << 20
+# Texts are cut in parts of about this size, and a word is encoded once for so many parts.
+_PART_BYTES, _PARTS_PER_CHUNK = 1 << 20, 32
 _WORDS_AT_ONCE = 10_000
 
 # The letters of Latin, Greek and Cyrillic lie below this. No normal form joins two of them.
@@ -32,6 +34,8 @@ _ALPHABETS_END = 0x530
 # If cutting this text into words changes its ids, the tokenizer is given whole texts.
 _PROBE = "It's  a test.\n\nOne,two... É.\u00a0\n\n x\t3.14 <|endoftext|>. A.\u0301 ΣΣ end. "
 
+_Part = tuple[pa.DictionaryArray, np.ndarray]
+
 
 class Encoder:
     """A tokenizer in the JSON format of ``tokenizers``, whose definition travels with each task.
@@ -48,10 +52,9 @@ class Encoder:
     def __getstate__(self) -> dict[str, str]:
         return {"_definition": self._definition}
 
-    def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+    def encode(self, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
         """The ids of each UTF-8 text, with no special tokens added."""
-        by_words = self._splits_at_words and any(texts)
-        return self._by_words(texts) if by_words else self._whole(texts)
+        return self._by_words(texts) if self._splits_at_words else self._whole(texts)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -79,21 +82,21 @@ class Encoder:
     @cached_property
     def _stops(self) -> np.ndarray:
         """By byte, the ASCII punctuation that ends a word: all but that of the special tokens."""
-        special = "".join(
-            token.content for token in self._tokenizer.get_added_tokens_decoder().values()
-        )
-        return np.isin(
-            np.arange(256), [ord(mark) for mark in set(string.punctuation) - set(special)]
-        )
-
-    def _whole(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        special = self._tokenizer.get_added_tokens_decoder().values()
+        marks = set(string.punctuation).difference(*(token.content for token in special))
+        return np.isin(np.arange(256), [ord(mark) for mark in marks])
+
+    def _whole(self, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
         decoded = (text.decode(errors="replace") for text in texts)
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in decoded)
         return (np.array(encoding.ids, "<u4") for encoding in encodings)
 
-    def _by_words(self, texts: list[bytes]) -> Iterator[np.ndarray]:
-        slices = slices_of(np.array([len(text) for text in texts]), _BYTES_AT_ONCE)
-        parts = [_cut(texts[part], self._stops) for part in slices]
+    def _by_words(self, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
+        parts = (_cut(part, self._stops) for part in _in_parts(texts))
+        for chunk in batched(parts, _PARTS_PER_CHUNK):
+            yield from self._put_together(chunk)
+
+    def _put_together(self, parts: Sequence[_Part]) -> Iterator[np.ndarray]:
         merged = pa.concat_arrays([words.dictionary for words, _ in parts]).dictionary_encode()
         ids, counts = self._word_ids(merged.dictionary)
         starts, remaining = offsets_of(counts), merged.indices.to_numpy()
@@ -131,14 +134,16 @@ def token_pieces(docs: DataFrame, encoder: Encoder, capacity: int, end_id: int =
     end = np.array([end_id], "<u4").tobytes()
     size = capacity * ID_BYTES
 
-    def pieces(texts: list[bytes]) -> list[list]:
-        documents = (ids.tobytes() + end for ids in encoder.encode(texts))
-        return [[[ids[at : at + size] for at in range(0, len(ids), size)] for ids in documents]]
+    @F.arrow_udf("array<binary>")
+    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        texts = (text for batch in batches for text in batch.to_pylist())
+        for part in _in_parts(ids.tobytes() + end for ids in encoder.encode(texts)):
+            cut = [[ids[at : at + size] for at in range(0, len(ids), size)] for ids in part]
+            yield pa.array(cut, pa.list_(pa.binary()))
 
-    cut = with_text_results(
-        docs.select("doc_id", "text"), pieces, "pieces array<binary>", chunk_bytes=_CHUNK_BYTES
-    )
-    return cut.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).select(
+    each = F.posexplode(pieces(text_in_small_batches(docs))).alias("piece", "ids")
+    encoded = across_cores(docs.select("doc_id", "text")).select("doc_id", each)
+    return encoded.select(
         "doc_id",
         "piece",
         (F.col("piece").cast("long") * capacity).alias("start"),
@@ -147,7 +152,19 @@ def token_pieces(docs: DataFrame, encoder: Encoder, capacity: int, end_id: int =
     )
 
 
-def _cut(texts: list[bytes], stops: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _in_parts(items: Iterable[bytes]) -> Iterator[list[bytes]]:
+    part, size = [], 0
+    for item in items:
+        part.append(item)
+        size += sys.getsizeof(item)
+        if size >= _PART_BYTES:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
+def _cut(texts: list[bytes], stops: np.ndarray) -> _Part:
     """The texts in words with their leading white space, and the number of each text's first.
 
     One of the ``stops`` after an ASCII letter starts a word too, which makes far fewer distinct.

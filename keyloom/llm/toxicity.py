@@ -144,7 +144,8 @@ def _readings(texts: list[bytes]) -> Words:
 
 def _bags(sample: Sample) -> _Bags:
     """The sample without near copies, whose shared rare words would pass for insults."""
-    numbers, seen, members, toxic = {}, np.zeros(1 << 26, bool), [], []
+    numbers, members, toxic = {}, [], []
+    seen = np.zeros(1 << sum(map(len, sample.texts), 1).bit_length(), bool)
     for texts, labels in sample.chunks():
         words = _readings(texts)
         hashes = words.hashes()

@@ -85,8 +85,10 @@ def letter_words(texts: Sequence[bytes]) -> Words:
 
 
 def spelled(spellings: Iterable[bytes]) -> Words:
-    """The letter words that have these :meth:`Words.spellings`."""
-    return letter_words([spelling.decode("utf-32-le").encode() for spelling in spellings])
+    """The letter words that have these :meth:`Words.spellings`, as one text."""
+    joined = " ".encode("utf-32-le").join([b"", *spellings, _PADDING.encode("utf-32-le")])
+    symbols = np.frombuffer(joined, np.uint32)
+    return split(symbols, np.array([0, len(symbols)]))
 
 
 def split(symbols: np.ndarray, bounds: np.ndarray) -> Words:
