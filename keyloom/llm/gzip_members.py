@@ -95,9 +95,8 @@ def _in_file_order(addresses: DataFrame) -> DataFrame:
 
     The number of tasks is fixed, since Spark would merge them by the addresses' small size.
     """
-    stretch, tasks = F.floor(F.col("offset") / _STRETCH_BYTES), fixed_partitions(
-        addresses.sparkSession
-    )
+    stretch = F.floor(F.col("offset") / _STRETCH_BYTES)
+    tasks = fixed_partitions(addresses.sparkSession)
     return addresses.repartition(tasks, "file", stretch).sortWithinPartitions("file", "offset")
 
 

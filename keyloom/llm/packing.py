@@ -76,9 +76,7 @@ def pack_pieces(
         if parts < 2:
             break
         settled.append(placed.where(~has_gap))
-        shuffled = number_rows(
-            gaps, [F.xxhash64("part", "sequences").asc(), F.asc("part")], "place"
-        )
+        shuffled = number_rows(gaps, [F.xxhash64("part", "sequences"), F.asc("part")], "place")
         pairs = shuffled.select("part", F.ceil(F.col("place") / 2).alias("pair"))
         paired = placed.join(measured(pairs), "part").groupBy("pair")
         placed, after = materialize_counting(

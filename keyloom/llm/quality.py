@@ -178,13 +178,11 @@ def _odd_words(words: Words, is_letter: np.ndarray) -> dict[str, np.ndarray]:
     has_letter = np.logical_or.reduceat(is_letter, words.starts)
     stutters = (hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])
     # Sorting by text and then by hash brings the repeats of a triple together.
-    triples = owners[2:].astype(np.uint64) << np.uint64(40) | hash_windows(hashes, 3) >> np.uint64(
-        24
-    )
+    triples = owners[2:] << 40 | (hash_windows(hashes, 3) >> 24).view(np.int64)
     triples = np.sort(triples[owners[2:] == owners[:-2]])
     found_in = {
         "words_without_letters": owners[~has_letter],
         "stuttered_words": owners[1:][stutters],
-        "repeated_word_triples": triples[1:][triples[1:] == triples[:-1]].view(np.int64) >> 40,
+        "repeated_word_triples": triples[1:][triples[1:] == triples[:-1]] >> 40,
     }
     return {name: np.bincount(own, minlength=len(words.counts)) for name, own in found_in.items()}

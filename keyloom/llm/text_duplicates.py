@@ -80,12 +80,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The rows of ``docs`` that :func:`near_duplicates` keeps, and one row only for each id."""
     kept, place = unused_name(), unused_name()
     verdicts = (
-        near_duplicates(docs, similarity).where(F.col("doc_id").isNotNull()).groupBy("doc_id")
-    )
-    verdicts = verdicts.agg(F.min("kept").alias(kept), F.count("*").alias("n"))
-    affected, repeated = materialize_counting(
-        verdicts.where(~F.col(kept) | (F.col("n") > 1)).drop("n"), F.col(kept)
+        near_duplicates(docs, similarity)
+        .dropna(subset="doc_id")
+        .groupBy("doc_id")
+        .agg(F.min("kept").alias(kept), F.count("*").alias("rows"))
+        .where(~F.col(kept) | (F.col("rows") > 1))
     )
+    affected, repeated = materialize_counting(verdicts.drop("rows"), F.col(kept))
     remaining = sparse_join(docs, affected, "doc_id", "left_anti").to(docs.schema)
     if not repeated:
         return remaining
@@ -142,9 +143,8 @@ def _confirm(similarity: Similarity, tile: pa.Table) -> pa.Table:
     groups = tile["group"].to_numpy()
     labels = groups.copy()
     for row in np.flatnonzero(pairs.any(axis=1)):
-        others = similarity.survivors(
-            signatures, row, np.flatnonzero(pairs[row] & (labels != labels[row]))
-        )
+        unconnected = np.flatnonzero(pairs[row] & (labels != labels[row]))
+        others = similarity.survivors(signatures, row, unconnected)
         for common in (overlaps.at_most, overlaps.exactly):
             total = overlaps.sizes[row] + overlaps.sizes[others]
             others = others[similarity.holds(common(row, others), total)]

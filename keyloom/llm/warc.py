@@ -146,9 +146,8 @@ def _head(first_line: str, fields: dict[str, Column | str]) -> Column:
 
 
 def _records(pages: DataFrame, moment: datetime) -> DataFrame:
-    revisits = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(
-        F.col("original.page_id")
-    )
+    original = F.col("original")
+    revisits = original.isNotNull() & ~F.col("page_id").eqNullSafe(original["page_id"])
     date = f"{moment:%Y-%m-%dT%H:%M:%SZ}"
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")}
     body = F.when(revisits, F.lit(b"")).otherwise(F.col("payload"))
@@ -167,10 +166,8 @@ def _records(pages: DataFrame, moment: datetime) -> DataFrame:
         "WARC-Page-ID": F.col("page_id"),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "digest"),
         "WARC-Profile": F.when(revisits, _REVISIT_PROFILE),
-        "WARC-Refers-To": F.when(
-            revisits, _record_id(F.col("original.page_id"), F.col("original.url"))
-        ),
-        "WARC-Refers-To-Target-URI": F.when(revisits, F.col("original.url")),
+        "WARC-Refers-To": F.when(revisits, _record_id(original["page_id"], original["url"])),
+        "WARC-Refers-To-Target-URI": F.when(revisits, original["url"]),
         "WARC-Refers-To-Date": F.when(revisits, date),
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": F.length("block"),

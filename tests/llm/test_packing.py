@@ -100,9 +100,8 @@ def test_documents_come_back_whole_from_their_sequences(spark):
 )
 def test_the_optimum_lies_between_the_bound_and_the_packing(case):
     capacity, lengths = case
-    bins, bound = best_fit_decreasing(np.array(lengths), capacity), lower_bound(
-        np.array(lengths), capacity
-    )
+    bins = best_fit_decreasing(np.array(lengths), capacity)
+    bound = lower_bound(np.array(lengths), capacity)
     assert np.bincount(bins, lengths).max() <= capacity
     assert math.ceil(
         sum(lengths) / capacity

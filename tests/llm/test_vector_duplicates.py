@@ -22,9 +22,8 @@ def clusters(seed, sizes, spread, dimension=32, shift=0.0):
 
 def compare(spark, vectors, labels, **settings):
     units = unit_vectors(vectors.astype(np.float64))
-    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(
-        len(units), dtype=bool
-    )
+    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
     least = least_ids(range(len(units)), np.argwhere(linked).tolist())
     expected = [(n, int(linked[n].sum()), least[n], least[n] == n) for n in range(len(units))]
     rows = frame(spark, SCHEMAS["embeddings"], zip(least, vectors.tolist(), labels.tolist()))
@@ -86,6 +85,5 @@ def test_the_learned_rotation_lowers_the_quantisation_error_and_balances_the_bit
     by_chance = error(points @ np.linalg.qr(rng.normal(size=(16, 16)))[0])
     assert error(points @ learn_rotation(points, rng)) < by_chance < error(points)
     units = unit_vectors(points + 0.2)
-    assert fit_quantiser(units, 0.93, 8, 0.9).codes(units).mean(axis=0) == pytest.approx(
-        0.5, abs=0.06
-    )
+    codes = fit_quantiser(units, 0.93, 8, 0.9).codes(units)
+    assert codes.mean(axis=0) == pytest.approx(0.5, abs=0.06)
