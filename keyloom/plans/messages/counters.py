@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from keyloom.functions.instants import MINUTE, from_epoch_seconds, interval_number, utc_text
 from keyloom.plans.messages.keywords import (
     MESSAGES,
-    first_deliveries,
     keyword_occurrences,
     newest_day_first,
     replay_messages,

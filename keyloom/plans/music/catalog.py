@@ -13,7 +13,6 @@ from keyloom.runtime import concurrently
 from keyloom.sources.csv import QuotedCsv, integer, text, text_list
 from keyloom.sources.lines import BULK_LINES, lines_of, written_line
 from keyloom.sources.loading import rejected_rows, reload_csv, upsert_csv
-from keyloom.sources.spec import TableSpec
 from keyloom.sources.store import Store
 
 PERFORMERS_CSV = QuotedCsv(

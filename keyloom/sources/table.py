@@ -203,12 +203,8 @@ class KeyedTable:
             if not touched:
                 return self
             stored = self._scan(version.only(touched))
-            if self._oversize(stored, touched) > 1:
-                whole = self._scan(version)
-                if (factor := self._oversize(whole, version.folders.keys())) > 1:
-                    finer = _divided(version, min(version.spec.partitions * factor, MAX_PARTITIONS))
-                    if finer.spec != version.spec:
-                        return self._write(union_all([whole, changes]), finer, combine)
+            if self._oversize(stored, touched) > 1 and (finer := self._finer(version)):
+                return self._write(union_all([self._scan(version), changes]), finer, combine)
             moving, staying = self._separated(stored, changes, len(touched))
             rows = _laid_out(union_all([moving, changes]), version.spec, combine, staying)
             return self._store(rows, version.only(version.folders.keys() - touched), touched)
@@ -217,6 +213,12 @@ class KeyedTable:
         """How many times its intended size the average of these partitions has."""
         return estimated_bytes(stored) // (len(partitions) * self.store.partition_bytes)
 
+    def _finer(self, version: Version) -> Version | None:
+        """A finer division, if the table as a whole has outgrown its own and not just a hot key."""
+        factor = self._oversize(self._scan(version), version.folders.keys())
+        partitions = min(version.spec.partitions * factor, MAX_PARTITIONS)
+        return _divided(version, partitions) if partitions > version.spec.partitions else None
+
     def _separated(
         self, stored: DataFrame, changes: DataFrame, partitions: int
     ) -> tuple[DataFrame, DataFrame | None]:
@@ -226,9 +228,8 @@ class KeyedTable:
         scattered = len(stored.inputFiles()) > _FILES_PER_PARTITION * partitions
         if scattered or fits_broadcast(stored) or not fits_broadcast(changed):
             return stored, None
-        return stored.join(changed, leading, "left_semi"), stored.join(
-            changed, leading, "left_anti"
-        )
+        moving = stored.join(changed, leading, "left_semi")
+        return moving, stored.join(changed, leading, "left_anti")
 
     def _write(
         self, rows: DataFrame, empty: Version, combine: Combine | None = None, size: int = 0
