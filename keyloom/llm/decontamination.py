@@ -65,7 +65,7 @@ def find_contamination(
         ``docs`` with ``n_words``, ``hit_spans`` (maximal ranges of word numbers, end exclusive),
         ``item_ids`` (as ascending strings), ``n_hit`` and ``contaminated``.
     """
-    found = unused_name()
+    found = unused_name("found", docs)
     schema = f"n_words bigint, hit_spans {_SPANS}, {found} array<string>"
     marked = docs.drop("hit_spans", "item_ids", "n_hit", "contaminated").withColumns(
         {"hit_spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -27,9 +26,12 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 TextBatchFunction = Callable[..., Sequence[object]]
 
 
-def unused_name() -> str:
-    """A name for a working column that no input can have."""
-    return f"_{uuid.uuid4().hex}"
+def unused_name(name: str, rows: DataFrame) -> str:
+    """``name`` for a working column, with as many underscores as keep it apart from ``rows``'."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{name}"
+    while name in taken:
+        name += "_"
+    return name
 
 
 def text_in_small_batches(docs: DataFrame) -> Column:
@@ -70,7 +72,7 @@ def with_text_results(
 
     # Spark would otherwise run the function once more for a filter on its result.
     once = F.arrow_udf(in_chunks, declared).asNondeterministic()
-    result, text = unused_name(), text_in_small_batches(docs)
+    result, text = unused_name("result", docs), text_in_small_batches(docs)
     scored = across_cores(docs).withColumn(result, once(text, *more))
     return scored.drop(*declared.names).select("*", f"{result}.*").drop(result)
 
@@ -84,7 +86,7 @@ def sparse_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner")
     """
     if fits_broadcast(other):
         return rows.join(other, key, how)
-    word, bits = unused_name(), unused_name()
+    word, bits = unused_name(f"{key}_word", rows), unused_name("bits", rows)
     hashed = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
     place = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS)).alias(word)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))

@@ -60,7 +60,7 @@ def pack_pieces(
     def exchange(pair: pa.Table) -> pa.Table:
         return _exchange(pair.sort_by("row"), capacity)
 
-    row = unused_name()
+    row = unused_name("row", pieces)
     numbered = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
     stored, count = materialize_counting(numbered)
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long")).otherwise(

@@ -121,7 +121,7 @@ def fit_quality(
 
 def score_quality(described: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the posterior probability that a row with these ``statistics`` is good."""
-    odds, statistics = unused_name(), F.col("statistics")
+    odds, statistics = unused_name("odds", described), F.col("statistics")
     against = model.poor.log_density(statistics) - model.good.log_density(statistics)
     scored = described.withColumn(odds, F.exp(F.least(against, F.lit(math.log(1e300)))))
     return scored.drop("score").withColumn("score", 1 / (1 + F.col(odds))).drop(odds)

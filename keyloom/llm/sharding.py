@@ -61,7 +61,7 @@ def assign_shards(
     The key is hashed as text, so its numeric type does not matter. Rows with equal keys share a
     shard, and a null key is placed like an empty one. No other column is read.
     """
-    slot = unused_name()
+    slot = unused_name("slot", rows)
     hashed = F.xxhash64(F.coalesce(F.col(key).cast("string"), F.lit("")))
     slotted = rows.withColumn(slot, F.pmod(hashed, F.lit(slots)).cast("int")).drop("slot", "shard")
     table = F.broadcast(lookup_table(rows.sparkSession, shards, slots))

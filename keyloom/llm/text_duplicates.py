@@ -78,7 +78,7 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs`` that :func:`near_duplicates` keeps, and one row only for each id."""
-    kept, place = unused_name(), unused_name()
+    kept, place = unused_name("kept", docs), unused_name("place", docs)
     verdicts = (
         near_duplicates(docs, similarity)
         .dropna(subset="doc_id")

@@ -45,7 +45,7 @@ def corpus(spark, tmp_path_factory):
 
 @pytest.mark.usefixtures("no_broadcast")
 def test_each_stage_takes_its_own_cases_and_keeps_all_columns(spark, corpus):
-    clashes = "score row kept contaminated n_words secrets offset"
+    clashes = "score row kept contaminated n_words secrets offset _Result _kept _found _bits"
     docs = with_clashes(read_table(spark, corpus, "documents"), clashes)
     left_after = [
         rows_of(KEPT, {0: CLEAN[0]}, COPIES, CONTAMINATED, LEAKING),
