@@ -129,10 +129,10 @@ def train_machine(
     signs = np.where(positive, 1.0, -1.0)
     weights, violating = np.zeros(features.shape[1]), np.ones(len(signs), bool)
     for _ in range(_NEWTON_STEPS):
-        rows = features[violating]
-        weighted = rows.T * costs[violating]
-        curvature = weighted @ rows + np.eye(len(weights)) / 2
-        weights = np.linalg.solve(curvature, weighted @ (signs[violating] - bias))
+        rows, roots = features[violating], np.sqrt(costs[violating])
+        rows *= roots[:, None]
+        curvature = rows.T @ rows + np.eye(len(weights)) / 2
+        weights = np.linalg.solve(curvature, rows.T @ (roots * (signs[violating] - bias)))
         before, violating = violating, signs * (features @ weights + bias) < 1
         if np.array_equal(before, violating):
             break

@@ -146,7 +146,7 @@ def _bags(sample: Sample) -> _Bags:
     """The sample without near copies, whose shared rare words would pass for insults."""
     numbers, members, toxic = {}, [], []
     seen = np.zeros(1 << sum(map(len, sample.texts), 1).bit_length(), bool)
-    for texts, labels in sample.chunks():
+    for texts, labels in sample.chunks(CHUNK_BYTES // 8):
         words = _readings(texts)
         hashes = words.hashes()
         types, own_numbers = distinct(hashes)

@@ -23,9 +23,9 @@ class Sample(NamedTuple):
     texts: list[bytes]
     labels: list
 
-    def chunks(self) -> Iterator[Sample]:
-        """The sample in parts of the size that batch code takes."""
-        for part in slices_of(np.array([len(text) for text in self.texts]), CHUNK_BYTES):
+    def chunks(self, size: int = CHUNK_BYTES) -> Iterator[Sample]:
+        """The sample in parts of about so many bytes."""
+        for part in slices_of(np.array([len(text) for text in self.texts]), size):
             yield Sample(self.texts[part], self.labels[part])
 
 
