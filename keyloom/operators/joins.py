@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyloom.functions.names import quoted_columns, unused_name
 from keyloom.runtime import estimated_bytes, materialize
 from keyloom.sources.records import literal_rows
 
@@ -74,35 +75,38 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of the copied side")
+    hashed, salts, salt, equal, portion, copies = (
+        unused_name(name, rows, other)
+        for name in ("key_hash", "salts", "salt", "equal", "portion", "copies")
+    )
     # Equal keys of different types would hash differently, so both sides use the left's types.
     kinds = dict(rows.dtypes)
-    key_hash = F.xxhash64(*(F.col(name).try_cast(kinds[name]) for name in on)).alias("_key_hash")
-    counts = hot_keys(rows.select(key_hash), ["_key_hash"], hot_key_rows, MAX_HOT_KEYS).collect()
+    key_hash = F.xxhash64(*(F.col(name).try_cast(kinds[name]) for name in on)).alias(hashed)
+    counts = hot_keys(rows.select(key_hash), [hashed], hot_key_rows, MAX_HOT_KEYS).collect()
     if not counts:
         return rows.join(other, list(on), how)
-    salts = [(key, min(math.ceil(count / hot_key_rows), MAX_SALTS)) for key, count in counts]
-    hot = F.broadcast(
-        literal_rows(rows.sparkSession, {"_key_hash": "long", "_salts": "int"}, salts)
-    )
+    splits = [(key, min(math.ceil(count / hot_key_rows), MAX_SALTS)) for key, count in counts]
+    hot = F.broadcast(literal_rows(rows.sparkSession, {hashed: "long", salts: "int"}, splits))
 
-    hashed, portion = rows.select("*", key_hash), F.col("_portion")
-    usual = hashed.join(hot, "_key_hash", "left_anti").drop("_key_hash")
+    keyed, columns = rows.select("*", key_hash), quoted_columns(rows)
+    usual = keyed.join(hot, hashed, "left_anti").drop(hashed)
+    remaining = F.col(equal) - F.col(portion) * hot_key_rows
     portions = (
-        hashed.join(hot, "_key_hash")
-        .groupBy(*rows.columns, "_salts")
-        .agg(F.count("*").alias("_equal"))
-        .withColumn("_portion", _each_below(F.ceil(F.col("_equal") / hot_key_rows)))
+        keyed.join(hot, hashed)
+        .groupBy(*columns, salts)
+        .agg(F.count("*").alias(equal))
+        .withColumn(portion, _each_below(F.ceil(F.col(equal) / hot_key_rows)))
         .select(
-            *rows.columns,
-            F.pmod(F.hash(*rows.columns) + portion, "_salts").alias("_salt"),
-            F.least(F.col("_equal") - portion * hot_key_rows, F.lit(hot_key_rows)).alias("_copies"),
+            *columns,
+            F.pmod(F.hash(*columns) + F.col(portion), salts).alias(salt),
+            F.least(remaining, F.lit(hot_key_rows)).alias(copies),
         )
     )
-    spread = usual.withColumns({"_salt": F.lit(0), "_copies": F.lit(1)}).unionByName(portions)
-    matches = other.select("*", key_hash).join(hot, "_key_hash", "left").fillna({"_salts": 1})
-    copied = matches.select(*other.columns, _each_below(F.col("_salts")).alias("_salt"))
-    joined = spread.join(copied, [*on, "_salt"], how)
-    return joined.withColumn("_copies", _each_below(F.col("_copies"))).drop("_salt", "_copies")
+    spread = usual.withColumns({salt: F.lit(0), copies: F.lit(1)}).unionByName(portions)
+    matches = other.select("*", key_hash).join(hot, hashed, "left")
+    each_salt = _each_below(F.coalesce(salts, F.lit(1))).alias(salt)
+    joined = spread.join(matches.select(*quoted_columns(other), each_salt), [*on, salt], how)
+    return joined.withColumn(copies, _each_below(F.col(copies))).drop(salt, copies)
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str], above: int, most: int) -> DataFrame:

@@ -54,6 +54,14 @@ def test_a_hot_key_of_identical_rows_is_spread_too(spark, skewed):
     assert largest_share(joined) < 0.2
 
 
+def test_a_salted_join_keeps_columns_that_are_named_like_its_own(spark, skewed):
+    names = ["_salt", "_Copies", "_key_hash", "_equal", "_portion", "a.b", "c`d"]
+    rows = skewed.select("*", *((F.col("id") + n).alias(name) for n, name in enumerate(names)))
+    other = spark.range(500).selectExpr("id AS k", "-id AS _salts")
+    joined, plain = salted_join(rows, other, ["k"], hot_key_rows=10), rows.join(other, "k")
+    assert joined.columns == plain.columns and sorted(joined.collect()) == sorted(plain.collect())
+
+
 def test_a_salted_join_refuses_to_repeat_unmatched_rows(skewed):
     with pytest.raises(ValueError, match="full join"):
         salted_join(skewed, skewed, ["k"], "full")
