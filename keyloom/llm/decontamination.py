@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.names import unused_name
 from keyloom.llm.arrays import equal_ranges, expand, offsets_of, owners_of, runs
-from keyloom.llm.frames import unused_name, with_text_results
+from keyloom.llm.frames import with_text_results
 from keyloom.llm.words import byte_folding, byte_words
 from keyloom.llm.wu_manber import Patterns, compile_patterns, covered
 from keyloom.runtime import checkpoint

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from keyloom.functions.names import unused_name
 from keyloom.llm.arrays import slices_of
 from keyloom.operators.joins import fits_broadcast, salted_join
 from keyloom.runtime import across_cores
@@ -26,14 +27,6 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 TextBatchFunction = Callable[..., Sequence[object]]
 
 
-def unused_name(name: str, rows: DataFrame) -> str:
-    """``name`` for a working column, with as many underscores as keep it apart from ``rows``'."""
-    taken, name = {column.lower() for column in rows.columns}, f"_{name}"
-    while name in taken:
-        name += "_"
-    return name
-
-
 def text_in_small_batches(docs: DataFrame) -> Column:
     """The column ``text`` as UTF-8 bytes, null as empty, to hand to an Arrow function.
 

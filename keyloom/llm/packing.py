@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.names import unused_name
 from keyloom.llm.arrays import offsets_of
 from keyloom.llm.bin_packing import best_fit_decreasing, lower_bound
-from keyloom.llm.frames import unused_name
 from keyloom.operators.joins import measured, union_all
 from keyloom.operators.ranking import number_rows
 from keyloom.runtime import materialize, materialize_counting

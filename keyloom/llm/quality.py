@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.names import unused_name
 from keyloom.llm.arrays import hash_windows, per_segment
-from keyloom.llm.frames import unused_name, with_text_results
+from keyloom.llm.frames import with_text_results
 from keyloom.llm.words import SPACE, Words, alphabet_of, code_points, split
 from keyloom.operators.joins import skew_join
 

@@ -19,7 +19,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm.frames import unused_name
+from keyloom.functions.names import unused_name
 
 # The table is broadcast, so its size is limited. A hundred slots per shard keep shards within 1%.
 MAX_SLOTS = 1 << 21
