@@ -4,7 +4,9 @@
 2. Documents that share a band form neighbourhoods. Only their texts are fetched again.
 3. Each neighbourhood is compared within random blocks. That settles small ones, and connects a
    crowd of near copies at a cost that is linear in its size.
-4. In large neighbourhoods, all candidates that are still unconnected are compared tile by tile.
+4. A count of shingles clears the members of large neighbourhoods that have too much text of their
+   own to link any further. Documents that only share a long passage thus cost linear time too.
+5. All other candidates that are still unconnected are compared tile by tile.
 
 Tasks return a spanning forest of what they confirm, never the pairs.
 """
@@ -19,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.names import unused_name
 from keyloom.llm.arrays import distinct, expand, offsets_of, per_segment
-from keyloom.llm.frames import sparse_join, unused_name, with_text_results
+from keyloom.llm.frames import sparse_join, with_text_results
 from keyloom.llm.linking import (
     TILE,
     block_of,
@@ -54,7 +57,9 @@ def near_duplicates(
         For each row: ``doc_id``, ``n_shingles``, ``component_id``, which is the least id that it
         can reach, and ``kept`` if that is its own.
     """
+    # A node is one text of one id, so an id with very many texts does not fill a single block.
     rows = docs.select(F.col("doc_id").cast("long"), "text")
+    rows = rows.withColumn("node", F.xxhash64("doc_id", "text"))
     schema = "n_shingles bigint, digest binary, keys array<bigint>"
     sketches = materialize(
         with_text_results(rows, partial(_sketch, similarity), schema).drop("text")
@@ -69,10 +74,10 @@ def near_duplicates(
     classed = sparse_join(sketches.where(linkable), materialize(copied), "digest", "left")
     is_copy = F.coalesce(F.col("first") != F.col("doc_id"), F.lit(False))
     load = F.greatest(F.lit(1), F.col("n_shingles") / _SHINGLES_PER_DOCUMENT) / block_documents
-    nodes = classed.where(~is_copy).select("doc_id", "doc_id", load, "keys")
+    nodes = classed.where(~is_copy).select("node", "node", load, "keys")
     members = neighbourhoods(materialize(nodes.toDF("node", "rank", "load", "keys")))
     copies = classed.where(is_copy).select("doc_id", "first")
-    components = _components(members, rows.toDF("node", "text"), copies, similarity)
+    components = _components(members, rows, copies, similarity)
     return with_components(sketches.select("doc_id", "n_shingles"), components, "doc_id")
 
 
@@ -105,7 +110,7 @@ def _components(
         def confirm(tile: pa.Table) -> pa.Table:
             return _confirm(similarity, tile)
 
-        return tiles.join(texts, "node").groupBy(*TILE).applyInArrow(confirm, "a bigint, b bigint")
+        return tiles.groupBy(*TILE).applyInArrow(confirm, "a bigint, b bigint")
 
     sizes = members.groupBy("hood").agg(F.ceil(F.sum("load")).alias("blocks"))
     crowded, crowds = materialize_counting(sizes.where(F.col("blocks") > 1))
@@ -115,16 +120,50 @@ def _components(
     blocks = skew_join(members, crowded, ["hood"], "left").withColumn(
         "block", F.explode(twice.otherwise(F.array(F.lit(0))))
     )
-    alone = {"low": F.col("block"), "high": F.col("block"), "group": F.col("node")}
-    components = least_reachable(links_in(blocks.withColumns(alone)).union(copies))
+    alone = {"low": F.col("block"), "high": F.col("block"), "group": F.col("doc_id")}
+    within_blocks = links_in(blocks.join(texts, "node").withColumns(alone))
+    components = least_reachable(within_blocks.union(copies))
     if not crowds:
         return components
-    unsettled = skew_join(members, crowded, ["hood"], "left_semi").join(components, "node", "left")
-    grouped = materialize(unsettled.withColumn("group", F.coalesce("least", "node")).drop("least"))
-    further, found = materialize_counting(links_in(tiles_between_groups(grouped)))
+
+    in_crowds = skew_join(members, crowded, ["hood"], "left_semi").join(texts.drop("text"), "node")
+    unsettled, same_text = _unsettled(in_crowds, components), ["node", "doc_id"]
+    involved = unsettled.select(*same_text, "group").distinct().join(texts, same_text)
+    contenders = materialize(unsettled.join(_able_to_link(involved, similarity), "node", "semi"))
+    tiles = tiles_between_groups(contenders).join(texts, same_text)
+    further, found = materialize_counting(links_in(tiles))
     return least_reachable(further.union(components)) if found else components
 
 
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members, each with its ``group``, of the neighbourhoods that span several components."""
+    named = with_components(members, components, "doc_id").drop("kept")
+    grouped = materialize(named.withColumnRenamed("component_id", "group"))
+    hoods = grouped.groupBy("hood").agg((F.min("group") < F.max("group")).alias("mixed"))
+    return skew_join(grouped, hoods.where("mixed"), ["hood"], "left_semi")
+
+
+def _able_to_link(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` that may be a near duplicate of a text in another ``group``. None is missed.
+
+    A text has no more in common with another group's than its own group has with all others
+    together. That is the number of the group's shingles, less those that it alone has.
+    """
+
+    def shingles(chunk: list[bytes]) -> list[list[np.ndarray]]:
+        return [[own.view(np.int64) for own in similarity.shingle_sets(chunk)]]
+
+    sets = materialize(with_text_results(texts, shingles, "shingles array<bigint>").drop("text"))
+    held = sets.select("group", F.explode("shingles").alias("shingle")).distinct()
+    holders = held.groupBy("shingle").agg(F.min("group").alias("group"), F.count("*").alias("n"))
+    private = holders.where(F.col("n") == 1).select("group", F.lit(-1).alias("tally"))
+    tallies = private.union(held.select("group", F.lit(1)))
+    shared = tallies.groupBy("group").agg(F.sum("tally").alias("shared"))
+    sized = sets.select("node", "group", F.size("shingles").cast("long").alias("size"))
+    enough = 100 * F.col("shared") >= similarity.percent * F.col("size")
+    return skew_join(sized, shared, ["group"]).where(enough).select("node")
+
+
 def _sketch(similarity: Similarity, texts: list[bytes]) -> list[object]:
     sets = similarity.shingle_sets(texts)
     digests = [hashlib.sha256(shingles).digest()[:16] for shingles in sets]

@@ -68,17 +68,46 @@ def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark):
     assert_rows(kept.select("doc_id", "text"), rows[2:])
 
 
-def test_a_crowd_of_near_copies_needs_no_tiles_between_its_blocks(spark, monkeypatch):
-    def counting(members):
-        copies.append(plain(members).count())
+@pytest.fixture
+def tiled(monkeypatch):
+    """For each run, the ids of the documents that were copied into tiles."""
+
+    def watched(members):
+        runs.append({doc_id for (doc_id,) in tuples(plain(members).select("doc_id"))})
         return plain(members)
 
-    copies, plain = [], text_duplicates.tiles_between_groups
-    monkeypatch.setattr(text_duplicates, "tiles_between_groups", counting)
+    runs, plain = [], text_duplicates.tiles_between_groups
+    monkeypatch.setattr(text_duplicates, "tiles_between_groups", watched)
+    return runs
+
+
+def test_a_crowd_of_near_copies_needs_no_tiles_between_its_blocks(spark, tiled):
     base = " ".join(words(random.Random(2), 100))
     docs = documents(spark, [(n, f"{base} {n}") for n in range(1_500)])
     assert {row[2] for row in tuples(near_duplicates(docs, block_documents=50))} == {0}
-    assert copies == [0]
+    assert tiled == [set()]
+
+
+def test_documents_that_only_share_a_passage_need_no_tiles(spark, tiled):
+    passage = " ".join(words(random.Random(3), 100))
+    texts = [" ".join([passage, *(f"w{n}x{at}" for at in range(30))]) for n in range(400)]
+    rows = [*enumerate(texts), *((1_000 + n, f"{texts[n]} more") for n in range(10))]
+    found = near_duplicates(documents(spark, rows), block_documents=4)
+    assert_rows(found, brute_force(rows, 80))
+    assert tiled[0] and {doc_id % 1_000 for doc_id in tiled[0]} <= set(range(10))
+
+
+def test_the_texts_of_a_hot_id_are_spread_over_blocks(spark, monkeypatch):
+    def bounded(similarity, tile):
+        if len(tile) > 100:
+            raise MemoryError(f"a task got {len(tile)} texts")
+        return plain(similarity, tile)
+
+    plain, rng = text_duplicates._confirm, random.Random(4)
+    monkeypatch.setattr(text_duplicates, "_confirm", bounded)
+    texts = [" ".join(words(rng, 60)) for _ in range(300)]
+    rows = [*((7, text) for text in texts), (3, f"{texts[0]} more"), (9, f"{texts[1]} more")]
+    assert_rows(near_duplicates(documents(spark, rows), block_documents=20), brute_force(rows, 80))
 
 
 @pytest.mark.parametrize("percent", [50, 80, 85, 95])
