@@ -16,6 +16,8 @@ def archive_readings(source: Store, target: Store, year: int, month: int = 1) ->
     A reading leaves the source only once the target is seen to hold it unchanged, so a run that
     stops loses nothing and can be repeated. A month below 1 counts as its year's first.
     """
+    if source.folder.is_same_as(target.folder):
+        raise ValueError("the archive must be another store, or the old readings would be lost")
     live, archive = source.table(READINGS), target.table(READINGS)
     earlier_that_year = (F.col("year") == year) & (F.greatest("month", F.lit(1)) < month)
     old = live.read().where((F.col("year") < year) | earlier_that_year)

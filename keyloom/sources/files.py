@@ -27,7 +27,11 @@ class Folder:
 
     def depth(self) -> int:
         """How many names the folder's absolute path has."""
-        return self._system.makeQualified(self._locate("")).depth()
+        return self._qualified().depth()
+
+    def is_same_as(self, other: Folder) -> bool:
+        """Whether both have one absolute path, however it was spelled. Links are not followed."""
+        return self._qualified().toString().rstrip("/") == other._qualified().toString().rstrip("/")
 
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder called ``name``."""
@@ -57,5 +61,8 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"another writer has created {self.path(name)}")
 
+    def _qualified(self) -> JavaObject:
+        return self._system.makeQualified(self._locate(""))
+
     def _locate(self, name: str) -> JavaObject:
         return self._path_class(self.path(name))

@@ -81,6 +81,15 @@ def test_archiving_loses_nothing_if_it_stops_and_keeps_what_is_there(spark, weat
         assert_rows(archive_readings(weather, archive, 2014, 3).select("location", "month"), places)
 
 
+def test_a_store_cannot_be_its_own_archive_under_any_spelling(spark, weather):
+    ingest_readings(weather, lines(spark, reading(2, 0, 2)))
+    before, root = tuples(weather.read(READINGS)), weather.folder.root
+    for spelling in (root, f"{root}/", f"file:{root}", f"file://{root}/other/.."):
+        with pytest.raises(ValueError, match="another store"):
+            archive_readings(weather, Store(spark, spelling), 2015)
+    assert before and tuples(weather.read(READINGS)) == before
+
+
 def test_the_backfill_stores_the_labels_that_it_reports_and_nothing_else(spark, awkward_dir):
     store = Store.scratch(spark, awkward_dir)
     before = store.read(READINGS)
