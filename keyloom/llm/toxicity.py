@@ -31,7 +31,10 @@ _EXPLAINING_STEPS = 8
 _COPY_WORDS = 30
 
 _MINING_ROUNDS, _NEGATIVES_PER_ROUND = 4, 1_000
-_DISGUISES_PER_INSULT, _DERIVED_COST = 8, 0.5
+_DISGUISES_PER_INSULT, _DERIVED_COST = 12, 0.5
+
+# Stands for any stray letter. No word has it, so the machine cannot come to rely on a certain one.
+_STRAY = "?"
 
 
 class ToxicityModel(NamedTuple):
@@ -79,7 +82,8 @@ def train_toxicity(sample: Sample, landmarks: int, cost: float) -> ToxicityModel
     """Train on texts in memory, adding in each round the clean words that scored worst.
 
     Each insult also teaches, at a lower cost, that it stays one with a stray letter inside, and
-    that its halves are none.
+    that its halves are none. Clean words become landmarks by their margins in all rounds so far:
+    by the last alone, each would lose its place as soon as it had served its purpose.
     """
     bags = _bags(sample)
     vocabulary = spelled(bags.spellings)
@@ -87,9 +91,9 @@ def train_toxicity(sample: Sample, landmarks: int, cost: float) -> ToxicityModel
     plain = [bags.spellings[number] for number in insults]
     positives = [*plain, *(form for insult in plain for form in _disguises(insult))]
     halves = sorted({half for insult in plain for half in _halves(insult)} - set(plain))
-    negatives, margins = np.empty(0, np.int64), np.zeros(len(bags.spellings))
+    negatives, hardness = np.empty(0, np.int64), np.zeros(len(bags.spellings))
     for _ in range(_MINING_ROUNDS):
-        hardest = [bags.spellings[n] for n in negatives[np.argsort(-margins[negatives])]]
+        hardest = [bags.spellings[n] for n in negatives[np.argsort(-hardness[negatives])]]
         place = np.arange(len(positives) + len(halves) + len(hardest))
         derived = (place >= len(plain)) & (place < len(positives) + len(halves))
         machine = train_machine(
@@ -99,6 +103,7 @@ def train_toxicity(sample: Sample, landmarks: int, cost: float) -> ToxicityModel
             spelled([*plain[: landmarks // 2], *hardest][:landmarks]),
         )
         margins = _margins(machine, vocabulary)
+        hardness += margins
         unmet = np.setdiff1d(np.flatnonzero(innocent & (margins > FLOOR)), negatives)
         negatives = np.append(negatives, unmet[np.argsort(-margins[unmet])[:_NEGATIVES_PER_ROUND]])
     worst = per_segment(np.maximum, margins[bags.members], bags.offsets, FLOOR)
@@ -189,7 +194,7 @@ def _disguises(insult: bytes) -> list[bytes]:
     """The word with a stray letter inserted, at each of several places."""
     word = insult.decode("utf-32-le")
     cuts = np.unique(np.linspace(1, len(word) - 1, _DISGUISES_PER_INSULT).astype(int)).tolist()
-    return [(word[:cut] + "x" + word[cut:]).encode("utf-32-le") for cut in cuts]
+    return [(word[:cut] + _STRAY + word[cut:]).encode("utf-32-le") for cut in cuts]
 
 
 def _halves(insult: bytes) -> list[bytes]:

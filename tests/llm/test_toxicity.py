@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -85,6 +86,26 @@ def test_gapped_and_padded_insults_are_caught(spark, model):
     assert min(scores_of(spark, [f"bake {insult} lino" for insult in disguised], model)) >= 0.7
 
 
+def test_any_stray_letter_is_seen_through_where_clean_words_resemble_the_insults(spark):
+    rng, syllables = random.Random(7), "ax ex ix xo ba ke li mu no pa re so ta ve wi zu".split()
+    insults = [stem + end for stem in ("lixoke", "munoex") for end in syllables[:12]]
+
+    def sentence(toxic):
+        own = [word for word in words(rng, 25, syllables) if word not in insults]
+        return " ".join(own + rng.sample(insults, 2 * toxic)), int(toxic)
+
+    fitted = fit_toxicity(*labelled(spark, [sentence(n % 8 == 0) for n in range(2_400)]))
+    disguised = [
+        insult[:cut] + letter + insult[cut:]
+        for insult, letter in itertools.product(insults, string.ascii_lowercase)
+        for cut in range(1, len(insult))
+    ]
+    clean = [sentence(False)[0] for _ in range(500)]
+    flagged = np.array(scores_of(spark, clean + disguised, fitted)) >= 0.7
+    assert flagged[len(clean) :].mean() >= 0.9
+    assert flagged[: len(clean)].mean() <= 0.02
+
+
 def test_one_insult_at_the_end_of_a_long_text_is_caught(spark, model):
     text = prose(random.Random(3), 400_000)
     clean, toxic = scores_of(spark, [text, f"{text} drozgut"], model)
