@@ -15,13 +15,19 @@ def archive_readings(source: Store, target: Store, year: int, month: int = 1) ->
 
     A reading leaves the source only once the target is seen to hold it unchanged, so a run that
     stops loses nothing and can be repeated. A month below 1 counts as its year's first.
+
+    Nothing is removed if the source is written to during the copy, be it by another job or because
+    the target is the source again, behind a link or a second mount.
     """
     if source.folder.is_same_as(target.folder):
         raise ValueError("the archive must be another store, or the old readings would be lost")
     live, archive = source.table(READINGS), target.table(READINGS)
+    edition = live.edition()
     earlier_that_year = (F.col("year") == year) & (F.greatest("month", F.lit(1)) < month)
     old = live.read().where((F.col("year") < year) | earlier_that_year)
     held = archive.upsert(old).read_around(old).select(F.struct(*READINGS.columns).alias("row"))
+    if live.edition() != edition:
+        raise RuntimeError("the live readings changed while being copied, so nothing was removed")
     live.remove(old.join(held, F.struct(*READINGS.columns) == F.col("row"), "left_semi"))
     return union_all(
         table.read()

@@ -90,6 +90,31 @@ def test_a_store_cannot_be_its_own_archive_under_any_spelling(spark, weather):
     assert before and tuples(weather.read(READINGS)) == before
 
 
+def test_archiving_into_a_link_to_the_source_removes_nothing(spark, weather, tmp_path):
+    ingest_readings(weather, lines(spark, reading(2, 0, 2)))
+    before, link = tuples(weather.read(READINGS)), tmp_path / "link"
+    link.symlink_to(weather.folder.root)
+    with pytest.raises(RuntimeError, match="nothing was removed"):
+        archive_readings(weather, Store(spark, str(link)), 2015)
+    assert before and tuples(weather.read(READINGS)) == before
+
+
+def test_a_correction_that_arrives_while_archiving_is_not_lost(spark, weather, monkeypatch):
+    archive, read_around = Store.scratch(spark), KeyedTable.read_around
+    ingest_readings(weather, lines(spark, reading(2, 0, 2)))
+
+    def after_a_correction(table, keys):
+        monkeypatch.undo()
+        ingest_readings(weather, lines(spark, reading(2, 0, 7)))
+        return read_around(table, keys)
+
+    monkeypatch.setattr(KeyedTable, "read_around", after_a_correction)
+    with pytest.raises(RuntimeError, match="nothing was removed"):
+        archive_readings(weather, archive, 2015)
+    assert_rows(archive_readings(weather, archive, 2015).select("location"), [("archive",)])
+    assert_rows(archive.read(READINGS).select("temperature"), [(7.0,)])
+
+
 def test_the_backfill_stores_the_labels_that_it_reports_and_nothing_else(spark, awkward_dir):
     store = Store.scratch(spark, awkward_dir)
     before = store.read(READINGS)
