@@ -105,6 +105,10 @@ class Store:
         yield self.folder.path(edition)
         self.folder.publish_text(edition + _SAVED, "")
 
+    def has_saved(self, name: str) -> bool:
+        """Whether :meth:`saving` has ever succeeded for ``name``."""
+        return self.folder.last_name(f"{name}/*{_SAVED}") is not None
+
     def last_saved(self, name: str) -> str:
         """The latest path at which :meth:`saving` has succeeded for ``name``."""
         marker = self.folder.last_name(f"{name}/*{_SAVED}")
