@@ -7,19 +7,36 @@ return the columns that they were given.
 A null or empty text is never toxic, a duplicate or contaminated, stays as it is and is packed as
 one end token. Repeated rows leave the second stage as one. Rows with a null id are filtered and
 packed like any other, but are not compared. An empty table gives an empty table.
+
+:func:`run` returns where every piece goes. To write the sequences' token ids themselves, keep every
+stage's result and resume after a stop, use :func:`prepare` or
+``spark-submit corpus_pipeline.py --data <folder> --store <folder>``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.llm.decontamination import find_contamination
-from keyloom.llm.queries import DECISION_SCORE, TOXICITY_FOLD, packing_plan, read_table
+from keyloom.llm.packing import assemble_sequences, pack_pieces
+from keyloom.llm.queries import (
+    DECISION_SCORE,
+    SEQUENCE_TOKENS,
+    TOXICITY_FOLD,
+    packing_plan,
+    read_table,
+)
 from keyloom.llm.secret_scan import findings_by_rule, fit_secrets, redact_secrets
+from keyloom.llm.stages import StageResult, run_stages
 from keyloom.llm.text_duplicates import drop_near_duplicates
+from keyloom.llm.tokens import Encoder, token_pieces
 from keyloom.llm.toxicity import fit_toxicity, score_toxicity
 from keyloom.runtime import materialize
+from keyloom.sources.store import Store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,6 +91,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def fill_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Every sequence of at most 2,048 tokens, with its ``ids`` and its pieces' ``offsets``."""
+    pieces = token_pieces(docs, Encoder(), SEQUENCE_TOKENS)
+    return assemble_sequences(pack_pieces(pieces, SEQUENCE_TOKENS).pieces)
+
+
+def prepare(store: Store, sf_dir: str) -> list[StageResult]:
+    """Save what each stage keeps and then the filled sequences, skipping what is saved already."""
+    stages = [*STAGES[:-1], ("sequences", fill_sequences)]
+    return run_stages(store, stages, sf_dir, side_tables=("labels", "benchmark"))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Prepare a corpus, and print each stage's rows and where they are."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--data", required=True, help="a folder of <table>.parquet")
+    parser.add_argument("--store", required=True, help="a folder for results; reuse it to resume")
+    given = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("keyloom corpus pipeline").getOrCreate()
+    for name, path, rows, reused in prepare(Store(spark, given.store), given.data):
+        print(name, rows, "reused" if reused else "written", path, sep="\t")
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Each text beside its whole ``row``, where no operator's result can replace a column."""
     return docs.select("text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import random
+import zlib
+from itertools import pairwise
 
 import pytest
 
 import corpus_pipeline
 from keyloom.llm.queries import packing_plan, read_table
+from keyloom.llm.tokens import ID_BYTES
 from keyloom.runtime import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, write_corpus
-from tests.support import assert_rows
+from tests.support import assert_rows, tuples
 
 RNG = random.Random(1)
 PASSAGE, ORIGINAL, INTRODUCTION = prose(RNG, 30), prose(RNG, 200), prose(RNG, 20)
@@ -65,5 +68,18 @@ def test_the_run_packs_exactly_what_is_left(spark, corpus):
     assert_rows(corpus_pipeline.run(spark, corpus).drop(*places), expected.drop(*places))
 
 
+def test_the_command_line_writes_the_ids_of_what_is_left(spark, corpus, tmp_path, capsys):
+    corpus_pipeline.main(["--data", corpus, "--store", str(tmp_path)])
+    *_, secrets, sequences = (line.split("\t") for line in capsys.readouterr().out.splitlines())
+    assert secrets[:3] == ["secrets", str(len(KEPT) + len(MASKED)), "written"]
+    pieces = []
+    for _, ids, offsets in tuples(spark.read.parquet(sequences[-1])):
+        assert len(ids) <= 2_048 * ID_BYTES
+        for start, end in pairwise([*offsets, len(ids) // ID_BYTES]):
+            pieces.append((end - start, zlib.crc32(ids[start * ID_BYTES : end * ID_BYTES])))
+    expected = packing_plan(documents(spark, {**KEPT, **MASKED}.items()))
+    assert_rows(expected.select("length", "ids_crc32"), pieces)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, write_corpus(spark, tmp_path)), [])
