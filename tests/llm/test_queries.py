@@ -105,7 +105,7 @@ def test_digests(spark, tmp_path):
     # The token is made up for the test.
     docs = [(1, f"😀 token={'ab' * 16}"), (2, None)]
     folder = write_corpus(spark, tmp_path, documents=docs, benchmark=[(9, "Token"), (10, "😀")])
-    spans = "assign:8:40,hex:8:40"
+    spans = "assign:2:40,hex:8:40"
     assert_rows(
         queries.document_secrets(spark, folder),
         [(1, 1, 0, 1, sha256(spans), spans), (2, 0, 0, 0, sha256(""), "")],

@@ -75,7 +75,7 @@ def test_the_rules_equal_plain_matching_and_the_model_removes_none(spark, model)
     expected = [
         sorted(
             (
-                (kind, *match.span(1))
+                (kind, *match.span())
                 for kind, pattern, least in PLAIN_RULES
                 for match in re.finditer(pattern, text or "")
                 if len(match[1]) >= least
@@ -90,6 +90,13 @@ def test_the_rules_equal_plain_matching_and_the_model_removes_none(spark, model)
     ] == expected
 
 
+def test_an_assignment_spans_its_whole_match_and_only_its_value_is_redacted(spark):
+    text = "😀 API_key' : 'hunter2hunter2' passwd=short"
+    assert spans_of(spark, [text], None) == [[("assign", 2, 28)]]
+    redacted = redact_secrets(documents(spark, [(1, text)]), None)
+    assert_rows(redacted, [(1, "😀 API_key' : '[SECRET]' passwd=short")])
+
+
 def test_the_network_finds_keys_that_no_rule_knows_and_spares_harmless_tokens(spark, model):
     rng = random.Random(3)
     keys = [drawn(rng, string.ascii_letters + string.digits, 30) for _ in range(200)]
