@@ -9,13 +9,16 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import RDD
 
 from keyloom.llm.training import sigmoid
+from keyloom.runtime import cached
 
 WIDTH, EMBEDDING, FILTERS, HIDDEN = 5, 16, 48, 24
 
@@ -33,6 +36,21 @@ _PADDING, _BEFORE, _VALUE, _AFTER = range(4)
 _POSITIONS_AT_ONCE = 1 << 16
 _BATCH, _LEARNING_RATE, _WEIGHT_DECAY = 64, 0.01, 1e-4
 
+# Training is cut into this many legs, after each of which the tasks' weights are averaged.
+_LEGS = 8
+
+# Weights are added as whole multiples of this, so that their sum does not depend on its order.
+_GRAIN = 2.0**-36
+
+_SHAPES = (
+    (_SYMBOLS, EMBEDDING),
+    (len(_CLASSES) + 1, EMBEDDING),
+    (_AFTER + 1, EMBEDDING),
+    (EMBEDDING * WIDTH, FILTERS),
+    (FILTERS + 2, HIDDEN),
+    (HIDDEN,),
+)
+
 
 class Excerpt(NamedTuple):
     """A candidate value in its context."""
@@ -42,6 +60,10 @@ class Excerpt(NamedTuple):
     after: str
 
 
+# Excerpts, and whether each is a positive one.
+Examples = tuple[list[Excerpt], np.ndarray]
+
+
 class Network(NamedTuple):
     """The weights: three embeddings, the filters, the hidden layer and the output."""
 
@@ -55,99 +77,141 @@ class Network(NamedTuple):
     @classmethod
     def random(cls, random: np.random.Generator) -> Network:
         """Weights to start from."""
-        shapes = [
-            (_SYMBOLS, EMBEDDING),
-            (len(_CLASSES) + 1, EMBEDDING),
-            (_AFTER + 1, EMBEDDING),
-            (EMBEDDING * WIDTH, FILTERS),
-            (FILTERS + 2, HIDDEN),
-            (HIDDEN,),
-        ]
-        return cls(*(random.normal(0, shape[0] ** -0.5, shape) for shape in shapes))
+        return cls(*(random.normal(0, shape[0] ** -0.5, shape) for shape in _SHAPES))
+
+    @classmethod
+    def of(cls, weights: np.ndarray) -> Network:
+        """The network whose :meth:`flat` weights these are."""
+        pieces = np.split(weights, np.cumsum([math.prod(shape) for shape in _SHAPES[:-1]]))
+        return cls(*(piece.reshape(shape) for piece, shape in zip(pieces, _SHAPES)))
+
+    def flat(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([weights.ravel() for weights in self])
 
     def margins(self, excerpts: Sequence[Excerpt]) -> np.ndarray:
         """The margin of each excerpt, whatever else is in the batch and however long it is."""
         margins = np.empty(len(excerpts))
-        magnitudes = np.array([(sum(map(len, own)) + 2 * WIDTH).bit_length() for own in excerpts])
-        for magnitude in np.unique(magnitudes):
-            alike = np.flatnonzero(magnitudes == magnitude)
-            size = max(_POSITIONS_AT_ONCE >> magnitude, 1)
-            for rows in np.split(alike, range(size, len(alike), size)):
-                symbols, parts = _encode([excerpts[row] for row in rows])
-                pooled = np.zeros((len(rows), FILTERS))
-                for start in range(0, symbols.shape[1] - WIDTH + 1, _POSITIONS_AT_ONCE):
-                    cut = np.s_[:, start : start + _POSITIONS_AT_ONCE + WIDTH - 1]
-                    pooled = np.maximum(pooled, self._convolve(symbols[cut], parts[cut])[1].max(1))
-                margins[rows] = np.maximum(_features(pooled, parts) @ self.hidden, 0) @ self.output
+        for rows in _of_like_length(excerpts):
+            features, _ = self._pool([excerpts[row] for row in rows])
+            margins[rows] = np.maximum(features @ self.hidden, 0) @ self.output
         return margins
 
     def gradients(self, excerpts: Sequence[Excerpt], labels: np.ndarray) -> Network:
-        """The gradient of the mean logistic loss for every weight."""
-        symbols, parts = _encode(excerpts)
-        windows, responses = self._convolve(symbols, parts)
-        pooled, peaks = np.maximum(responses.max(axis=1), 0), responses.argmax(axis=1)[:, None]
-        features = _features(pooled, parts)
+        """The gradient of the mean logistic loss for every weight.
+
+        Only each filter's strongest window has a part in it, so a long excerpt needs no more room.
+        """
+        features = np.empty((len(excerpts), FILTERS + 2))
+        symbols, parts = peaks = np.empty((2, len(excerpts), FILTERS, WIDTH), np.uint8)
+        for rows in _of_like_length(excerpts):
+            features[rows], peaks[:, rows] = self._pool([excerpts[row] for row in rows])
         activations = np.maximum(features @ self.hidden, 0)
 
         by_margin = (sigmoid(activations @ self.output) - labels) / len(labels)
         by_activation = np.outer(by_margin, self.output) * (activations > 0)
-        by_pooled = (by_activation @ self.hidden[:FILTERS].T) * (pooled > 0)
-        by_response = np.zeros_like(responses)
-        np.put_along_axis(by_response, peaks, by_pooled[:, None], axis=1)
-        by_response = by_response.reshape(-1, FILTERS)
-        by_window = (by_response @ self.filters.T).reshape(len(labels), -1, EMBEDDING, WIDTH)
-        by_position = np.zeros((*symbols.shape, EMBEDDING))
-        for step in range(WIDTH):
-            by_position[:, step : step + by_window.shape[1]] += by_window[..., step]
+        by_pooled = (by_activation @ self.hidden[:FILTERS].T) * (features[:, :FILTERS] > 0)
+        by_filter = np.einsum("nfwe,nf->fwe", self._embed(symbols, parts), by_pooled)
+        filters, read = self.filters.reshape(EMBEDDING, WIDTH, FILTERS).T, parts != _PADDING
+        by_position = (by_pooled[..., None, None] * filters)[read].T.copy()
 
         def by_row(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-            chosen = np.arange(len(table))[:, None] == rows[parts != _PADDING]
-            return chosen.astype(np.float64) @ by_position[parts != _PADDING]
+            return np.column_stack([np.bincount(rows, own, len(table)) for own in by_position])
 
         return Network(
-            by_row(self.symbols, symbols),
-            by_row(self.classes, _CLASS_OF[symbols]),
-            by_row(self.parts, parts),
-            windows.T @ by_response,
+            by_row(self.symbols, symbols[read]),
+            by_row(self.classes, _CLASS_OF[symbols[read]]),
+            by_row(self.parts, parts[read]),
+            by_filter.T.reshape(self.filters.shape),
             features.T @ by_activation,
             activations.T @ by_margin,
         )
 
-    def _convolve(self, symbols: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every window's embeddings and the filters' responses. Padding responds with zero."""
+    def _pool(self, excerpts: Sequence[Excerpt]) -> tuple[np.ndarray, np.ndarray]:
+        """Each excerpt's features, and the symbols and parts of each filter's strongest window."""
+        encoded, rows = _encode(excerpts), np.arange(len(excerpts))[:, None]
+        pooled = np.zeros((len(excerpts), FILTERS))
+        peaks = np.zeros((2, *pooled.shape, WIDTH), np.uint8)
+        for start in range(0, encoded.shape[2] - WIDTH + 1, _POSITIONS_AT_ONCE):
+            piece = encoded[..., start : start + _POSITIONS_AT_ONCE + WIDTH - 1]
+            responses = self._convolve(*piece)
+            places = responses.argmax(axis=1)
+            strongest = responses[rows, places, np.arange(FILTERS)]
+            windows = sliding_window_view(piece, WIDTH, axis=2)[:, rows, places]
+            peaks = np.where((strongest > pooled)[..., None], windows, peaks)
+            pooled = np.maximum(pooled, strongest)
+        return _features(pooled, encoded[1]), peaks
+
+    def _embed(self, symbols: np.ndarray, parts: np.ndarray) -> np.ndarray:
         embedded = self.symbols[symbols] + self.classes[_CLASS_OF[symbols]] + self.parts[parts]
         embedded[parts == _PADDING] = 0
+        return embedded
+
+    def _convolve(self, symbols: np.ndarray, parts: np.ndarray) -> np.ndarray:
+        """The filters' responses to every window. Padding responds with zero."""
+        embedded = self._embed(symbols, parts)
         windows = sliding_window_view(embedded, WIDTH, axis=1).reshape(-1, EMBEDDING * WIDTH)
-        return windows, (windows @ self.filters).reshape(len(symbols), -1, FILTERS)
+        return (windows @ self.filters).reshape(len(symbols), -1, FILTERS)
+
+
+def train_network(shards: RDD[Examples], steps: int) -> Network:
+    """Minimise the logistic loss with Adam, on batches that hold both classes equally.
+
+    Each task works through its whole shard, in ``steps`` batches at least. After each leg of the
+    way all go on from the mean of their weights and moments (McMahan et al., 2017).
+    """
+    start = Network.random(np.random.default_rng(0)).flat()
+    state = np.stack([start, np.zeros_like(start), np.zeros_like(start)])
+    with cached(shards):
+        count = shards.count()
+        for leg in range(_LEGS):
+            reached = shards.map(partial(_train_leg, state, leg, steps))
+            state = reached.treeReduce(np.add) * _GRAIN / count
+    return Network.of(state[0])
 
 
-def train_network(excerpts: Sequence[Excerpt], labels: np.ndarray, steps: int) -> Network:
-    """Minimise the logistic loss with Adam, on batches that hold both classes equally."""
-    random = np.random.default_rng(0)
-    network = Network.random(random)
-    means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
+def balanced_batches(labels: np.ndarray, least: int) -> np.ndarray:
+    """At ``least`` so many batches of row numbers, half of each class, that leave out no row."""
+    random, half = np.random.default_rng(0), _BATCH // 2
     classes = np.flatnonzero(labels), np.flatnonzero(~labels)
-    for step in range(1, steps + 1):
-        rows = np.concatenate([random.choice(own, _BATCH // 2) for own in classes])
-        gradients = network.gradients([excerpts[row] for row in rows], labels[rows])
-        rate = _LEARNING_RATE * (1 - step / steps) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for weights, gradient, mean, square in zip(network, gradients, means, squares):
-            gradient += _WEIGHT_DECAY * weights
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            weights -= rate * mean / (np.sqrt(square) + 1e-8)
-    return network
-
-
-def _encode(excerpts: Sequence[Excerpt]) -> tuple[np.ndarray, np.ndarray]:
+    steps = max(least, math.ceil(max(map(len, classes)) / half))
+    return np.hstack([np.resize(random.permutation(own), (steps, half)) for own in classes])
+
+
+def _train_leg(state: np.ndarray, leg: int, least_steps: int, shard: Examples) -> np.ndarray:
+    """The weights, mean gradients and root mean square gradients after one leg, in grains."""
+    excerpts, labels = shard
+    batches = balanced_batches(labels, least_steps)
+    steps, weights, mean, square = len(batches), state[0].copy(), state[1].copy(), state[2] ** 2
+    for done in range(steps * leg // _LEGS, steps * (leg + 1) // _LEGS):
+        rows, step = batches[done], done + 1
+        gradients = Network.of(weights).gradients([excerpts[row] for row in rows], labels[rows])
+        gradient = gradients.flat() + _WEIGHT_DECAY * weights
+        rate = _LEARNING_RATE * (1 - done / steps) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        mean += 0.1 * (gradient - mean)
+        square += 0.01 * (gradient**2 - square)
+        weights -= rate * mean / (np.sqrt(square) + 1e-8)
+    return np.rint(np.stack([weights, mean, np.sqrt(square)]) / _GRAIN).astype(np.int64)
+
+
+def _of_like_length(excerpts: Sequence[Excerpt]) -> Iterator[np.ndarray]:
+    """The excerpts' numbers, in groups that need little padding and bounded room."""
+    magnitudes = np.array([(sum(map(len, own)) + 2 * WIDTH).bit_length() for own in excerpts])
+    for magnitude in np.unique(magnitudes):
+        alike = np.flatnonzero(magnitudes == magnitude)
+        size = max(_POSITIONS_AT_ONCE >> magnitude, 1)
+        yield from np.split(alike, range(size, len(alike), size))
+
+
+def _encode(excerpts: Sequence[Excerpt]) -> np.ndarray:
     """Each excerpt's symbols and their parts, padded by at least a filter's width."""
     longest = max(sum(map(len, excerpt)) for excerpt in excerpts)
-    symbols, parts = np.zeros((2, len(excerpts), longest + WIDTH), np.uint8)
+    symbols, parts = encoded = np.zeros((2, len(excerpts), longest + WIDTH), np.uint8)
     for row, excerpt in enumerate(excerpts):
         codes = np.frombuffer("".join(excerpt).encode("utf-32-le"), np.uint32)
         symbols[row, : len(codes)] = np.minimum(codes, _SYMBOLS - 1)
         parts[row, : len(codes)] = np.repeat([_BEFORE, _VALUE, _AFTER], [*map(len, excerpt)])
-    return symbols, parts
+    return encoded
 
 
 def _features(pooled: np.ndarray, parts: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from keyloom.llm.arrays import slices_of
 from keyloom.llm.frames import CHUNK_BYTES
 from keyloom.operators.joins import skew_join
+from keyloom.operators.ranking import number_rows
 from keyloom.runtime import materialize
 
 _NEWTON_STEPS = 50
@@ -84,15 +85,37 @@ class Calibration(NamedTuple):
         return sigmoid(self.slope * np.asarray(margins, np.float64) + self.intercept)
 
 
-def calibrate(margins: np.ndarray, positive: np.ndarray) -> Calibration:
-    """Fit a calibration by damped Newton steps. Softened targets keep separable classes finite."""
-    positives, negatives = positive.sum(), (~positive).sum()
+def calibrate(
+    margins: np.ndarray, positive: np.ndarray, counts: np.ndarray | int = 1
+) -> Calibration:
+    """Fit a calibration by damped Newton steps. Softened targets keep separable classes finite.
+
+    ``counts`` says how many examples each margin stands for.
+    """
+    positives, negatives = (counts * positive).sum(), (counts * ~positive).sum()
     targets = np.where(positive, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     design = np.column_stack([margins, np.ones(len(margins))])
     fitted = np.zeros(2)
     for _ in range(_NEWTON_STEPS):
         chances = sigmoid(design @ fitted)
-        curvature = (design.T * chances * (1 - chances)) @ design + 1e-6 * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (targets - chances))
+        curvature = (design.T * chances * (1 - chances) * counts) @ design + 1e-6 * np.eye(2)
+        step = np.linalg.solve(curvature, design.T @ (counts * (targets - chances)))
         fitted += step / max(1.0, np.abs(step).max())
     return Calibration(*fitted.tolist())
+
+
+def calibrate_table(scored: DataFrame) -> Calibration:
+    """Calibrate on every row's ``margin`` and ``positive``, counted per hundredth of a margin."""
+    steps = scored.groupBy(F.round("margin", 2).alias("step"), "positive").count()
+    return calibrate(*map(np.array, zip(*sorted(steps.collect()))))
+
+
+def threshold_for_recall(
+    scored: DataFrame, calibration: Calibration, recall: float
+) -> tuple[float, float]:
+    """The highest probability that ``recall`` of all ``positive`` rows reach, and their share."""
+    log_odds = (calibration.slope * F.col("margin") + calibration.intercept).alias("log_odds")
+    ranked = number_rows(scored.where("positive").select(log_odds), [F.asc("log_odds")], "rank")
+    total = ranked.count()
+    least = ranked.where(F.col("rank") == int((total - 1) * (1 - recall)) + 1).first().log_odds
+    return float(sigmoid(least)), ranked.where(F.col("log_odds") >= least).count() / total
