@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
@@ -14,6 +14,7 @@ from keyloom.functions.text import recode, word_terms
 from keyloom.operators.joins import skew_join
 from keyloom.operators.learning import SEED
 from keyloom.operators.ranking import top_k_per_group
+from keyloom.operators.topics import fit_allocation
 from keyloom.plans.messages.keywords import KEYWORDS, MESSAGES, first_deliveries, tracked_tokens
 from keyloom.runtime import materialize, materialize_counting
 from keyloom.sources.spec import TableSpec
@@ -58,7 +59,7 @@ def fit_topics(worded: DataFrame, topics: int) -> PipelineModel:
         topicConcentration=1.001,
         seed=SEED,
     )
-    return Pipeline(stages=[hashing, allocation]).fit(worded)
+    return PipelineModel([hashing, fit_allocation(hashing.transform(worded), allocation, FEATURES)])
 
 
 def leading_words(scored: DataFrame, count: int = 8) -> DataFrame:
