@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.text import word_terms
 from keyloom.operators.joins import measured
-from keyloom.runtime import across_cores
+from keyloom.runtime import across_cores, likely_bytes, sorting_tasks
 from keyloom.sources.spec import TableSpec
 
 
@@ -78,7 +78,7 @@ class SearchSchema:
 
     @property
     def index(self) -> TableSpec:
-        """The index table. Its order lets a search skip all row groups without its terms."""
+        """The index table. Its order lets a search skip all pages without its terms."""
         columns = {"field": "string", "term": "string", self.key: self.table.columns[self.key]}
         key = ("term", "field", self.key)
         return TableSpec(f"{self.table.name}_index", columns, key, unsorted=(self.key,))
@@ -105,6 +105,13 @@ class SearchSchema:
         by_field = across_cores(rows).select(self.key, F.inline(F.array(*per_field)))
         return by_field.select("field", F.explode("terms").alias("term"), self.key)
 
+    def segments(self, rows: DataFrame) -> DataFrame:
+        """The entries of ``rows`` in partitions of bounded size, each with all of a row's entries.
+
+        A row has many entries, which all repeat its key. So the rows are dealt out, not those.
+        """
+        return self.entries(rows.repartitionByRange(sorting_tasks(likely_bytes(rows)), self.key))
+
     def hits(self, index: DataFrame, searches: Mapping[str, Search]) -> DataFrame:
         """The ``search`` name and key of every hit, from one filtered pass over the index."""
         tests, matched = [], {}

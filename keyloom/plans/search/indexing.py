@@ -26,7 +26,8 @@ def rebuild_index(store: Store, schema: SearchSchema) -> DataFrame:
 
     Changes name the edition that they amend, so a stop at any point leaves a consistent index.
     """
-    index = store.table(schema.index).rebuild(schema.entries(store.read(schema.table)))
+    entries = schema.segments(store.read(schema.table))
+    index = store.table(schema.index).rebuild(entries, in_segments=True)
     store.table(schema.index_changes).truncate()
     return index.read()
 

@@ -104,9 +104,17 @@ class KeyedTable:
         """Empty the table and forget its loads."""
         return self._publish(self._version().emptied())
 
-    def rebuild(self, rows: DataFrame) -> KeyedTable:
-        """Empty and refill the table in one step. ``rows`` must not repeat a key."""
-        return self._write(self._keyed(self.spec.bind(rows)), self._version().emptied())
+    def rebuild(self, rows: DataFrame, in_segments: bool = False) -> KeyedTable:
+        """Empty and refill the table in one step. ``rows`` must not repeat a key.
+
+        ``in_segments`` saves the shuffle: each partition of ``rows`` becomes a file of its own,
+        sorted by key. That suits a table that is only read, since a merge rewrites all segments.
+        """
+        keyed, empty = self._keyed(self.spec.bind(rows)), self._version().emptied()
+        if in_segments:
+            whole = _divided(empty, 1)
+            return self._store(keyed.withColumns(_split(whole.spec)), whole)
+        return self._write(keyed, empty)
 
     def replace(self, rows: DataFrame, latest_by: str | None = None) -> KeyedTable:
         """Empty and refill the table in one step. Per key, the greatest ``latest_by`` wins."""
@@ -290,6 +298,10 @@ def _divided(version: Version, partitions: int) -> Version:
     return dataclasses.replace(version, spec=spec, folders={})
 
 
+def _split(spec: TableSpec) -> dict[str, Column]:
+    return {_PARTITION: spec.partition_of_row()} if spec.is_partitioned else {}
+
+
 def _laid_out(
     rows: DataFrame, spec: TableSpec, combine: Combine | None, staying: DataFrame | None = None
 ) -> DataFrame:
@@ -300,7 +312,7 @@ def _laid_out(
     which case Spark is free to divide a leading key that outgrows a file. Rows that are ``staying``
     join the result without a shuffle.
     """
-    split = {_PARTITION: spec.partition_of_row()} if spec.is_partitioned else {}
+    split = _split(spec)
     rows = rows.withColumns(split)
     if split or (combine and len(spec.key) > 1):
         rows = rows.repartitionByRange(*split, *spec.order(whole_key=True))

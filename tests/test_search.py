@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from keyloom import KeyedTable, Store
+from keyloom import KeyedTable, Store, runtime
 from keyloom.operators.search import Search
 from keyloom.plans.music.edits import apply_row_writes
 from keyloom.plans.music.tables import PERFORMERS
@@ -18,7 +18,7 @@ from keyloom.plans.search.indexing import (
     rebuild_index,
     update_index,
 )
-from tests.support import assert_rows, frame, write_tables
+from tests.support import assert_rows, frame, plan_of, rows_by_file, write_tables
 
 RELEASES = [("Night's Edge", "A Band", 999), ("Night Night", None, 1970), ("Nightfall", None, -5)]
 
@@ -54,6 +54,23 @@ def test_a_search_that_the_index_cannot_answer_is_refused(indexed, search):
         find_albums(indexed, search)
 
 
+def test_an_index_is_written_in_sorted_segments_without_shuffling_its_entries(
+    spark, tmp_path, monkeypatch
+):
+    albums = [(f"Night {number}", f"Band {number % 7}", 1970) for number in range(2_000)]
+    store = Store(spark, write_tables(tmp_path, albums=albums))
+    rows, written, plain_writer = store.read(ALBUM_SEARCH.table), [], store.writer
+    monkeypatch.setattr(runtime, "SORT_BYTES", runtime.likely_bytes(rows) // 4)
+    monkeypatch.setattr(
+        store, "writer", lambda rows: written.append(plan_of(rows)) or plain_writer(rows)
+    )
+    index = rebuild_index(store, ALBUM_SEARCH)
+    assert "Generate" in written[0] and "Exchange" not in written[0].partition("Generate")[0]
+    assert_rows(index, ALBUM_SEARCH.entries(rows))
+    segments = [[(term, field) for field, term, _ in file] for file in rows_by_file(index)]
+    assert len(segments) == 5 and all(own == sorted(own) for own in segments)
+
+
 def test_an_updated_index_equals_a_rebuilt_one_without_being_rewritten(spark, awkward_dir):
     store = Store.scratch(spark, awkward_dir)
     files = index_performers(store).inputFiles()
