@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.joins import fits_broadcast, union_all
 from keyloom.operators.merge import latest_per_cell, latest_per_key, patch_per_key, sum_per_key
-from keyloom.runtime import cached, estimated_bytes, likely_bytes
+from keyloom.runtime import cached, estimated_bytes, likely_bytes, sorting_tasks
 from keyloom.sources.records import bind_record
 from keyloom.sources.spec import TableSpec
 from keyloom.sources.versions import Load, Version, older_versions, publish_version
@@ -27,7 +27,7 @@ _PARTITION = "_partition"
 # A table is not divided further than this, because each version lists all of its partitions.
 MAX_PARTITIONS = 1 << 16
 
-# Partitions that small writes have left with more files than this are laid out anew.
+# Partitions that small writes have left with this many files too many are laid out anew.
 _FILES_PER_PARTITION = 4
 
 # Null on a stored row, false on a removal and true on a new row, which is their order of priority.
@@ -201,10 +201,10 @@ class KeyedTable:
         version = self._version()
         if version.includes(load):
             return self
-        version = version.after(load)
+        version, size = version.after(load), likely_bytes(changes)
         if not version.is_divided:
             stored = self.read() if self.exists() else self._scan(version)
-            size = likely_bytes(stored) + likely_bytes(changes)
+            size += likely_bytes(stored)
             return self._write(union_all([stored, changes]), version.only(()), combine, size)
         with cached(changes):
             touched = self._touched(changes, version)
@@ -214,7 +214,8 @@ class KeyedTable:
             if self._oversize(stored, touched) > 1 and (finer := self._finer(version)):
                 return self._write(union_all([self._scan(version), changes]), finer, combine)
             moving, staying = self._separated(stored, changes, len(touched))
-            rows = _laid_out(union_all([moving, changes]), version.spec, combine, staying)
+            size += estimated_bytes(stored) if staying is None else 0
+            rows = _laid_out(union_all([moving, changes]), version.spec, combine, size, staying)
             return self._store(rows, version.only(version.folders.keys() - touched), touched)
 
     def _oversize(self, stored: DataFrame, partitions: Set[str]) -> int:
@@ -233,7 +234,8 @@ class KeyedTable:
         """The stored rows that must meet the changes and, where that pays, those that can stay."""
         leading = self.spec.key[0]
         changed = changes.select(leading).distinct()
-        scattered = len(stored.inputFiles()) > _FILES_PER_PARTITION * partitions
+        surplus = len(stored.inputFiles()) - sorting_tasks(estimated_bytes(stored))
+        scattered = surplus >= _FILES_PER_PARTITION * partitions
         if scattered or fits_broadcast(stored) or not fits_broadcast(changed):
             return stored, None
         moving = stored.join(changed, leading, "left_semi")
@@ -243,11 +245,11 @@ class KeyedTable:
         self, rows: DataFrame, empty: Version, combine: Combine | None = None, size: int = 0
     ) -> KeyedTable:
         """Make ``rows``, combined per key, the whole table, divided to suit its ``size``."""
+        size = size or likely_bytes(rows)
         if not empty.spec.split_by:
-            size = size or likely_bytes(rows)
             needed = min(math.ceil(size / self.store.partition_bytes), MAX_PARTITIONS)
             empty = _divided(empty, max(empty.spec.partitions, needed))
-        return self._store(_laid_out(rows, empty.spec, combine), empty)
+        return self._store(_laid_out(rows, empty.spec, combine, size), empty)
 
     def _store(self, rows: DataFrame, rest: Version, within: Set[str] | None = None) -> KeyedTable:
         """Write laid out ``rows`` to new folders and publish those along with ``rest``.
@@ -303,7 +305,11 @@ def _split(spec: TableSpec) -> dict[str, Column]:
 
 
 def _laid_out(
-    rows: DataFrame, spec: TableSpec, combine: Combine | None, staying: DataFrame | None = None
+    rows: DataFrame,
+    spec: TableSpec,
+    combine: Combine | None,
+    size: int,
+    staying: DataFrame | None = None,
 ) -> DataFrame:
     """Shuffle ``rows`` once, so that a leading key's rows lie together but never overfill a task.
 
@@ -311,11 +317,16 @@ def _laid_out(
     partitions a hash does too if the leading key is the whole key, or if no combining follows, in
     which case Spark is free to divide a leading key that outgrows a file. Rows that are ``staying``
     join the result without a shuffle.
+
+    Spark sizes ranges by their compressed bytes and makes no more than the session names. So once
+    the ``size`` of the rows' files calls for more tasks than there are cores, it sets their number.
     """
     split = _split(spec)
     rows = rows.withColumns(split)
     if split or (combine and len(spec.key) > 1):
-        rows = rows.repartitionByRange(*split, *spec.order(whole_key=True))
+        tasks = sorting_tasks(size)
+        ranges = [tasks] if tasks > rows.sparkSession.sparkContext.defaultParallelism else []
+        rows = rows.repartitionByRange(*ranges, *split, *spec.order(whole_key=True))
     else:
         rows = rows.repartition(spec.key[0]) if combine else rows.hint("rebalance", spec.key[0])
     if combine:

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from keyloom import Load, Store, TableSpec
+from keyloom import Load, Store, TableSpec, runtime
 from keyloom.plans.music.tables import COUNTRIES
 from keyloom.runtime import setting
 from keyloom.sources.catalog import offer_namespace
@@ -157,6 +157,17 @@ def test_a_hot_leading_key_spans_several_files_and_stays_in_order(spark, store):
     assert max(map(len, files)) < len(stored) / 4
 
 
+def test_the_rows_that_one_task_sorts_do_not_grow_with_the_table(spark, store, monkeypatch):
+    count = 2_000 * spark.sparkContext.defaultParallelism
+    rows = spark.range(count).selectExpr("7 AS k", "id AS t")
+    monkeypatch.setattr(runtime, "SORT_BYTES", runtime.likely_bytes(rows) * 1_000 // count)
+    table = store.table(dataclasses.replace(SERIES, partitions=2))
+    for _ in range(2):
+        files = rows_by_file(table.upsert(rows).read())
+        assert [t for file in files for _, t, *_ in file] == [*reversed(range(count))]
+        assert max(map(len, files)) < 1_500
+
+
 def test_a_store_on_a_base_copies_on_write(spark, tmp_path):
     base = write_tables(tmp_path / "base", countries=[("Old",)])
     copy = Store.scratch(spark, base).table(COUNTRIES).create()
