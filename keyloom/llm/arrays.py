@@ -118,3 +118,14 @@ def hash_windows(values: np.ndarray, width: int) -> np.ndarray:
         hashes *= GOLDEN
         hashes += values[step : step + count]
     return mix(hashes)
+
+
+def release_memory() -> None:
+    """Give the room of freed arrays back to the system, as a process goes on to further steps.
+
+    NumPy and Arrow allocate from different pools, so neither can use what the other holds on to.
+    PyArrow only ever releases the pool that is its default.
+    """
+    for pool in (pa.system_memory_pool(), pa.default_memory_pool()):
+        pa.set_memory_pool(pool)
+        pool.release_unused()

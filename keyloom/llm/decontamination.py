@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.names import unused_name
 from keyloom.llm.arrays import equal_ranges, expand, offsets_of, owners_of, runs
-from keyloom.llm.frames import with_text_results
+from keyloom.llm.frames import fetch_in_chunks, with_text_results
 from keyloom.llm.words import byte_folding, byte_words
 from keyloom.llm.wu_manber import Patterns, compile_patterns, covered
 from keyloom.runtime import checkpoint
@@ -85,8 +85,10 @@ def find_contamination(
 def _parts(benchmark: DataFrame, max_bytes: int) -> Iterator[list[Item]]:
     """The benchmark's distinct items in parts of bounded size. There is always at least one."""
     rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
+    rows = rows.where(F.col("text").isNotNull())
+    sizes = rows.agg(*(F.sum(F.octet_length(name)) for name in rows.columns)).first()
     items, size = [], 0
-    for item_id, text in rows.where(F.col("text").isNotNull()).distinct().toLocalIterator():
+    for item_id, text in fetch_in_chunks(rows.distinct(), sum(filter(None, sizes))):
         if size >= max_bytes:
             yield items
             items, size = [], 0

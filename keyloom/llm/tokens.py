@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from keyloom.llm.arrays import expand, offsets_of
+from keyloom.llm.arrays import expand, offsets_of, release_memory
 from keyloom.llm.frames import text_in_small_batches
 from keyloom.runtime import across_cores
 
@@ -54,13 +54,17 @@ class Encoder:
 
     def encode(self, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
         """The ids of each UTF-8 text, with no special tokens added."""
-        return self._by_words(texts) if self._splits_at_words else self._whole(texts)
+        yield from self._by_words(texts) if self._splits_at_words else self._whole(texts)
+        release_memory()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # A model's cache of words outlives the model, so a worker would keep one for every task.
+        if hasattr(tokenizer.model, "_resize_cache"):
+            tokenizer.model._resize_cache(0)
         return tokenizer
 
     @cached_property

@@ -9,6 +9,7 @@ Labels may therefore mark single sentences or whole documents.
 
 from __future__ import annotations
 
+from copy import copy
 from functools import partial
 from typing import NamedTuple
 
@@ -16,7 +17,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.arrays import distinct, hash_windows, offsets_of, per_segment, runs, slices_of
+from keyloom.llm.arrays import (
+    distinct,
+    find,
+    hash_windows,
+    offsets_of,
+    per_segment,
+    release_memory,
+    runs,
+    slices_of,
+)
 from keyloom.llm.frames import CHUNK_BYTES, with_text_results
 from keyloom.llm.string_kernel import FLOOR, Machine, train_machine
 from keyloom.llm.training import Calibration, Sample, calibrate, sample_texts
@@ -45,14 +55,35 @@ class ToxicityModel(NamedTuple):
 
 
 class _Bags(NamedTuple):
-    """Labelled texts as sets of words: the numbers of each one's ``spellings``, by ``offsets``."""
+    """Labelled texts as sets of words: each one's numbers in ``vocabulary``, by ``offsets``."""
 
-    spellings: list[bytes]
+    vocabulary: Words
     members: np.ndarray
     offsets: np.ndarray
     toxic: np.ndarray
 
 
+class _Vocabulary:
+    """Numbers words as they first appear. Arrays take a fraction of the room of a dictionary."""
+
+    def __init__(self) -> None:
+        self._hashes, self._numbers = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self._passages: list[bytes] = []
+
+    def numbers_of(self, words: Words, hashes: np.ndarray) -> np.ndarray:
+        types, own_numbers = distinct(hashes)
+        new = types[find(self._hashes, hashes[types]) < 0]
+        self._passages.append(" ".encode("utf-32-le").join(words.spellings(new)))
+        order = np.argsort(hashes[new])
+        places = np.searchsorted(self._hashes, hashes[new[order]])
+        self._numbers = np.insert(self._numbers, places, len(self._numbers) + order)
+        self._hashes = np.insert(self._hashes, places, hashes[new[order]])
+        return self._numbers[find(self._hashes, hashes[types])][own_numbers]
+
+    def words(self) -> Words:
+        return spelled(filter(None, self._passages))
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -75,7 +106,9 @@ def fit_toxicity(
     If the sample shows no insult, every text scores the smoothed share of toxic texts in it.
     """
     known = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)")
-    return train_toxicity(sample_texts(docs, known, max_rows, max_bytes), landmarks, cost)
+    model = train_toxicity(sample_texts(docs, known, max_rows, max_bytes), landmarks, cost)
+    release_memory()
+    return model
 
 
 def train_toxicity(sample: Sample, landmarks: int, cost: float) -> ToxicityModel:
@@ -86,14 +119,16 @@ def train_toxicity(sample: Sample, landmarks: int, cost: float) -> ToxicityModel
     by the last alone, each would lose its place as soon as it had served its purpose.
     """
     bags = _bags(sample)
-    vocabulary = spelled(bags.spellings)
+    del sample
+    vocabulary = bags.vocabulary
     insults, innocent = _explain(bags)
-    plain = [bags.spellings[number] for number in insults]
+    plain = vocabulary.take(insults).spellings()
     positives = [*plain, *(form for insult in plain for form in _disguises(insult))]
     halves = sorted({half for insult in plain for half in _halves(insult)} - set(plain))
-    negatives, hardness = np.empty(0, np.int64), np.zeros(len(bags.spellings))
+    negatives, hardness = np.empty(0, np.int64), np.zeros(len(vocabulary.starts))
     for _ in range(_MINING_ROUNDS):
-        hardest = [bags.spellings[n] for n in negatives[np.argsort(-hardness[negatives])]]
+        release_memory()
+        hardest = vocabulary.take(negatives[np.argsort(-hardness[negatives])]).spellings()
         place = np.arange(len(positives) + len(halves) + len(hardest))
         derived = (place >= len(plain)) & (place < len(positives) + len(halves))
         machine = train_machine(
@@ -102,13 +137,15 @@ def train_toxicity(sample: Sample, landmarks: int, cost: float) -> ToxicityModel
             np.where(derived, cost * _DERIVED_COST, cost),
             spelled([*plain[: landmarks // 2], *hardest][:landmarks]),
         )
-        margins = _margins(machine, vocabulary)
+        # A copy scores, so that its large table of weights is freed before the next one is trained.
+        margins = _margins(copy(machine), vocabulary)
         hardness += margins
         unmet = np.setdiff1d(np.flatnonzero(innocent & (margins > FLOOR)), negatives)
         negatives = np.append(negatives, unmet[np.argsort(-margins[unmet])[:_NEGATIVES_PER_ROUND]])
     worst = per_segment(np.maximum, margins[bags.members], bags.offsets, FLOOR)
     # Each toxic text counts once more, as if its one insult were in disguise.
-    hidden = np.resize(_margins(machine, spelled(positives)), bags.toxic.sum() if plain else 0)
+    disguised = _margins(copy(machine), spelled(positives))
+    hidden = np.resize(disguised, bags.toxic.sum() if plain else 0)
     toxic = np.append(bags.toxic, np.ones(len(hidden), bool))
     return ToxicityModel(machine, calibrate(np.append(worst, hidden), toxic))
 
@@ -149,23 +186,22 @@ def _readings(texts: list[bytes]) -> Words:
 
 def _bags(sample: Sample) -> _Bags:
     """The sample without near copies, whose shared rare words would pass for insults."""
-    numbers, members, toxic = {}, [], []
+    vocabulary, members, toxic = _Vocabulary(), [], []
     seen = np.zeros(1 << sum(map(len, sample.texts), 1).bit_length(), bool)
     for texts, labels in sample.chunks(CHUNK_BYTES // 8):
         words = _readings(texts)
         hashes = words.hashes()
-        types, own_numbers = distinct(hashes)
-        known = [numbers.setdefault(spelling, len(numbers)) for spelling in words.spellings(types)]
-        tokens = np.array(known, np.int32)[own_numbers]
+        tokens = vocabulary.numbers_of(words, hashes)
         for start, end, label in zip(words.offsets, words.offsets[1:], labels):
             triples = hash_windows(hashes[start:end], 3) % np.uint64(len(seen))
             if end - start < _COPY_WORDS or seen[triples ^ np.uint64(label)].mean() < 0.5:
                 members.append(np.unique(tokens[start:end]))
                 toxic.append(label == 1)
             seen[triples ^ np.uint64(label)] = True
+    del seen
     offsets = offsets_of([len(bag) for bag in members])
     joined = np.concatenate([np.empty(0, np.int32), *members])
-    return _Bags(list(numbers), joined, offsets, np.array(toxic, bool))
+    return _Bags(vocabulary.words(), joined, offsets, np.array(toxic, bool))
 
 
 def _explain(bags: _Bags) -> tuple[np.ndarray, np.ndarray]:
@@ -174,7 +210,7 @@ def _explain(bags: _Bags) -> tuple[np.ndarray, np.ndarray]:
     Each word has its own chance of making a text toxic. Expectation maximisation shares out the
     blame for every toxic text, so words that merely stand beside an insult are cleared.
     """
-    count, sizes = len(bags.spellings), np.diff(bags.offsets)
+    count, sizes = len(bags.vocabulary.starts), np.diff(bags.offsets)
     suspects = bags.members[np.repeat(bags.toxic, sizes)]
     sightings = np.bincount(bags.members, minlength=count)
     in_toxic = np.bincount(suspects, minlength=count)

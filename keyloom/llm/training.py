@@ -6,11 +6,11 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from keyloom.llm.arrays import slices_of
-from keyloom.llm.frames import CHUNK_BYTES
+from keyloom.llm.frames import CHUNK_BYTES, fetch_in_chunks
 from keyloom.operators.joins import skew_join
 from keyloom.operators.ranking import number_rows
 from keyloom.runtime import materialize
@@ -50,7 +50,8 @@ def sample_texts(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: i
 
     ``labels`` has ``doc_id`` and ``label``. Only the drawn ids travel, so no text is shuffled
     before it has been chosen. An id with several labels or texts gives every combination. A text
-    that would fill over an eighth of the sample is not learned from.
+    that would fill over an eighth of the sample is not learned from. Where the sample ends is found
+    from the texts' hashes and sizes, so the texts themselves need no sorting.
     """
     present = labels.select("doc_id", "label").join(
         docs.select("doc_id").distinct(), "doc_id", "left_semi"
@@ -58,15 +59,37 @@ def sample_texts(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: i
     drawn = F.broadcast(materialize(balanced_draw(present, max_rows)))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     fitting = texts.join(drawn, "doc_id").where(F.length("text") <= max_bytes // 8)
-    fetched = materialize(fitting.select("turn", "text", "label").distinct())
-    chosen, room = {}, max_bytes
-    for _, text, label in fetched.orderBy("turn", F.xxhash64("text")).toLocalIterator():
-        if len(chosen) == max_rows or len(text) > room:
+    described = {"hash": F.xxhash64("text"), "size": F.length("text")}
+    fetched = materialize(fitting.select("turn", "text", "label").distinct().withColumns(described))
+    keys = fetched.select("turn", "hash", "label", "size")
+    chosen, room, passed, last = {}, max_bytes, 0, None
+    for key in _ascending(keys, max_rows + 1):
+        if len(chosen) == max_rows or key.size > room:
             break
-        if (bytes(text), label) not in chosen:
-            chosen[bytes(text), label] = None
-            room -= len(text)
-    return Sample([text for text, _ in chosen], [label for _, label in chosen])
+        if (key.hash, key.label) not in chosen:
+            chosen[key.hash, key.label] = None
+            room -= key.size
+        passed, last = passed + key.size, key
+    if chosen:
+        taken = fetched.where(~_after(keys, last)).select("hash", "label", "text")
+        for hashed, label, text in fetch_in_chunks(taken, passed):
+            chosen[hashed, label] = bytes(text)
+    return Sample(list(chosen.values()), [label for _, label in chosen])
+
+
+def _ascending(keys: DataFrame, page_rows: int) -> Iterator[Row]:
+    """Distinct ``keys`` in order. Each page is collected only when it is reached."""
+    remaining = keys
+    while True:
+        page = remaining.orderBy(*keys.columns).limit(page_rows).collect()
+        yield from page
+        if len(page) < page_rows:
+            return
+        remaining = keys.where(_after(keys, page[-1]))
+
+
+def _after(keys: DataFrame, key: Row) -> Column:
+    return F.struct(*keys.columns) > F.struct(*map(F.lit, key)).cast(keys.schema)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -12,8 +12,9 @@ import pytest
 from keyloom.llm.decontamination import find_contamination
 from keyloom.llm.words import Words, byte_folding, byte_words
 from keyloom.llm.wu_manber import compile_patterns
+from keyloom.runtime import SHUFFLE_PARTITIONS, setting
 from tests.llm.corpus import ODD_TEXTS, SCHEMAS, ascii_lower, documents, with_clashes, words
-from tests.support import assert_rows, frame, plan_of
+from tests.support import assert_rows, frame, jobs_of, plan_of
 
 COLUMNS = ["doc_id", "n_words", "n_hit", "hit_spans", "item_ids", "contaminated"]
 
@@ -96,3 +97,11 @@ def test_most_words_are_jumped_over(monkeypatch):
 def test_the_corpus_is_not_shuffled(spark):
     benchmark = frame(spark, SCHEMAS["benchmark"], [(1, "a b")])
     assert "Exchange" not in plan_of(find_contamination(documents(spark, [(1, "a b")]), benchmark))
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_small_benchmark_does_not_take_a_job_per_shuffle_partition(spark):
+    docs = documents(spark, [(1, "a b")])
+    benchmark = frame(spark, SCHEMAS["benchmark"], [(n, f"item {n}") for n in range(20)])
+    with setting(spark, SHUFFLE_PARTITIONS, "60"):
+        assert 0 < jobs_of(spark, lambda: find_contamination(docs, benchmark)) < 10

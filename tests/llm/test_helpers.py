@@ -10,13 +10,15 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from keyloom.llm.frames import sparse_join, with_text_results
 from keyloom.llm.linking import TILE, least_reachable, tiles_between_groups
-from keyloom.llm.training import calibrate, sample_texts, sigmoid
+from keyloom.llm.training import balanced_draw, calibrate, sample_texts, sigmoid
 from keyloom.llm.words import byte_folding, byte_words, letter_words
+from keyloom.runtime import SHUFFLE_PARTITIONS, setting
 from tests.llm.corpus import documents, labelled, least_ids
-from tests.support import assert_rows, frame, plan_of, tuples
+from tests.support import assert_rows, frame, jobs_of, plan_of, tuples
 
 TEXTS = st.lists(st.text("abAB \n\0é😀中1", max_size=40), max_size=6)
 
@@ -68,6 +70,24 @@ def test_a_sample_is_bounded_balanced_and_independent_of_partitions(spark):
     assert sample_texts(docs, labels, 100, max_bytes=80).texts == sample.texts[:10]
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_sample_does_not_take_a_job_per_shuffle_partition(spark):
+    docs, labels = labelled(spark, [(f"text {n}", n % 2) for n in range(200)])
+    with setting(spark, SHUFFLE_PARTITIONS, "60"):
+        assert 0 < jobs_of(spark, lambda: sample_texts(docs, labels, 200, 10**6)) < 30
+
+
+@pytest.mark.parametrize(("max_rows", "max_bytes"), [(9, 10**6), (14, 10**6), (14, 100), (14, 125)])
+def test_a_sample_of_repeated_ids_and_texts_equals_a_plain_pass(spark, max_rows, max_bytes):
+    docs = documents(spark, [(key, f"text {key + n:05d}") for key in range(5) for n in range(8)])
+    labels = frame(spark, "doc_id bigint, label string", [(key, "en") for key in range(5)])
+    drawn = docs.join(balanced_draw(labels, max_rows), "doc_id")
+    ordered = drawn.orderBy("turn", F.xxhash64("text")).collect()
+    texts = list(dict.fromkeys(row.text.encode() for row in ordered))
+    expected = texts[: min(max_rows, max_bytes // len(texts[0]))]
+    assert sample_texts(docs, labels, max_rows, max_bytes) == (expected, ["en"] * len(expected))
+
+
 def test_calibration_recovers_the_true_odds():
     rng = np.random.default_rng(1)
     margins = rng.normal(size=20_000)
